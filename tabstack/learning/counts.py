@@ -76,9 +76,10 @@ class PatternCounts:
         """Count rows whose label is 0 or 1, separately for each value of the ``by`` columns."""
         checked = F.when(F.col(label).isin(0, 1), F.col(label))
         checked = checked.otherwise(F.raise_error(f"{label} must be 0 or 1 in every training row"))
-        table = rows.groupBy(*by, *[feature_value(name).alias(name) for name in features]).agg(
+        table = rows.groupBy(*by, *features).agg(
             F.count_if(checked == 0).alias(NEGATIVES), F.count_if(checked == 1).alias(POSITIVES)
         )
+        table = table.withColumns({name: feature_value(name) for name in features})
         return cls._measure(table, tuple(features))
 
     @classmethod

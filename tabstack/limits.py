@@ -1,6 +1,7 @@
-"""Size limits at which an operator switches from its cheap method to its fully distributed one.
+"""Limits on how much one task, broadcast or batch may hold.
 
-No limit drops rows. Each is a Spark setting, so it can be tuned per cluster or per session.
+No limit drops rows: beyond it, an operator spreads its work further. Each is a Spark setting, so it
+can be tuned per cluster or per session.
 """
 
 from dataclasses import dataclass
@@ -20,8 +21,8 @@ class Limit:
 # The largest lookup table that is broadcast; a larger one is joined with its hot keys salted.
 BROADCAST_BYTES = Limit("spark.tabstack.broadcastBytes", 32 * 1024 * 1024)
 
-# The most distinct values that one task sorts to find an exact quantile.
-VALUES_PER_TASK = Limit("spark.tabstack.valuesPerTask", 65_536)
+# Into how many parts each scan cuts the range in which an exact quantile is known to lie.
+BUCKETS_PER_SCAN = Limit("spark.tabstack.bucketsPerScan", 4096)
 
 # The most counted feature patterns that one task trains on.
 PATTERNS_PER_TASK = Limit("spark.tabstack.patternsPerTask", 32_768)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabstack.functions.missing import known
 from tabstack.functions.numeric import bin_index
-from tabstack.operators.quantiles import quantile_list
+from tabstack.operators.quantiles import quantiles
 
 # Equal-width bins reach this share of the range below the minimum, so that they contain it.
 _MARGIN = 0.001
@@ -49,7 +49,7 @@ class Bins:
 def fit_quantile_bins(frame: DataFrame, column: str, n_bins: int, exact: bool = True) -> Bins:
     """Bins that hold equally many values, as far as ties allow; see :meth:`Bins.distinct`."""
     probabilities = [step / n_bins for step in range(n_bins + 1)]
-    return Bins(tuple(quantile_list(frame, column, probabilities, exact) or ()))
+    return Bins(tuple(quantiles(frame, column, probabilities, exact) or ()))
 
 
 def fit_equal_width_bins(frame: DataFrame, column: str, n_bins: int) -> Bins:

@@ -6,63 +6,62 @@ moved, and the fold of a row is a comparison with those keys.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstack.concurrency import side_by_side
 from tabstack.functions.numeric import flag
-from tabstack.operators.lookup import lookup
-from tabstack.operators.quantiles import values_at_ranks
+from tabstack.operators.quantiles import Bucket, values_at_ranks
 
 FOLD = "fold"
 
 
 def with_folds(frame: DataFrame, order: Sequence[str], n_folds: int) -> DataFrame:
     """Add ``fold``, from 0. The ``order`` columns are non-null numbers and unique together."""
-    starts = _fold_starts(frame, order[0], n_folds).collect()
-    passed = [flag(_at_or_after(frame, order, start)) for start in starts]
-    return frame.withColumn(FOLD, sum(passed, F.lit(0)))
+    return frame.withColumn(FOLD, _fit_fold(frame, order, n_folds))
 
 
-def with_stratified_folds(frame: DataFrame, label: str, key: str, n_folds: int) -> DataFrame:
-    """Cut the rows of each label on their own, so that every fold keeps the label shares.
+def with_stratified_folds(
+    frame: DataFrame, label: str, order: Sequence[str], n_folds: int
+) -> DataFrame:
+    """Cut the rows labelled 0 and those labelled 1 apart, so that every fold keeps their shares.
 
-    Rows with a null label are left out.
+    Rows with neither label are left out.
     """
-    starts = _fold_starts(frame, key, n_folds, by=[label])
-    starts = starts.groupBy(label).agg(F.collect_list("value").alias("_starts"))
-    rows = lookup(frame.where(F.col(label).isNotNull()), starts, [label])
-    passed = [flag(F.col(key) >= F.get("_starts", fold)) for fold in range(n_folds - 1)]
-    return rows.select(*frame.columns, sum(passed, F.lit(0)).alias(FOLD))
+    fits = [partial(_fit_fold, frame.where(F.col(label) == y), order, n_folds) for y in (0, 1)]
+    negative, positive = side_by_side(frame.sparkSession, fits)
+    fold = F.when(F.col(label) == 1, positive).otherwise(negative)
+    return frame.where(F.col(label).isin(0, 1)).withColumn(FOLD, fold)
 
 
 def fold_of_position(position: Column, n_rows: int, n_folds: int) -> Column:
     """The fold of a row whose position, counted from 0, is already known."""
-    starts = [_first_position(F.lit(fold), F.lit(n_rows), n_folds) for fold in range(1, n_folds)]
-    return sum([flag(position >= start) for start in starts], F.lit(0))
+    return sum([flag(position >= start) for start in _fold_starts(n_folds, n_rows)], F.lit(0))
 
 
-def _first_position(fold: Column, n_rows: Column, n_folds: int) -> Column:
-    remainder = n_rows % n_folds
-    return fold * ((n_rows - remainder) / n_folds).cast("bigint") + F.least(fold, remainder)
-
-
-def _fold_starts(frame: DataFrame, key: str, n_folds: int, by: Sequence[str] = ()) -> DataFrame:
+def _fold_starts(n_folds: int, n_rows: int) -> list[int]:
+    """The first position of every fold but the first."""
     if n_folds < 2:
         raise ValueError(f"at least two folds are needed, not {n_folds}")
-    return values_at_ranks(
-        frame, key, n_folds - 1, lambda target, n: _first_position(target + 1, n, n_folds), by
-    )
+    size, n_larger = divmod(n_rows, n_folds)
+    return [fold * size + min(fold, n_larger) for fold in range(1, n_folds)]
+
+
+def _fit_fold(frame: DataFrame, order: Sequence[str], n_folds: int) -> Column:
+    _, starts = values_at_ranks(frame, order[0], partial(_fold_starts, n_folds))
+    return sum([flag(_has_rank(frame, order, *start)) for start in starts.items()], F.lit(0))
 
 
-def _at_or_after(frame: DataFrame, order: Sequence[str], start: Row) -> Column:
-    """Whether a row has at least the rank of ``start``; ties go to the next order column."""
-    key, later_keys = F.col(order[0]), order[1:]
-    rank_among_ties = start.rank - start.n_below
-    if rank_among_ties == 0:
-        return key >= start.value
+def _has_rank(frame: DataFrame, order: Sequence[str], rank: int, found: Bucket) -> Column:
+    """Whether a row has at least this rank. Ties on a column are settled by the next one."""
+    key, later_keys, value = F.col(order[0]), order[1:], found.least
+    tie_rank = rank - found.n_below
+    if tie_rank == 0:
+        return key >= value
     if not later_keys:
-        raise ValueError(f"the fold order is not unique: {order[0]} = {start.value} repeats")
-    ties = frame.where(key == start.value)
-    inner = values_at_ranks(ties, later_keys[0], 1, lambda *_: F.lit(rank_among_ties)).first()
-    return (key > start.value) | ((key == start.value) & _at_or_after(ties, later_keys, inner))
+        raise ValueError(f"the fold order is not unique: {order[0]} = {value} repeats")
+    ties = frame.where(key == value)
+    _, inner = values_at_ranks(ties, later_keys[0], lambda _: [tie_rank])
+    return (key > value) | ((key == value) & _has_rank(ties, later_keys, tie_rank, inner[tie_rank]))

@@ -73,7 +73,7 @@ class GroupMedianFill:
     def fit(
         cls, frame: DataFrame, column: str, by: Sequence[str], exact: bool = True
     ) -> "GroupMedianFill":
-        return cls(LookupTable.of(group_medians(frame, column, by, exact), by))
+        return cls(LookupTable.of_stored(group_medians(frame, column, by, exact), by))
 
     def offer(self, frame: DataFrame, needed: Column, name: str) -> DataFrame:
         table = self.medians.table.withColumnRenamed("median", name)

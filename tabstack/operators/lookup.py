@@ -1,18 +1,18 @@
 """Joining many rows to a table of one row per key, whatever its size and however skewed the keys."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from tabstack.limits import BROADCAST_BYTES
 from tabstack.workspace import checkpointed
 
-# A key is hot if it holds more than 1/MAX_HOT_KEYS of the rows, so there are fewer than this many.
-MAX_HOT_KEYS = 10_000
-
+_SLOTS_PER_PARTITION = 16
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -28,7 +28,11 @@ class LookupTable:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "LookupTable":
-        table = checkpointed(table)
+        return cls.of_stored(checkpointed(table), keys)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> "LookupTable":
+        """For a table that is already written or checkpointed, and so is cheap to read again."""
         n_rows, n_bytes = _measure(table)
         return cls(table, tuple(keys), n_rows, n_bytes <= BROADCAST_BYTES.of(table.sparkSession))
 
@@ -61,25 +65,26 @@ def _measure(table: DataFrame) -> tuple[int, int]:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key, null too, over a share of the partitions.
+    """A shuffle join that spreads each hot key, null too, over its fair share of the partitions.
 
-    A key with a third of the rows gets as many salts as a third of the shuffle partitions, and its
-    table row is repeated once per salt. Hot keys are listed by hash, so the broadcast list has a
-    fixed bound in bytes; a collision merely salts one more key.
+    The rows are first counted in a fixed number of hash slots, which takes almost no shuffle. A
+    slot with a third of the rows then gets as many salts as a third of the partitions, and its
+    table rows are repeated once per salt. There are fewer hot slots than partitions.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    hot_keys = checkpointed(
-        sizes.where(share > 1 / min(n_partitions, MAX_HOT_KEYS)).select(
-            "_key_hash", F.ceil(share * n_partitions).cast("int").alias("_n_salts")
-        )
-    )
-
-    def with_salt(frame: DataFrame, salt) -> DataFrame:
-        frame = frame.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return frame.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+    slot = F.pmod(key_hash, F.lit(n_partitions * _SLOTS_PER_PARTITION))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    fair_share = sum(sizes.values()) / n_partitions
+    salts = {hot: math.ceil(size / fair_share) for hot, size in sizes.items() if size > fair_share}
+    if not salts:
+        return rows.join(table, keys, how)
+    hot_slots = spark.createDataFrame(pa.table({"_slot": [*salts], "_n_salts": [*salts.values()]}))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        frame = frame.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left")
+        return frame.withColumn("_salt", salt).drop("_slot", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
     spread = with_salt(rows, F.spark_partition_id() % n_salts)

@@ -1,196 +1,191 @@
-"""Exact order statistics, quantiles and medians of any number of groups of any size.
+"""Exact order statistics, quantiles and group medians, without sorting or gathering the values.
 
-Spark's ``percentile`` and ``median`` gather every distinct value of a group in one task. Here a
-group with many distinct values is first narrowed: quantile sketches, whose rank error is bounded,
-give a short interval around each wanted rank. Rows outside it are only counted, on the map side,
-so no task sorts more than ``spark.tabstack.valuesPerTask`` values per rank and the answer is exact.
+Spark's ``percentile`` and ``median`` hold every distinct value of a group in one task. Here a rank
+is found by histograms instead. The first scan counts the values in buckets about 1% wide, which
+shows the bucket that holds the rank. Each further scan cuts just that bucket into thousands, until
+the value is known. Two or three scans are usual, and the 64 bits of a number allow at most six.
+
+Every scan is a count with a map-side combine, and a group never has more rows than there are
+buckets, however large or skewed it is. Missing values are skipped throughout.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabstack.functions.missing import known
-from tabstack.limits import VALUES_PER_TASK
+from tabstack.limits import BUCKETS_PER_SCAN
 from tabstack.operators.lookup import LookupTable
-
-# A sketch is read at _GRID + 1 even ranks, each off by at most a quarter step. A bracket then spans
-# fewer than five steps, so one pass leaves at most 1/_SHRINK of the rows in doubt.
-_GRID = 1000
-_SKETCH_ACCURACY = 4 * _GRID
-_SHRINK = _GRID // 5
+from tabstack.workspace import staged
 
 # The rank error of the approximate quantiles is at most the row count divided by this.
 APPROXIMATE_ACCURACY = 10_000
 
-RankRule = Callable[[Column, Column], Column]
+_BUCKETS_PER_DOUBLING = 64
+_SMALLEST_EXPONENT = -1075
+
+
+class Bucket(NamedTuple):
+    """A run of the sorted values: its ends, its length, and how many values come before it."""
+
+    least: float
+    greatest: float
+    n_inside: int
+    n_below: int
+
+
+def values_at_ranks(
+    frame: DataFrame, column: str, ranks_of: Callable[[int], Iterable[int]]
+) -> tuple[int, dict[int, Bucket]]:
+    """Select from a numeric column by rank. The values keep their type, so 64-bit ids stay exact.
+
+    ``ranks_of(n)`` names the wanted ranks among n values, from 0. The result is n and, for each of
+    these ranks that exists, the bucket of the values equal to the one at that rank.
+    """
+    n_buckets, value = BUCKETS_PER_SCAN.of(frame.sparkSession), F.col("value")
+    values = frame.select(known(frame, column).alias("value")).dropna()
+    buckets = _in_order(_tally(values.groupBy(_magnitude(value))).collect(), n_below=0)
+    n = sum(bucket.n_inside for bucket in buckets)
+    found = {rank: _holding(rank, buckets) for rank in ranks_of(n) if 0 <= rank < n}
+
+    while mixed := sorted({bucket for bucket in found.values() if bucket.least < bucket.greatest}):
+        inside = [value.between(bucket.least, bucket.greatest) for bucket in mixed]
+        parent = F.coalesce(*[F.when(is_inside, i) for i, is_inside in enumerate(inside)])
+        least, greatest, n_inside, _ = (F.lit(list(field))[parent] for field in zip(*mixed))
+        part = _part_of_bucket(value, least, greatest, n_inside, n_buckets)
+        tallies = _tally(values.where(reduce(or_, inside)).groupBy(parent, part)).collect()
+        parts = {
+            bucket: _in_order([tally for tally in tallies if tally[0] == i], bucket.n_below)
+            for i, bucket in enumerate(mixed)
+        }
+        found = {rank: _holding(rank, parts.get(bucket, [bucket])) for rank, bucket in found.items()}
+    return n, found
 
 
 def quantiles(
-    frame: DataFrame,
-    column: str,
-    probabilities: Sequence[float],
-    by: Sequence[str] = (),
-    exact: bool = True,
-) -> DataFrame:
-    """One row per group and probability: ``*by``, ``probability`` and ``quantile``.
+    frame: DataFrame, column: str, probabilities: Sequence[float], exact: bool = True
+) -> list[float] | None:
+    """The quantiles of a column; ``None`` if it has no values.
 
     An exact quantile q is interpolated at position (n - 1) * q of the n sorted values. An
-    approximate one takes a single pass and is a value that occurs. Missing values and rows with a
-    null group key are skipped, and a group without values gets no rows.
+    approximate one takes a single scan and is a value that occurs; the extremes are still exact.
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"probabilities must lie between 0 and 1: {list(probabilities)}")
-    wanted = F.array(*[F.lit(float(probability)) for probability in probabilities])
-    probability = wanted[F.col("target")]
-    quantile = F.col("value").cast("double")
-    if exact:
-        found = values_at_ranks(
-            frame, column, len(probabilities), lambda i, n: F.floor((n - 1) * wanted[i]), by
-        )
-        fraction = (F.col("n") - 1) * probability - F.col("rank")
-        quantile = _interpolate(quantile, F.col("next_value").cast("double"), fraction)
-    else:
-        sketch = F.percentile_approx("value", wanted, APPROXIMATE_ACCURACY).alias("sketch")
-        sketches = _known_values(frame, column, by).groupBy(*by).agg(sketch)
-        found = sketches.select(*by, F.posexplode("sketch").alias("target", "value"))
-    return found.select(*by, probability.alias("probability"), quantile.alias("quantile"))
+    if not exact:
+        value = known(frame, column).cast("double")
+        sketch = F.percentile_approx(value, list(map(float, probabilities)), APPROXIMATE_ACCURACY)
+        return frame.agg(sketch).first()[0]
 
+    def neighbours(n: int) -> list[int]:
+        return [side((n - 1) * q) for q in probabilities for side in (math.floor, math.ceil)]
 
-def quantile_list(
-    frame: DataFrame, column: str, probabilities: Sequence[float], exact: bool = True
-) -> list[float] | None:
-    """The quantiles of a whole column as numbers; ``None`` if it has no values."""
-    found = dict(quantiles(frame, column, probabilities, exact=exact).collect())
-    return [found[probability] for probability in probabilities] if found else None
+    def interpolate(position: float) -> float:
+        low, high = found[math.floor(position)].least, found[math.ceil(position)].least
+        fraction = position % 1
+        return float(low if low == high else low * (1 - fraction) + high * fraction)
+
+    n, found = values_at_ranks(frame, column, neighbours)
+    return [interpolate((n - 1) * q) for q in probabilities] if n else None
 
 
 def median(frame: DataFrame, column: str) -> float | None:
     """The middle value of a column, or the mean of the two middle ones."""
-    found = quantile_list(frame, column, [0.5])
+    found = quantiles(frame, column, [0.5])
     return found[0] if found else None
 
 
 def group_medians(
     frame: DataFrame, column: str, by: Sequence[str], exact: bool = True
 ) -> DataFrame:
-    """One row per group that has values: ``*by`` and ``median``."""
-    found = quantiles(frame, column, [0.5], by, exact)
-    return found.select(*by, F.col("quantile").alias("median"))
-
-
-def values_at_ranks(
-    frame: DataFrame, column: str, n_targets: int, rank_of: RankRule, by: Sequence[str] = ()
-) -> DataFrame:
-    """Select by rank from a numeric column without sorting it.
+    """A stored table with one row per group that has values: ``*by`` and ``median``.
 
-    ``rank_of(target, n)`` gives the rank, counted from 0, that target 0 to ``n_targets - 1`` wants
-    in a group of ``n`` values. The result has a row for each group and target whose rank exists:
-    ``*by``, ``target``, ``n``, ``rank``, ``value``, ``next_value`` (at the next rank, or the same
-    at the last) and ``n_below`` (how many values are smaller). Values keep their type.
+    There may be any number of groups, of any size; null keys form none. Each scan after the first
+    counts only the groups that are still open. An approximate median is a value that occurs.
     """
-    by = list(by)
-    values = _known_values(frame, column, by)
-    target = F.explode(F.sequence(F.lit(0), F.lit(n_targets - 1)))
-    brackets = _brackets(values, target, rank_of, by)
-    if brackets is None:
-        tallies = values.groupBy(*by, "value").count().withColumn("target", target)
-        tallies = tallies.withColumn("side", F.lit(0))
-    else:
-        number = F.col("value").cast("double")
-        side = F.when(number < F.col("low"), -1).when(number > F.col("high"), 1).otherwise(0)
-        inside = F.when(side == 0, F.col("value"))
-        targeted = brackets.attach(values.withColumn("target", target))
-        tallies = targeted.groupBy(*by, "target", side.alias("side"), inside.alias("value")).count()
-    return _pick(tallies, rank_of, by)
-
-
-def _known_values(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    values = frame.select(*by, known(frame, column).alias("value"))
-    for name in values.columns:
-        values = values.where(F.col(name).isNotNull())
-    return values
-
-
-def _interpolate(value: Column, next_value: Column, fraction: Column) -> Column:
-    between = value * (1 - fraction) + next_value * fraction
-    return F.when((fraction == 0) | (value == next_value), value).otherwise(between)
-
-
-def _brackets(
-    values: DataFrame, target: Column, rank_of: RankRule, by: list[str]
-) -> LookupTable | None:
-    """``low`` and ``high`` around each target of each group that is too varied to sort."""
-    limit = VALUES_PER_TASK.of(values.sparkSession)
-    census = values.groupBy(*by).agg(
-        F.count("*").alias("n"), F.approx_count_distinct("value", 0.1).alias("n_distinct")
+    n_buckets, value = BUCKETS_PER_SCAN.of(frame.sparkSession), F.col("value")
+    values = frame.select(*by, known(frame, column).cast("double").alias("value")).dropna()
+    if not exact:
+        sketch = F.percentile_approx(value, 0.5, APPROXIMATE_ACCURACY)
+        return staged(values.groupBy(*by).agg(sketch.alias("median")))
+
+    tallies = _tally(values.groupBy(*by, _magnitude(value))).withColumns(
+        {"n": F.sum("n_inside").over(Window.partitionBy(*by)), "n_below": F.lit(0)}
     )
-    varied = census.where(F.col("n_distinct") > limit)
-    in_doubt = varied.agg(F.max("n")).first()[0]
-    if in_doubt is None:
-        return None
-
-    if by:
-        values = LookupTable.of(varied.select(*by), by).attach(values, "semi")
-    number = F.col("value").cast("double")
-    unbounded = {"low": F.lit(float("-inf")), "high": F.lit(float("inf")), "n_before": F.lit(0)}
-    sketches = values.groupBy(*by).agg(*_sketch(number)).withColumns(unbounded)
-    sketches = sketches.withColumn("target", target)
+    least, greatest = F.col("least"), F.col("greatest")
+    part = _part_of_bucket(value, least, greatest, F.col("n_inside"), n_buckets)
+    settled = []
     while True:
-        brackets = LookupTable.of(_tighten(sketches, rank_of, by), [*by, "target"])
-        in_doubt //= _SHRINK
-        if in_doubt <= limit:
-            return brackets
-        inside = F.when((number > F.col("low")) & (number < F.col("high")), number)
-        sketches = (
-            brackets.attach(values.withColumn("target", target), "inner")
-            .groupBy(*by, "target", "low", "high")
-            .agg(*_sketch(inside), F.count_if(number <= F.col("low")).alias("n_before"))
-        )
+        middles = staged(_middle_buckets(tallies, by))
+        settled.append(middles.where(F.isnotnull("median")).select(*by, "median"))
+        still_open = LookupTable.of_stored(middles.where(F.isnull("median")).drop("median"), by)
+        if not still_open.n_rows:
+            return reduce(DataFrame.unionByName, settled)
+        inside = still_open.attach(values, "inner").where(value.between(least, greatest))
+        tallies = _tally(inside.groupBy(*by, "n", "n_below", part))
+
+
+def _magnitude(value: Column) -> Column:
+    """A bucket number that rises with the value, on a log scale so that it needs no range."""
+    doublings = F.log2(F.abs(value.cast("double"))) - _SMALLEST_EXPONENT
+    return F.signum(value) * F.floor(doublings * _BUCKETS_PER_DOUBLING)
+
+
+def _part_of_bucket(
+    value: Column, least: Column, greatest: Column, n_inside: Column, n_buckets: int
+) -> Column:
+    """A bucket's equally wide parts; or, if it holds few enough values, one part for each."""
+    share = (value - least) / (greatest - least)
+    return F.when(n_inside <= n_buckets, share).otherwise(F.floor(share * n_buckets))
+
+
+def _tally(buckets: GroupedData) -> DataFrame:
+    return buckets.agg(
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.count("*").alias("n_inside"),
+    )
 
 
-def _sketch(inside: Column) -> list[Column]:
-    steps = F.lit(",".join(str(step / _GRID) for step in range(_GRID + 1)))
-    grid = F.percentile_approx(inside, F.split(steps, ",").cast("array<double>"), _SKETCH_ACCURACY)
-    return [F.count("*").alias("n"), F.count(inside).alias("n_inside"), grid.alias("grid")]
+def _in_order(tallies: list, n_below: int) -> list[Bucket]:
+    buckets = []
+    for least, greatest, n_inside in sorted(tally[-3:] for tally in tallies):
+        buckets.append(Bucket(least, greatest, n_inside, n_below))
+        n_below += n_inside
+    return buckets
 
 
-def _tighten(sketches: DataFrame, rank_of: RankRule, by: list[str]) -> DataFrame:
-    """Move both ends to grid points that surely enclose the wanted rank and the one after it."""
-    offset = rank_of(F.col("target"), F.col("n")) - F.col("n_before")
-    steps_per_row = F.try_divide(F.lit(_GRID), F.col("n_inside"))
-    low_step = F.least(F.floor(offset * steps_per_row) - 1, F.lit(_GRID))
-    high_step = F.greatest(F.ceil((offset + 2) * steps_per_row) + 1, F.lit(0))
-    return sketches.select(
-        *by,
-        "target",
-        F.coalesce(F.get("grid", low_step.try_cast("int")), "low").alias("low"),
-        F.coalesce(F.get("grid", high_step.try_cast("int")), "high").alias("high"),
-    )
+def _holding(rank: int, buckets: list[Bucket]) -> Bucket:
+    return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.n_below) - 1]
 
 
-def _pick(tallies: DataFrame, rank_of: RankRule, by: list[str]) -> DataFrame:
-    """Walk each target's tallies (below the bracket, each value in it, above it) to its rank."""
-    group = Window.partitionBy(*by, "target").orderBy("side", "value")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    walked = tallies.select(
-        "*",
-        F.sum("count").over(whole).alias("n"),
-        F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("n_through"),
-        F.lead("value").over(group).alias("following"),
-    )
-    rank, n_through = rank_of(F.col("target"), F.col("n")), F.col("n_through")
-    n_below = n_through - F.col("count")
-    moves_on = (rank + 1 == n_through) & (n_through < F.col("n"))
-    next_value = F.when(moves_on, F.col("following")).otherwise(F.col("value"))
-    missed = F.raise_error("a rank fell outside its bracket: the input changed between passes")
-    return walked.where((n_below <= rank) & (rank < n_through)).select(
-        *by,
-        "target",
-        "n",
-        rank.alias("rank"),
-        F.coalesce("value", missed).alias("value"),
-        F.coalesce(next_value, missed).alias("next_value"),
-        n_below.alias("n_below"),
+def _middle_buckets(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: its ``median`` if the bucket ends give it away, or else the bucket to cut next.
+
+    Two middle ranks in different buckets are both at an end, so an open group has just one bucket.
+    """
+    so_far = Window.partitionBy(*by).orderBy("least").rowsBetween(Window.unboundedPreceding, 0)
+    n_below = F.col("n_below") + F.sum("n_inside").over(so_far) - F.col("n_inside")
+    first, last = F.col("n_below"), F.col("n_below") + F.col("n_inside") - 1
+    lower, upper = F.shiftright(F.col("n") - 1, 1), F.shiftright("n", 1)
+
+    def value_at(rank: Column) -> Column:
+        is_uniform = (F.col("least") == F.col("greatest")) & rank.between(first, last)
+        at_end = F.when(rank == last, F.col("greatest"))
+        return F.max(at_end.when((rank == first) | is_uniform, F.col("least")))
+
+    return (
+        tallies.withColumn("n_below", n_below)
+        .where((first <= upper) & (last >= lower))
+        .groupBy(*by)
+        .agg(
+            ((value_at(lower) + value_at(upper)) / 2).alias("median"),
+            *[F.max(name).alias(name) for name in ("n", *Bucket._fields)],
+        )
     )

@@ -1,7 +1,7 @@
 """How a 0/1 label varies with other columns.
 
 Everything here is a sum or a count, so each task reduces its own rows before the shuffle and one
-huge group costs no more than a small one. Rows with a missing key belong to no group.
+huge group costs no more than a small one. By default, rows with a missing key belong to no group.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,13 @@ from tabstack.functions.missing import known
 from tabstack.operators.profile import known_groups
 
 
-def target_rate(frame: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def target_rate(
+    frame: DataFrame, keys: Sequence[str], label: str, keep_missing_keys: bool = False
+) -> DataFrame:
     """Per group: ``n_rows``, ``n_labelled``, ``n_positive`` and ``rate``, the mean label."""
     n_positive = F.count_if(F.col(label) == 1).alias("n_positive")
-    return known_groups(frame, keys).agg(*_rate(known(frame, label)), n_positive)
+    groups = frame.groupBy(*keys) if keep_missing_keys else known_groups(frame, keys)
+    return groups.agg(*_rate(known(frame, label)), n_positive)
 
 
 def target_rates_by_factor(frame: DataFrame, factors: Sequence[str], label: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabstack.functions.categories import encode, merge_categories
+from tabstack.functions.evaluation import once
 from tabstack.functions.missing import without_sentinel
 from tabstack.functions.numeric import bin_index, flag, truncate
 from tabstack.functions.text import first_abbreviation
@@ -25,7 +26,7 @@ def with_family(passengers: DataFrame) -> DataFrame:
 def with_titles(passengers: DataFrame) -> DataFrame:
     """Add the ``raw_title`` found in the name, the merged ``title`` and its ``title_code``."""
     return (
-        passengers.withColumn("raw_title", first_abbreviation(F.col("full_name")))
+        passengers.withColumn("raw_title", once(first_abbreviation(F.col("full_name"))))
         .withColumn("title", merge_categories(F.col("raw_title"), codes.MERGED_TITLES))
         .withColumn("title_code", encode(F.col("title"), codes.TITLE_CODES, codes.OTHER_TITLE_CODE))
     )
@@ -42,8 +43,8 @@ def with_bands(passengers: DataFrame) -> DataFrame:
 
 
 def with_features(passengers: DataFrame) -> DataFrame:
-    """Add all seven features to passengers whose age, fare and port are already filled."""
-    return with_bands(with_titles(with_family(passengers))).withColumns(
+    """Complete the features of passengers who have titles, and a filled age, fare and port."""
+    return with_bands(with_family(passengers)).withColumns(
         {
             "sex_code": encode(F.col("sex"), codes.SEX_CODES),
             "port_code": encode(F.col("embarked"), codes.PORT_CODES),

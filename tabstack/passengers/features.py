@@ -78,7 +78,7 @@ class PassengerFeaturesModel(_FeatureParams, Model):
         filled = with_whole_ages(derive.accepted(dataset), age_fill)
         filled = fill_missing(filled, "fare", ConstantFill(self.get("fareMedian")))
         filled = fill_missing(filled, "embarked", ConstantFill(codes.DEFAULT_PORT))
-        return derive.with_features(filled)
+        return derive.with_features(derive.with_titles(filled))
 
 
 def with_whole_ages(passengers: DataFrame, fill: RandomFill) -> DataFrame:

@@ -32,13 +32,12 @@ class ManifestTables:
     malformed: DataFrame
 
     @classmethod
-    def of(cls, parsed: DataFrame) -> "ManifestTables":
-        """Sort the result of :func:`parse` into its three destinations."""
-        loaded = parsed.where(F.col("reason").isNull())
-        malformed = parsed.where(F.col("reason").isNotNull())
+    def of(cls, lines: DataFrame) -> "ManifestTables":
+        train, test = _by_layout(lines)
+        malformed = TRAIN_LAYOUT.reject(train).unionByName(TEST_LAYOUT.reject(test))
         return cls(
-            loaded.where(F.col(DATASET) == TRAIN).select("line_id", *FILE, *TRAIN_SCHEMA.names),
-            loaded.where(F.col(DATASET) != TRAIN).select("line_id", *FILE, *TEST_SCHEMA.names),
+            TRAIN_LAYOUT.load(train).select("line_id", *FILE, *TRAIN_SCHEMA.names),
+            TEST_LAYOUT.load(test).select("line_id", *FILE, *TEST_SCHEMA.names),
             malformed.select("line_id", "file_name", "line_no", "reason", "line_text"),
         )
 
@@ -60,41 +59,32 @@ def read_manifest_files(spark: SparkSession, train_path: str, test_path: str) ->
     return stack(train.withColumn("line_id", even_id), test.withColumn("line_id", even_id + 1))
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """The data lines with their typed fields and, if they are malformed, the ``reason``."""
-    return _per_layout(lines, CsvLayout.parse)
-
-
 def infer_types(lines: DataFrame) -> DataFrame:
     """The type that each file's values suggest for each field."""
-    return _per_layout(lines, lambda layout, part: layout.infer_types(part, FILE))
+    train, test = _by_layout(lines)
+    return TRAIN_LAYOUT.infer_types(train, FILE).unionByName(TEST_LAYOUT.infer_types(test, FILE))
 
 
-def load_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def load_report(lines: DataFrame) -> DataFrame:
     """Per file: how many lines it has, and how many were skipped, malformed and loaded."""
-    skipped = lines.where(TRAIN_LAYOUT.is_skipped()).select(*FILE)
-    judged = parsed.select(*FILE, F.col("reason").isNull().alias("is_loaded"))
-    is_loaded = F.col("is_loaded")
-    return (
-        judged.unionByName(skipped, allowMissingColumns=True)
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(is_loaded.isNull()).alias("n_skipped"),
-            F.count_if(~is_loaded).alias("n_malformed"),
-            F.count_if(is_loaded).alias("n_loaded"),
-        )
+    is_loaded = F.when(F.col(DATASET) == TRAIN, TRAIN_LAYOUT.is_well_formed())
+    n_loaded = F.count_if(is_loaded.otherwise(TEST_LAYOUT.is_well_formed()))
+    n_lines, n_skipped = F.count("*"), F.count_if(TRAIN_LAYOUT.is_skipped())
+    return lines.groupBy(*FILE).agg(
+        n_lines.alias("n_lines"),
+        n_skipped.alias("n_skipped"),
+        (n_lines - n_skipped - n_loaded).alias("n_malformed"),
+        n_loaded.alias("n_loaded"),
     )
 
 
 def ingest(lines: DataFrame, output_dir: str) -> ManifestTables:
     """Write manifest_train, manifest_test and malformed_lines, and return them as written."""
-    tables = ManifestTables.of(parse(lines)).by_name()
+    tables = ManifestTables.of(lines).by_name()
     steps = [partial(write_table, table, f"{output_dir}/{name}") for name, table in tables.items()]
     return ManifestTables(*side_by_side(lines.sparkSession, steps))
 
 
-def _per_layout(lines: DataFrame, step: Callable[[CsvLayout, DataFrame], DataFrame]) -> DataFrame:
-    train = step(TRAIN_LAYOUT, lines.where(F.col(DATASET) == TRAIN))
-    test = step(TEST_LAYOUT, lines.where(F.col(DATASET) != TRAIN))
-    return train.unionByName(test, allowMissingColumns=True)
+def _by_layout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_labelled = F.col(DATASET) == TRAIN
+    return lines.where(is_labelled), lines.where(~is_labelled)

@@ -53,12 +53,12 @@ def survival_by_age_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_by_year_of_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate for each recorded age in whole years."""
     aged = read_train(spark, data_dir).withColumn("age_years", truncate(F.col("age")).cast("int"))
-    return _survival_by(aged, "age_years").drop("n_survived").orderBy("age_years")
+    return _survival_by(aged, "age_years").orderBy("age_years")
 
 
 def survival_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per ticket, from the single travellers to the largest block booking."""
-    return _survival_by(read_train(spark, data_dir), "ticket").drop("n_survived")
+    return _survival_by(read_train(spark, data_dir), "ticket")
 
 
 def survival_by_feature_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,10 @@ def survival_by_feature_pattern(spark: SparkSession, data_dir: str) -> DataFrame
     train = read_train(spark, data_dir)
     features = PassengerFeatures(ownAgeRange=False).fit(train).transform(train)
     age_band = F.when(F.col("age_filled"), UNKNOWN_AGE_BAND).otherwise(F.col("age_band"))
-    report = _survival_by(features.withColumn("age_band", age_band), *codes.FEATURES)
-    return report.select(*codes.FEATURES, "n_passengers", "n_survived", "survival_rate")
+    patterns = features.withColumn("age_band", age_band)
+    report = rates.target_rate(patterns, codes.FEATURES, LABEL, keep_missing_keys=True)
+    report = report.select(*codes.FEATURES, "n_rows", "n_positive", "rate")
+    return report.withColumnsRenamed(PASSENGER_TERMS)
 
 
 def port_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +127,6 @@ def lineitem_price_bin_return_rate(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def _survival_by(passengers: DataFrame, *keys: str) -> DataFrame:
-    return rates.target_rate(passengers, keys, LABEL).withColumnsRenamed(PASSENGER_TERMS)
+def _survival_by(passengers: DataFrame, key: str) -> DataFrame:
+    report = rates.target_rate(passengers, [key], LABEL).drop("n_positive")
+    return report.withColumnsRenamed(PASSENGER_TERMS)

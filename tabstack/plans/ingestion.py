@@ -20,8 +20,7 @@ def ingest_manifests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def manifest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest lines that cannot be loaded, each with its reason."""
-    parsed = manifests.parse(read_table(spark, data_dir, MANIFEST_TABLE))
-    return manifests.ManifestTables.of(parsed).malformed
+    return manifests.ManifestTables.of(read_table(spark, data_dir, MANIFEST_TABLE)).malformed
 
 
 def infer_manifest_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,4 +18,5 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds of the labelled passengers, each with the same share of survivors."""
-    return with_stratified_folds(read_train(spark, data_dir).select(KEY, LABEL), LABEL, KEY, N_FOLDS)
+    labels = read_train(spark, data_dir).select(KEY, LABEL)
+    return with_stratified_folds(labels, LABEL, [KEY], N_FOLDS)

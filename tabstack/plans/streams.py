@@ -48,13 +48,12 @@ def stream_ingest_manifests(
     report = UpsertTable(f"{folder}/load_report", _LOAD_REPORT_SCHEMA, add_up(manifests.FILE))
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with cached(manifests.parse(lines)) as parsed:
-            writes = [
-                partial(AppendTable(f"{folder}/{name}", rows.schema).append, rows, batch_id)
-                for name, rows in manifests.ManifestTables.of(parsed).by_name().items()
-            ]
-            writes.append(partial(report.upsert, manifests.load_report(lines, parsed), batch_id))
-            side_by_side(lines.sparkSession, writes)
+        appends = [
+            partial(AppendTable(f"{folder}/{name}", rows.schema).append, rows, batch_id)
+            for name, rows in manifests.ManifestTables.of(lines).by_name().items()
+        ]
+        update_report = partial(report.upsert, manifests.load_report(lines), batch_id)
+        side_by_side(lines.sparkSession, [*appends, update_report])
 
     source = table_path(data_dir, tables.MANIFEST_TABLE)
     catch_up(read_stream(spark, source, tables.MANIFEST_SCHEMA), load, folder)

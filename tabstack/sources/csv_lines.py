@@ -1,40 +1,64 @@
 """Strict CSV loading that accounts for every line.
 
-Spark's CSV reader guesses its way through stray quotes and loose numbers and cannot say which line
-it gave up on. Here each line is loaded, skipped, or rejected with a reason. Records do not span
-lines. All of it is built-in string functions, so it runs on tables and streams alike.
+Spark's CSV parser guesses its way through stray quotes and loose numbers, and drops some control
+characters. Here each line is matched against the exact form that its schema implies, and is then
+loaded, skipped, or rejected with a reason. Records do not span lines. All of it is built-in string
+functions, so it runs on tables and streams alike.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabstack.operators.lookup import lookup
 from tabstack.operators.ordering import with_total_before
-from tabstack.operators.selection import any_fault
 from tabstack.workspace import staged
 
 # A field is wrapped in double quotes, with inner ones doubled, or is free of quotes and commas.
 # The quantifiers are possessive, so a line of any length is matched in one pass without recursion.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN_TEXT = r'[^",]*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_TEXT_AND_COMMA = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
-
-_INTEGER = r"\A-?[0-9]+\z"
-_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_NOT_EMPTY = r'(?!(?:"")?(?:,|\r?\z))'
+_TEXT_OF_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+_FRACTION = r"(?:\.[0-9]++)?"
 
 _WIDENING_TYPES = ["bigint", "double", "string"]
 
 
+def _digits_up_to(limit: int) -> str:
+    """Numbers that are shorter than the limit, fall below it at some digit, or equal it."""
+    digits = str(limit)
+    below = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    choices = "|".join([f"[0-9]{{0,{len(digits) - 1}}}+", *below, digits])
+    return f"(?=[0-9])0*+(?:{choices})(?![0-9])"
+
+
+def _integer_of(bits: int) -> str:
+    return f"(?>{_digits_up_to(2 ** (bits - 1) - 1)}|-{_digits_up_to(2 ** (bits - 1))})"
+
+
+# An optional minus and ASCII digits that fit the type; a double may add a point and more digits.
+_NUMBERS = {
+    "int": _integer_of(32),
+    "bigint": _integer_of(64),
+    "double": f"-?(?=[0-9])0*+[0-9]{{0,{sys.float_info.max_10_exp}}}+{_FRACTION}",
+}
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The fields of a file and how its header lines start. Non-nullable fields are its id.
 
-    The methods take a table with the raw lines in ``line_text`` and keep its other columns.
+    Fields may be strings, ints, bigints or doubles. The methods take a table with the raw lines in
+    ``line_text``, which may end in a carriage return, and keep its other columns.
     """
 
     schema: StructType
@@ -45,46 +69,55 @@ class CsvLayout:
         line = F.col("line_text")
         return line.isin("", "\r") | line.startswith(self.header_prefix)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """The lines that are not skipped, with their typed fields and a ``reason``.
+    def is_well_formed(self) -> Column:
+        """Whether a line is a data line that fits the schema."""
+        fields = [("" if field.nullable else _NOT_EMPTY) + _form(field) for field in self.schema]
+        return ~self.is_skipped() & _line_matches(",".join(fields))
 
-        The reason is null for a well-formed line, and otherwise the first that applies of
-        'quoting', 'field_count', 'bad_number' and 'missing_id'.
+    def load(self, lines: DataFrame) -> DataFrame:
+        """The well-formed lines with their typed fields. An empty field, quoted or not, is null."""
+
+        def value(position: int, field: StructField) -> Column:
+            text = F.nullif(F.get("_fields", position), F.lit(""))
+            if isinstance(field.dataType, StringType):
+                return F.replace(text, F.lit('""'), F.lit('"'))
+            return text.try_cast(field.dataType)
+
+        split = lines.where(self.is_well_formed()).withColumn("_fields", _fields())
+        values = {field.name: value(position, field) for position, field in enumerate(self.schema)}
+        return split.withColumns(values).drop("_fields")
+
+    def reject(self, lines: DataFrame) -> DataFrame:
+        """The malformed lines, with the first ``reason`` that applies.
+
+        The reasons are 'quoting', 'field_count', 'bad_number' and 'missing_id'.
         """
-        texts = {field: _text_of(F.get("_fields", i)) for i, field in enumerate(self.schema)}
-        typed = F.struct(*[_convert(text, field).alias(field.name) for field, text in texts.items()])
-        records = self._split(lines).select("*", F.inline(F.array(typed)))
-        unreadable = {
-            field.name: text.isNotNull() & F.col(field.name).isNull()
-            for field, text in texts.items()
-        }
-        absent_id = {field.name: F.col(field.name).isNull() for field in texts if not field.nullable}
         reason = (
-            F.when(F.col("_fields").isNull(), "quoting")
-            .when(F.size("_fields") != len(self.schema), "field_count")
-            .when(any_fault(unreadable), "bad_number")
-            .when(any_fault(absent_id), "missing_id")
+            F.when(~_line_matches(f"{_FIELD}(?:,{_FIELD})*+"), "quoting")
+            .when(~self._has_all_fields(), "field_count")
+            .when(~_line_matches(",".join(map(_form, self.schema))), "bad_number")
+            .otherwise("missing_id")
         )
-        return records.withColumn("reason", reason).drop("_fields")
+        return lines.where(~self.is_skipped() & ~self.is_well_formed()).withColumn("reason", reason)
 
     def infer_types(self, lines: DataFrame, by: list[str]) -> DataFrame:
         """Per group and field, the narrowest of bigint, double and string that fits all values.
 
-        Every line that splits into the right number of fields counts. The columns are ``*by``,
+        Every data line with the right number of fields counts. The columns are ``*by``,
         ``column_name``, ``inferred_type`` (null without values), ``n_present`` and ``n_missing``.
         """
-        whole = self._split(lines).where(F.array_size("_fields") == len(self.schema))
         text = F.col("text")
         width = (
-            F.when(_convert(text, StructField("number", LongType())).isNotNull(), 0)
-            .when(text.rlike(_DECIMAL), 1)
+            F.when(text.rlike(rf"\A{_NUMBERS['bigint']}\z"), 0)
+            .when(text.rlike(rf"\A-?[0-9]++{_FRACTION}\z"), 1)
             .when(text != "", 2)
         )
         return (
-            whole.select(*by, F.posexplode("_fields").alias("position", "text"))
+            lines.where(~self.is_skipped() & self._has_all_fields())
+            .select(*by, F.posexplode(_fields()).alias("position", "text"))
             .groupBy(*by, "position")
             .agg(
-                F.lit(self.schema.names)[F.col("position")].alias("column_name"),
+                F.get(F.lit(self.schema.names), "position").alias("column_name"),
                 F.get(F.lit(_WIDENING_TYPES), F.max(width)).alias("inferred_type"),
                 F.count_if(text != "").alias("n_present"),
                 F.count_if(text == "").alias("n_missing"),
@@ -92,14 +125,8 @@ class CsvLayout:
             .drop("position")
         )
 
-    def _split(self, lines: DataFrame) -> DataFrame:
-        """Add ``_fields``, which is null if the quoting is broken."""
-        line = F.col("line_text")
-        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT_AND_COMMA), 1)
-        fields = F.when(line.rlike(_SOUND_LINE), fields)
-        # A generator's output is not inlined into later filters, so each line is split only once.
-        return lines.where(~self.is_skipped()).withColumn("_fields", F.explode(F.array(fields)))
+    def _has_all_fields(self) -> Column:
+        return _line_matches(",".join([_FIELD] * len(self.schema)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -130,17 +157,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _text_of(field: Column) -> Column:
-    return F.when(field != "", field)
+def _line_matches(pattern: str) -> Column:
+    return F.col("line_text").rlike(rf"\A{pattern}\r?\z")
+
+
+def _fields() -> Column:
+    """The fields of a soundly quoted line, without their outer quotes."""
+    text = F.col("line_text")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_OF_NEXT_FIELD), 1)
 
 
-def _convert(text: Column, field: StructField) -> Column:
-    """The typed value of a field; null if it is no number of that type."""
+def _form(field: StructField) -> str:
+    """The pattern of a field, which may be quoted or empty."""
     if isinstance(field.dataType, StringType):
-        return F.replace(text, F.lit('""'), F.lit('"'))
-    if isinstance(field.dataType, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(field.dataType))
-    if isinstance(field.dataType, DoubleType):
-        number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-        return F.when(F.abs(number) < float("inf"), number)
+        return _FIELD
+    if number := _NUMBERS.get(field.dataType.simpleString()):
+        return f'(?:{number}|"{number}"|""|)'
     raise TypeError(f"{field.name}: CSV fields of type {field.dataType} are not supported")

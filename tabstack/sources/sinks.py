@@ -13,7 +13,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstack.sources import files
-from tabstack.sources.tables import CSV_OPTIONS, read_csv
+from tabstack.sources.tables import CSV_DIALECT, read_csv
 
 # Resumed jobs tell finished tables by their marker file, which some clusters switch off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
@@ -33,7 +33,7 @@ def write_csv(frame: DataFrame, path: str, header: Sequence[str] | None = None)
     """
     spark = frame.sparkSession
     renamed = frame.toDF(*header) if header else frame
-    _publish(spark, renamed.write.options(**_MARK_SUCCESS, **CSV_OPTIONS).csv, path)
+    _publish(spark, renamed.write.options(**_MARK_SUCCESS, **CSV_DIALECT, header=True).csv, path)
     return read_csv(spark, path, renamed.schema).toDF(*frame.columns)
 
 

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180: a header line, inner quotes doubled, and spaces that are part of the value.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# RFC 4180: inner quotes are doubled, and spaces are part of the value.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,5 +22,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Without a schema the types are inferred, which costs one more pass over the files. To set
     malformed lines aside instead of failing, use :mod:`tabstack.sources.csv_lines`.
     """
-    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT, header=True, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)

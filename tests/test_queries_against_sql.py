@@ -46,5 +46,5 @@ def test_query_matches_its_sql(spark, request, tables, query, sql):
 @pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in SIZE_DEPENDENT])
 def test_methods_for_large_tables_give_the_same_result(spark, data_dir, set_limit, query, sql):
     set_limit(limits.BROADCAST_BYTES, 0)
-    set_limit(limits.VALUES_PER_TASK, 20)
+    set_limit(limits.BUCKETS_PER_SCAN, 4)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
