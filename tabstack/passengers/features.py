@@ -9,20 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstack.concurrency import side_by_side
-from tabstack.functions.missing import known
-from tabstack.functions.numeric import truncate
 from tabstack.operators.binning import Bins, fit_quantile_bins
 from tabstack.operators.columns import require_columns
-from tabstack.operators.impute import (
-    ConstantFill,
-    GroupMedianFill,
-    RandomFill,
-    fill_in_turn,
-    fill_missing,
-    replace_sentinel,
-)
+from tabstack.operators.impute import ConstantFill, Fill, RandomFill, fill_in_turn, fill_missing
 from tabstack.params import Stage, param
 from tabstack.passengers import codes, derive
+from tabstack.passengers.fills import FareRepair, median_age_fills, with_whole_ages
 from tabstack.passengers.tables import KEY, LABEL, stack
 from tabstack.sources.sinks import write_table
 
@@ -81,30 +73,6 @@ class PassengerFeaturesModel(_FeatureParams, Model):
         return derive.with_features(derive.with_titles(filled))
 
 
-def with_whole_ages(passengers: DataFrame, fill: RandomFill) -> DataFrame:
-    """Truncate the known ages, draw the missing ones and mark these in ``age_filled``."""
-    age = known(passengers, "age")
-    whole = passengers.withColumns({"age": truncate(age), "age_filled": age.isNull()})
-    return fill_missing(whole, "age", fill)
-
-
-def class_fare_fill(train: DataFrame, exact: bool = True) -> GroupMedianFill:
-    """The median of the real, non-zero prices paid in each class."""
-    return GroupMedianFill.fit(derive.without_unknown_fares(train), "fare", ["pclass"], exact)
-
-
-def median_age_fills(train: DataFrame) -> dict[str, GroupMedianFill | ConstantFill]:
-    """The median age by merged title and class ('group'), backed by that of all ('overall')."""
-    group, overall = side_by_side(
-        train.sparkSession,
-        [
-            lambda: GroupMedianFill.fit(derive.with_titles(train), "age", ["title", "pclass"]),
-            lambda: ConstantFill.median_of(train, "age"),
-        ],
-    )
-    return {"group": group, "overall": overall}
-
-
 @dataclass(frozen=True)
 class FittedRecipe:
     """The recipe with training statistics in place of constants and chance.
@@ -113,42 +81,35 @@ class FittedRecipe:
     for their title and class, and missing ports the commonest port.
     """
 
-    class_fares: GroupMedianFill
-    median_fare: ConstantFill
+    fare_repair: FareRepair
     fare_quartiles: Bins
-    median_ages: dict[str, GroupMedianFill | ConstantFill]
+    median_ages: dict[str, Fill]
     commonest_port: ConstantFill
 
     @classmethod
     def fit(cls, train: DataFrame) -> "FittedRecipe":
-        class_fares, median_fare, median_ages, commonest_port = side_by_side(
+        def fit_fares() -> tuple[FareRepair, Bins]:
+            repair = FareRepair.fit(train)
+            return repair, fit_quantile_bins(repair.transform(train), "fare", 4)
+
+        fares, median_ages, commonest_port = side_by_side(
             train.sparkSession,
             [
-                lambda: class_fare_fill(train),
-                lambda: ConstantFill.median_of(train, "fare"),
+                fit_fares,
                 lambda: median_age_fills(train),
                 lambda: ConstantFill.mode_of(train, "embarked"),
             ],
         )
-        quartiles = fit_quantile_bins(repair_fares(train, class_fares, median_fare), "fare", 4)
-        return cls(class_fares, median_fare, quartiles, median_ages, commonest_port)
+        return cls(*fares, median_ages, commonest_port)
 
     def transform(self, passengers: DataFrame) -> DataFrame:
-        filled = repair_fares(derive.accepted(passengers), self.class_fares, self.median_fare)
+        filled = self.fare_repair.transform(derive.accepted(passengers))
         filled = fill_in_turn(derive.with_titles(filled), "age", self.median_ages, "age_source")
         filled = fill_missing(filled, "embarked", self.commonest_port)
         fare_band = self.fare_quartiles.index(F.col("fare"))
         return derive.with_features(filled).withColumn("fare_band", fare_band)
 
 
-def repair_fares(
-    passengers: DataFrame, class_fares: GroupMedianFill, median_fare: ConstantFill
-) -> DataFrame:
-    """Give zero fares their class's median and missing fares the overall one."""
-    priced = replace_sentinel(passengers, "fare", codes.UNKNOWN_FARE, class_fares)
-    return fill_missing(priced, "fare", median_fare)
-
-
 @dataclass(frozen=True)
 class FeatureTables:
     """The written results of a feature job."""

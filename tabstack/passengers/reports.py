@@ -11,7 +11,7 @@ from tabstack.functions.numeric import truncate
 from tabstack.operators import binning, profile, rates
 from tabstack.operators.impute import ConstantFill, RandomFill, fill_missing
 from tabstack.passengers import codes, derive
-from tabstack.passengers.features import with_whole_ages
+from tabstack.passengers.fills import with_whole_ages
 from tabstack.passengers.tables import KEY, LABEL, TRAIN_SCHEMA
 from tabstack.sources.sinks import write_table
 

@@ -14,7 +14,7 @@ from tabstack.learning.majority import GroupMajority
 from tabstack.learning.out_of_fold import fit_fold_models
 from tabstack.learning.stacking import Stack
 from tabstack.operators.folds import FOLD, with_folds
-from tabstack.operators.metrics import accuracy_by_model, majority_label
+from tabstack.operators.metrics import accuracy, accuracy_by_model, majority_label
 from tabstack.passengers import derive
 from tabstack.passengers.codes import FEATURES, N_FOLDS, SEED
 from tabstack.passengers.features import PassengerFeatures
@@ -26,6 +26,8 @@ from tabstack.workspace import staged
 UNBANDED_FEATURES = ("pclass", "sex_code", "age", "fare", "port_code", "is_alone", "title_code")
 UNBANDED_TREES = 30
 
+_TRAINING_TERMS = {"n_rows": "n_train", "accuracy": "training_accuracy"}
+
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of two rules any model should beat: women survive, or all share one fate."""
@@ -133,7 +135,7 @@ def linear_svm_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear SVM fitted on all training rows: its weights, objective and training accuracy."""
     counts = _training_counts(spark, data_dir)
     summary = base_learners()["svc"].fit_counts(counts).summarize(counts)
-    return summary.withColumnsRenamed({"n_rows": "n_train", "accuracy": "training_accuracy"})
+    return summary.withColumnsRenamed(_TRAINING_TERMS)
 
 
 def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,11 +143,18 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_learners()["ada"].stumps(_training_counts(spark, data_dir))
 
 
+def boosted_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's accuracy on the rows that it was fitted to, which flatters it."""
+    train = staged(_training_features(spark, data_dir).select(LABEL, *FEATURES))
+    scored = accuracy(boosted_trees().fit(train).transform(train), "prediction", LABEL)
+    return scored.withColumnsRenamed(_TRAINING_TERMS)
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss and accuracy after each of the 2000 boosted trees, to see how many it takes."""
     counts = _training_counts(spark, data_dir)
     curve = training_curve(boosted_trees().fit_counts(counts), counts).orderBy("round_no")
-    return curve.withColumnsRenamed({"n_rows": "n_train", "accuracy": "training_accuracy"})
+    return curve.withColumnsRenamed(_TRAINING_TERMS)
 
 
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tabstack.operators.impute import (
     replace_sentinel,
 )
 from tabstack.passengers import codes, derive
-from tabstack.passengers.features import class_fare_fill, median_age_fills, with_whole_ages
+from tabstack.passengers.fills import FareRepair, class_fare_fill, median_age_fills, with_whole_ages
 from tabstack.passengers.tables import DATASET, KEY, per_table, read_both, read_train
 
 
@@ -63,6 +63,17 @@ def approx_class_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replace_zero_fares(spark, data_dir, exact=False)
 
 
+def check_fare_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether repairing fares left any zero or missing: per table, their counts and the minimum."""
+    repaired = FareRepair.fit(read_train(spark, data_dir)).transform(read_both(spark, data_dir))
+    return repaired.groupBy(DATASET).agg(
+        F.count_if("was_replaced").alias("n_zero_replaced"),
+        F.count_if(F.col("fare") == codes.UNKNOWN_FARE).alias("n_zero_left"),
+        F.count_if(F.isnull("fare")).alias("n_missing_left"),
+        F.min("fare").alias("min_fare"),
+    )
+
+
 def fill_fare_ticket_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair zero and missing fares from the same ticket, or failing that from the same class."""
     train = derive.without_unknown_fares(read_train(spark, data_dir))

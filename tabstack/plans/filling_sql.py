@@ -36,6 +36,13 @@ SELECT dataset, passenger_id, if(fare = 0, coalesce(class_fare, 0), fare) AS far
     coalesce(with_medians.fare = 0 AND class_fare IS NOT NULL, false) AS was_replaced
 FROM with_medians"""
 
+CHECK_FARE_REPAIR = f"""{WITH_GROUP_MEDIANS}
+SELECT dataset, count(*) FILTER (fare = 0 AND class_fare IS NOT NULL) AS n_zero_replaced,
+    count(*) FILTER (repaired = 0) AS n_zero_left, count(*) - count(repaired) AS n_missing_left,
+    min(repaired) AS min_fare
+FROM (SELECT *, if(fare = 0, coalesce(class_fare, 0), {FILLED_FARE}) AS repaired FROM with_medians)
+GROUP BY dataset"""
+
 FILL_FARE_TICKET_MEDIAN = f"""{WITH_GROUP_MEDIANS}
 SELECT dataset, passenger_id, coalesce(nullif(fare, 0), ticket_fare, class_fare) AS fare,
     CASE WHEN with_medians.fare <> 0 THEN 'own' WHEN ticket_fare IS NOT NULL THEN 'ticket'

@@ -32,14 +32,23 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def set_limit(spark):
-    """Lowers a size limit for one test, so that small data takes the path meant for large data."""
-    keys = []
+def set_conf(spark):
+    """Changes a Spark setting for one test."""
+    earlier = {}
+
+    def change(key, value):
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
-    def lower(limit, value):
-        keys.append(limit.key)
-        spark.conf.set(limit.key, str(value))
 
-    yield lower
-    for key in keys:
-        spark.conf.unset(key)
+@pytest.fixture
+def set_limit(set_conf):
+    """Lowers a size limit for one test, so that small data takes the path meant for large data."""
+    return lambda limit, value: set_conf(limit.key, value)

@@ -84,13 +84,10 @@ def test_survival_rates_count_every_row_once(run_with_a_stop, data_dir):
     assert_matches_sql(report, streams_sql.STREAM_SURVIVAL_RATES, data_dir)
 
 
-def test_late_messages_update_earlier_days_in_any_time_zone(run_with_a_stop, spark, data_dir):
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    try:
-        report = run_with_a_stop(streams.stream_daily_missing_counts, "passenger_feed")
-        assert_matches_sql(report, streams_sql.STREAM_DAILY_MISSING_COUNTS, data_dir)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def test_late_messages_update_earlier_days_in_any_time_zone(run_with_a_stop, set_conf, data_dir):
+    set_conf("spark.sql.session.timeZone", "Pacific/Auckland")
+    report = run_with_a_stop(streams.stream_daily_missing_counts, "passenger_feed")
+    assert_matches_sql(report, streams_sql.STREAM_DAILY_MISSING_COUNTS, data_dir)
 
 
 def test_each_message_is_prepared_or_quarantined_once(run_with_a_stop, spark, data_dir, tmp_path):
