@@ -22,10 +22,10 @@ def find_jobs() -> dict[str, Job]:
     """The public functions of :mod:`tabstack.plans` that need only a session and a data folder."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            parameters = inspect.signature(job).parameters.values()
-            required = [it.name for it in parameters if it.default is it.empty]
-            if job.__module__ == found.name and name[0] != "_" and required == ["spark", "data_dir"]:
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            is_public = job.__module__ == found.name and not name.startswith("_")
+            if is_public and _required_arguments(job) == ["spark", "data_dir"]:
                 jobs[name] = job
     return jobs
 
@@ -45,7 +45,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if "output_dir" in inspect.signature(options.job).parameters:
         return options.job(spark, options.data, output_dir=options.output)
     result = options.job(spark, options.data)
-    return write_table(result, f"{options.output}/{options.job.__name__}") if options.output else result
+    if options.output:
+        return write_table(result, f"{options.output}/{options.job.__name__}")
+    return result
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -56,6 +58,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(score_tables(spark, options.data, options.model), f"{options.output}/scores")
 
 
+def _required_arguments(job: Job) -> list[str]:
+    return [it.name for it in inspect.signature(job).parameters.values() if it.default is it.empty]
+
+
 def _job_named(name: str) -> Job:
     if job := find_jobs().get(name):
         return job
@@ -81,8 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help=output_help)
 
     train = add_command("train", _train, "run the whole training job on two CSV inputs")
-    train.add_argument("--train-csv", required=True, help="labelled passengers: file, folder or glob")
-    train.add_argument("--test-csv", required=True, help="unlabelled passengers, likewise")
+    train.add_argument("--train-csv", required=True, help="labelled rows: a file, folder or glob")
+    train.add_argument("--test-csv", required=True, help="unlabelled rows: likewise")
     train.add_argument("--output", required=True, help=output_help)
 
     score = add_command("score", _score, "score both passenger tables with a saved model")

@@ -72,7 +72,8 @@ class _AdaBooster(_Booster):
             booster = replace(booster, log_loss=booster.log_loss + math.log(shrink))
             stumps.append(stump)
             losses.append(math.exp(booster.log_loss))
-        return tree_table(stumps).append_column("exp_loss", pa.array(losses, pa.float64()))
+        table = tree_table(stumps, self.max_depth)
+        return table.append_column("exp_loss", pa.array(losses, pa.float64()))
 
     def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
         negative = block.counts[0] * _exp(self.learning_rate * block.margin - self.log_loss)
@@ -103,7 +104,7 @@ class _GradientBooster(_Booster):
         passes.add_to_margin(lambda values: start)
         grown = [self.next_tree(passes, tree_no) for tree_no in range(self.n_trees)]
         grown[0].trees.leaf[:] += start
-        return tree_table(grown)
+        return tree_table(grown, self.max_depth)
 
     def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
         return [block.counts[0] + block.counts[1], *_log_loss_slopes(block.counts, block.margin)]
@@ -130,7 +131,8 @@ class _NewtonBooster(_Booster):
     positive_weight: float
 
     def train(self, passes: Passes, part: int) -> pa.Table:
-        return tree_table([self.next_tree(passes, tree_no) for tree_no in range(self.n_trees)])
+        grown = [self.next_tree(passes, tree_no) for tree_no in range(self.n_trees)]
+        return tree_table(grown, self.max_depth)
 
     def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
         # Keeping each row with chance s keeps Binomial(n, s) of n equal rows.

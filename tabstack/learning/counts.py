@@ -23,8 +23,8 @@ POSITIVES = "n_positive"
 # A missing feature is read as this number, which lies below every code.
 MISSING_VALUE = -1.0
 
-# Trees split a feature between any two of its values, or if it has more than this many, between
-# bins that hold equally many rows.
+# Trees split a feature between any two of its values, or if it has more than about this many,
+# between bins that hold equally many rows.
 MAX_BINS = 256
 
 
@@ -103,14 +103,15 @@ class PatternCounts:
         return replace(self, table=self.table.where(condition))
 
     def binned(self) -> "PatternCounts":
-        """The counts ready for trees: each value of a many-valued feature moved to its bin's top."""
+        """The counts for trees, with each value of a many-valued feature moved to its bin's top."""
         if self.bins is not None or (self.fits_in_task and not self.many_valued):
             return self
         bins = self._fit_bins()
         if not self.many_valued:
             return replace(self, bins=bins)
         tops = dict(zip(self.features, bins.high.T))
-        moved = self.table.withColumns({name: _bin_top(name, tops[name]) for name in self.many_valued})
+        moves = {name: _bin_top(name, tops[name]) for name in self.many_valued}
+        moved = self.table.withColumns(moves)
         keys = [name for name in moved.columns if name not in (NEGATIVES, POSITIVES)]
         table = moved.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in (NEGATIVES, POSITIVES)])
         return replace(self._measure(table, self.features), bins=bins)

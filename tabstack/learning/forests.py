@@ -39,8 +39,8 @@ class _ForestTrainer(TreeRule):
         numbers = range(part, self.n_trees, self.n_parts)
         cells_per_tree = passes.bins.low.size << (self.max_depth - 1)
         step = max(1, min(_MAX_HISTOGRAM_CELLS // cells_per_tree, _MAX_TREES_PER_PASS))
-        starts = range(0, len(numbers), step)
-        return tree_table([grow(passes, self, numbers[start : start + step]) for start in starts])
+        batches = [numbers[start : start + step] for start in range(0, len(numbers), step)]
+        return tree_table([grow(passes, self, batch) for batch in batches], self.max_depth)
 
     def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
         # A bootstrap sample holds each row Poisson(1) times, so n equal rows Poisson(n) times.
@@ -82,11 +82,12 @@ class _Forest(TreeEnsemble):
     defaults = {"maxDepth": 6, "minRowsPerLeaf": 1, "featuresPerSplit": 0}
 
     def trainer(self) -> _ForestTrainer:
+        n_features = len(self.get("inputCols"))
         return _ForestTrainer(
             n_trees=self.get("numTrees"),
             max_depth=self.get("maxDepth"),
             min_leaf_weight=self.get("minRowsPerLeaf"),
-            features_per_node=self.get("featuresPerSplit") or math.isqrt(len(self.get("inputCols"))),
+            features_per_node=self.get("featuresPerSplit") or math.isqrt(n_features),
             bootstrap=not self.extremely_randomized,
             random_thresholds=self.extremely_randomized,
             seed=self.get("seed"),

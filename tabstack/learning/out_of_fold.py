@@ -1,4 +1,4 @@
-"""Out-of-fold prediction: every training row is judged by a model that never saw its fold.
+"""Out-of-fold prediction: every training row is predicted by a model that never saw its fold.
 
 Any ``pyspark.ml`` estimator can take part. The learners of this package do so more cheaply: one
 scan counts the patterns per fold for all their fits, and one join scores all their models.
@@ -107,7 +107,8 @@ def _fit_on_counts(
 
 def _fingerprint(learner: PatternLearner, counts: PatternCounts) -> str:
     """Changes with the learner, its params and the data, so that no stale fit is reused."""
-    identity = [__version__, type(learner).__name__, learner.settings(), counts.n_rows, counts.digest]
+    data = [counts.n_rows, counts.digest]
+    identity = [__version__, type(learner).__name__, learner.settings(), data]
     return hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:16]
 
 
@@ -132,9 +133,9 @@ def _vote_by_pattern(
 
 
 def _vote_by_transform(rows: DataFrame, learners: Mapping[str, Sequence[Transformer]]) -> DataFrame:
-    """Each fold, and then the rows without one, pass through just the models that judge them."""
+    """Each fold, and then the rows without one, pass through just the models that vote on them."""
 
-    def judged(part: DataFrame, folds: Sequence[int]) -> DataFrame:
+    def voted(part: DataFrame, folds: Sequence[int]) -> DataFrame:
         for name, models in learners.items():
             labels = [f"_label_{fold}" for fold in folds]
             for fold, label in zip(folds, labels):
@@ -143,12 +144,14 @@ def _vote_by_transform(rows: DataFrame, learners: Mapping[str, Sequence[Transfor
         return part
 
     all_folds = range(len(next(iter(learners.values()))))
-    held_out = [judged(rows.where(F.col(FOLD) == fold), [fold]) for fold in all_folds]
-    return reduce(DataFrame.unionByName, held_out, judged(rows.where(F.isnull(FOLD)), all_folds))
+    parts = [partial(voted, rows.where(F.col(FOLD) == fold), [fold]) for fold in all_folds]
+    parts.append(partial(voted, rows.where(F.isnull(FOLD)), all_folds))
+    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, parts))
 
 
 def _with_label(rows: DataFrame, model: Transformer, name: str) -> DataFrame:
-    output = model.getOrDefault("predictionCol") if model.hasParam("predictionCol") else "prediction"
+    is_named = model.hasParam("predictionCol")
+    output = model.getOrDefault("predictionCol") if is_named else "prediction"
     return model.transform(rows).select(*rows.columns, F.col(output).cast("double").alias(name))
 
 

@@ -50,7 +50,7 @@ class Block:
 
     @classmethod
     def of(cls, number: int, table: pa.Table, features: tuple[str, ...]) -> "Block":
-        """Merge and sort the patterns, so that seeded draws do not depend on their arrival order."""
+        """Merge and sort the patterns, so that seeded draws do not depend on arrival order."""
         table = table.group_by(features).aggregate([(NEGATIVES, "sum"), (POSITIVES, "sum")])
         table = table.sort_by([(name, "ascending") for name in features])
         values = np.stack([table[name].to_numpy() for name in features])

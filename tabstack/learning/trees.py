@@ -110,13 +110,12 @@ class Grown(NamedTuple):
     leaf_sums: np.ndarray
 
 
-def tree_table(batches: Sequence[Grown]) -> pa.Table:
-    columns = {name: [] for name in TREE_SCHEMA.names}
-    for batch in batches:
-        arrays = {"tree_no": batch.numbers, "gain": batch.gain, **batch.trees._asdict()}
-        for name, per_tree in arrays.items():
-            columns[name].extend(per_tree)
-    return pa.table(columns, schema=TREE_SCHEMA)
+class _Level(NamedTuple):
+    """The splits of one level of all trees, by node; node i has the children 2i and 2i + 1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
 
 
 def grow(passes: Passes, rule: TreeRule, numbers: range) -> Grown:
@@ -128,49 +127,35 @@ def grow(passes: Passes, rule: TreeRule, numbers: range) -> Grown:
         usable = _sample(usable, rule.features_per_tree, dice)
 
     levels: list[_Level] = []
-    for depth in range(rule.max_depth):
-        if usable.any():
-            shape = (rule.n_statistics, *bins.low.shape, n_trees << depth)
-            route = [(level.feature, level.threshold) for level in levels]
-            sums = passes.total(partial(_histogram, rule, bins, numbers, route), math.prod(shape))
-            with _empty_nodes_allowed():
-                levels.append(_choose_splits(sums.reshape(shape), usable, rule, bins, dice))
-        else:
-            levels.append(_Level.without_splits(levels[-1].child_sums))
-        usable = (usable & np.isfinite(levels[-1].threshold)).repeat(2, axis=1)
+    # Empty nodes divide 0 by 0; their results are masked out.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        while len(levels) < rule.max_depth and usable.any():
+            shape = (rule.n_statistics, *bins.low.shape, n_trees << len(levels))
+            sums = passes.total(partial(_histogram, rule, bins, numbers, levels), math.prod(shape))
+            level, leaf_sums = _choose_splits(sums.reshape(shape), usable, rule, bins, dice)
+            levels.append(level)
+            usable = (usable & (level.threshold < np.inf)).repeat(2, axis=1)
+        leaf = np.where(leaf_sums[0] > 0, rule.leaf_value(leaf_sums), 0).reshape(n_trees, -1)
 
     feature, threshold, gain = (
-        np.concatenate([getattr(level, name).reshape(n_trees, -1) for level in levels], axis=1)
-        for name in ("feature", "threshold", "gain")
+        np.concatenate([nodes.reshape(n_trees, -1) for nodes in by_level], axis=1)
+        for by_level in zip(*levels)
     )
-    leaf_sums = levels[-1].child_sums
-    with _empty_nodes_allowed():
-        leaf = np.where(leaf_sums[0] > 0, rule.leaf_value(leaf_sums), 0).reshape(n_trees, -1)
-    return Grown(numbers, Trees(feature.astype(np.int32), threshold, leaf), gain, leaf_sums)
-
-
-class _Level(NamedTuple):
-    """The splits of one level of all trees, by node; node i has the children 2i and 2i + 1."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-    left_sums: np.ndarray
-    right_sums: np.ndarray
-
-    @classmethod
-    def without_splits(cls, sums: np.ndarray) -> "_Level":
-        zeros = np.zeros(sums.shape[1])
-        return cls(zeros.astype(int), zeros + np.inf, zeros, sums, np.zeros_like(sums))
-
-    @property
-    def child_sums(self) -> np.ndarray:
-        return np.stack([self.left_sums, self.right_sums], axis=2).reshape(len(self.left_sums), -1)
+    return Grown(numbers, Trees(feature, threshold, leaf), gain, leaf_sums)
 
 
-def _empty_nodes_allowed() -> np.errstate:
-    """Empty nodes divide 0 by 0; their results are masked out afterwards."""
-    return np.errstate(divide="ignore", invalid="ignore")
+def tree_table(batches: Sequence[Grown], depth: int) -> pa.Table:
+    """The trees as rows of ``TREE_SCHEMA``, all padded to the same depth."""
+    numbers = [tree_no for batch in batches for tree_no in batch.numbers]
+    shape = (len(numbers), 2**depth - 1)
+    feature, threshold, gain = np.zeros(shape, np.int32), np.full(shape, np.inf), np.zeros(shape)
+    leaves = []
+    for batch in batches:
+        grown = np.s_[len(leaves) : len(leaves) + len(batch.numbers), : batch.gain.shape[1]]
+        feature[grown], threshold[grown], leaf = batch.trees
+        gain[grown] = batch.gain
+        leaves.extend(leaf.repeat(2**depth // leaf.shape[1], axis=1))
+    return pa.table([numbers, [*feature], [*threshold], [*gain], leaves], schema=TREE_SCHEMA)
 
 
 def _descend(
@@ -183,30 +168,29 @@ def _descend(
 
 
 def _histogram(
-    rule: TreeRule, bins: FeatureBins, numbers: range, route: list[tuple], block: Block
+    rule: TreeRule, bins: FeatureBins, numbers: range, levels: list[_Level], block: Block
 ) -> np.ndarray:
-    """A block's sums by [statistic, bin, feature, node], below the splits chosen so far."""
+    """A block's sums by [statistic, bin, feature, node], below the levels chosen so far."""
     memo, (n_features, n_patterns) = block.memo, block.values.shape
     if "cell" not in memo:
         memo["cell"] = bins.index(block.values) * n_features + np.arange(n_features)[:, None]
     if memo.get("numbers") != numbers:
-        statistics = np.stack([rule.statistics(block, tree_no) for tree_no in numbers], axis=1)
+        weights = np.hstack([rule.statistics(block, tree_no) for tree_no in numbers], dtype=float)
         roots = np.arange(len(numbers))[:, None].repeat(n_patterns, axis=1)
-        weights = np.tile(statistics.reshape(rule.n_statistics, -1).astype(float), n_features)
-        memo.update(numbers=numbers, weights=weights, node=roots, depth=0)
-    for feature, threshold in route[memo["depth"] :]:
-        memo["node"] = _descend(memo["node"], feature, threshold, block.values)
-    memo["depth"] = len(route)
+        memo.update(numbers=numbers, weights=np.tile(weights, n_features), node=roots, depth=0)
+    for level in levels[memo["depth"] :]:
+        memo["node"] = _descend(memo["node"], level.feature, level.threshold, block.values)
+    memo["depth"] = len(levels)
 
-    n_nodes = len(numbers) << len(route)
+    n_nodes = len(numbers) << len(levels)
     slots = ((memo["cell"] * n_nodes)[:, None] + memo["node"]).ravel()
     return np.concatenate([np.bincount(slots, w, bins.low.size * n_nodes) for w in memo["weights"]])
 
 
 def _choose_splits(
     sums: np.ndarray, usable: np.ndarray, rule: TreeRule, bins: FeatureBins, dice: list
-) -> _Level:
-    """Each node's best cut; cut b sends bins 0 to b left."""
+) -> tuple[_Level, np.ndarray]:
+    """Each node's best split, and the sums in its two children. Cut b sends bins 0 to b left."""
     occupied = sums[0] > 0
     left = sums.cumsum(axis=1)
     total, left = left[:, -1, 0], left[:, :-1]
@@ -233,14 +217,18 @@ def _choose_splits(
         threshold = np.maximum(drawn[feature, nodes], bins.high[cut, feature])
     else:
         beyond = occupied[:, feature, nodes] & (np.arange(len(occupied))[:, None] > cut)
-        threshold = (bins.high[cut, feature] + bins.low[beyond.argmax(axis=0), feature]) / 2
-    return _Level(
-        feature,
-        np.where(splits, threshold, np.inf),
-        np.where(splits, np.maximum(gain, 0), 0),
-        np.where(splits, left[:, cut, feature, nodes], total),
-        np.where(splits, right[:, cut, feature, nodes], 0),
-    )
+        next_value = bins.low[beyond.argmax(axis=0), feature]
+        threshold = _below((bins.high[cut, feature] + next_value) / 2, next_value)
+    children = np.empty((len(sums), 2 * len(nodes)))
+    children[:, 0::2] = np.where(splits, left[:, cut, feature, nodes], total)
+    children[:, 1::2] = np.where(splits, right[:, cut, feature, nodes], 0)
+    gain = np.where(splits, np.maximum(gain, 0), 0)
+    return _Level(feature, np.where(splits, threshold, np.inf), gain), children
+
+
+def _below(threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The threshold, lowered where need be so that the value goes right."""
+    return np.fmin(threshold, np.nextafter(value, -np.inf))
 
 
 def _roll(dice: list, shape: tuple[int, int]) -> np.ndarray:
@@ -258,6 +246,5 @@ def _draw_thresholds(occupied: np.ndarray, bins: FeatureBins, dice: list) -> np.
     """By [feature, node], a uniform value between the least and the greatest in the node."""
     least = np.where(occupied, bins.low[:, :, None], np.inf).min(axis=0)
     greatest = np.where(occupied, bins.high[:, :, None], -np.inf).max(axis=0)
-    last_cut = np.where(occupied, bins.low[:, :, None], -np.inf).max(axis=0)
-    drawn = least + _roll(dice, least.shape) * (greatest - least)
-    return np.minimum(drawn, np.nextafter(last_cut, -np.inf))
+    last_bin = np.where(occupied, bins.low[:, :, None], -np.inf).max(axis=0)
+    return _below(least + _roll(dice, least.shape) * (greatest - least), last_bin)

@@ -1,4 +1,4 @@
-"""Joining many rows to a table of one row per key, whatever its size and however skewed the keys."""
+"""Joining rows to a table of one row per key, whatever its size and however skewed the keys."""
 
 import math
 from collections.abc import Sequence

@@ -10,9 +10,7 @@ class MisalignedError(ValueError):
     """Predictions and labels do not pair up one to one."""
 
 
-def accuracy_by_model(
-    frame: DataFrame, predictions: Mapping[str, Column], label: str
-) -> DataFrame:
+def accuracy_by_model(frame: DataFrame, predictions: Mapping[str, Column], label: str) -> DataFrame:
     """One row per named prediction, from a single scan.
 
     The columns are ``model_name``, ``n_rows``, ``n_predicted_positive``, ``n_correct``,
@@ -29,8 +27,12 @@ def accuracy_by_model(
     ]
     totals = frame.where(F.col(label).isNotNull()).agg(F.array(*tallies).alias("models"))
     better = F.filter("models", lambda other: other.n_correct > F.col("n_correct"))
-    measures = {"accuracy": F.try_divide("n_correct", "n_rows"), "accuracy_rank": F.size(better) + 1}
-    return totals.select(F.inline("models"), "models").withColumns(measures).drop("models")
+    return (
+        totals.select(F.inline("models"), "models")
+        .withColumn("accuracy", F.try_divide("n_correct", "n_rows"))
+        .withColumn("accuracy_rank", F.size(better) + 1)
+        .drop("models")
+    )
 
 
 def accuracy(frame: DataFrame, prediction: str, label: str) -> DataFrame:

@@ -19,11 +19,13 @@ _ROW_NUMBER_BITS = 33
 
 
 def first_rows(frame: DataFrame, key: str, n: int) -> DataFrame:
-    """The ``n`` rows with the smallest keys, after a ``row_position`` that counts from 0."""
-    keyed = F.struct(F.col(key).alias("key"), F.struct(*frame.columns).alias("row"))
-    in_order = frame.orderBy(key).limit(n).agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
-    numbered = in_order.select(F.posexplode("rows.row").alias("row_position", "row"))
-    return numbered.select("row_position", "row.*")
+    """The ``n`` rows with the smallest unique keys, after a ``row_position`` that counts from 0.
+
+    The keys are found first, so the other columns are read only where these rows may lie.
+    """
+    keys = [row[key] for row in frame.select(key).orderBy(key).take(n)]
+    position = (F.array_position(F.lit(keys), F.col(key)) - 1).cast("int")
+    return frame.where(F.col(key).isin(keys)).select(position.alias("row_position"), "*")
 
 
 def with_row_position(

@@ -5,12 +5,14 @@ belong to no group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tabstack.concurrency import side_by_side
 from tabstack.functions.missing import known
-from tabstack.operators.quantiles import APPROXIMATE_ACCURACY, group_medians
+from tabstack.operators.quantiles import APPROXIMATE_ACCURACY, group_medians, median
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -30,25 +32,21 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
 def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the count, mean, sample deviation, exact median, minimum and maximum."""
-    numbers = frame.select(*[known(frame, name).cast("double").alias(name) for name in columns])
+    searches = [partial(median, frame, column) for column in columns]
+    medians = dict(zip(columns, side_by_side(frame.sparkSession, searches)))
 
     def describe(column: str) -> dict[str, Column]:
+        value = known(frame, column).cast("double")
         return {
-            "n_present": F.count(column),
-            "mean_value": F.avg(column),
-            "std_value": F.stddev_samp(column),
-            "min_value": F.min(column),
-            "max_value": F.max(column),
+            "n_present": F.count(value),
+            "mean_value": F.avg(value),
+            "std_value": F.stddev_samp(value),
+            "median_value": F.lit(medians[column]).cast("double"),
+            "min_value": F.min(value),
+            "max_value": F.max(value),
         }
 
-    cells = numbers.unpivot([], list(columns), "column_name", "number")
-    medians = group_medians(cells, "number", ["column_name"])
-    summary = _row_per_column(numbers, columns, describe).join(medians, "column_name", "left")
-    return summary.withColumnRenamed("median", "median_value").select(
-        "column_name",
-        "n_present",
-        *[f"{statistic}_value" for statistic in ("mean", "std", "median", "min", "max")],
-    )
+    return _row_per_column(frame, columns, describe)
 
 
 def approximate_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from tabstack.functions.missing import known
@@ -48,23 +48,14 @@ def values_at_ranks(
     ``ranks_of(n)`` names the wanted ranks among n values, from 0. The result is n and, for each of
     these ranks that exists, the bucket of the values equal to the one at that rank.
     """
-    n_buckets, value = BUCKETS_PER_SCAN.of(frame.sparkSession), F.col("value")
     values = frame.select(known(frame, column).alias("value")).dropna()
-    buckets = _in_order(_tally(values.groupBy(_magnitude(value))).collect(), n_below=0)
+    buckets = _in_order(_tally(values.groupBy(_magnitude(F.col("value")))).collect(), n_below=0)
     n = sum(bucket.n_inside for bucket in buckets)
     found = {rank: _holding(rank, buckets) for rank in ranks_of(n) if 0 <= rank < n}
-
-    while mixed := sorted({bucket for bucket in found.values() if bucket.least < bucket.greatest}):
-        inside = [value.between(bucket.least, bucket.greatest) for bucket in mixed]
-        parent = F.coalesce(*[F.when(is_inside, i) for i, is_inside in enumerate(inside)])
-        least, greatest, n_inside, _ = (F.lit(list(field))[parent] for field in zip(*mixed))
-        part = _part_of_bucket(value, least, greatest, n_inside, n_buckets)
-        tallies = _tally(values.where(reduce(or_, inside)).groupBy(parent, part)).collect()
-        parts = {
-            bucket: _in_order([tally for tally in tallies if tally[0] == i], bucket.n_below)
-            for i, bucket in enumerate(mixed)
-        }
-        found = {rank: _holding(rank, parts.get(bucket, [bucket])) for rank, bucket in found.items()}
+    while mixed := {bucket for bucket in found.values() if bucket.least < bucket.greatest}:
+        parts = _cut_buckets(values, sorted(mixed))
+        for rank, bucket in found.items():
+            found[rank] = _holding(rank, parts.get(bucket, [bucket]))
     return n, found
 
 
@@ -145,6 +136,21 @@ def _part_of_bucket(
     return F.when(n_inside <= n_buckets, share).otherwise(F.floor(share * n_buckets))
 
 
+def _cut_buckets(values: DataFrame, buckets: list[Bucket]) -> dict[Bucket, list[Bucket]]:
+    """The parts of each bucket, from one scan of just the values in these buckets."""
+    n_buckets, value = BUCKETS_PER_SCAN.of(values.sparkSession), F.col("value")
+    inside = [value.between(bucket.least, bucket.greatest) for bucket in buckets]
+    parent = F.coalesce(*[F.when(is_inside, i) for i, is_inside in enumerate(inside)])
+    least, greatest, n_inside, _ = (F.get(F.lit(list(field)), "parent") for field in zip(*buckets))
+    part = _part_of_bucket(value, least, greatest, n_inside, n_buckets)
+    values = values.where(reduce(or_, inside)).withColumn("parent", parent)
+    tallies = _tally(values.groupBy("parent", part)).collect()
+    return {
+        bucket: _in_order([tally for tally in tallies if tally.parent == i], bucket.n_below)
+        for i, bucket in enumerate(buckets)
+    }
+
+
 def _tally(buckets: GroupedData) -> DataFrame:
     return buckets.agg(
         F.min("value").alias("least"),
@@ -153,11 +159,11 @@ def _tally(buckets: GroupedData) -> DataFrame:
     )
 
 
-def _in_order(tallies: list, n_below: int) -> list[Bucket]:
+def _in_order(tallies: list[Row], n_below: int) -> list[Bucket]:
     buckets = []
-    for least, greatest, n_inside in sorted(tally[-3:] for tally in tallies):
-        buckets.append(Bucket(least, greatest, n_inside, n_below))
-        n_below += n_inside
+    for tally in sorted(tallies, key=lambda tally: tally.least):
+        buckets.append(Bucket(tally.least, tally.greatest, tally.n_inside, n_below))
+        n_below += tally.n_inside
     return buckets
 
 

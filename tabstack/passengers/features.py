@@ -134,7 +134,9 @@ def build_feature_tables(
     )
 
 
-def build_fitted_feature_tables(train: DataFrame, test: DataFrame, output_dir: str) -> FeatureTables:
+def build_fitted_feature_tables(
+    train: DataFrame, test: DataFrame, output_dir: str
+) -> FeatureTables:
     """Run :class:`FittedRecipe`, and write the same tables as :func:`build_feature_tables`."""
     _require_inputs(train, test)
     recipe = FittedRecipe.fit(train)

@@ -4,7 +4,6 @@ The functions take a table of ``line_id``, ``dataset``, ``file_name``, ``line_no
 ``line_text``. Lines of the 'train' dataset carry the label; all others lack it.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 

@@ -50,7 +50,7 @@ def survival_by_fare_quartile(train: DataFrame) -> DataFrame:
         return report.select(F.lit(name).alias("stage"), "*")
 
     stages = stage("raw", train, raw_bins).unionByName(stage("filled", filled, filled_bins))
-    return stages.orderBy(F.desc("stage"), "bin_index")
+    return stages.orderBy("stage", "bin_index")
 
 
 def unless_refused(bins: binning.Bins, what: str) -> binning.Bins:

@@ -32,7 +32,8 @@ def write_submission(predictions: DataFrame, output_dir: str) -> DataFrame:
 
 def check_submission(draft: DataFrame, test: DataFrame, output_dir: str) -> SubmissionCheck:
     """Write submission_faults and submission_verdict. A fault or a row without id is a refusal."""
-    found = write_table(prediction_faults(draft, test, KEY, LABEL), f"{output_dir}/submission_faults")
+    found = prediction_faults(draft, test, KEY, LABEL)
+    found = write_table(found, f"{output_dir}/submission_faults")
     has_id = F.col(KEY).isNotNull()
     verdict = found.agg(
         F.count_if(has_id).alias("n_faults"),

@@ -18,7 +18,9 @@ from tabstack.sources.tables import read_table
 from tabstack.workspace import output_folder
 
 
-def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The feature job: turn both passenger tables into the seven model-ready codes.
 
     Writes features_train, features_test, and rejected_passengers with the reason for each.

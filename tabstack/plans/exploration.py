@@ -81,7 +81,7 @@ def port_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean class, fare and family size per port, to judge where those without one boarded."""
+    """Mean class, fare and family size per port, to infer where those without one boarded."""
     return reports.port_means(read_train(spark, data_dir))
 
 
@@ -101,7 +101,8 @@ def mean_fare_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean fare of survivors and others: as recorded, and as the band of the filled fare."""
     train = read_train(spark, data_dir)
     recorded = train.withColumn("recorded_fare", nan_to_null(F.col("fare")))
-    banded = derive.with_bands(fill_missing(recorded, "fare", ConstantFill.median_of(train, "fare")))
+    median_fare = ConstantFill.median_of(train, "fare")
+    banded = derive.with_bands(fill_missing(recorded, "fare", median_fare))
     means = profile.group_means(banded, LABEL, ["recorded_fare", "fare_band"]).orderBy(LABEL)
     return means.toDF(LABEL, "n_passengers", "mean_fare", "mean_fare_band")
 

@@ -90,7 +90,8 @@ def fill_fare_ticket_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_age_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give missing ages the median training age for the same title and class, or else of all."""
     fills = median_age_fills(read_train(spark, data_dir))
-    filled = fill_in_turn(derive.with_titles(read_both(spark, data_dir)), "age", fills, "age_source")
+    passengers = derive.with_titles(read_both(spark, data_dir))
+    filled = fill_in_turn(passengers, "age", fills, "age_source")
     return filled.select(DATASET, KEY, "age", "age_source")
 
 

@@ -8,7 +8,9 @@ from tabstack.sources.tables import read_table
 from tabstack.workspace import output_folder
 
 
-def ingest_manifests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_manifests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load CSV manifests into typed tables, setting malformed lines aside.
 
     Writes manifest_train, manifest_test, and malformed_lines with file, line number and reason.

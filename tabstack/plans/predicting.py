@@ -4,8 +4,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstack.concurrency import side_by_side
 from tabstack.passengers import derive, training
+from tabstack.passengers.codes import FEATURES
 from tabstack.passengers.features import FeatureTables, PassengerFeatures, build_feature_tables
 from tabstack.passengers.models import BASE_LEARNERS, boosted_trees
 from tabstack.passengers.submission import check_submission, write_submission
@@ -105,26 +105,20 @@ def score_with_saved_model(
     was saved, shows that nothing was lost on the way.
     """
     folder = output_folder(spark, output_dir, "score_with_saved_model")
-    model_dir = f"{folder}/model"
-    fitted = Pipeline(stages=[PassengerFeatures(), boosted_trees()]).fit(read_train(spark, data_dir))
+    train, model_dir = read_train(spark, data_dir), f"{folder}/model"
+    fitted = Pipeline(stages=[PassengerFeatures(), boosted_trees()]).fit(train)
     write_model(spark, fitted, model_dir)
-    before, after = side_by_side(
-        spark,
-        [
-            lambda: per_table(spark, data_dir, fitted.transform),
-            lambda: score_tables(spark, data_dir, model_dir),
-        ],
-    )
-    before = before.select(DATASET, KEY, F.col("probability").alias("fitted_probability"))
-    scores = after.join(before, [DATASET, KEY])
-    scores = scores.select(DATASET, KEY, LABEL, "fitted_probability", "probability", "prediction")
-    return write_table(scores, f"{folder}/scores")
+    outputs = [DATASET, KEY, LABEL, "fitted_probability", "probability", "prediction"]
+    unsaved = fitted.stages[-1]
+    renamed = {unsaved.probabilityCol: "fitted_probability", unsaved.predictionCol: "fitted_label"}
+    scores = unsaved.transform(score_tables(spark, data_dir, model_dir), renamed)
+    return write_table(scores.select(*outputs), f"{folder}/scores")
 
 
 def score_tables(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Score both raw passenger tables with a saved model, without fitting it again."""
     scored = per_table(spark, data_dir, PipelineModel.load(model_dir).transform)
-    return scored.select(DATASET, KEY, LABEL, "probability", "prediction")
+    return scored.select(DATASET, KEY, LABEL, *FEATURES, "probability", "prediction")
 
 
 def _feature_tables(spark: SparkSession, data_dir: str, folder: str) -> FeatureTables:

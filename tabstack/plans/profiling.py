@@ -33,7 +33,8 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of each table in key order."""
-    return per_table(spark, data_dir, lambda table: nan_as_null(first_rows(table, KEY, PREVIEW_ROWS)))
+    first = per_table(spark, data_dir, lambda table: first_rows(table, KEY, PREVIEW_ROWS))
+    return nan_as_null(first)
 
 
 def locate_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

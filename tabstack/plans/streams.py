@@ -7,7 +7,6 @@ so no job uses a watermark, which would drop them.
 
 from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from tabstack.passengers.models import boosted_trees
 from tabstack.passengers.reports import PASSENGER_TERMS
 from tabstack.passengers.tables import KEY, LABEL
 from tabstack.sources.tables import table_path
-from tabstack.streaming.runner import catch_up, read_stream
+from tabstack.streaming.runner import catch_up, fit_once, read_stream
 from tabstack.streaming.tables import AppendTable, UpsertTable, add_up, keep_newest
 from tabstack.workspace import cached, output_folder
 
@@ -69,7 +68,8 @@ def stream_prepare_features(
     one message id per message.
     """
     folder = output_folder(spark, output_dir, "stream_prepare_features")
-    recipe = PassengerFeatures(ownAgeRange=False).fit(tables.read_train(spark, data_dir))
+    train = tables.read_train(spark, data_dir)
+    recipe = fit_once([PassengerFeatures(ownAgeRange=False)], train, folder)
 
     def features_of(messages: DataFrame) -> DataFrame:
         prepared = recipe.transform(messages.where(F.col(KEY).isNotNull()))
@@ -101,7 +101,7 @@ def stream_score_passengers(
     """
     folder = output_folder(spark, output_dir, "stream_score_passengers")
     train = tables.read_train(spark, data_dir)
-    model = Pipeline(stages=[PassengerFeatures(ownAgeRange=False), boosted_trees()]).fit(train)
+    model = fit_once([PassengerFeatures(ownAgeRange=False), boosted_trees()], train, folder)
     newest = keep_newest([KEY], ["sent_at", "message_id"])
     predictions = UpsertTable(f"{folder}/predictions", _PREDICTION_SCHEMA, newest)
 

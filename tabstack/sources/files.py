@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that local, HDFS and object-store paths behave alike."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +27,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly below ``folder`` that hold a committed write."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    return sorted(name for name in names if is_complete(spark, f"{folder}/{name}"))
+    system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().getName() for status in system.globStatus(markers))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -43,3 +42,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(target_location.getParent())
     if not system.rename(source_location, target_location):
         raise OSError(f"could not move {source} to {target}")
+
+
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name, which is removed again when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

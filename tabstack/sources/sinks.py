@@ -38,17 +38,22 @@ def write_csv(frame: DataFrame, path: str, header: Sequence[str] | None = None)
 
 
 def write_model(spark: SparkSession, model: MLWritable, path: str) -> None:
-    """Save a fitted ``pyspark.ml`` model, to be read again by its class's ``load``."""
-    _publish(spark, model.save, path)
+    """Save a fitted ``pyspark.ml`` model. The folder appears only once it is complete."""
+    _save_and_swap(spark, model.save, path)
 
 
 def _publish(spark: SparkSession, save: Callable[[str], None], path: str) -> None:
-    if not files.exists(spark, path):
+    if files.exists(spark, path):
+        _save_and_swap(spark, save, path)
+    else:
         save(path)
-        return
+
+
+def _save_and_swap(spark: SparkSession, save: Callable[[str], None], path: str) -> None:
     parent, name = posixpath.split(path.rstrip("/"))
     attempt = uuid.uuid4().hex
     incoming = posixpath.join(parent, "_incoming", attempt)
     save(incoming)
-    files.move(spark, path, posixpath.join(parent, "_replaced", attempt, name))
+    if files.exists(spark, path):
+        files.move(spark, path, posixpath.join(parent, "_replaced", attempt, name))
     files.move(spark, incoming, path)

@@ -1,13 +1,15 @@
-"""Reading Parquet files as a stream, and running a stream until it has caught up."""
+"""Starting a stream, or resuming it where it stopped, and running it until it has caught up."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabstack.limits import FILES_PER_BATCH
 from tabstack.sources import files
+from tabstack.sources.sinks import write_model
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +24,19 @@ def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reader.parquet(path)
 
 
+def fit_once(stages: Sequence[Estimator], train: DataFrame, output_dir: str) -> PipelineModel:
+    """The model of a stream: fitted and saved on the first start, and loaded on every later one.
+
+    So all of the stream's rows are treated alike, even if the training table changes meanwhile.
+    """
+    spark, path = train.sparkSession, f"{output_dir}/model"
+    if files.exists(spark, path):
+        return PipelineModel.load(path)
+    model = Pipeline(stages=list(stages)).fit(train)
+    write_model(spark, model, path)
+    return model
+
+
 def catch_up(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -49,4 +64,7 @@ def catch_up(
     finally:
         if not is_chosen:
             settings.unset(_STATE_STORE_SETTING)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

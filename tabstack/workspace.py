@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabstack.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
@@ -33,17 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy housekeeping."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tabstack/{application}/{purpose}-{uuid.uuid4().hex}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tabstack/{spark.sparkContext.applicationId}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder that a job writes into: the caller's, or else a new one."""
-    folder = output_dir.rstrip("/") if output_dir else new_folder(spark, job)
+    folder = output_dir or f"{_application_folder(spark)}/{job}-{uuid.uuid4().hex}"
     log.info("%s writes to %s", job, folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -53,9 +53,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Compute the frame now into Parquet: for large results that several steps read in part."""
+    """Compute the frame now into Parquet, for a large result that several steps read in part.
+
+    The table lasts as long as the application.
+    """
     spark = frame.sparkSession
-    path = new_folder(spark, "staged")
+    path = f"{files.make_scratch_folder(spark, _application_folder(spark))}/table"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

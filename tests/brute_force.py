@@ -12,7 +12,7 @@ def cuts(x):
 
 
 def tree_outputs(x, depth, merit, leaf, is_allowed, min_gain):
-    """Grow one tree recursively and give each row its leaf value. The callbacks take row indexes."""
+    """Grow one tree and give each row its leaf value. The callbacks take row indexes."""
     outputs = np.zeros(len(x))
 
     def grow(rows, depth_left):
@@ -107,7 +107,8 @@ def svm_lower_bound(x, y, cost, n_steps=20_000):
         if slope[up] - slope[down] < 1e-7:
             break
         curvature = max(np.sum((x[up] - x[down]) ** 2), 1e-12)
-        step = min((slope[up] - slope[down]) / curvature, high[up] - dual[up], dual[down] - low[down])
+        room = min(high[up] - dual[up], dual[down] - low[down])
+        step = min((slope[up] - slope[down]) / curvature, room)
         dual[[up, down]] += step, -step
         weights += step * (x[up] - x[down])
     return sign @ dual - weights @ weights / 2

@@ -63,6 +63,7 @@ def test_a_text_function_sees_empty_text_but_never_null(evaluate):
 
 
 def test_a_filter_does_not_repeat_what_is_computed_once(spark):
-    titles = spark.range(3).withColumn("title", once(first_abbreviation(F.col("id").cast("string"))))
+    title = first_abbreviation(F.col("id").cast("string"))
+    titles = spark.range(3).withColumn("title", once(title))
     assert titles.count() == 3
     assert plan_of(titles.where("title is not null and title != 'Mr'")).count("regexp_extract") == 1

@@ -8,7 +8,14 @@ from tabstack.operators.columns import MissingColumnsError
 from tabstack.passengers.features import build_feature_tables
 from tabstack.passengers.submission import check_submission
 from tabstack.passengers.tables import read_test, read_train
-from tabstack.plans import encoding, encoding_sql, exploration, exploration_sql, predicting, profiling
+from tabstack.plans import (
+    encoding,
+    encoding_sql,
+    exploration,
+    exploration_sql,
+    predicting,
+    profiling,
+)
 from tabstack.plans.ingestion_sql import MANIFEST_REJECTS
 from tests import sample_tables
 from tests.sample_tables import passenger

@@ -149,7 +149,7 @@ def test_feature_sampling_limits_each_tree(frame):
 
 @pytest.mark.parametrize("learner", [LEARNERS[i] for i in (0, 1, 3, 4)], ids=type)
 def test_deep_trees_learn_an_exclusive_or(spark, learner):
-    x = np.array([[0, 0, 0, 0]] * 50 + [[0, 1, 0, 0]] * 30 + [[1, 0, 0, 0]] * 20 + [[1, 1, 0, 0]] * 15)
+    x = np.repeat([[a, b, 0, 0] for a in (0, 1) for b in (0, 1)], [50, 30, 20, 15], axis=0)
     xor = table(spark, x, x[:, 0] ^ x[:, 1])
     assert scores(learner.fit(xor), xor, "prediction").tolist() == (x[:, 0] ^ x[:, 1]).tolist()
 

@@ -71,7 +71,7 @@ def test_a_random_fill_without_a_range_uses_the_truncated_mean(spark, ages, expe
 
 
 def test_the_mode_ignores_nulls_and_breaks_ties_by_code_point(spark):
-    ports = spark.createDataFrame([(p,) for p in (None, None, None, "b", "b", "C", "C")], "p string")
+    ports = spark.createDataFrame(zip([None, None, None, "b", "b", "C", "C"]), "p string")
     assert ConstantFill.mode_of(ports, "p").value == "C"
 
 

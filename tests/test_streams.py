@@ -16,8 +16,8 @@ from tabstack.sources.tables import read_table
 from tabstack.streaming import tables
 from tabstack.streaming.tables import UpsertTable, add_up
 from tests import sample_tables
-from tests.sample_tables import message
-from tests.support import assert_matches_sql, assert_same_rows, connect
+from tests.sample_tables import message, passenger
+from tests.support import assert_matches_sql, assert_same_rows, column, connect
 
 
 class Inbox:
@@ -75,7 +75,8 @@ def test_manifest_lines_are_loaded_exactly_once(run_with_a_stop, spark, data_dir
         for name in ("manifest_train", "manifest_test", "malformed_lines")
     )
     totals = report.toPandas()
-    assert (len(train) + len(test), len(malformed)) == (sum(totals.n_loaded), sum(totals.n_malformed))
+    assert len(train) + len(test) == totals.n_loaded.sum()
+    assert len(malformed) == totals.n_malformed.sum()
     assert pd.concat([train.line_id, test.line_id, malformed.line_id]).is_unique
 
 
@@ -132,6 +133,17 @@ def test_late_records_never_displace_newer_ones(spark, tmp_path, odd_dir):
     assert sorted(row[:3] for row in found.collect()) == expected
 
 
+def test_a_restart_keeps_the_statistics_of_the_first_start(spark, tmp_path):
+    for number, train_fare in enumerate([5.0, 500.0]):
+        train = [passenger(1, fare=train_fare)]
+        sample_tables.write_rows(tmp_path / "passengers_train.parquet", "passengers_train", train)
+        part = tmp_path / "passenger_feed.parquet" / f"{number}.parquet"
+        sample_tables.write_rows(part, "passenger_feed", [message(number, 1, fare=None)])
+        found = streams.stream_prepare_features(spark, str(tmp_path), str(tmp_path / "out"))
+    assert column(found, "fare_band") == [0, 0]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/_checkpoint/offsets/1").read_text()
+
+
 def test_an_upsert_table_is_right_after_every_batch_and_replay(spark, tmp_path):
     table = UpsertTable(str(tmp_path), "id bigint, n bigint", add_up(["id"]))
     for batch_id in (0, 0, 1, 2, 2, 3, 3, 4):

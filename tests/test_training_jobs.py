@@ -20,6 +20,7 @@ from tests import brute_force
 from tests.support import connect
 
 GROUP = ["pclass", "sex_code", "port_code"]
+ADDITIVE_LEARNERS = ("ada", "svc")
 FIFTHS = {step / 5 for step in range(6)}
 
 
@@ -96,8 +97,9 @@ def test_level_two_tables_hold_one_sound_vote_per_learner(level_two, train, test
     assert train_votes.index.equals(train.index) and test_votes.index.equals(test.index)
     assert (train_votes.fold == train.fold).all() and test_votes.fold.isna().all()
     for name in BASE_LEARNERS:
-        is_additive = name in ("ada", "svc")
-        bar = sex_rule_accuracy(train) - margin(train) if is_additive else group_rule_bar(train, train)
+        bar = group_rule_bar(train, train)
+        if name in ADDITIVE_LEARNERS:
+            bar = sex_rule_accuracy(train) - margin(train)
         assert (train_votes[name] == train.survived).mean() >= bar
         assert set(train_votes[name]) <= {0, 1} and set(test_votes[name]) <= FIFTHS
         assert_depends_only_on(train_votes[name], train[[*FEATURES, "fold"]])
@@ -117,7 +119,7 @@ def test_a_learner_votes_the_same_alone_as_in_the_stack(spark, data_dir, level_t
     alone = by_dataset(query(spark, data_dir))
     for own, stacked in zip(alone, level_two):
         assert own.prediction.equals(stacked[name])
-    if name in ("ada", "svc"):
+    if name in ADDITIVE_LEARNERS:
         assert ((alone[0].score > 0) == alone[0].prediction).all()
 
 
