@@ -10,7 +10,6 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstack.functions.numeric import flag
 from tabstack.learning.counts import PatternCounts
 from tabstack.learning.passes import Scorer, Trainer, run_training
 from tabstack.learning.scoring import with_scores
@@ -52,7 +51,7 @@ class PatternModel(ClassifierParams, Model):
 
     def outputs(self, score: Column) -> dict[str, Column]:
         """The columns that ``transform`` adds, by name."""
-        return {self.get("scoreCol"): score, self.get("predictionCol"): flag(score > 0)}
+        return {self.get("scoreCol"): score, self.get("predictionCol"): (score > 0).cast("int")}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = with_scores(

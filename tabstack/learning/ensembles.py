@@ -5,7 +5,6 @@ from pyspark.ml.param import TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstack.functions.numeric import flag
 from tabstack.learning.base import PatternLearner, PatternModel
 from tabstack.learning.counts import NEGATIVES, POSITIVES, PatternCounts
 from tabstack.learning.passes import Scorer
@@ -30,7 +29,7 @@ class TreeEnsembleModel(PatternModel):
         return {
             self.get("scoreCol"): score,
             self.get("probabilityCol"): probability,
-            self.get("predictionCol"): flag(probability > 0.5),
+            self.get("predictionCol"): (probability > 0.5).cast("int"),
         }
 
 

@@ -15,10 +15,11 @@ from tabstack.learning.passes import Block, Passes
 from tabstack.learning.trees import TREE_SCHEMA, TreeRule, grow, tree_table
 from tabstack.params import param
 
-# The trees of a forest are independent, so it trains in parts, and many trees share each pass.
+# The trees of a forest are independent, so it trains in parts. As many trees share a pass as keep
+# a task's memory within bounds: the histogram cells in all, and those that one pattern adds to.
 _TREES_PER_PART = 125
-_MAX_TREES_PER_PASS = 25
 _MAX_HISTOGRAM_CELLS = 1_000_000
+_MAX_CELLS_PER_PATTERN = 100
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -38,7 +39,8 @@ class _ForestTrainer(TreeRule):
     def train(self, passes: Passes, part: int) -> pa.Table:
         numbers = range(part, self.n_trees, self.n_parts)
         cells_per_tree = passes.bins.low.size << (self.max_depth - 1)
-        step = max(1, min(_MAX_HISTOGRAM_CELLS // cells_per_tree, _MAX_TREES_PER_PASS))
+        room = _MAX_HISTOGRAM_CELLS // cells_per_tree, _MAX_CELLS_PER_PATTERN // passes.n_features
+        step = max(1, min(room))
         batches = [numbers[start : start + step] for start in range(0, len(numbers), step)]
         return tree_table([grow(passes, self, batch) for batch in batches], self.max_depth)
 

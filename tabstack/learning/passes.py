@@ -29,8 +29,8 @@ Scorer = Callable[[np.ndarray], np.ndarray]
 
 _BLOCKS_PER_PARTITION = 32
 _SCORERS_PER_CHECKPOINT = 16
-# The sums of more partitions than this are added up by a shuffle before they are collected.
-_PARTITIONS_PER_COLLECT = 16
+# If the partitions give more numbers than this, a shuffle adds them up before they are collected.
+_MAX_COLLECTED_SUMS = 1_000_000
 _PACKED_SCHEMA = "number int, values binary, counts binary, margin binary"
 
 
@@ -177,7 +177,7 @@ class ClusterPasses:
             yield pa.record_batch({"slot": slots, "sum": sums[slots]})
 
         sums = self._blocks.mapInArrow(measure_partition, "slot bigint, sum double")
-        if self._n_partitions > _PARTITIONS_PER_COLLECT:
+        if self._n_partitions * size > _MAX_COLLECTED_SUMS:
             sums = sums.groupBy("slot").agg(F.sum("sum").alias("sum"))
         found = sums.toArrow()
         return np.bincount(found["slot"].to_numpy(), found["sum"].to_numpy(), size)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tabstack.limits import BROADCAST_BYTES
 from tabstack.workspace import checkpointed
@@ -58,8 +58,10 @@ def _measure(table: DataFrame) -> tuple[int, int]:
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)) * _FIELD_BYTES
+        elif not isinstance(field.dataType, AtomicType):
+            # A nested value has no more elements than its text has characters.
+            text = F.col(field.name).cast("string")
+            row_bytes += F.coalesce(F.octet_length(text), F.lit(0)) * _FIELD_BYTES
     n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
     return n_rows, n_bytes or 0
 

@@ -25,7 +25,8 @@ def first_rows(frame: DataFrame, key: str, n: int) -> DataFrame:
     """
     keys = [row[key] for row in frame.select(key).orderBy(key).take(n)]
     position = (F.array_position(F.lit(keys), F.col(key)) - 1).cast("int")
-    return frame.where(F.col(key).isin(keys)).select(position.alias("row_position"), "*")
+    rows = frame.where(F.col(key).isin(keys)).orderBy(key).limit(n)
+    return rows.select(position.alias("row_position"), "*")
 
 
 def with_row_position(

@@ -19,7 +19,7 @@ from tabstack.passengers.models import boosted_trees
 from tabstack.passengers.reports import PASSENGER_TERMS
 from tabstack.passengers.tables import KEY, LABEL
 from tabstack.sources.tables import table_path
-from tabstack.streaming.runner import catch_up, fit_once, read_stream
+from tabstack.streaming.runner import catch_up, first_deliveries, fit_once, read_stream
 from tabstack.streaming.tables import AppendTable, UpsertTable, add_up, keep_newest
 from tabstack.workspace import cached, output_folder
 
@@ -78,7 +78,7 @@ def stream_prepare_features(
     def rejects_of(messages: DataFrame) -> DataFrame:
         return derive.rejected(messages, passenger_id=F.col(KEY).isNull())
 
-    feed = _read_feed(spark, data_dir).dropDuplicates(["message_id"])
+    feed = first_deliveries(_read_feed(spark, data_dir), "message_id")
     features = AppendTable(f"{folder}/features", features_of(feed).schema)
     rejects = AppendTable(f"{folder}/rejected_messages", rejects_of(feed).schema)
 
@@ -141,11 +141,9 @@ def stream_daily_missing_counts(
     """
     folder = output_folder(spark, output_dir, "stream_daily_missing_counts")
     days_since_epoch = F.floor(F.unix_seconds("sent_at") / _SECONDS_PER_DAY).cast("int")
+    feed = _read_feed(spark, data_dir).select("message_id", "sent_at", "age", "fare", "embarked")
     counts = (
-        _read_feed(spark, data_dir)
-        .where(F.col("sent_at").isNotNull())
-        .select("message_id", "sent_at", "age", "fare", "embarked")
-        .dropDuplicates(["message_id"])
+        first_deliveries(feed.dropna(subset="sent_at"), "message_id")
         .groupBy(F.date_from_unix_date(days_since_epoch).alias("sent_day"))
         .agg(
             F.count("*").alias("n_messages"),

@@ -1,8 +1,10 @@
 """Starting a stream, or resuming it where it stopped, and running it until it has caught up."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +26,20 @@ def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reader.parquet(path)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per non-null integer key, however late or often it recurs. The state is the keys.
+
+    Streaming deduplication has no map-side step of its own, so each task first thins out its own
+    rows. Otherwise a flood of copies of one message would all be sent to a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def fit_once(stages: Sequence[Estimator], train: DataFrame, output_dir: str) -> PipelineModel:
     """The model of a stream: fitted and saved on the first start, and loaded on every later one.
 

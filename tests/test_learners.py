@@ -172,7 +172,7 @@ def test_sums_of_many_partitions_are_reduced_by_a_shuffle(frame, set_limit, monk
     learner = NewtonBoosting(**INPUTS, numTrees=2)
     in_one_task = scores(learner.fit(frame), frame)
     set_limit(limits.PATTERNS_PER_TASK, 1)
-    monkeypatch.setattr("tabstack.learning.passes._PARTITIONS_PER_COLLECT", 0)
+    monkeypatch.setattr("tabstack.learning.passes._MAX_COLLECTED_SUMS", 0)
     np.testing.assert_allclose(scores(learner.fit(frame), frame), in_one_task)
 
 
