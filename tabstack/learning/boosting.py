@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabstack.learning.counts import PatternCounts
-from tabstack.learning.ensembles import TreeEnsemble, TreeEnsembleModel
+from tabstack.learning.ensembles import (
+    HasMaxDepth,
+    HasMinRowsPerLeaf,
+    TreeEnsemble,
+    TreeEnsembleModel,
+)
 from tabstack.learning.passes import Block, Passes, label_totals
 from tabstack.learning.trees import TREE_SCHEMA, Grown, TreeRule, grow, tree_table
 from tabstack.params import Stage, param
@@ -42,7 +47,6 @@ class _Booster(TreeRule):
     model_schema = TREE_SCHEMA
     n_parts = 1
 
-    n_trees: int
     learning_rate: float
 
     def next_tree(self, passes: Passes, tree_no: int) -> Grown:
@@ -191,16 +195,14 @@ class AdaBoost(_HasLearningRate, TreeEnsemble):
         )
 
 
-class GradientBoosting(_HasLearningRate, TreeEnsemble):
+class GradientBoosting(_HasLearningRate, HasMaxDepth, HasMinRowsPerLeaf, TreeEnsemble):
     """Gradient boosting for log loss (Friedman, 2001).
 
     It starts from the log-odds of the labels. Each tree is a least-squares fit to the residuals,
     with one Newton step in every leaf.
     """
 
-    maxDepth = param("maxDepth", "the most splits from root to leaf", TypeConverters.toInt)
-    minRowsPerLeaf = param("minRowsPerLeaf", "the fewest rows in a leaf", TypeConverters.toInt)
-    defaults = {"learningRate": 0.1, "maxDepth": 3, "minRowsPerLeaf": 1}
+    defaults = {"learningRate": 0.1, "maxDepth": 3}
 
     def trainer(self) -> _GradientBooster:
         return _GradientBooster(
@@ -211,14 +213,13 @@ class GradientBoosting(_HasLearningRate, TreeEnsemble):
         )
 
 
-class NewtonBoosting(_HasLearningRate, TreeEnsemble):
+class NewtonBoosting(_HasLearningRate, HasMaxDepth, TreeEnsemble):
     """Regularized second-order boosting for log loss (Chen and Guestrin, 2016).
 
     It starts at probability 0.5. With G and H the summed residuals and hessians of its rows, a
     leaf's value is G / (H + l2Penalty), and a split gains the rise in G² / (H + l2Penalty).
     """
 
-    maxDepth = param("maxDepth", "the most splits from root to leaf", TypeConverters.toInt)
     l2Penalty = param("l2Penalty", "the penalty on squared leaf values", TypeConverters.toFloat)
     minSplitGain = param("minSplitGain", "the gain a split must exceed", TypeConverters.toFloat)
     minChildWeight = param("minChildWeight", "the least H in a leaf", TypeConverters.toFloat)

@@ -10,11 +10,20 @@ from tabstack.learning.counts import NEGATIVES, POSITIVES, PatternCounts
 from tabstack.learning.passes import Scorer
 from tabstack.learning.scoring import array_per_row
 from tabstack.learning.trees import Trees
-from tabstack.params import param
+from tabstack.params import Stage, param
 
 _SCORES_PER_CURVE_TASK = 4_000_000
 
 
+class HasMaxDepth(Stage):
+    maxDepth = param("maxDepth", "the most splits from root to leaf", TypeConverters.toInt)
+
+
+class HasMinRowsPerLeaf(Stage):
+    minRowsPerLeaf = param("minRowsPerLeaf", "the fewest rows in a leaf", TypeConverters.toInt)
+    defaults = {"minRowsPerLeaf": 1}
+
+
 class TreeEnsembleModel(PatternModel):
     """Trees whose leaf values add up to the score, which unless overridden is the log-odds."""
 

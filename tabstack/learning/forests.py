@@ -10,7 +10,12 @@ from pyspark.ml.param import TypeConverters
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabstack.learning.ensembles import TreeEnsemble, TreeEnsembleModel
+from tabstack.learning.ensembles import (
+    HasMaxDepth,
+    HasMinRowsPerLeaf,
+    TreeEnsemble,
+    TreeEnsembleModel,
+)
 from tabstack.learning.passes import Block, Passes
 from tabstack.learning.trees import TREE_SCHEMA, TreeRule, grow, tree_table
 from tabstack.params import param
@@ -29,7 +34,6 @@ class _ForestTrainer(TreeRule):
     model_schema = TREE_SCHEMA
     n_statistics = 2
 
-    n_trees: int
     bootstrap: bool
 
     @property
@@ -70,18 +74,16 @@ class ForestModel(TreeEnsembleModel):
         return F.greatest(F.lit(0.0), F.least(score + 0.5, F.lit(1.0)))
 
 
-class _Forest(TreeEnsemble):
+class _Forest(HasMaxDepth, HasMinRowsPerLeaf, TreeEnsemble):
     model_type = ForestModel
     extremely_randomized: ClassVar[bool]
 
-    maxDepth = param("maxDepth", "the most splits from root to leaf", TypeConverters.toInt)
-    minRowsPerLeaf = param("minRowsPerLeaf", "the fewest rows in a leaf", TypeConverters.toInt)
     featuresPerSplit = param(
         "featuresPerSplit",
         "how many of its varying features a node tries; 0 for the square root of all features",
         TypeConverters.toInt,
     )
-    defaults = {"maxDepth": 6, "minRowsPerLeaf": 1, "featuresPerSplit": 0}
+    defaults = {"maxDepth": 6, "featuresPerSplit": 0}
 
     def trainer(self) -> _ForestTrainer:
         n_features = len(self.get("inputCols"))

@@ -41,6 +41,7 @@ class TreeRule:
 
     n_statistics: ClassVar[int]
 
+    n_trees: int
     max_depth: int
     seed: int = 0
     min_leaf_weight: float = 0
@@ -49,6 +50,8 @@ class TreeRule:
     random_thresholds: bool = False
 
     def __post_init__(self):
+        if self.n_trees < 1:
+            raise ValueError(f"at least one tree is needed, not {self.n_trees}")
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"the depth must be between 1 and {MAX_DEPTH}, not {self.max_depth}")
 

@@ -91,4 +91,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     n_salts = F.coalesce("_n_salts", F.lit(1))
     spread = with_salt(rows, F.spark_partition_id() % n_salts)
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # Knowing the keys to be unique, Spark skips this join wherever its columns go unused, as they
+    # do when a later lookup counts its slots.
+    salted_keys = [*keys, "_salt"]
+    return spread.join(repeated.dropDuplicates(salted_keys), salted_keys, how).drop("_salt")

@@ -106,9 +106,8 @@ def group_medians(
         sketch = F.percentile_approx(value, 0.5, APPROXIMATE_ACCURACY)
         return staged(values.groupBy(*by).agg(sketch.alias("median")))
 
-    tallies = _tally(values.groupBy(*by, _magnitude(value))).withColumns(
-        {"n": F.sum("n_inside").over(Window.partitionBy(*by)), "n_below": F.lit(0)}
-    )
+    whole_group = {"n": _count_through(Window.unboundedFollowing, by), "n_below": F.lit(0)}
+    tallies = _tally(values.groupBy(*by, _magnitude(value))).withColumns(whole_group)
     least, greatest = F.col("least"), F.col("greatest")
     part = _part_of_bucket(value, least, greatest, F.col("n_inside"), n_buckets)
     settled = []
@@ -171,13 +170,18 @@ def _holding(rank: int, buckets: list[Bucket]) -> Bucket:
     return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.n_below) - 1]
 
 
+def _count_through(last_bucket: int, by: Sequence[str]) -> Column:
+    """The number of values in a group's buckets, from its first to the given one."""
+    buckets = Window.partitionBy(*by).orderBy("least")
+    return F.sum("n_inside").over(buckets.rowsBetween(Window.unboundedPreceding, last_bucket))
+
+
 def _middle_buckets(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: its ``median`` if the bucket ends give it away, or else the bucket to cut next.
 
     Two middle ranks in different buckets are both at an end, so an open group has just one bucket.
     """
-    so_far = Window.partitionBy(*by).orderBy("least").rowsBetween(Window.unboundedPreceding, 0)
-    n_below = F.col("n_below") + F.sum("n_inside").over(so_far) - F.col("n_inside")
+    n_below = F.col("n_below") + _count_through(Window.currentRow, by) - F.col("n_inside")
     first, last = F.col("n_below"), F.col("n_below") + F.col("n_inside") - 1
     lower, upper = F.shiftright(F.col("n") - 1, 1), F.shiftright("n", 1)
 

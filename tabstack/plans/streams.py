@@ -1,8 +1,9 @@
 """The streaming jobs.
 
 Each call handles what has arrived in its input folder since the last call with the same
-``output_dir``, and returns the job's table as it then stands. Messages may arrive any time late,
-so no job uses a watermark, which would drop them.
+``output_dir``, and returns the job's table as it then stands. A job keeps its tables, checkpoint
+and model in ``<output_dir>/<job name>``. Messages may arrive any time late, so no job uses a
+watermark, which would drop them.
 """
 
 from functools import partial
@@ -13,27 +14,19 @@ from pyspark.sql import functions as F
 from tabstack.concurrency import side_by_side
 from tabstack.functions.missing import nan_to_null
 from tabstack.operators.rates import target_rates_by_factor
-from tabstack.passengers import codes, derive, manifests, tables
-from tabstack.passengers.features import PassengerFeatures
+from tabstack.passengers import codes, derive, live_tables, manifests, tables
+from tabstack.passengers.features import NEEDED_COLUMNS, PassengerFeatures
 from tabstack.passengers.models import boosted_trees
 from tabstack.passengers.reports import PASSENGER_TERMS
 from tabstack.passengers.tables import KEY, LABEL
 from tabstack.sources.tables import table_path
 from tabstack.streaming.runner import catch_up, first_deliveries, fit_once, read_stream
-from tabstack.streaming.tables import AppendTable, UpsertTable, add_up, keep_newest
+from tabstack.streaming.tables import AppendTable, UpsertTable
 from tabstack.workspace import cached, output_folder
 
 RUNNING_FACTORS = ("pclass", "sex", "family_size", "is_alone")
 
 _SECONDS_PER_DAY = 86_400
-_LOAD_REPORT_SCHEMA = (
-    "dataset string, file_name string, "
-    "n_lines bigint, n_skipped bigint, n_malformed bigint, n_loaded bigint"
-)
-_PREDICTION_SCHEMA = (
-    "passenger_id bigint, message_id bigint, sent_at timestamp, "
-    "is_scored boolean, probability double, prediction int"
-)
 
 
 def stream_ingest_manifests(
@@ -43,8 +36,8 @@ def stream_ingest_manifests(
 
     Appends to manifest_train, manifest_test and malformed_lines, and maintains load_report.
     """
-    folder = output_folder(spark, output_dir, "stream_ingest_manifests")
-    report = UpsertTable(f"{folder}/load_report", _LOAD_REPORT_SCHEMA, add_up(manifests.FILE))
+    folder = _own_folder(spark, output_dir, "stream_ingest_manifests")
+    report = live_tables.load_report(folder)
 
     def load(lines: DataFrame, batch_id: int) -> None:
         appends = [
@@ -67,12 +60,12 @@ def stream_prepare_features(
     Appends each message once, to features or with its reason to rejected_messages. The state is
     one message id per message.
     """
-    folder = output_folder(spark, output_dir, "stream_prepare_features")
+    folder = _own_folder(spark, output_dir, "stream_prepare_features")
     train = tables.read_train(spark, data_dir)
     recipe = fit_once([PassengerFeatures(ownAgeRange=False)], train, folder)
 
     def features_of(messages: DataFrame) -> DataFrame:
-        prepared = recipe.transform(messages.where(F.col(KEY).isNotNull()))
+        prepared = recipe.transform(messages.dropna(subset=KEY))
         return prepared.select("message_id", KEY, *codes.FEATURES, "age_filled")
 
     def rejects_of(messages: DataFrame) -> DataFrame:
@@ -96,18 +89,18 @@ def stream_score_passengers(
 ) -> DataFrame:
     """Score passenger records as they arrive, and keep one current prediction per passenger.
 
-    Maintains predictions. A passenger's current record is the one sent last, so corrections take
-    effect and late deliveries do not. If that record cannot be encoded, the row is not scored.
+    Maintains current_predictions. A passenger's current record is the one sent last, so corrections
+    take effect and late deliveries do not. If that record cannot be encoded, it is not scored.
     """
-    folder = output_folder(spark, output_dir, "stream_score_passengers")
+    folder = _own_folder(spark, output_dir, "stream_score_passengers")
     train = tables.read_train(spark, data_dir)
     model = fit_once([PassengerFeatures(ownAgeRange=False), boosted_trees()], train, folder)
-    newest = keep_newest([KEY], ["sent_at", "message_id"])
-    predictions = UpsertTable(f"{folder}/predictions", _PREDICTION_SCHEMA, newest)
+    predictions = live_tables.predictions(folder)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         message = [KEY, "message_id", "sent_at"]
-        with cached(newest(batch.where(F.col(KEY).isNotNull()))) as records:
+        identified = batch.select("message_id", "sent_at", *NEEDED_COLUMNS).dropna(subset=KEY)
+        with cached(predictions.merge(identified)) as records:
             scored = model.transform(records).withColumn("is_scored", F.lit(True))
             scored = scored.select(*message, "is_scored", "probability", "prediction")
             unscored = derive.rejected(records).select(*message, F.lit(False).alias("is_scored"))
@@ -124,11 +117,11 @@ def stream_survival_rates(
 
     Maintains survival_rates, which is current after every batch of labelled passengers.
     """
-    folder = output_folder(spark, output_dir, "stream_survival_rates")
+    folder = _own_folder(spark, output_dir, "stream_survival_rates")
     passengers = read_stream(spark, table_path(data_dir, tables.TRAIN_TABLE), tables.TRAIN_SCHEMA)
     rates = target_rates_by_factor(derive.with_family(passengers), RUNNING_FACTORS, LABEL)
     rates = rates.drop("report_order").withColumnsRenamed(PASSENGER_TERMS)
-    return _maintain_report(rates, ["factor", "factor_value"], folder, "survival_rates")
+    return _maintain(live_tables.survival_rates(folder), rates, folder)
 
 
 def stream_daily_missing_counts(
@@ -139,7 +132,7 @@ def stream_daily_missing_counts(
     Maintains daily_missing_counts. A message counts once, on the day it was sent, however late or
     often it arrives. The state is one message id per message, and one row per day.
     """
-    folder = output_folder(spark, output_dir, "stream_daily_missing_counts")
+    folder = _own_folder(spark, output_dir, "stream_daily_missing_counts")
     days_since_epoch = F.floor(F.unix_seconds("sent_at") / _SECONDS_PER_DAY).cast("int")
     feed = _read_feed(spark, data_dir).select("message_id", "sent_at", "age", "fare", "embarked")
     counts = (
@@ -153,17 +146,20 @@ def stream_daily_missing_counts(
             F.count_if(F.col("embarked").isNull()).alias("n_missing_port"),
         )
     )
-    return _maintain_report(counts, ["sent_day"], folder, "daily_missing_counts")
+    return _maintain(live_tables.daily_missing_counts(folder), counts, folder)
+
+
+def _own_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Streams that share an output folder must not share a checkpoint or a model."""
+    return output_folder(spark, output_dir and f"{output_dir}/{job}", job)
 
 
 def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, tables.FEED_TABLE), tables.FEED_SCHEMA)
 
 
-def _maintain_report(aggregate: DataFrame, keys: list[str], folder: str, name: str) -> DataFrame:
+def _maintain(report: UpsertTable, aggregate: DataFrame, folder: str) -> DataFrame:
     """Upsert the groups that each batch changes into a table, and return that table."""
-    schema = aggregate.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-    report = UpsertTable(f"{folder}/{name}", schema, keep_newest(keys, ["batch_id"]))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         report.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)

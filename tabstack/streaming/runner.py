@@ -1,7 +1,9 @@
 """Starting a stream, or resuming it where it stopped, and running it until it has caught up."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from tabstack.sources.sinks import write_model
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting_stream = threading.Lock()
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
@@ -62,14 +66,9 @@ def catch_up(
     """Handle all input that has arrived since the last call for this folder, then return.
 
     Progress and state are kept in the folder's _checkpoint. After a stop the unfinished batch is
-    handled again under the same id, so ``handle_batch`` must be safe to repeat. Unless the session
-    names a state store, state is kept in RocksDB, where it can outgrow the executors' memory.
+    handled again under the same id, so ``handle_batch`` must be safe to repeat.
     """
-    settings = stream.sparkSession.conf
-    is_chosen = settings.get(_STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
-        settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    try:
+    with _state_on_disk(stream.sparkSession):
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle_batch)
@@ -77,10 +76,20 @@ def catch_up(
             .trigger(availableNow=True)
             .start()
         )
-    finally:
-        if not is_chosen:
-            settings.unset(_STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, where it can outgrow executor memory.
+
+    A state store that the session names is respected, and the session is left as it was.
+    """
+    with _starting_stream, ExitStack() as cleanup:
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+            cleanup.callback(spark.conf.unset, _STATE_STORE_SETTING)
+        yield

@@ -19,15 +19,16 @@ def assert_matches_sql(frame, sql, data_dir):
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
-        assert_same_rows(frame.collect(), expected.fetchall())
+        assert_same_rows(frame.collect(), expected.fetchall(), data_dir)
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, where=""):
     """Equal as multisets, allowing for rounding in floating-point numbers."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), where
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_is_close, found, wanted)), (found, wanted)
+        is_equal = len(found) == len(wanted) and all(map(_is_close, found, wanted))
+        assert is_equal, f"{found} is not {wanted} {where}"
 
 
 def column(frame, name):

@@ -10,6 +10,7 @@ from tabstack.learning.boosting import AdaBoost, GradientBoosting, NewtonBoostin
 from tabstack.learning.counts import MAX_BINS, PatternCounts
 from tabstack.learning.ensembles import training_curve
 from tabstack.learning.forests import ExtraTrees, RandomForest
+from tabstack.learning.passes import ClusterPasses
 from tabstack.learning.svm import LinearSvm
 from tests import brute_force
 from tests.support import column, plan_of
@@ -176,6 +177,19 @@ def test_sums_of_many_partitions_are_reduced_by_a_shuffle(frame, set_limit, monk
     np.testing.assert_allclose(scores(learner.fit(frame), frame), in_one_task)
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, frame, set_limit, monkeypatch):
+    set_limit(limits.PATTERNS_PER_TASK, 10)
+    learner, total = NewtonBoosting(**INPUTS, numTrees=3, rowSampling=0.5), ClusterPasses.total
+    undisturbed = scores(learner.fit(frame), frame)
+
+    def lose_cache_and_total(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(ClusterPasses, "total", lose_cache_and_total)
+    np.testing.assert_allclose(scores(learner.fit(frame), frame), undisturbed)
+
+
 def test_sampled_training_across_the_cluster_is_repeatable(frame, set_limit):
     set_limit(limits.PATTERNS_PER_TASK, 10)
     learner = NewtonBoosting(**INPUTS, numTrees=3, rowSampling=0.5)

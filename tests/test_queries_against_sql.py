@@ -2,10 +2,12 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
 from tabstack import limits, plans
+from tabstack.concurrency import side_by_side
 from tests.support import assert_matches_sql
 
 
@@ -36,11 +38,12 @@ SIZE_DEPENDENT = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_its_sql(spark, data_dir, odd_dir, empty_dir, query, sql):
+    def check(folder):
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    side_by_side(spark, [partial(check, folder) for folder in (data_dir, odd_dir, empty_dir)])
 
 
 @pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in SIZE_DEPENDENT])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabstack import limits
+from tabstack.passengers import live_tables
 from tabstack.passengers.codes import FEATURES
 from tabstack.passengers.features import PassengerFeatures
 from tabstack.passengers.models import boosted_trees
@@ -71,7 +72,7 @@ def test_manifest_lines_are_loaded_exactly_once(run_with_a_stop, spark, data_dir
     report = run_with_a_stop(streams.stream_ingest_manifests, "manifest_lines")
     assert_matches_sql(report, streams_sql.STREAM_INGEST_MANIFESTS, data_dir)
     train, test, malformed = (
-        spark.read.parquet(str(tmp_path / "out" / name)).toPandas()
+        spark.read.parquet(str(tmp_path / "out/stream_ingest_manifests" / name)).toPandas()
         for name in ("manifest_train", "manifest_test", "malformed_lines")
     )
     totals = report.toPandas()
@@ -97,7 +98,7 @@ def test_each_message_is_prepared_or_quarantined_once(run_with_a_stop, spark, da
     assert found.columns == ["message_id", "passenger_id", *FEATURES, "age_filled"]
     assert_same_rows(found.collect(), expected.select(*found.columns).collect())
     n_messages = read_table(spark, data_dir, "passenger_feed").distinct().count()
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "rejected_messages"))
+    quarantine = spark.read.parquet(str(tmp_path / "out/stream_prepare_features/rejected_messages"))
     assert quarantine.where("reason != ''").count() == n_messages - found.count() > 0
 
 
@@ -128,9 +129,10 @@ def test_late_records_never_displace_newer_ones(spark, tmp_path, odd_dir):
     for number, messages in enumerate(deliveries):
         part = tmp_path / "passenger_feed.parquet" / f"{number}.parquet"
         sample_tables.write_rows(part, "passenger_feed", messages)
-        found = streams.stream_score_passengers(spark, str(tmp_path), str(tmp_path / "out"))
+        streams.stream_score_passengers(spark, str(tmp_path), str(tmp_path / "out"))
+    found = live_tables.predictions(f"{tmp_path}/out/stream_score_passengers").read(spark)
     expected = [(1, 5, True), (2, 6, True), (3, 11, False), (4, 9, True), (5, 3, True)]
-    assert sorted(row[:3] for row in found.collect()) == expected
+    assert sorted(found.select("passenger_id", "message_id", "is_scored").collect()) == expected
 
 
 def test_a_restart_keeps_the_statistics_of_the_first_start(spark, tmp_path):
@@ -141,7 +143,8 @@ def test_a_restart_keeps_the_statistics_of_the_first_start(spark, tmp_path):
         sample_tables.write_rows(part, "passenger_feed", [message(number, 1, fare=None)])
         found = streams.stream_prepare_features(spark, str(tmp_path), str(tmp_path / "out"))
     assert column(found, "fare_band") == [0, 0]
-    assert "RocksDBStateStoreProvider" in (tmp_path / "out/_checkpoint/offsets/1").read_text()
+    progress = tmp_path / "out/stream_prepare_features/_checkpoint/offsets/1"
+    assert "RocksDBStateStoreProvider" in progress.read_text()
 
 
 def test_an_upsert_table_is_right_after_every_batch_and_replay(spark, tmp_path):
