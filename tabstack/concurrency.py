@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 32
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

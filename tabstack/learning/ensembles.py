@@ -1,8 +1,10 @@
 """What all tree ensembles share: the model, feature importances and the training curve."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.param import TypeConverters
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstack.learning.base import PatternLearner, PatternModel
@@ -41,6 +43,9 @@ class TreeEnsembleModel(PatternModel):
             self.get("predictionCol"): (probability > 0.5).cast("int"),
         }
 
+    def importances(self, spark: SparkSession) -> DataFrame:
+        return feature_importances(spark.createDataFrame(self.rows), self.get("inputCols"))
+
 
 class TreeEnsemble(PatternLearner):
     model_type = TreeEnsembleModel
@@ -50,23 +55,23 @@ class TreeEnsemble(PatternLearner):
     seed = param("seed", "the seed of all random draws, not negative", TypeConverters.toInt)
     defaults = {"numTrees": 100, "seed": 0}
 
-    def feature_importances(self, counts: PatternCounts) -> DataFrame:
-        """Train, and give each ``feature`` its ``importance``.
 
-        That is its share of a tree's impurity decrease, averaged over the trees that have any.
-        """
-        features = self.get("inputCols")
-        tree_gain = F.aggregate("gain", F.lit(0.0), lambda so_far, gain: so_far + gain)
-        trees = self.train(counts).withColumn("tree_gain", tree_gain).where("tree_gain > 0")
-        splits = trees.select("tree_gain", F.inline(F.arrays_zip("feature", "gain")))
-        share = F.col("gain") / F.col("tree_gain")
+def feature_importances(trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each ``feature`` and its ``importance`` in a table of trees.
+
+    That is its share of a tree's impurity decrease, averaged over the trees that have any.
+    """
+    tree_gain = F.aggregate("gain", F.lit(0.0), lambda so_far, gain: so_far + gain)
+    gaining = trees.withColumn("tree_gain", tree_gain).where(F.col("tree_gain") > 0)
+    splits = gaining.select("tree_gain", F.inline(F.arrays_zip("feature", "gain")))
+    share = F.col("gain") / F.col("tree_gain")
 
-        def importance(position: int) -> Column:
-            own_shares = F.sum(F.when(F.col("feature") == position, share))
-            return F.coalesce(own_shares / F.sum(share), F.lit(0.0))
+    def importance(position: int) -> Column:
+        own_shares = F.sum(F.when(F.col("feature") == position, share))
+        return F.coalesce(own_shares / F.sum(share), F.lit(0.0))
 
-        wide = splits.agg(*[importance(i).alias(name) for i, name in enumerate(features)])
-        return wide.unpivot([], features, "feature", "importance")
+    wide = splits.agg(*[importance(i).alias(name) for i, name in enumerate(features)])
+    return wide.unpivot([], list(features), "feature", "importance")
 
 
 def training_curve(model: TreeEnsembleModel, counts: PatternCounts) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabstack.concurrency import side_by_side
 from tabstack.functions.numeric import flag
 from tabstack.learning.counts import PatternCounts
-from tabstack.learning.ensembles import TreeEnsemble, training_curve
+from tabstack.learning.ensembles import TreeEnsemble, feature_importances, training_curve
 from tabstack.learning.majority import GroupMajority
 from tabstack.learning.out_of_fold import fit_fold_models
 from tabstack.learning.stacking import Stack
@@ -124,11 +124,11 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the four tree learners relies on each feature."""
     counts = _training_counts(spark, data_dir)
     importances = [
-        learner.feature_importances(counts).select(F.lit(name).alias("model_name"), "*")
+        feature_importances(learner.train(counts), FEATURES).withColumn("model_name", F.lit(name))
         for name, learner in base_learners().items()
         if isinstance(learner, TreeEnsemble)
     ]
-    return reduce(DataFrame.unionByName, importances)
+    return reduce(DataFrame.unionByName, importances).select("model_name", "feature", "importance")
 
 
 def linear_svm_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,19 @@ from tests.support import column, plan_of
 FEATURES = ["a", "b", "c", "constant"]
 INPUTS = {"inputCols": FEATURES}
 
-LEARNERS = [
-    RandomForest(**INPUTS, numTrees=30, maxDepth=4),
-    ExtraTrees(**INPUTS, numTrees=30, maxDepth=5),
-    AdaBoost(**INPUTS, numTrees=20, learningRate=0.75),
-    GradientBoosting(**INPUTS, numTrees=6, maxDepth=3, learningRate=0.5),
-    NewtonBoosting(**INPUTS, numTrees=6, maxDepth=3, learningRate=0.5),
-    LinearSvm(**INPUTS, cost=0.5),
-]
-each_learner = pytest.mark.parametrize("learner", LEARNERS, ids=lambda it: type(it).__name__)
+FOREST = RandomForest(**INPUTS, numTrees=30, maxDepth=4)
+EXTRA_TREES = ExtraTrees(**INPUTS, numTrees=30, maxDepth=5)
+STUMPS = AdaBoost(**INPUTS, numTrees=20, learningRate=0.75)
+GRADIENT = GradientBoosting(**INPUTS, numTrees=6, maxDepth=3, learningRate=0.5)
+NEWTON = NewtonBoosting(**INPUTS, numTrees=6, maxDepth=3, learningRate=0.5)
+SVM = LinearSvm(**INPUTS, cost=0.5)
+
+
+def for_learners(*learners):
+    return pytest.mark.parametrize("learner", learners, ids=lambda it: type(it).__name__)
+
+
+each_learner = for_learners(FOREST, EXTRA_TREES, STUMPS, GRADIENT, NEWTON, SVM)
 
 
 def table(spark, x, y):
@@ -148,7 +152,7 @@ def test_feature_sampling_limits_each_tree(frame):
     assert max(map(len, used)) == 2 and len(set(used)) > 3
 
 
-@pytest.mark.parametrize("learner", [LEARNERS[i] for i in (0, 1, 3, 4)], ids=type)
+@for_learners(FOREST, EXTRA_TREES, GRADIENT, NEWTON)
 def test_deep_trees_learn_an_exclusive_or(spark, learner):
     x = np.repeat([[a, b, 0, 0] for a in (0, 1) for b in (0, 1)], [50, 30, 20, 15], axis=0)
     xor = table(spark, x, x[:, 0] ^ x[:, 1])
@@ -161,7 +165,7 @@ def test_partitioning_and_row_order_do_not_change_a_model(frame, learner):
     assert (scores(learner.fit(frame), frame) == scores(learner.fit(shuffled), frame)).all()
 
 
-@pytest.mark.parametrize("learner", LEARNERS[1:], ids=type)
+@for_learners(EXTRA_TREES, STUMPS, GRADIENT, NEWTON, SVM)
 def test_training_across_the_cluster_gives_the_same_model(frame, set_limit, learner):
     in_one_task = scores(learner.fit(frame), frame)
     set_limit(limits.PATTERNS_PER_TASK, 10)
@@ -236,11 +240,11 @@ def test_missing_features_are_a_value_of_their_own(spark):
 def test_other_labels_are_refused(frame, label):
     spoiled = frame.withColumn("label", F.when(F.col("id") == 3, label).otherwise(F.col("label")))
     with pytest.raises(Exception, match="must be 0 or 1"):
-        LEARNERS[0].fit(spoiled)
+        FOREST.fit(spoiled)
 
 
 def test_scoring_joins_patterns_or_else_scores_rows_in_place(frame, set_limit):
-    model = LEARNERS[4].fit(frame)
+    model = NEWTON.fit(frame)
     joined = scores(model, frame)
     assert "BroadcastHashJoin" in plan_of(model.transform(frame))
     set_limit(limits.BROADCAST_BYTES, 100)
@@ -248,17 +252,17 @@ def test_scoring_joins_patterns_or_else_scores_rows_in_place(frame, set_limit):
     assert (scores(model, frame) == joined).all()
 
 
-def test_importances_are_mean_shares_of_gain(frame):
-    learner = LEARNERS[0]
+def test_importances_are_mean_shares_of_gain(spark, frame):
+    model = FOREST.fit(frame)
     shares = [
         np.bincount(tree["feature"], tree["gain"], len(FEATURES)) / sum(tree["gain"])
-        for tree in learner.fit(frame).rows.to_pylist()
+        for tree in model.rows.to_pylist()
     ]
-    found = dict(learner.feature_importances(learner.count(frame)).collect())
+    found = dict(model.importances(spark).collect())
     assert found == pytest.approx(dict(zip(FEATURES, np.mean(shares, axis=0))))
     assert found["constant"] == 0
-    pure = learner.feature_importances(learner.count(frame.where("label = 1")))
-    assert column(pure, "importance") == [0.0] * 4
+    without_splits = FOREST.fit(frame.where("label = 1"))
+    assert column(without_splits.importances(spark), "importance") == [0.0] * 4
 
 
 def test_the_training_curve_follows_the_growing_model(frame, noisy):
