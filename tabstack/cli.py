@@ -33,8 +33,8 @@ def find_jobs() -> dict[str, Job]:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in find_jobs().items():
-            print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
+        print("".join(f"{name:31} {purpose}\n" for name, purpose in purposes.items()), end="")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabstack").setLevel(logging.INFO)
@@ -42,11 +42,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if "output_dir" in inspect.signature(options.job).parameters:
-        return options.job(spark, options.data, output_dir=options.output)
-    result = options.job(spark, options.data)
-    if options.output:
-        return write_table(result, f"{options.output}/{options.job.__name__}")
+    job, accepted = options.job, inspect.signature(options.job).parameters
+    given = {"output_dir": options.output, "every": options.every}
+    result = job(spark, options.data, **{name: given[name] for name in given if name in accepted})
+    if options.output and "output_dir" not in accepted:
+        return write_table(result, f"{options.output}/{job.__name__}")
     return result
 
 
@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", type=_job_named)
     run.add_argument("--data", required=True, help=data_help)
     run.add_argument("--output", help=output_help)
+    run.add_argument("--every", help="for streams: keep running, at an interval like '30 seconds'")
 
     train = add_command("train", _train, "run the whole training job on two CSV inputs")
     train.add_argument("--train-csv", required=True, help="labelled rows: a file, folder or glob")

@@ -140,7 +140,7 @@ class _NewtonBooster(_Booster):
 
     def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
         # Keeping each row with chance s keeps Binomial(n, s) of n equal rows.
-        sampled = self.row_dice(block, tree_no).binomial(block.counts, self.row_sampling)
+        sampled = self.row_rng(block, tree_no).binomial(block.counts, self.row_sampling)
         residual, hessian = _log_loss_slopes(sampled * [[1], [self.positive_weight]], block.margin)
         return [hessian, residual]
 

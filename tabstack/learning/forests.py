@@ -52,7 +52,7 @@ class _ForestTrainer(TreeRule):
         # A bootstrap sample holds each row Poisson(1) times, so n equal rows Poisson(n) times.
         counts = block.counts
         if self.bootstrap:
-            counts = self.row_dice(block, tree_no).poisson(counts)
+            counts = self.row_rng(block, tree_no).poisson(counts)
         return [counts[0] + counts[1], counts[1]]
 
     def merit(self, sums: np.ndarray) -> np.ndarray:

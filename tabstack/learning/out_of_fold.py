@@ -27,6 +27,8 @@ from tabstack.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
+_OWN_FOLD = "_own_fold"
+
 
 @dataclass(frozen=True)
 class FoldModels:
@@ -34,14 +36,18 @@ class FoldModels:
 
     by_learner: Mapping[str, Sequence[Transformer]]
 
-    def vote(self, rows: DataFrame) -> DataFrame:
+    @property
+    def n_folds(self) -> int:
+        return len(next(iter(self.by_learner.values())))
+
+    def vote(self, rows: DataFrame, fold: str | None = FOLD) -> DataFrame:
         """Add one column per learner, and ``<name>_score`` for the learners of this package.
 
-        A row with a ``fold`` gets the 0/1 label from the model that lacks this fold. A row with a
-        null fold, or in a table without that column, gets the mean of all the models' labels.
+        A row whose ``fold`` column names a fold gets the 0/1 label from the model that lacks it.
+        Any other row, and every row if ``fold`` is None, gets the mean of all the models' labels.
         """
-        if FOLD not in rows.columns:
-            return self.vote(rows.withColumn(FOLD, F.lit(None).cast("int"))).drop(FOLD)
+        own_fold = F.col(fold) if fold else F.lit(None).cast("int")
+        rows = rows.withColumn(_OWN_FOLD, F.when(own_fold.between(0, self.n_folds - 1), own_fold))
         by_features, others = defaultdict(dict), {}
         for name, models in self.by_learner.items():
             if isinstance(models[0], PatternModel):
@@ -50,7 +56,9 @@ class FoldModels:
                 others[name] = models
         for features, learners in by_features.items():
             rows = _vote_by_pattern(rows, features, learners)
-        return _vote_by_transform(rows, others) if others else rows
+        if others:
+            rows = _vote_by_transform(rows, others, range(self.n_folds))
+        return rows.drop(_OWN_FOLD)
 
 
 def fit_fold_models(
@@ -122,7 +130,7 @@ def _vote_by_pattern(
     def label(score: Column) -> Column:
         return (score > 0).cast("double")
 
-    scores, fold, first, columns = F.col("_scores"), F.col(FOLD), 0, {}
+    scores, fold, first, columns = F.col("_scores"), F.col(_OWN_FOLD), 0, {}
     for name, fold_models in learners.items():
         own = F.get(scores, first + fold)
         every = [scores[first + position] for position in range(len(fold_models))]
@@ -132,7 +140,9 @@ def _vote_by_pattern(
     return rows.withColumns(columns).drop("_scores")
 
 
-def _vote_by_transform(rows: DataFrame, learners: Mapping[str, Sequence[Transformer]]) -> DataFrame:
+def _vote_by_transform(
+    rows: DataFrame, learners: Mapping[str, Sequence[Transformer]], all_folds: range
+) -> DataFrame:
     """Each fold, and then the rows without one, pass through just the models that vote on them."""
 
     def voted(part: DataFrame, folds: Sequence[int]) -> DataFrame:
@@ -143,9 +153,8 @@ def _vote_by_transform(rows: DataFrame, learners: Mapping[str, Sequence[Transfor
             part = part.withColumn(name, _mean([F.col(label) for label in labels])).drop(*labels)
         return part
 
-    all_folds = range(len(next(iter(learners.values()))))
-    parts = [partial(voted, rows.where(F.col(FOLD) == fold), [fold]) for fold in all_folds]
-    parts.append(partial(voted, rows.where(F.isnull(FOLD)), all_folds))
+    parts = [partial(voted, rows.where(F.col(_OWN_FOLD) == fold), [fold]) for fold in all_folds]
+    parts.append(partial(voted, rows.where(F.isnull(_OWN_FOLD)), all_folds))
     return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, parts))
 
 

@@ -58,7 +58,7 @@ class StackModel(Model, MLReadable, MLWritable):
         self.final = final
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.final.transform(self.base.vote(dataset))
+        return self.final.transform(self.base.vote(dataset, fold=None))
 
     def write(self) -> MLWriter:
         return _StackWriter(self)

@@ -34,6 +34,9 @@ TREE_SCHEMA = pa.schema(
 _TIE_TOLERANCE = 1e-12
 _TREES_PER_STEP = 50
 
+# One random generator per tree, so that a tree does not depend on those grown beside it.
+_Generators = list[np.random.Generator]
+
 
 @dataclass(frozen=True, kw_only=True)
 class TreeRule:
@@ -69,7 +72,7 @@ class TreeRule:
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
         raise NotImplementedError
 
-    def row_dice(self, block: Block, tree_no: int) -> np.random.Generator:
+    def row_rng(self, block: Block, tree_no: int) -> np.random.Generator:
         """Seeded by tree and block, so every pass and every retry samples the same rows."""
         return np.random.default_rng([self.seed, tree_no, block.number + 1])
 
@@ -124,10 +127,10 @@ class _Level(NamedTuple):
 def grow(passes: Passes, rule: TreeRule, numbers: range) -> Grown:
     """Grow the numbered trees side by side, with one pass over the data per level."""
     bins, n_trees = passes.bins, len(numbers)
-    dice = [np.random.default_rng([rule.seed, tree_no]) for tree_no in numbers]
+    rngs = [np.random.default_rng([rule.seed, tree_no]) for tree_no in numbers]
     usable = np.ones((passes.n_features, n_trees), bool)
     if rule.features_per_tree:
-        usable = _sample(usable, rule.features_per_tree, dice)
+        usable = _sample(usable, rule.features_per_tree, rngs)
 
     levels: list[_Level] = []
     # Empty nodes divide 0 by 0; their results are masked out.
@@ -135,7 +138,7 @@ def grow(passes: Passes, rule: TreeRule, numbers: range) -> Grown:
         while len(levels) < rule.max_depth and usable.any():
             shape = (rule.n_statistics, *bins.low.shape, n_trees << len(levels))
             sums = passes.total(partial(_histogram, rule, bins, numbers, levels), math.prod(shape))
-            level, leaf_sums = _choose_splits(sums.reshape(shape), usable, rule, bins, dice)
+            level, leaf_sums = _choose_splits(sums.reshape(shape), usable, rule, bins, rngs)
             levels.append(level)
             usable = (usable & (level.threshold < np.inf)).repeat(2, axis=1)
         leaf = np.where(leaf_sums[0] > 0, rule.leaf_value(leaf_sums), 0).reshape(n_trees, -1)
@@ -191,7 +194,7 @@ def _histogram(
 
 
 def _choose_splits(
-    sums: np.ndarray, usable: np.ndarray, rule: TreeRule, bins: FeatureBins, dice: list
+    sums: np.ndarray, usable: np.ndarray, rule: TreeRule, bins: FeatureBins, rngs: _Generators
 ) -> tuple[_Level, np.ndarray]:
     """Each node's best split, and the sums in its two children. Cut b sends bins 0 to b left."""
     occupied = sums[0] > 0
@@ -199,16 +202,18 @@ def _choose_splits(
     total, left = left[:, -1, 0], left[:, :-1]
     right = sums[:, :0:-1].cumsum(axis=1)[:, ::-1]
 
+    # The candidates: cuts of the node's sampled features that leave enough weight on both sides.
     if rule.features_per_node:
-        usable = _sample(usable & (occupied.sum(axis=0) > 1), rule.features_per_node, dice)
+        usable = _sample(usable & (occupied.sum(axis=0) > 1), rule.features_per_node, rngs)
     if rule.random_thresholds:
-        drawn = _draw_thresholds(occupied, bins, dice)
+        drawn = _draw_thresholds(occupied, bins, rngs)
         cuts = (bins.low[:-1, :, None] <= drawn) & (drawn < bins.low[1:, :, None])
     else:
         cuts = occupied[:-1]
     smaller_side = np.minimum(left[0], right[0])
     allowed = usable & cuts & (smaller_side > 0) & (smaller_side >= rule.min_leaf_weight)
 
+    # The winner: the first candidate that ties with the best.
     nodes = np.arange(total.shape[1])
     merit = np.where(allowed, rule.merit(left) + rule.merit(right), -np.inf).reshape(-1, len(nodes))
     best = merit.max(axis=0)
@@ -216,12 +221,14 @@ def _choose_splits(
     gain = best - rule.merit(total)
     splits = np.isfinite(best) & rule.should_split(total, gain)
 
+    # Its threshold: the drawn one, or else midway to the next value that occurs in the node.
     if rule.random_thresholds:
         threshold = np.maximum(drawn[feature, nodes], bins.high[cut, feature])
     else:
         beyond = occupied[:, feature, nodes] & (np.arange(len(occupied))[:, None] > cut)
         next_value = bins.low[beyond.argmax(axis=0), feature]
         threshold = _below((bins.high[cut, feature] + next_value) / 2, next_value)
+
     children = np.empty((len(sums), 2 * len(nodes)))
     children[:, 0::2] = np.where(splits, left[:, cut, feature, nodes], total)
     children[:, 1::2] = np.where(splits, right[:, cut, feature, nodes], 0)
@@ -234,20 +241,20 @@ def _below(threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
     return np.fmin(threshold, np.nextafter(value, -np.inf))
 
 
-def _roll(dice: list, shape: tuple[int, int]) -> np.ndarray:
-    """Uniform numbers by [feature, node], each from the dice of the node's tree."""
-    return np.concatenate([die.random((shape[0], shape[1] // len(dice))) for die in dice], axis=1)
+def _uniform(rngs: _Generators, shape: tuple[int, int]) -> np.ndarray:
+    """Uniform numbers by [feature, node], each from the generator of the node's tree."""
+    return np.concatenate([rng.random((shape[0], shape[1] // len(rngs))) for rng in rngs], axis=1)
 
 
-def _sample(usable: np.ndarray, n: int, dice: list) -> np.ndarray:
+def _sample(usable: np.ndarray, n: int, rngs: _Generators) -> np.ndarray:
     """Keep at most ``n`` of each node's usable features, chosen at random."""
-    priority = np.where(usable, _roll(dice, usable.shape), np.inf)
+    priority = np.where(usable, _uniform(rngs, usable.shape), np.inf)
     return usable & (priority <= np.sort(priority, axis=0)[min(n, len(usable)) - 1])
 
 
-def _draw_thresholds(occupied: np.ndarray, bins: FeatureBins, dice: list) -> np.ndarray:
+def _draw_thresholds(occupied: np.ndarray, bins: FeatureBins, rngs: _Generators) -> np.ndarray:
     """By [feature, node], a uniform value between the least and the greatest in the node."""
     least = np.where(occupied, bins.low[:, :, None], np.inf).min(axis=0)
     greatest = np.where(occupied, bins.high[:, :, None], -np.inf).max(axis=0)
     last_bin = np.where(occupied, bins.low[:, :, None], -np.inf).max(axis=0)
-    return _below(least + _roll(dice, least.shape) * (greatest - least), last_bin)
+    return _below(least + _uniform(rngs, least.shape) * (greatest - least), last_bin)

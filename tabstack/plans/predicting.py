@@ -29,7 +29,8 @@ def train_from_manifests(
 ) -> DataFrame:
     """The whole job: load the manifests, report, build features, train, and give the accuracy.
 
-    See :func:`tabstack.passengers.training.train_from_lines` for what it writes.
+    See :func:`tabstack.passengers.training.train_from_lines` for what it writes. Beside it,
+    ``train_from_csv`` runs the same job on a train and a test path of CSV files.
     """
     folder = output_folder(spark, output_dir, "train_from_manifests")
     return training.train_from_lines(read_table(spark, data_dir, MANIFEST_TABLE), folder)

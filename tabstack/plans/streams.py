@@ -1,9 +1,11 @@
 """The streaming jobs.
 
 Each call handles what has arrived in its input folder since the last call with the same
-``output_dir``, and returns the job's table as it then stands. A job keeps its tables, checkpoint
-and model in ``<output_dir>/<job name>``. Messages may arrive any time late, so no job uses a
-watermark, which would drop them.
+``output_dir``, and returns the job's table as it then stands. Given an interval in ``every``, it
+runs on until it is stopped. A job keeps its tables, checkpoint and model in
+``<output_dir>/<job name>``.
+
+Messages may arrive any time late, so no job uses a watermark, which would drop them.
 """
 
 from functools import partial
@@ -20,7 +22,7 @@ from tabstack.passengers.models import boosted_trees
 from tabstack.passengers.reports import PASSENGER_TERMS
 from tabstack.passengers.tables import KEY, LABEL
 from tabstack.sources.tables import table_path
-from tabstack.streaming.runner import catch_up, first_deliveries, fit_once, read_stream
+from tabstack.streaming.runner import first_deliveries, fit_once, read_stream, run_stream
 from tabstack.streaming.tables import AppendTable, UpsertTable
 from tabstack.workspace import cached, output_folder
 
@@ -30,7 +32,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def stream_ingest_manifests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load manifest lines as they arrive, and keep a running load report per file.
 
@@ -48,12 +50,12 @@ def stream_ingest_manifests(
         side_by_side(lines.sparkSession, [*appends, update_report])
 
     source = table_path(data_dir, tables.MANIFEST_TABLE)
-    catch_up(read_stream(spark, source, tables.MANIFEST_SCHEMA), load, folder)
+    run_stream(read_stream(spark, source, tables.MANIFEST_SCHEMA), load, folder, every)
     return report.read(spark)
 
 
 def stream_prepare_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Apply the feature steps fitted on train to passenger records as they arrive.
 
@@ -80,12 +82,12 @@ def stream_prepare_features(
             features.append(features_of(messages), batch_id)
             rejects.append(rejects_of(messages), batch_id)
 
-    catch_up(feed, prepare, folder)
+    run_stream(feed, prepare, folder, every)
     return features.read(spark)
 
 
 def stream_score_passengers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score passenger records as they arrive, and keep one current prediction per passenger.
 
@@ -106,12 +108,12 @@ def stream_score_passengers(
             unscored = derive.rejected(records).select(*message, F.lit(False).alias("is_scored"))
             predictions.upsert(scored.unionByName(unscored, allowMissingColumns=True), batch_id)
 
-    catch_up(_read_feed(spark, data_dir), score, folder)
+    run_stream(_read_feed(spark, data_dir), score, folder, every)
     return predictions.read(spark).drop("sent_at")
 
 
 def stream_survival_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the survival rates by class, sex, family size and travelling alone up to date.
 
@@ -121,11 +123,11 @@ def stream_survival_rates(
     passengers = read_stream(spark, table_path(data_dir, tables.TRAIN_TABLE), tables.TRAIN_SCHEMA)
     rates = target_rates_by_factor(derive.with_family(passengers), RUNNING_FACTORS, LABEL)
     rates = rates.drop("report_order").withColumnsRenamed(PASSENGER_TERMS)
-    return _maintain(live_tables.survival_rates(folder), rates, folder)
+    return _maintain(live_tables.survival_rates(folder), rates, folder, every)
 
 
 def stream_daily_missing_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count, per UTC day, the arriving records whose age, fare or port has to be filled.
 
@@ -146,7 +148,7 @@ def stream_daily_missing_counts(
             F.count_if(F.col("embarked").isNull()).alias("n_missing_port"),
         )
     )
-    return _maintain(live_tables.daily_missing_counts(folder), counts, folder)
+    return _maintain(live_tables.daily_missing_counts(folder), counts, folder, every)
 
 
 def _own_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -158,11 +160,13 @@ def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, tables.FEED_TABLE), tables.FEED_SCHEMA)
 
 
-def _maintain(report: UpsertTable, aggregate: DataFrame, folder: str) -> DataFrame:
+def _maintain(
+    report: UpsertTable, aggregate: DataFrame, folder: str, every: str | None
+) -> DataFrame:
     """Upsert the groups that each batch changes into a table, and return that table."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         report.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    catch_up(aggregate, publish, folder, mode="update")
+    run_stream(aggregate, publish, folder, every, mode="update")
     return report.read(aggregate.sparkSession).drop("batch_id")

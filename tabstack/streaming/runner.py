@@ -1,4 +1,4 @@
-"""Starting a stream, or resuming it where it stopped, and running it until it has caught up."""
+"""Starting a stream, or resuming it where it stopped."""
 
 import re
 import threading
@@ -57,23 +57,27 @@ def fit_once(stages: Sequence[Estimator], train: DataFrame, output_dir: str) ->
     return model
 
 
-def catch_up(
+def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     output_dir: str,
+    every: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Handle all input that has arrived since the last call for this folder, then return.
+    """Handle all input that has arrived since the last run in this folder, and then return.
+
+    With an interval such as '30 seconds' in ``every``, keep looking for input until stopped.
 
     Progress and state are kept in the folder's _checkpoint. After a stop the unfinished batch is
     handled again under the same id, so ``handle_batch`` must be safe to repeat.
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_on_disk(stream.sparkSession):
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle_batch)
             .option("checkpointLocation", f"{output_dir}/_checkpoint")
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start()
         )
     try:

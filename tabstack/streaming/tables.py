@@ -40,8 +40,8 @@ class UpsertTable:
     """A table with one current row per key, as decided by ``merge``.
 
     A batch writes only its own changes, which readers merge with the last full snapshot. Once the
-    changes outweigh that snapshot a batch writes a new one, so the cost of an upsert follows the
-    size of the batch and not that of the table.
+    changes outweigh that snapshot, or fill a hundred folders, a batch writes a new one. Nothing
+    reads the folders before the last snapshot but one, so they may be cleared.
     """
 
     path: str

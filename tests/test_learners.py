@@ -45,10 +45,10 @@ def scores(model, frame, name="score"):
 @pytest.fixture(scope="module")
 def noisy():
     """Many repeated patterns, with conflicting labels and an interaction."""
-    dice = np.random.default_rng(1)
-    x = np.column_stack([dice.integers(0, n, 400) for n in (2, 3, 6)] + [np.full(400, 7)])
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.integers(0, n, 400) for n in (2, 3, 6)] + [np.full(400, 7)])
     chance = 0.15 + 0.5 * (x[:, 0] == (x[:, 1] > 1)) + 0.06 * x[:, 2]
-    return x.astype(float), (dice.random(400) < chance).astype(int)
+    return x.astype(float), (rng.random(400) < chance).astype(int)
 
 
 @pytest.fixture(scope="module")
@@ -205,8 +205,8 @@ def test_sampled_training_across_the_cluster_is_repeatable(frame, set_limit):
 @pytest.mark.parametrize("patterns_per_task", [300, 30_000])
 def test_a_continuous_feature_is_binned_and_generalizes(spark, set_limit, patterns_per_task):
     set_limit(limits.PATTERNS_PER_TASK, patterns_per_task)
-    dice = np.random.default_rng(2)
-    x = np.column_stack([dice.lognormal(size=4000), dice.integers(0, 3, 4000), np.zeros((4000, 2))])
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.lognormal(size=4000), rng.integers(0, 3, 4000), np.zeros((4000, 2))])
     y = (x[:, 0] > 0.5 + x[:, 1]).astype(int)
     fitted, held_out = table(spark, x[:3000], y[:3000]), table(spark, x[3000:], y[3000:])
     binned = PatternCounts.of(fitted, FEATURES, "label").binned()

@@ -50,8 +50,8 @@ def test_quantiles_that_take_several_scans(spark, set_limit, values):
 
 def test_group_medians_with_one_huge_group_and_many_tiny_ones(spark, set_limit):
     set_limit(limits.BUCKETS_PER_SCAN, 16)
-    dice = np.random.default_rng(3)
-    rows = pd.DataFrame({"key": dice.zipf(1.4, 6000).astype(str), "x": 1000 + dice.random(6000)})
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"key": rng.zipf(1.4, 6000).astype(str), "x": 1000 + rng.random(6000)})
     rows.loc[::7, "x"], rows.loc[::5, "x"], rows.loc[::11, "key"] = np.nan, 1000.5, None
     found = group_medians(spark.createDataFrame(rows), "x", ["key"])
     assert dict(found.collect()) == rows.groupby("key").x.median().dropna().to_dict()
@@ -117,8 +117,8 @@ def test_stratified_folds_cut_each_label_on_its_own(spark):
 
 def test_positions_totals_and_ranks_run_across_partitions(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    dice = np.random.default_rng(4)
-    rows = pd.DataFrame({"id": dice.permutation(500) ** 3, "n": dice.integers(0, 40, 500)})
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame({"id": rng.permutation(500) ** 3, "n": rng.integers(0, 40, 500)})
     frame = with_row_position(spark.createDataFrame(rows), ["id"])
     frame = with_rank(with_total_before(frame, ["id"], "n", "before"), "n")
     rows = rows.sort_values("id").assign(

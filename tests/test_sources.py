@@ -20,14 +20,14 @@ def lines_of(spark, texts):
 
 
 def test_any_text_survives_quoting_and_loading(spark):
-    dice, alphabet = random.Random(0), '"",, \t\r\\#\0\uffff\ufeffaé😀'
+    rng, alphabet = random.Random(0), '"",, \t\r\\#\0\uffff\ufeffaé😀'
 
     def quoted(text):
-        needs_quotes = '"' in text or "," in text or dice.random() < 0.3
+        needs_quotes = '"' in text or "," in text or rng.random() < 0.3
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     def any_text():
-        return "".join(dice.choices(alphabet, k=dice.randint(0, 5)))
+        return "".join(rng.choices(alphabet, k=rng.randint(0, 5)))
 
     records = [[any_text() for _ in range(3)] for _ in range(5000)]
     lines = lines_of(spark, [",".join(map(quoted, record)) + "\r" for record in records])

@@ -33,9 +33,9 @@ def learners():
 
 
 def made_up_rows(spark, n, first_id=0):
-    dice = np.random.default_rng(first_id)
-    a, b = dice.integers(0, 4, (2, n))
-    label = (dice.random(n) < np.where(a + b > 3, 0.9, 0.1)).astype(int)
+    rng = np.random.default_rng(first_id)
+    a, b = rng.integers(0, 4, (2, n))
+    label = (rng.random(n) < np.where(a + b > 3, 0.9, 0.1)).astype(int)
     return spark.createDataFrame(
         pd.DataFrame({"id": first_id + np.arange(n), "a": a, "b": b, "label": label})
     )
@@ -79,7 +79,11 @@ def test_votes_equal_those_of_separately_fitted_models(folded, unseen, make_lear
 
     fold_models = fit_fold_models({"vote": learner}, folded, N_FOLDS)
     assert column(fold_models.vote(folded).orderBy("id"), "vote") == sum(held_out, [])
-    assert column(fold_models.vote(unseen).orderBy("id"), "vote") == pytest.approx(mean)
+    for votes in (
+        fold_models.vote(unseen, fold=None),
+        fold_models.vote(unseen.withColumn("fold", F.when(F.col("a") > 1, N_FOLDS))),
+    ):
+        assert column(votes.orderBy("id"), "vote") == pytest.approx(mean)
 
 
 def test_a_folds_labels_never_reach_its_own_votes(folded):

@@ -1,6 +1,9 @@
 """The streaming jobs across many batches, late and repeated deliveries, stops and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -36,7 +39,9 @@ class Inbox:
 
     def deliver(self, n_parts):
         for _ in range(n_parts):
-            pq.write_table(self.parts.pop(), self.table_dir / f"{len(self.parts)}.parquet")
+            hidden = self.table_dir / "_arriving"
+            pq.write_table(self.parts.pop(), hidden)
+            hidden.rename(self.table_dir / f"{len(self.parts)}.parquet")
 
 
 @pytest.fixture
@@ -147,6 +152,29 @@ def test_a_restart_keeps_the_statistics_of_the_first_start(spark, tmp_path):
     assert "RocksDBStateStoreProvider" in progress.read_text()
 
 
+def test_a_running_stream_keeps_its_report_current(spark, tmp_path, data_dir):
+    inbox = Inbox(tmp_path, data_dir, "passengers_train", n_parts=2)
+    report = live_tables.survival_rates(f"{inbox.output_dir}/stream_survival_rates")
+    job = partial(streams.stream_survival_rates, spark, inbox.data_dir, inbox.output_dir)
+
+    def n_reported():
+        return sum(column(report.read(spark).where("factor = 'is_alone'"), "n_passengers"))
+
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(job, every="100 milliseconds"), time.monotonic() + 120
+        try:
+            while inbox.parts:
+                expected = n_reported() + len(inbox.parts[-1])
+                inbox.deliver(1)
+                while n_reported() < expected:
+                    assert not running.done() and time.monotonic() < deadline
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    rates = report.read(spark).drop("batch_id")
+    assert_matches_sql(rates, streams_sql.STREAM_SURVIVAL_RATES, data_dir)
+
+
 def test_an_upsert_table_is_right_after_every_batch_and_replay(spark, tmp_path):
     table = UpsertTable(str(tmp_path), "id bigint, n bigint", add_up(["id"]))
     for batch_id in (0, 0, 1, 2, 2, 3, 3, 4):
