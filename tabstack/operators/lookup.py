@@ -7,12 +7,13 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, LongType, StringType
 
 from tabstack.limits import BROADCAST_BYTES
 from tabstack.workspace import checkpointed
 
-_SLOTS_PER_PARTITION = 16
+_SLOTS_PER_PARTITION = 32
+_SALTS_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -67,11 +68,11 @@ def _measure(table: DataFrame) -> tuple[int, int]:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key, null too, over its fair share of the partitions.
+    """A shuffle join that spreads each hot key, null too, over many partitions.
 
     The rows are first counted in a fixed number of hash slots, which takes almost no shuffle. A
-    slot with a third of the rows then gets as many salts as a third of the partitions, and its
-    table rows are repeated once per salt. There are fewer hot slots than partitions.
+    slot is hot if it would fill a partition by itself, so there are fewer hot slots than
+    partitions. Each gets salts in proportion to its size, and its table rows go to every salt.
     """
     spark = rows.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,7 +80,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     slot = F.pmod(key_hash, F.lit(n_partitions * _SLOTS_PER_PARTITION))
     sizes = dict(rows.groupBy(slot).count().collect())
     fair_share = sum(sizes.values()) / n_partitions
-    salts = {hot: math.ceil(size / fair_share) for hot, size in sizes.items() if size > fair_share}
+    salts = {
+        hot_slot: math.ceil(_SALTS_PER_PARTITION * size / fair_share)
+        for hot_slot, size in sizes.items()
+        if size > fair_share
+    }
     if not salts:
         return rows.join(table, keys, how)
     hot_slots = spark.createDataFrame(pa.table({"_slot": [*salts], "_n_salts": [*salts.values()]}))
@@ -89,7 +94,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
         return frame.withColumn("_salt", salt).drop("_slot", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    spread = with_salt(rows, F.spark_partition_id() % n_salts)
+    # A retried task must salt its rows the same way, so the salt comes from their ids, not chance.
+    ids = [field.name for field in rows.schema if isinstance(field.dataType, LongType)]
+    spread = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *ids), n_salts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # Knowing the keys to be unique, Spark skips this join wherever its columns go unused, as they
     # do when a later lookup counts its slots.

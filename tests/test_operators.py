@@ -36,8 +36,11 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, prices, set_limit, se
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", 64)
-    sizes = lookup(skewed, prices, ["key"]).groupBy(F.spark_partition_id()).count()
-    assert max(column(sizes, "count")) < 30_000 / 10
+    rows = skewed.coalesce(1)
+    for name in ("first", "second", "third"):
+        rows = lookup(rows, prices.withColumnRenamed("price", name), ["key"])
+        sizes = rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+        assert sizes.max() < 30_000 / 10
 
 
 def test_a_table_is_broadcast_only_within_its_measured_size(spark, skewed, set_limit, set_conf):
