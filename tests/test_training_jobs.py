@@ -8,15 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from tabstack import cli
 from tabstack.passengers.codes import FEATURES
 from tabstack.passengers.models import BASE_LEARNERS
 from tabstack.plans import evaluating, outside_votes, predicting
 from tabstack.plans.encoding_sql import PREPARE_FEATURES
 from tabstack.plans.ingestion_sql import INGEST_MANIFESTS
 from tabstack.plans.outside_votes_sql import VOTES_TO_LEVEL_TWO
-from tests import brute_force
+from tests import brute_force, sample_tables
 from tests.support import connect
 
 GROUP = ["pclass", "sex_code", "port_code"]
@@ -165,13 +167,22 @@ def test_boosted_probabilities_match_the_training_rates(spark, data_dir, tmp_pat
         assert abs(rows.probability.mean() - rate) <= 0.03 + 1 / np.sqrt(len(rows))
 
 
-def test_a_loaded_model_scores_like_the_fitted_one(spark, data_dir, train, test):
-    scored_train, scored_test = by_dataset(predicting.score_with_saved_model(spark, data_dir))
+def test_a_loaded_model_scores_like_the_fitted_one(spark, data_dir, tmp_path, train, test):
+    scores = predicting.score_with_saved_model(spark, data_dir, str(tmp_path))
+    scored_train, scored_test = by_dataset(scores)
     assert scored_train.index.equals(train.index) and scored_test.index.equals(test.index)
     scored = pd.concat([scored_train, scored_test])
     assert scored.probability.equals(scored.fitted_probability)
     assert_depends_only_on(scored.probability, pd.concat([train, test])[list(FEATURES)])
-    assert (scored_train.prediction == train.survived).mean() >= group_rule_bar(train, train)
+    is_right = scored_train.prediction == train.survived
+    assert is_right.mean() >= group_rule_bar(train, train)
+    [reported] = evaluating.boosted_training_accuracy(spark, data_dir).collect()
+    assert reported == (len(train), is_right.sum(), is_right.mean())
+
+    folders = ["--model", f"{tmp_path}/model", "--output", f"{tmp_path}/later"]
+    cli.main(["score", "--data", data_dir, *folders])
+    later = pd.read_parquet(tmp_path / "later/scores").set_index("passenger_id")
+    assert later.probability.sort_index().equals(scored.probability.sort_index())
 
 
 def test_stacked_and_flat_models_hold_up_on_a_held_out_fold(spark, data_dir, train):
@@ -190,6 +201,33 @@ def test_the_unbanded_model_holds_up_on_a_held_out_fold(spark, data_dir, train):
     assert (found.prediction == found.survived).mean() >= group_rule_bar(fitted, held_out)
 
 
+def test_held_out_labels_never_reach_the_unbanded_model(spark, data_dir, tmp_path, train):
+    held_out = set(train.index[train.fold == 4])
+    flipped = [
+        {**row, "survived": 1 - row["survived"]} if row["passenger_id"] in held_out else row
+        for row in pq.read_table(f"{data_dir}/passengers_train.parquet").to_pylist()
+    ]
+    before, after = (
+        by_passenger(evaluating.boosted_unbanded_holdout(spark, folder))
+        for folder in (data_dir, sample_tables.write(tmp_path, {"passengers_train": flipped}))
+    )
+    assert before.probability.equals(after.probability)
+    assert (before.survived != after.survived).all()
+
+
+def test_the_stack_scores_every_accepted_passenger_of_awkward_tables(spark, odd_dir):
+    found = by_passenger(predicting.stacked_submission(spark, odd_dir))
+    assert found.index.tolist() == [11, 21, 24]
+    assert set(found[list(BASE_LEARNERS)].to_numpy().ravel()) <= FIFTHS
+    assert_labels_follow_probabilities(found.survived, found.probability)
+
+
+def test_outside_votes_without_labels_give_no_probabilities(spark, tmp_path):
+    folder = sample_tables.write(tmp_path, {**sample_tables.ODD, "passengers_train": []})
+    found = outside_votes.stack_outside_votes(spark, folder)
+    assert found.collect() == [("test", 20, None, None, None)]
+
+
 def test_all_500_stumps_are_the_best_for_their_weights(spark, data_dir, train):
     stumps = evaluating.adaboost_rounds(spark, data_dir).collect()
     assert sorted(stump.round_no for stump in stumps) == list(range(1, 501))
