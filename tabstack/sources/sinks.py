@@ -7,7 +7,7 @@ the earlier output as it was, and a mistyped path destroys nothing.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,12 @@ from tabstack.sources.tables import CSV_DIALECT, read_csv
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Write Parquet and return the written table, so that later steps do not compute it again."""
     spark = frame.sparkSession
-    _publish(spark, frame.write.options(**_MARK_SUCCESS).parquet, path)
+    publish(spark, frame.write.options(**_MARK_SUCCESS, **options or {}).parquet, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -33,7 +35,7 @@ def write_csv(frame: DataFrame, path: str, header: Sequence[str] | None = None)
     """
     spark = frame.sparkSession
     renamed = frame.toDF(*header) if header else frame
-    _publish(spark, renamed.write.options(**_MARK_SUCCESS, **CSV_DIALECT, header=True).csv, path)
+    publish(spark, renamed.write.options(**_MARK_SUCCESS, **CSV_DIALECT, header=True).csv, path)
     return read_csv(spark, path, renamed.schema).toDF(*frame.columns)
 
 
@@ -42,7 +44,8 @@ def write_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     _save_and_swap(spark, model.save, path)
 
 
-def _publish(spark: SparkSession, save: Callable[[str], None], path: str) -> None:
+def publish(spark: SparkSession, save: Callable[[str], None], path: str) -> None:
+    """Call ``save`` to write to the path, or beside it first if something is already there."""
     if files.exists(spark, path):
         _save_and_swap(spark, save, path)
     else:

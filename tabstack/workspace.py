@@ -4,7 +4,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabstack.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 log = logging.getLogger(__name__)
 _choosing_folder = threading.Lock()
@@ -52,14 +53,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute the frame now into Parquet, for a large result that several steps read in part.
 
-    The table lasts as long as the application.
+    The table lasts as long as the application. ``options`` are those of the Parquet writer.
     """
     spark = frame.sparkSession
     path = f"{files.make_scratch_folder(spark, _application_folder(spark))}/table"
-    frame.write.parquet(path)
+    frame.write.options(**options or {}).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -70,3 +71,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
