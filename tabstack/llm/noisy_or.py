@@ -2,7 +2,8 @@
 
 An instance is positive with chance sigmoid(z), where z is a bias plus the weights of its features,
 and a bag is positive if any of its instances is. So a bag is negative with chance exp(-hazard),
-where its hazard is the sum of softplus(z) over its instances.
+where its hazard is the sum of softplus(z) over its instances. Each bag has one more such term, the
+leak, which takes the blame for positive labels that no instance explains.
 """
 
 from typing import NamedTuple
@@ -11,7 +12,7 @@ import numpy as np
 
 _N_STEPS = 300
 _FIRST_STEP, _LONGEST_STEP = 0.1, 0.5
-_LEAST_BIAS = -20.0
+_LEAST_LOGIT, _FIRST_LEAK = -20.0, -6.0
 
 
 class Bags(NamedTuple):
@@ -24,6 +25,19 @@ class Bags(NamedTuple):
     feature_of_entry: np.ndarray
 
 
+class NoisyOr(NamedTuple):
+    leak: float
+    bias: float
+    weights: np.ndarray
+
+    def instance_hazards(self, instance: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
+        """Of ``n`` instances, given the distinct pairs of an instance and one of its features."""
+        return hazard(self.bias + np.bincount(instance, self.weights[feature], n))
+
+    def bag_hazards(self, bag: np.ndarray, instance_hazards: np.ndarray, n: int) -> np.ndarray:
+        return hazard(self.leak) + np.bincount(bag, instance_hazards, n)
+
+
 def hazard(logit: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logit)
 
@@ -32,36 +46,38 @@ def chance(total_hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-total_hazard)
 
 
-def fit_noisy_or(bags: Bags, first_weights: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
-    """The bias and non-negative weights that minimize log loss plus ``penalty`` times their sum.
+def fit_noisy_or(bags: Bags, first_weights: np.ndarray, penalties: np.ndarray) -> NoisyOr:
+    """Minimize the log loss plus each weight times its penalty, over non-negative weights.
 
     Rare and common features have gradients of very different sizes, so each parameter follows only
     the sign of its gradient, with a step that grows until the sign turns (Rprop).
     """
     n_instances = bags.n_featureless.sum() + len(bags.bag_of_instance)
     first_bias = np.log((bags.label.sum() + 0.5) / (n_instances + 1)) - 1
-    parameters = np.concatenate([[first_bias], first_weights])
-    lowest = np.concatenate([[_LEAST_BIAS], np.zeros(len(first_weights))])
-    step, direction = np.full(len(parameters), _FIRST_STEP), np.zeros(len(parameters))
+    point = np.append([_FIRST_LEAK, first_bias], first_weights)
+    lowest = np.append([_LEAST_LOGIT, _LEAST_LOGIT], np.zeros(len(first_weights)))
+    step, direction = np.full(len(point), _FIRST_STEP), np.zeros(len(point))
     for _ in range(_N_STEPS):
-        gradient = log_loss_gradient(bags, parameters[0], parameters[1:])
-        gradient[1:] += penalty
+        gradient = log_loss_gradient(NoisyOr(*point[:2], point[2:]), bags)
+        gradient[2:] += penalties
         turn = np.sign(gradient) * direction
         step = np.minimum(step * np.select([turn > 0, turn < 0], [1.2, 0.5], 1), _LONGEST_STEP)
         direction = np.where(turn < 0, 0, np.sign(gradient))
-        parameters = np.maximum(parameters - direction * step, lowest)
-    return float(parameters[0]), parameters[1:]
-
-
-def log_loss_gradient(bags: Bags, bias: float, weights: np.ndarray) -> np.ndarray:
-    """The slope of the bags' summed log loss in the bias, followed by that in each weight."""
-    n_instances = len(bags.bag_of_instance)
-    logit = bias + np.bincount(bags.instance_of_entry, weights[bags.feature_of_entry], n_instances)
-    own = hazard(logit)
-    total = bags.n_featureless * hazard(bias)
-    total += np.bincount(bags.bag_of_instance, own, len(bags.label))
-    by_bag = np.where(bags.label, -np.exp(-total) / np.maximum(chance(total), 1e-300), 1.0)
+        point = np.maximum(point - direction * step, lowest)
+    return NoisyOr(*point[:2].tolist(), point[2:])
+
+
+def log_loss_gradient(model: NoisyOr, bags: Bags) -> np.ndarray:
+    """The slopes of the bags' summed log loss in the leak, the bias and each weight."""
+    entries = bags.instance_of_entry, bags.feature_of_entry
+    own, plain = model.instance_hazards(*entries, len(bags.bag_of_instance)), hazard(model.bias)
+    total = model.bag_hazards(bags.bag_of_instance, own, len(bags.label))
+    total += bags.n_featureless * plain
+
+    # The slope of softplus(z) is sigmoid(z), which is the chance of that hazard.
+    by_bag = np.where(bags.label, -np.exp(-total) / chance(total), 1.0)
     by_instance = by_bag[bags.bag_of_instance] * chance(own)
-    by_bias = by_instance.sum() + (by_bag * bags.n_featureless).sum() * chance(hazard(bias))
-    by_entry = by_instance[bags.instance_of_entry]
-    return np.append(by_bias, np.bincount(bags.feature_of_entry, by_entry, len(weights)))
+    by_leak = by_bag.sum() * chance(hazard(model.leak))
+    by_bias = by_instance.sum() + (by_bag * bags.n_featureless).sum() * chance(plain)
+    by_weight = np.bincount(entries[1], by_instance[entries[0]], len(model.weights))
+    return np.append([by_leak, by_bias], by_weight)

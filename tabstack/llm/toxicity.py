@@ -7,7 +7,7 @@ hides an offending sentence.
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tabstack.llm.batches import PerWorker, Ragged, pieces, piecewise, utf8
-from tabstack.llm.noisy_or import Bags, chance, fit_noisy_or, hazard
+from tabstack.llm.noisy_or import Bags, NoisyOr, chance, fit_noisy_or
 from tabstack.llm.rows import unpacked
 from tabstack.llm.words import WordTranslator
 from tabstack.operators.lookup import lookup
@@ -34,11 +34,10 @@ _VERDICT_TYPE = "struct<score double, offending array<struct<start int, end int,
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words and stems that count, their weights, and the sentence bias."""
+    """The hashes of the words and stems that count, and the model that weighs them."""
 
     features: np.ndarray
-    weights: np.ndarray
-    bias: float
+    noisy_or: NoisyOr
 
     @classmethod
     def fit(
@@ -52,34 +51,40 @@ class ToxicityModel:
         max_documents: int = 40_000,
         max_bytes: int = 128 * 1024 * 1024,
         max_features: int = 8192,
-        penalty: float = 0.25,
+        penalty: float = 4.0,
     ) -> "ToxicityModel":
         """Train on a sample of at most ``max_documents`` distinct texts and ``max_bytes`` bytes.
 
         The sample is picked by a hash of the text, so copies count once, as toxic if any of them
         is. Null or empty texts, null ids and labels other than 0 and 1 are not learned from.
-        Without examples of both labels the model finds nothing toxic.
+        Without examples of both labels, every text scores 0.
+
+        A weight costs ``penalty`` divided by the G statistic of its feature, so a word that may
+        have met toxic texts by mere chance has to explain much more than a well attested one.
         """
         examples = _labelled_texts(docs, labels, id_column, text, label)
         sample, n_clean, n_toxic = _bounded_sample(examples, max_documents, max_bytes)
         if not n_clean or not n_toxic:
-            return cls(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+            return cls(np.zeros(0, np.int64), NoisyOr(-np.inf, -np.inf, np.zeros(0)))
         reader = _feature_reader(docs.sparkSession)
-        features, log_ratio = _telling_features(sample, reader, n_clean, n_toxic, max_features)
-        bias, weights = fit_noisy_or(_bags(sample, reader, features), log_ratio, penalty)
-        return cls(features[weights > 0], weights[weights > 0], bias)
+        telling = _telling_features(sample, reader, n_clean, n_toxic, max_features)
+        features, log_ratio, association = (column.to_numpy() for column in telling.columns)
+        fitted = fit_noisy_or(_bags(sample, reader, features), log_ratio, penalty / association)
+        is_used = fitted.weights > 0
+        return cls(features[is_used], fitted._replace(weights=fitted.weights[is_used]))
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the chance that the text is toxic, and its ``offending`` sentences.
 
         These are the sentences that reach the threshold or, if only their combination does, the
         worst of them. Each has its ``score`` and its ``start`` and ``end``, in characters from 0.
-        A null or empty text scores 0. Rows are scored one by one, without a shuffle.
+        A null or empty text has none, and scores only the small chance of an unexplained label.
+        Rows are scored one by one, without a shuffle.
         """
-        reader, parameters = _feature_reader(docs.sparkSession), astuple(self)
+        reader, features, model = _feature_reader(docs.sparkSession), self.features, self.noisy_or
 
         def judge(texts: pa.Array) -> pa.Array:
-            return _judge(Ragged.of_binary(texts), reader.get(), threshold, *parameters)
+            return _judge(Ragged.of_binary(texts), reader.get(), features, model, threshold)
 
         verdict = piecewise(judge, utf8(text), _VERDICT_TYPE)
         judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
@@ -91,28 +96,23 @@ class ToxicityModel:
         return self.score(packed).where(F.col("score") < threshold).select("document.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        row = {"features": [self.features], "weights": [self.weights], "bias": [self.bias]}
-        write_table(spark.createDataFrame(pa.table(row)), path)
+        row = {"features": self.features, **self.noisy_or._asdict()}
+        write_table(spark.createDataFrame(pa.Table.from_pylist([row])), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         row = spark.read.parquet(path).first()
-        return cls(np.array(row.features, np.int64), np.array(row.weights, float), row.bias)
+        fitted = NoisyOr(row.leak, row.bias, np.array(row.weights, float))
+        return cls(np.array(row.features, np.int64), fitted)
 
 
 def _judge(
-    texts: Ragged,
-    read: WordTranslator,
-    threshold: float,
-    features: np.ndarray,
-    weights: np.ndarray,
-    bias: float,
+    texts: Ragged, read: WordTranslator, features: np.ndarray, model: NoisyOr, threshold: float
 ) -> pa.StructArray:
     sentences = _Sentences.of(texts)
-    sentence, feature = sentences.holding(features, read)
     text_of = sentences.text_numbers
-    own = hazard(bias + np.bincount(sentence, weights[feature], len(text_of)))
-    score = chance(np.bincount(text_of, own, len(texts)).astype(float))
+    own = model.instance_hazards(*sentences.holding(features, read), len(text_of))
+    score = chance(model.bag_hazards(text_of, own, len(texts)))
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, text_of, own)
@@ -226,8 +226,8 @@ def _by_piece(
 
 def _telling_features(
     sample: DataFrame, reader: PerWorker, n_clean: int, n_toxic: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features most clearly commoner in toxic texts, and the log of how much commoner."""
+) -> pa.Table:
+    """The features most clearly commoner in toxic texts, by what log ratio, and how clearly."""
 
     def count_texts(piece: pa.RecordBatch) -> dict:
         found = reader.get()(Ragged.of_binary(piece["text"]))
@@ -251,8 +251,7 @@ def _telling_features(
     log_ratio = F.log(toxic / n_toxic) - F.log((clean + 0.5) / (n_clean + 0.5))
     telling = counts.where((toxic > 1) & (log_ratio > 0) & (association > _LEAST_ASSOCIATION))
     best = telling.orderBy(association.desc(), "feature").limit(max_features)
-    table = best.select("feature", log_ratio.alias("log_ratio")).toArrow()
-    return table["feature"].to_numpy(), table["log_ratio"].to_numpy()
+    return best.select("feature", log_ratio.alias("log_ratio"), association.alias("g")).toArrow()
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
