@@ -32,6 +32,10 @@ def distributed_boosting(spark, data_dir):
 def test_results_survive_the_loss_of_executor_state(spark, data_dir, set_limit, query):
     set_limit(limits.BROADCAST_BYTES, 0)
     set_limit(limits.PATTERNS_PER_TASK, 400)
+    assert_survives_losses(spark, data_dir, query)
+
+
+def assert_survives_losses(spark, data_dir, query):
     start = time.monotonic()
     result = query(spark, data_dir)
     expected = result.collect()
