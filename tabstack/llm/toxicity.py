@@ -2,7 +2,8 @@
 
 A logistic model scores each sentence from the words and word stems in it, and a document is toxic
 if any of its sentences is (noisy-or). Weights cannot be negative, so no amount of harmless text
-hides an offending sentence.
+hides an offending sentence; and a sentence without any weighted word adds nothing to a score, so
+length alone never makes a text toxic.
 """
 
 import re
@@ -111,12 +112,14 @@ def _judge(
 ) -> pa.StructArray:
     sentences = _Sentences.of(texts)
     text_of = sentences.text_numbers
-    own = model.instance_hazards(*sentences.holding(features, read), len(text_of))
+    sentence, feature = sentences.holding(features, read)
+    has_evidence = np.bincount(sentence, minlength=len(text_of)) > 0
+    own = has_evidence * model.instance_hazards(sentence, feature, len(text_of))
     score = chance(model.bag_hazards(text_of, own, len(texts)))
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, text_of, own)
-    is_worst = (own == worst[text_of]) & (score[text_of] >= threshold)
+    is_worst = has_evidence & (own == worst[text_of]) & (score[text_of] >= threshold)
     at = np.flatnonzero(is_worst | (chance(own) >= threshold))
     ends = sentences.character_spans(at)
     spans = pa.StructArray.from_arrays([*ends, chance(own[at])], ["start", "end", "score"])
