@@ -8,7 +8,6 @@ by default the one that the environment variable ``TOKENIZER_DIR`` names.
 import hashlib
 import logging
 import os
-import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -97,8 +96,8 @@ def token_file_index(
     path = f"{output_folder(spark, output_dir, 'token_file_index')}/tokens"
     encoder = library_encoder(spark, _vocabulary_path(tokenizer_dir, TOKENIZER_FILE))
     write_token_files(read_table(spark, data_dir, "documents"), path, encoder, END_OF_DOCUMENT)
-    checksum = F.arrow_udf(_crc32_of_ids, "long")("token_ids").alias("ids_crc32")
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    stored = read_token_files(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +168,3 @@ def _fold(n_folds: int) -> Column:
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(ids).hexdigest() for ids in Ragged.of_lists(lists)]
     return pa.array(digests, pa.string())
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array(map(zlib.crc32, Ragged.of_lists(lists)), pa.int64())

@@ -120,7 +120,7 @@ def link_fingerprints(
             linked = np.flatnonzero(root != np.arange(len(root)))
             yield pa.record_batch({"a": values[root[linked]], "b": values[linked]})
 
-    members = _dealt_into_tries(fingerprints, max_distance + 1, max_trie_size)
+    members = deal_into_tries(fingerprints, max_distance + 1, max_trie_size)
     members = members.repartition("trie").sortWithinPartitions("trie", "fingerprint")
     return members.mapInArrow(join_tries, "a long, b long")
 
@@ -151,7 +151,7 @@ def _leaders(marks: DataFrame, max_distance: int) -> LookupTable:
     return LookupTable.of(leaders, ["fingerprint"])
 
 
-def _dealt_into_tries(fingerprints: DataFrame, n_masks: int, max_size: int) -> DataFrame:
+def deal_into_tries(fingerprints: DataFrame, n_masks: int, max_size: int) -> DataFrame:
     """Rows ``trie``, ``fingerprint`` such that every close pair shares a trie."""
     mask = F.explode("masks").alias("mask")
     subtrie = F.xxhash64("trie", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))

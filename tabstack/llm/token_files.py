@@ -88,12 +88,13 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, path: str, start: int = 0, stop: int = 2**63 - 1
+    spark: SparkSession, path: str, start: int = 0, stop: int = 2**63 - 1, packed: bool = False
 ) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` of the documents in the files.
 
     Only the documents that begin in the stream from ``start`` up to ``stop`` are given, and only
-    their blocks are decoded. A block that fails its checksum is an error.
+    their blocks are decoded. A block that fails its checksum is an error. With ``packed`` the ids
+    come as the bytes of little-endian 32-bit integers instead of an array.
     """
     parts = LookupTable.of_stored(spark.read.parquet(f"{path}/parts").drop("n_tokens"), ["part"])
     segments = parts.attach(spark.read.parquet(f"{path}/segments"), "inner")
@@ -106,15 +107,17 @@ def read_token_files(
             edges = np.append(0, lengths.cumsum())
             first, last = np.searchsorted(origin + edges[:-1], [start, stop])
             ids = Segment.parse(row["data"].as_py()).decode(edges[first], edges[last])
+            ids = Ragged.of_lengths(ids.view("<i4"), lengths[first:last])
             yield pa.record_batch(
                 {
                     "doc_id": row["doc_ids"].values[first:last],
                     "start": origin + edges[first:last],
-                    "n_tokens": lengths[first:last],
-                    "token_ids": Ragged.of_lengths(ids.view("<i4"), lengths[first:last]).to_lists(),
+                    "n_tokens": ids.lengths,
+                    "token_ids": ids.to_binary() if packed else ids.to_lists(),
                 }
             )
 
     id_type = segments.schema["doc_ids"].dataType.elementType.simpleString()
-    schema = f"doc_id {id_type}, start long, n_tokens long, token_ids array<int>"
+    ids_type = "binary" if packed else "array<int>"
+    schema = f"doc_id {id_type}, start long, n_tokens long, token_ids {ids_type}"
     return wanted.select("start", "doc_ids", "lengths", "data").mapInArrow(decode, schema)
