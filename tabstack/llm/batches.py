@@ -134,9 +134,10 @@ def piecewise(
     """Apply a function to a column of texts or lists, a bounded piece at a time."""
 
     @F.arrow_udf(result_type)
-    def by_piece(array: pa.Array) -> pa.Array:
-        each = pieces([pa.record_batch({"values": array})], "values")
-        return pa.concat_arrays([compute(piece["values"]) for piece in each])
+    def by_piece(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            for piece in pieces([pa.record_batch({"values": array})], "values"):
+                yield compute(piece["values"])
 
     # Otherwise Spark would run the function again for every filter on its result.
     return by_piece.asNondeterministic()(values)

@@ -56,16 +56,28 @@ class BytePairCodec:
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes of the ids. A null list is empty, and a null or unknown id is U+FFFD."""
-        tokens_by_id = self._tokens
+        tokens = self._tokens
 
         def decode(lists: pa.Array) -> pa.Array:
-            tokens, ids = tokens_by_id.get(), Ragged.of_lists(lists)
-            unknown = len(tokens) - 1
-            rows = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
-            return tokens.take(rows.astype(np.int32, copy=False)).joined(ids.offsets).to_binary()
+            return _decoded(Ragged.of_lists(lists), tokens.get())
 
         return piecewise(decode, token_ids, "binary")
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of the ``token_ids`` and of what they are ``decoded`` to, in one Python step.
+
+        With ``packed`` the ids are the bytes of little-endian 32-bit integers instead of an array.
+        """
+        encoder, tokens = self.encoder, self._tokens
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder.get()(Ragged.of_binary(texts))
+            fields = ids.to_binary() if packed else ids.to_lists(), _decoded(ids, tokens.get())
+            return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+        ids_type = "binary" if packed else "array<int>"
+        return piecewise(both_ways, utf8(text), f"struct<token_ids {ids_type}, decoded binary>")
+
 
 def merge_bytes(pre_token: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of a pre-token, in O(n log n) steps for n bytes.
@@ -130,6 +142,12 @@ def _translator(source: tuple[dict[bytes, int], np.ndarray]) -> WordTranslator:
     return WordTranslator(_WordEncoder(ranks, PerfectHash(hash_entries)), np.int32)
 
 
+def _decoded(ids: Ragged, tokens: Ragged) -> pa.Array:
+    unknown = len(tokens) - 1
+    rows = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
+    return tokens.take(rows.astype(np.int32, copy=False)).joined(ids.offsets).to_binary()
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> Ragged:
     """The last row stands for every unknown id."""
     tokens = [_UNKNOWN_TOKEN] * (max(ranks.values()) + 2)

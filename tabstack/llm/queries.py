@@ -5,16 +5,13 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
 by default the one that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import logging
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstack.llm.batches import Ragged
 from tabstack.llm.boilerplate import remove_boilerplate
 from tabstack.llm.bpe import BytePairCodec, read_ranks
 from tabstack.llm.decontamination import find_leaks, mark_leaks
@@ -37,6 +34,7 @@ N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 SECRET_SETTING = "spark.tabstack.pseudonymSecret"
 
+_BYTES_PER_ID = 4
 _EXAMPLE_SECRET = "an example, not a secret"
 _SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
@@ -47,13 +45,13 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every text, and give digests of its ids and of the decoded bytes."""
-    codec = load_codec(spark, tokenizer_dir)
-    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
+    trip = load_codec(spark, tokenizer_dir).round_trip("text", packed=True).alias("trip")
+    encoded = read_documents(spark, data_dir).select("doc_id", trip)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.token_ids") / _BYTES_PER_ID).cast("long").alias("n_tokens"),
+        F.sha2("trip.token_ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -163,8 +161,3 @@ def _vocabulary_path(tokenizer_dir: str | None, name: str) -> Path:
 
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids).hexdigest() for ids in Ragged.of_lists(lists)]
-    return pa.array(digests, pa.string())
