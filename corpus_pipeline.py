@@ -47,11 +47,15 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one.
     """
-    codec = load_codec(spark)
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    round_trips = codec.decode("token_ids") == F.coalesce(utf8("text"), F.lit(b""))
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips})
+    encoded = docs.withColumn("token_ids", load_codec(spark).round_trip("text"))
+    ids, decoded = F.col("token_ids.token_ids"), F.col("token_ids.decoded")
+    return encoded.withColumns(
+        {
+            "token_ids": ids,
+            "n_tokens": F.size(ids).cast("long"),
+            "round_trips": decoded == F.coalesce(utf8("text"), F.lit(b"")),
+        }
+    )
 
 
 STAGES = [
