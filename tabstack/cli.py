@@ -6,10 +6,13 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstack import plans
+from tabstack.passengers.manifests import ingest_by_header
+from tabstack.passengers.models import Design
 from tabstack.passengers.training import train_from_csv
 from tabstack.plans.predicting import score_tables
 from tabstack.session import build_session
@@ -43,7 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, accepted = options.job, inspect.signature(options.job).parameters
-    given = {"output_dir": options.output, "every": options.every}
+    given = {"output_dir": options.output, "every": options.every, **_choices(options)}
+    if "design" in accepted:
+        given["design"] = replace(accepted["design"].default, **_choices(options))
+    elif unused := set(_choices(options)) - set(accepted):
+        raise SystemExit(f"{job.__name__} does not take {' or '.join(sorted(unused))}")
     result = job(spark, options.data, **{name: given[name] for name in given if name in accepted})
     if options.output and "output_dir" not in accepted:
         return write_table(result, f"{options.output}/{job.__name__}")
@@ -51,13 +58,23 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return train_from_csv(spark, options.train_csv, options.test_csv, options.output)
+    design = Design(**_choices(options))
+    return train_from_csv(spark, options.train_csv, options.test_csv, options.output, design)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return ingest_by_header(spark, options.train_csv, options.test_csv, options.output)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(score_tables(spark, options.data, options.model), f"{options.output}/scores")
 
 
+def _choices(options: argparse.Namespace) -> dict[str, int]:
+    given = {"seed": options.seed, "n_folds": options.folds}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _required_arguments(job: Job) -> list[str]:
     return [it.name for it in inspect.signature(job).parameters.values() if it.default is it.empty]
 
@@ -88,9 +105,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="for streams: keep running, at an interval like '30 seconds'")
 
     train = add_command("train", _train, "run the whole training job on two CSV inputs")
-    train.add_argument("--train-csv", required=True, help="labelled rows: a file, folder or glob")
-    train.add_argument("--test-csv", required=True, help="unlabelled rows: likewise")
-    train.add_argument("--output", required=True, help=output_help)
+    ingest = add_command("ingest", _ingest, "turn two CSV inputs into a folder of tables")
+    for command in (train, ingest):
+        command.add_argument("--train-csv", required=True, help="labelled: a file, folder or glob")
+        command.add_argument("--test-csv", required=True, help="unlabelled: likewise")
+        command.add_argument("--output", required=True, help=output_help)
+    for command in (run, train):
+        command.add_argument("--seed", type=int, help="the seed of the learners")
+        command.add_argument("--folds", type=int, help="the number of cross-validation folds")
 
     score = add_command("score", _score, "score both passenger tables with a saved model")
     score.add_argument("--model", required=True, help="the model folder of an earlier job")

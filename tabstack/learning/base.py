@@ -10,7 +10,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstack.learning.counts import PatternCounts
+from tabstack.learning.counts import NEGATIVES, POSITIVES, PatternCounts
 from tabstack.learning.passes import Scorer, Trainer, run_training
 from tabstack.learning.scoring import with_scores
 from tabstack.params import Stage, param
@@ -59,6 +59,16 @@ class PatternModel(ClassifierParams, Model):
         )
         return scored.withColumns(self.outputs(F.col("_scores")[0])).drop("_scores")
 
+    def accuracy_on(self, counts: PatternCounts) -> DataFrame:
+        """``n_rows``, ``n_correct`` and ``accuracy`` on counted rows, without a scan of them."""
+        scored = self.transform(counts.table, {self.scoreByPattern: False})
+        is_positive = F.col(self.get("predictionCol")) == 1
+        right = F.when(is_positive, F.col(POSITIVES)).otherwise(F.col(NEGATIVES))
+        n_rows = F.coalesce(F.sum(F.col(NEGATIVES) + F.col(POSITIVES)), F.lit(0))
+        n_correct = F.coalesce(F.sum(right), F.lit(0))
+        share = F.try_divide(n_correct, n_rows).alias("accuracy")
+        return scored.agg(n_rows.alias("n_rows"), n_correct.alias("n_correct"), share)
+
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)
 
@@ -71,7 +81,6 @@ class PatternLearner(ClassifierParams, Estimator):
     """A learner that trains on :class:`PatternCounts`, which several fits can share."""
 
     model_type: ClassVar[type[PatternModel]]
-    needs_bins: ClassVar[bool] = False
 
     @abstractmethod
     def trainer(self) -> Trainer: ...
@@ -81,12 +90,12 @@ class PatternLearner(ClassifierParams, Estimator):
 
     def train(self, counts: PatternCounts) -> DataFrame:
         """The rows of a fresh model, as a DataFrame that can be written or queried."""
-        return run_training(self.trainer(), counts.binned() if self.needs_bins else counts)
+        return run_training(self.trainer(), counts)
 
     def model_of(self, rows: DataFrame, counts: PatternCounts) -> PatternModel:
         """Collect the result of :meth:`train`, whose size the params bound, into a model."""
-        by_pattern = counts.fits_in_task and not counts.many_valued
-        return self._copyValues(self.model_type(rows.toArrow(), scoreByPattern=by_pattern))
+        model = self.model_type(rows.toArrow(), scoreByPattern=counts.repeats_patterns)
+        return self._copyValues(model)
 
     def fit_counts(self, counts: PatternCounts) -> PatternModel:
         return self.model_of(self.train(counts), counts)

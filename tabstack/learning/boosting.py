@@ -9,21 +9,26 @@ from pyspark.ml.param import TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstack.learning.blocks import Block
 from tabstack.learning.counts import PatternCounts
 from tabstack.learning.ensembles import (
+    HasFeaturesPerSplit,
     HasMaxDepth,
     HasMinRowsPerLeaf,
     TreeEnsemble,
     TreeEnsembleModel,
 )
-from tabstack.learning.passes import Block, Passes, label_totals
-from tabstack.learning.trees import TREE_SCHEMA, Grown, TreeRule, grow, tree_table
+from tabstack.learning.passes import Passes, label_totals
+from tabstack.learning.rules import TreeRule
+from tabstack.learning.sampling import binomial, draw_keys
+from tabstack.learning.trees import TREE_SCHEMA, Grown, grow, tree_table
 from tabstack.params import Stage, param
 
 # Shares are kept this far from 0 and 1, so that their log-odds stay finite.
 _SHARE_MARGIN = 1e-15
 _MAX_EXPONENT = 300
 _ROUNDING_ERROR = 1e-12
+_DRAWS_AT_ONCE = 16_384
 
 
 def _log_odds(share: np.ndarray) -> np.ndarray:
@@ -32,7 +37,7 @@ def _log_odds(share: np.ndarray) -> np.ndarray:
 
 
 def _exp(exponent: np.ndarray) -> np.ndarray:
-    return np.exp(exponent.clip(-_MAX_EXPONENT, _MAX_EXPONENT))
+    return np.exp(np.maximum(np.minimum(exponent, _MAX_EXPONENT), -_MAX_EXPONENT))
 
 
 def _log_loss_slopes(counts: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +65,6 @@ class _AdaBooster(_Booster):
     """Row weights are divided by their mean, ``exp(log_loss)``, so that they cannot underflow."""
 
     model_schema = TREE_SCHEMA.append(pa.field("exp_loss", pa.float64()))
-    n_statistics = 3
 
     log_loss: float = 0.0
 
@@ -68,9 +72,9 @@ class _AdaBooster(_Booster):
         stumps, losses, booster = [], [], self
         for tree_no in range(self.n_trees):
             stump = booster.next_tree(passes, tree_no)
-            if np.isinf(stump.trees.threshold).all():
+            if np.isposinf(stump.trees.threshold).all():
                 break
-            before, negative, positive = stump.leaf_sums
+            negative, positive = before = stump.leaf_sums
             factor = np.exp(self.learning_rate * stump.trees.leaf[0])
             shrink = min(1.0, (negative * factor + positive / factor).sum() / before.sum())
             booster = replace(booster, log_loss=booster.log_loss + math.log(shrink))
@@ -79,20 +83,23 @@ class _AdaBooster(_Booster):
         table = tree_table(stumps, self.max_depth)
         return table.append_column("exp_loss", pa.array(losses, pa.float64()))
 
-    def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
+    def statistics(self, numbers: range, block: Block) -> np.ndarray:
         negative = block.counts[0] * _exp(self.learning_rate * block.margin - self.log_loss)
         positive = block.counts[1] * _exp(-self.learning_rate * block.margin - self.log_loss)
-        return [negative + positive, negative, positive]
+        return np.array([[negative], [positive]])
+
+    def weight(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] + sums[1]
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        weight, negative, positive = sums
-        return -2 * negative * positive / weight
+        negative, positive = sums
+        return -2 * negative * positive / (negative + positive)
 
     def should_split(self, sums: np.ndarray, gain: np.ndarray) -> np.ndarray:
         return np.isfinite(gain)
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        _, negative, positive = sums
+        negative, positive = sums
         return _log_odds(positive / (negative + positive)) / 2
 
 
@@ -100,8 +107,6 @@ class _AdaBooster(_Booster):
 class _GradientBooster(_Booster):
     """The starting log-odds end up in the leaves of the first tree."""
 
-    n_statistics = 3
-
     def train(self, passes: Passes, part: int) -> pa.Table:
         negatives, positives = label_totals(passes)
         start = _log_odds(positives / (negatives + positives))
@@ -110,11 +115,12 @@ class _GradientBooster(_Booster):
         grown[0].trees.leaf[:] += start
         return tree_table(grown, self.max_depth)
 
-    def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
-        return [block.counts[0] + block.counts[1], *_log_loss_slopes(block.counts, block.margin)]
+    def statistics(self, numbers: range, block: Block) -> np.ndarray:
+        residual, hessian = _log_loss_slopes(block.counts, block.margin)
+        return np.array([[block.counts[0] + block.counts[1]], [residual], [hessian]])
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        n_rows, residual, _ = sums
+        n_rows, residual = sums[:2]
         return residual**2 / n_rows
 
     def should_split(self, sums: np.ndarray, gain: np.ndarray) -> np.ndarray:
@@ -127,8 +133,6 @@ class _GradientBooster(_Booster):
 
 @dataclass(frozen=True, kw_only=True)
 class _NewtonBooster(_Booster):
-    n_statistics = 2
-
     l2_penalty: float
     min_split_gain: float
     row_sampling: float
@@ -138,11 +142,19 @@ class _NewtonBooster(_Booster):
         grown = [self.next_tree(passes, tree_no) for tree_no in range(self.n_trees)]
         return tree_table(grown, self.max_depth)
 
-    def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
-        # Keeping each row with chance s keeps Binomial(n, s) of n equal rows.
-        sampled = self.row_rng(block, tree_no).binomial(block.counts, self.row_sampling)
-        residual, hessian = _log_loss_slopes(sampled * [[1], [self.positive_weight]], block.margin)
-        return [hessian, residual]
+    def statistics(self, numbers: range, block: Block) -> np.ndarray:
+        residual, hessian = _log_loss_slopes(self._sampled(block, numbers[0]), block.margin)
+        return np.array([[hessian], [residual]])
+
+    def _sampled(self, block: Block, tree_no: int) -> np.ndarray:
+        """The weighted rows by [label, pattern]. A small block draws for several trees at once."""
+        if tree_no not in block.memo.get("samples", ()):
+            trees = range(tree_no, tree_no + max(1, _DRAWS_AT_ONCE // block.counts.shape[1]))
+            keys = draw_keys(block.values, self.seed, trees[: self.n_trees - tree_no])
+            counts = np.broadcast_to(block.counts[:, None], keys.shape)
+            samples = binomial(counts, self.row_sampling, keys).swapaxes(0, 1)
+            block.memo["samples"] = dict(zip(trees, samples * [[1], [self.positive_weight]]))
+        return block.memo["samples"][tree_no]
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         hessian, residual = sums
@@ -195,11 +207,13 @@ class AdaBoost(_HasLearningRate, TreeEnsemble):
         )
 
 
-class GradientBoosting(_HasLearningRate, HasMaxDepth, HasMinRowsPerLeaf, TreeEnsemble):
+class GradientBoosting(
+    _HasLearningRate, HasMaxDepth, HasMinRowsPerLeaf, HasFeaturesPerSplit, TreeEnsemble
+):
     """Gradient boosting for log loss (Friedman, 2001).
 
     It starts from the log-odds of the labels. Each tree is a least-squares fit to the residuals,
-    with one Newton step in every leaf.
+    with one Newton step in every leaf. By default a node tries all features.
     """
 
     defaults = {"learningRate": 0.1, "maxDepth": 3}
@@ -210,6 +224,8 @@ class GradientBoosting(_HasLearningRate, HasMaxDepth, HasMinRowsPerLeaf, TreeEns
             learning_rate=self.get("learningRate"),
             max_depth=self.get("maxDepth"),
             min_leaf_weight=self.get("minRowsPerLeaf"),
+            features_per_node=self.get("featuresPerSplit"),
+            seed=self.get("seed"),
         )
 
 

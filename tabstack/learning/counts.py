@@ -4,54 +4,34 @@ Rows with equal features are interchangeable to a learner, so counting them lose
 single aggregation with a map-side combine, and the only step of training that reads the rows.
 """
 
+import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstack.functions.missing import nan_to_null
 from tabstack.limits import PATTERNS_PER_TASK
-from tabstack.operators.ordering import with_total_before
 from tabstack.workspace import checkpointed
 
 NEGATIVES = "n_negative"
 POSITIVES = "n_positive"
 
-# A missing feature is read as this number, which lies below every code.
-MISSING_VALUE = -1.0
+# How arrays hold a missing feature. It lies below every value, as infinite ones are made finite.
+MISSING = -math.inf
 
-# Trees split a feature between any two of its values, or if it has more than about this many,
-# between bins that hold equally many rows.
-MAX_BINS = 256
 
+def known_value(feature: str) -> Column:
+    """A feature as a finite double, or null if it is missing."""
+    value, largest = F.col(feature).cast("double") + 0.0, F.lit(sys.float_info.max)
+    finite = F.greatest(F.least(value, largest), -largest)
+    return F.when(value.isNotNull() & ~F.isnan(value), finite)
 
-def feature_value(feature: str) -> Column:
-    """A feature as the learners see it."""
-    return F.coalesce(nan_to_null(F.col(feature).cast("double")), F.lit(MISSING_VALUE))
-
-
-@dataclass(frozen=True)
-class FeatureBins:
-    """The least and greatest value in each bin, indexed [bin, feature] and padded by repetition."""
-
-    low: np.ndarray
-    high: np.ndarray
 
-    @classmethod
-    def of(cls, lows: Sequence[np.ndarray], highs: Sequence[np.ndarray]) -> "FeatureBins":
-        width = max(2, *map(len, lows))
-
-        def padded(ends: Sequence[np.ndarray]) -> np.ndarray:
-            return np.stack([np.pad(end, (0, width - len(end)), "edge") for end in ends], axis=1)
-
-        return cls(padded(lows), padded(highs))
-
-    def index(self, values: np.ndarray) -> np.ndarray:
-        """The bin of each value of a [feature, pattern] array."""
-        return np.stack([np.searchsorted(high, row) for high, row in zip(self.high.T, values)])
+def feature_value(feature: str) -> Column:
+    """A feature as it enters the arrays of training and scoring."""
+    return F.coalesce(known_value(feature), F.lit(MISSING))
 
 
 @dataclass(frozen=True)
@@ -66,8 +46,6 @@ class PatternCounts:
     n_patterns: int
     n_rows: int
     digest: int
-    many_valued: tuple[str, ...]
-    bins: FeatureBins | None = None
 
     @classmethod
     def of(
@@ -79,68 +57,35 @@ class PatternCounts:
         table = rows.groupBy(*by, *features).agg(
             F.count_if(checked == 0).alias(NEGATIVES), F.count_if(checked == 1).alias(POSITIVES)
         )
-        table = table.withColumns({name: feature_value(name) for name in features})
-        return cls._measure(table, tuple(features))
+        return cls._measure(table, tuple(features), by)
 
     @classmethod
-    def _measure(cls, table: DataFrame, features: tuple[str, ...]) -> "PatternCounts":
+    def of_counted(cls, counted: DataFrame, features: Sequence[str]) -> "PatternCounts":
+        """Add up a table of counts by other features, such as those derived from its own."""
+        sums = [F.sum(name).alias(name) for name in (NEGATIVES, POSITIVES)]
+        return cls._measure(counted.groupBy(*features).agg(*sums), tuple(features), ())
+
+    @classmethod
+    def _measure(
+        cls, table: DataFrame, features: tuple[str, ...], by: Sequence[str]
+    ) -> "PatternCounts":
         table = checkpointed(table)
-        n_patterns, n_rows, digest, *n_values = table.agg(
+        n_patterns, n_rows, digest = table.agg(
             F.count("*"),
             F.sum(F.col(NEGATIVES) + F.col(POSITIVES)),
-            F.bit_xor(F.xxhash64(*table.columns)),
-            *[F.approx_count_distinct(name, 0.1) for name in features],
+            F.bit_xor(F.xxhash64(*by, *features, *map(F.isnull, features), NEGATIVES, POSITIVES)),
         ).first()
-        many_valued = tuple(name for name, n in zip(features, n_values) if n > MAX_BINS)
-        return cls(table, features, n_patterns, n_rows or 0, digest or 0, many_valued)
+        return cls(table, features, n_patterns, n_rows or 0, digest or 0)
 
     @property
     def fits_in_task(self) -> bool:
         return self.n_patterns <= PATTERNS_PER_TASK.of(self.table.sparkSession)
 
+    @property
+    def repeats_patterns(self) -> bool:
+        """Whether other rows are likely to hold few patterns too."""
+        return self.fits_in_task and 2 * self.n_patterns <= self.n_rows
+
     def where(self, condition: Column) -> "PatternCounts":
         """A part of the counts, such as all folds but one. The measures stay those of the whole."""
         return replace(self, table=self.table.where(condition))
-
-    def binned(self) -> "PatternCounts":
-        """The counts for trees, with each value of a many-valued feature moved to its bin's top."""
-        if self.bins is not None or (self.fits_in_task and not self.many_valued):
-            return self
-        bins = self._fit_bins()
-        if not self.many_valued:
-            return replace(self, bins=bins)
-        tops = dict(zip(self.features, bins.high.T))
-        moves = {name: _bin_top(name, tops[name]) for name in self.many_valued}
-        moved = self.table.withColumns(moves)
-        keys = [name for name in moved.columns if name not in (NEGATIVES, POSITIVES)]
-        table = moved.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in (NEGATIVES, POSITIVES)])
-        return replace(self._measure(table, self.features), bins=bins)
-
-    def _fit_bins(self) -> FeatureBins:
-        """Cut at exact quantiles, which unlike sketched ones do not depend on the partitioning."""
-        values = (
-            self.table.select(
-                F.posexplode(F.array(*self.features)).alias("feature", "value"),
-                (F.col(NEGATIVES) + F.col(POSITIVES)).alias("n"),
-            )
-            .groupBy("feature", "value")
-            .agg(F.sum("n").alias("n"))
-        )
-        ranked = with_total_before(values, ["feature", "value"], "n", "n_before")
-        quantile_bin = F.floor(F.col("n_before") % self.n_rows / self.n_rows * MAX_BINS)
-        is_many_valued = F.col("feature").isin([self.features.index(f) for f in self.many_valued])
-        bin_key = F.when(is_many_valued, quantile_bin).otherwise(F.col("value"))
-        ends = ranked.groupBy("feature", bin_key).agg(
-            F.min("value").alias("low"), F.max("value").alias("high")
-        )
-        ascending = [F.sort_array(F.collect_list(end)) for end in ("low", "high")]
-        _, lows, highs = zip(*sorted(ends.groupBy("feature").agg(*ascending).collect()))
-        return FeatureBins.of(lows, highs)
-
-
-def _bin_top(feature: str, tops: np.ndarray) -> Column:
-    @F.pandas_udf("double")
-    def top_of(values: pd.Series) -> pd.Series:
-        return pd.Series(tops[np.searchsorted(tops, values)])
-
-    return top_of(feature)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstack.learning.base import PatternLearner, PatternModel
-from tabstack.learning.counts import NEGATIVES, POSITIVES, PatternCounts
+from tabstack.learning.counts import NEGATIVES, POSITIVES, PatternCounts, feature_value
 from tabstack.learning.passes import Scorer
 from tabstack.learning.scoring import array_per_row
 from tabstack.learning.trees import Trees
@@ -26,6 +26,15 @@ class HasMinRowsPerLeaf(Stage):
     defaults = {"minRowsPerLeaf": 1}
 
 
+class HasFeaturesPerSplit(Stage):
+    featuresPerSplit = param(
+        "featuresPerSplit",
+        "how many of its varying features a node draws; 0 for the learner's usual number",
+        TypeConverters.toInt,
+    )
+    defaults = {"featuresPerSplit": 0}
+
+
 class TreeEnsembleModel(PatternModel):
     """Trees whose leaf values add up to the score, which unless overridden is the log-odds."""
 
@@ -49,7 +58,6 @@ class TreeEnsembleModel(PatternModel):
 
 class TreeEnsemble(PatternLearner):
     model_type = TreeEnsembleModel
-    needs_bins = True
 
     numTrees = param("numTrees", "the number of trees", TypeConverters.toInt)
     seed = param("seed", "the seed of all random draws, not negative", TypeConverters.toInt)
@@ -88,8 +96,9 @@ def training_curve(model: TreeEnsembleModel, counts: PatternCounts) -> DataFrame
         counts.n_patterns * len(model.rows) // _SCORES_PER_CURVE_TASK,
         counts.table.sparkSession.sparkContext.defaultParallelism,
     )
+    values = list(map(feature_value, counts.features))
     scores = counts.table.repartition(n_tasks, *counts.features).select(
-        NEGATIVES, POSITIVES, array_per_row(running_scores, counts.features).alias("scores")
+        NEGATIVES, POSITIVES, array_per_row(running_scores, values).alias("scores")
     )
     rounds = scores.select(NEGATIVES, POSITIVES, F.posexplode_outer("scores").alias("i", "score"))
     score, negatives, positives = F.col("score"), F.col(NEGATIVES), F.col(POSITIVES)

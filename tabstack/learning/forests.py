@@ -1,4 +1,4 @@
-"""Random forests (Breiman, 2001) and extremely randomized trees (Geurts et al., 2006)."""
+"""Gini trees: a single one, random forests (Breiman, 2001), extra trees (Geurts et al., 2006)."""
 
 import math
 from dataclasses import dataclass
@@ -6,19 +6,23 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.param import TypeConverters
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstack.learning.base import PatternLearner
+from tabstack.learning.blocks import Block
+from tabstack.learning.counts import MISSING, PatternCounts
 from tabstack.learning.ensembles import (
+    HasFeaturesPerSplit,
     HasMaxDepth,
     HasMinRowsPerLeaf,
     TreeEnsemble,
     TreeEnsembleModel,
 )
-from tabstack.learning.passes import Block, Passes
-from tabstack.learning.trees import TREE_SCHEMA, TreeRule, grow, tree_table
-from tabstack.params import param
+from tabstack.learning.passes import Passes
+from tabstack.learning.rules import TIE_TOLERANCE, TreeRule
+from tabstack.learning.sampling import draw_keys, poisson_bootstrap
+from tabstack.learning.trees import TREE_SCHEMA, grow, tree_table
 
 # The trees of a forest are independent, so it trains in parts. As many trees share a pass as keep
 # a task's memory within bounds: the histogram cells in all, and those that one pattern adds to.
@@ -29,10 +33,12 @@ _MAX_CELLS_PER_PATTERN = 100
 
 @dataclass(frozen=True, kw_only=True)
 class _ForestTrainer(TreeRule):
-    """Gini trees. A leaf holds its share of positives, less one half, over the number of trees."""
+    """Gini trees. A leaf holds its share of positives, less one half, over the number of trees.
+
+    The statistics are the negative and positive rows and, in a bootstrap sample, the distinct rows.
+    """
 
     model_schema = TREE_SCHEMA
-    n_statistics = 2
 
     bootstrap: bool
 
@@ -42,29 +48,53 @@ class _ForestTrainer(TreeRule):
 
     def train(self, passes: Passes, part: int) -> pa.Table:
         numbers = range(part, self.n_trees, self.n_parts)
-        cells_per_tree = passes.bins.low.size << (self.max_depth - 1)
+        cells_per_tree = passes.bins.values.size << (self.max_depth - 1)
         room = _MAX_HISTOGRAM_CELLS // cells_per_tree, _MAX_CELLS_PER_PATTERN // passes.n_features
         step = max(1, min(room))
         batches = [numbers[start : start + step] for start in range(0, len(numbers), step)]
         return tree_table([grow(passes, self, batch) for batch in batches], self.max_depth)
 
-    def statistics(self, block: Block, tree_no: int) -> list[np.ndarray]:
-        # A bootstrap sample holds each row Poisson(1) times, so n equal rows Poisson(n) times.
-        counts = block.counts
-        if self.bootstrap:
-            counts = self.row_rng(block, tree_no).poisson(counts)
-        return [counts[0] + counts[1], counts[1]]
+    def statistics(self, numbers: range, block: Block) -> np.ndarray:
+        counts = block.counts[:, None].repeat(len(numbers), axis=1)
+        if not self.bootstrap:
+            return counts.astype(float)
+        copies, distinct = poisson_bootstrap(counts, draw_keys(block.values, self.seed, numbers))
+        return np.array([*copies, distinct.sum(axis=0)], float)
+
+    def weight(self, sums: np.ndarray) -> np.ndarray:
+        return sums[2] if self.bootstrap else sums[0] + sums[1]
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        n_rows, positives = sums
-        return -2 * positives * (n_rows - positives) / n_rows
+        negatives, positives = sums[:2]
+        return -2 * negatives * positives / (negatives + positives)
+
+    def tie_margin(self, sums: np.ndarray, merit: np.ndarray) -> np.ndarray:
+        """The tolerance applies to the rows' mean of p(1 - p)."""
+        return 2 * TIE_TOLERANCE * (sums[0] + sums[1])
 
     def should_split(self, sums: np.ndarray, gain: np.ndarray) -> np.ndarray:
         return self.merit(sums) < 0
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        n_rows, positives = sums
-        return (positives / n_rows - 0.5) / self.n_trees
+        negatives, positives = sums[:2]
+        return (positives / (negatives + positives) - 0.5) / self.n_trees
+
+
+@dataclass(frozen=True, kw_only=True)
+class _SingleTreeTrainer(_ForestTrainer):
+    """Also records the rows of each label in every node, level by level down to the leaves."""
+
+    model_schema = pa.schema(
+        [*TREE_SCHEMA, ("negatives", pa.list_(pa.int64())), ("positives", pa.list_(pa.int64()))]
+    )
+
+    def train(self, passes: Passes, part: int) -> pa.Table:
+        grown = grow(passes, self, range(1))
+        leaves = grown.leaf_sums.astype(np.int64)
+        depths = range(leaves.shape[1].bit_length())
+        by_label = np.hstack([leaves.reshape(2, 2**depth, -1).sum(axis=2) for depth in depths])
+        columns = *tree_table([grown], self.max_depth).columns, *[[nodes] for nodes in by_label]
+        return pa.table(list(columns), schema=self.model_schema)
 
 
 class ForestModel(TreeEnsembleModel):
@@ -74,16 +104,13 @@ class ForestModel(TreeEnsembleModel):
         return F.greatest(F.lit(0.0), F.least(score + 0.5, F.lit(1.0)))
 
 
-class _Forest(HasMaxDepth, HasMinRowsPerLeaf, TreeEnsemble):
+class _Forest(HasMaxDepth, HasMinRowsPerLeaf, HasFeaturesPerSplit, TreeEnsemble):
+    """By default a node tries as many features as the square root of their number."""
+
     model_type = ForestModel
     extremely_randomized: ClassVar[bool]
 
-    featuresPerSplit = param(
-        "featuresPerSplit",
-        "how many of its varying features a node tries; 0 for the square root of all features",
-        TypeConverters.toInt,
-    )
-    defaults = {"maxDepth": 6, "featuresPerSplit": 0}
+    defaults = {"maxDepth": 6}
 
     def trainer(self) -> _ForestTrainer:
         n_features = len(self.get("inputCols"))
@@ -99,7 +126,11 @@ class _Forest(HasMaxDepth, HasMinRowsPerLeaf, TreeEnsemble):
 
 
 class RandomForest(_Forest):
-    """Trees on bootstrap samples; a node takes the best Gini split among a few random features."""
+    """Trees on bootstrap samples; a node takes the best Gini split among a few random features.
+
+    A sample holds each row a Poisson number of times, once on average, so its size varies a little.
+    ``minRowsPerLeaf`` counts distinct rows.
+    """
 
     extremely_randomized = False
 
@@ -108,3 +139,38 @@ class ExtraTrees(_Forest):
     """Trees on all rows; a node draws a few features, one threshold each, and keeps the best."""
 
     extremely_randomized = True
+
+
+class DecisionTree(HasMaxDepth, HasMinRowsPerLeaf, PatternLearner):
+    """One tree on all rows, whose nodes take the best Gini split of any feature at any value."""
+
+    model_type = ForestModel
+    defaults = {"maxDepth": 6}
+
+    def trainer(self) -> _SingleTreeTrainer:
+        return _SingleTreeTrainer(
+            n_trees=1,
+            max_depth=self.get("maxDepth"),
+            min_leaf_weight=self.get("minRowsPerLeaf"),
+            bootstrap=False,
+        )
+
+    def nodes(self, counts: PatternCounts) -> DataFrame:
+        """Train, and list ``node_id``, ``n_rows``, ``n_positive``, ``feature`` and ``threshold``.
+
+        The root is node 1, and node k sends missing values and those up to its threshold to node
+        2k, the others to 2k + 1. A null threshold separates just the missing values, and a leaf has
+        no feature either.
+        """
+        sizes = F.posexplode(F.arrays_zip("negatives", "positives")).alias("place", "size")
+        node_id, threshold = F.col("place") + 1, F.get("threshold", "place")
+        parent_splits = F.get("threshold", F.shiftright(node_id, 1) - 1) < math.inf
+        feature = F.lit(self.get("inputCols"))[F.get("feature", "place")]
+        nodes = self.train(counts).select("feature", "threshold", sizes)
+        return nodes.where((node_id == 1) | parent_splits).select(
+            node_id.alias("node_id"),
+            (F.col("size.negatives") + F.col("size.positives")).alias("n_rows"),
+            F.col("size.positives").alias("n_positive"),
+            F.when(threshold < math.inf, feature).alias("feature"),
+            F.when((threshold > MISSING) & (threshold < math.inf), threshold).alias("threshold"),
+        )

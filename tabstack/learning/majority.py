@@ -1,17 +1,22 @@
 """A learner that predicts the majority label of a row's group.
 
-It is a baseline, and an example of a plain ``pyspark.ml`` estimator in the out-of-fold flow.
+It is a baseline, and an example of an estimator of one's own in the out-of-fold flow: it works on
+raw rows, its model is a table of any size, and it fits all folds in a single aggregation.
 """
 
-from pyspark.ml import Estimator, Model
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
 from pyspark.ml.param import TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstack.learning.out_of_fold import Committee
+from tabstack.operators.folds import FOLD
 from tabstack.operators.lookup import LookupTable
-from tabstack.operators.metrics import majority_label
-from tabstack.operators.rates import target_rate
 from tabstack.params import Stage, param
+from tabstack.workspace import checkpointed
 
 
 class GroupMajority(Stage, Estimator):
@@ -21,23 +26,72 @@ class GroupMajority(Stage, Estimator):
     labelCol = param("labelCol", "the 0/1 label column", TypeConverters.toString)
     defaults = {"labelCol": "label"}
 
+    def fit_folds(self, folded: DataFrame, n_folds: int) -> "GroupMajorityModel":
+        return self._fit_on(folded, [F.col(FOLD) != fold for fold in range(n_folds)])
+
     def _fit(self, dataset: DataFrame) -> "GroupMajorityModel":
-        group, label = self.get("groupCol"), self.get("labelCol")
-        overall = majority_label(dataset, label)
-        dissents = F.col("rate") < 0.5 if overall else F.col("rate") > 0.5
-        dissenters = target_rate(dataset, [group], label).where(dissents)
-        table = dissenters.select(group, F.lit(1 - overall).alias("prediction"))
-        return GroupMajorityModel(overall, LookupTable.of(table, [group]))
+        return self._fit_on(dataset, [F.lit(True)])
+
+    def _fit_on(self, rows: DataFrame, subsets: Sequence[Column]) -> "GroupMajorityModel":
+        """One member per subset of the rows, from each group's lead of positives in it."""
+        group, label = self.get("groupCol"), F.col(self.get("labelCol"))
+        names = _member_columns(len(subsets))
+        leads = [F.count_if(it & (label == 1)) - F.count_if(it & (label == 0)) for it in subsets]
+        leads = checkpointed(rows.groupBy(group).agg(*leads).toDF(group, *names))
+        overall = [int((lead or 0) > 0) for lead in leads.agg(*map(F.sum, names)).first()]
+        dissents = {
+            name: F.when(F.col(name) < 0, 0) if usual else F.when(F.col(name) > 0, 1)
+            for name, usual in zip(names, overall)
+        }
+        table = leads.withColumns(dissents).dropna(subset=group).dropna("all", subset=names)
+        return GroupMajorityModel(LookupTable.of_stored(table, [group]), overall=overall)
+
 
+class GroupMajorityModel(Stage, Committee):
+    """Each member's overall label, and a distributed table of just the groups that differ from it.
 
-class GroupMajorityModel(Model):
-    """The overall label, and a distributed table of just the groups that differ from it."""
+    A plain fit has one member. ``transform`` adds the ``prediction`` of most members.
+    """
 
-    def __init__(self, overall: int, dissenters: LookupTable):
-        super().__init__()
-        self.overall = overall
+    overall = param("overall", "each member's overall majority label", TypeConverters.toListInt)
+
+    def __init__(self, dissenters: LookupTable | None = None, **params):
+        super().__init__(**params)
         self.dissenters = dissenters
 
+    def __len__(self) -> int:
+        return len(self.get("overall"))
+
+    def with_labels(self, rows: DataFrame, name: str) -> DataFrame:
+        members = _member_columns(len(self))
+        labels = map(F.coalesce, members, map(F.lit, self.get("overall")))
+        return self.dissenters.attach(rows).select(*rows.columns, F.array(*labels).alias(name))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predicted = self.dissenters.attach(dataset).fillna({"prediction": self.overall})
-        return predicted.select(*dataset.columns, "prediction")
+        n_positive = F.size(F.array_remove("prediction", 0))
+        labelled = self.with_labels(dataset, "prediction")
+        return labelled.withColumn("prediction", (2 * n_positive > len(self)).cast("int"))
+
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
+
+def _member_columns(n_members: int) -> list[str]:
+    return [f"_member_{number}" for number in range(n_members)]
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.dissenters.table.write.parquet(f"{path}/data")
+        super().saveImpl(path)
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> GroupMajorityModel:
+        model, table = super().load(path), self.sparkSession.read.parquet(f"{path}/data")
+        model.dissenters = LookupTable.of_stored(table, table.columns[:1])
+        return model

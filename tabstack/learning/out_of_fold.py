@@ -1,18 +1,20 @@
 """Out-of-fold prediction: every training row is predicted by a model that never saw its fold.
 
 Any ``pyspark.ml`` estimator can take part. The learners of this package do so more cheaply: one
-scan counts the patterns per fold for all their fits, and one join scores all their models.
+scan counts the patterns per fold for all their fits, and one join scores all their models. Another
+estimator can share work between its folds too, by offering ``fit_folds``; see :class:`Committee`.
 """
 
 import hashlib
 import json
 import logging
+from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,27 @@ log = logging.getLogger(__name__)
 _OWN_FOLD = "_own_fold"
 
 
+class Committee(Model):
+    """All fold models of a learner in one, as its ``fit_folds(folded, n_folds)`` returns them."""
+
+    @abstractmethod
+    def __len__(self) -> int: ...
+
+    @abstractmethod
+    def with_labels(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add an array whose entry k is the 0/1 label from the model without fold k."""
+
+
 @dataclass(frozen=True)
 class FoldModels:
-    """For each named learner, its models; the one at position k was fitted without fold k."""
+    """For each named learner, its models; the one at position k was fitted without fold k.
+
+    If all were just fitted on the same ``counts`` by fold, those can be voted on in place of the
+    training rows.
+    """
 
-    by_learner: Mapping[str, Sequence[Transformer]]
+    by_learner: Mapping[str, Sequence[Transformer] | Committee]
+    counts: PatternCounts | None = None
 
     @property
     def n_folds(self) -> int:
@@ -50,7 +68,9 @@ class FoldModels:
         rows = rows.withColumn(_OWN_FOLD, F.when(own_fold.between(0, self.n_folds - 1), own_fold))
         by_features, others = defaultdict(dict), {}
         for name, models in self.by_learner.items():
-            if isinstance(models[0], PatternModel):
+            if isinstance(models, Committee):
+                rows = _vote_by_committee(rows, name, models)
+            elif isinstance(models[0], PatternModel):
                 by_features[tuple(models[0].get("inputCols"))][name] = models
             else:
                 others[name] = models
@@ -74,26 +94,33 @@ def fit_fold_models(
     With a ``store`` folder, each fit of this package's learners is saved as soon as it ends, and a
     later call with the same data and params loads it instead of fitting again.
     """
-    counted: dict[tuple, PatternCounts] = {}
-    binned: dict[tuple, PatternCounts] = {}
-    fits = []
+    spark, counted, fits = folded.sparkSession, {}, []
+
+    def every_fold(fit: Callable[[int], Transformer]) -> list[Transformer]:
+        return side_by_side(spark, [partial(fit, fold) for fold in range(n_folds)])
+
     for name, learner in learners.items():
-        learner = learner.copy({learner.getParam("seed"): seed} if learner.hasParam("seed") else {})
+        learner = seeded(learner, seed)
         if isinstance(learner, PatternLearner):
             inputs = (*learner.get("inputCols"), learner.get("labelCol"))
             if inputs not in counted:
                 counted[inputs] = learner.count(folded, by=(FOLD,))
-            if learner.needs_bins and inputs not in binned:
-                binned[inputs] = counted[inputs].binned()
-            counts = binned[inputs] if learner.needs_bins else counted[inputs]
             folder = store and f"{store}/{name}-{_fingerprint(learner, counted[inputs])}"
-            fits.append(partial(_fit_on_counts, learner, counts, folder))
+            fit = partial(_fit_on_counts, learner, counted[inputs], folder)
+            fits.append(partial(every_fold, fit))
+        elif hasattr(learner, "fit_folds"):
+            fits.append(partial(learner.fit_folds, folded, n_folds))
         else:
-            fits.append(partial(_fit_on_rows, learner, folded))
+            fits.append(partial(every_fold, partial(_fit_on_rows, learner, folded)))
+
+    all_counted = all(isinstance(learner, PatternLearner) for learner in learners.values())
+    shared = next(iter(counted.values())) if all_counted and len(counted) == 1 else None
+    return FoldModels(dict(zip(learners, side_by_side(spark, fits))), shared)
 
-    steps = [partial(fit, fold) for fit in fits for fold in range(n_folds)]
-    models = iter(side_by_side(folded.sparkSession, steps))
-    return FoldModels({name: [next(models) for _ in range(n_folds)] for name in learners})
+
+def seeded(learner: Estimator, seed: int) -> Estimator:
+    """A copy of the learner, with the seed if it takes one."""
+    return learner.copy({learner.getParam("seed"): seed} if learner.hasParam("seed") else {})
 
 
 def _fit_on_rows(learner: Estimator, folded: DataFrame, fold: int) -> Transformer:
@@ -140,6 +167,12 @@ def _vote_by_pattern(
     return rows.withColumns(columns).drop("_scores")
 
 
+def _vote_by_committee(rows: DataFrame, name: str, committee: Committee) -> DataFrame:
+    own = F.get(name, F.col(_OWN_FOLD)).cast("double")
+    mean = _mean([F.col(name)[fold] for fold in range(len(committee))])
+    return committee.with_labels(rows, name).withColumn(name, F.coalesce(own, mean))
+
+
 def _vote_by_transform(
     rows: DataFrame, learners: Mapping[str, Sequence[Transformer]], all_folds: range
 ) -> DataFrame:

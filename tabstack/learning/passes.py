@@ -1,88 +1,66 @@
 """Running a training algorithm over pattern counts on Spark.
 
-An algorithm only ever asks for the sum of some measure over all patterns. That is served in one of
-two ways, by the measured size of the counts:
+An algorithm only ever asks for the total of some measure over all patterns. That is served in one
+of two ways, by the measured size of the counts, and both give the same model:
 
 * Up to ``spark.tabstack.patternsPerTask`` patterns, as coded features give for any number of rows,
   each independent part of a model is trained by one task, and a pass costs no Spark job.
-* Beyond that the patterns are hashed into blocks of that size, which stay spread over the cluster.
-  Every pass is then a Spark job, and only its sums come back.
+* Beyond that the patterns are hashed into blocks of at most that size, which stay spread over the
+  cluster. Every pass is then a Spark job, and only its totals, of bounded size, come back.
 """
 
+import copy
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from typing import Protocol
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
-from tabstack.learning.counts import NEGATIVES, POSITIVES, FeatureBins, PatternCounts
-from tabstack.limits import PATTERNS_PER_TASK
-from tabstack.workspace import checkpointed
+from tabstack.concurrency import side_by_side
+from tabstack.learning.blocks import Block, FeatureBins, least_values, value_array
+from tabstack.learning.counts import PatternCounts, feature_value
+from tabstack.limits import BUCKETS_PER_PASS, PATTERNS_PER_TASK
+from tabstack.workspace import cached, checkpointed
 
 # Scores a [feature, pattern] array, giving one number per pattern.
 Scorer = Callable[[np.ndarray], np.ndarray]
+# Gives arrays, or lists or tuples of them, whose size does not grow with the data.
+Measure = Callable[[Block], Any]
+# Turns a list of a measure's results into one such result.
+Merge = Callable[[list], Any]
 
 _BLOCKS_PER_PARTITION = 32
-_SCORERS_PER_CHECKPOINT = 16
-# If the partitions give more numbers than this, a shuffle adds them up before they are collected.
-_MAX_COLLECTED_SUMS = 1_000_000
-_PACKED_SCHEMA = "number int, values binary, counts binary, margin binary"
-
-
-@dataclass
-class Block:
-    """Some patterns inside a task: values [feature, pattern] and row counts [label, pattern].
-
-    ``margin`` is each pattern's score under the model so far; ``memo`` holds what an algorithm
-    would otherwise have to work out again in the next pass.
-    """
-
-    number: int
-    values: np.ndarray
-    counts: np.ndarray
-    margin: np.ndarray
-    memo: dict = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, number: int, table: pa.Table, features: tuple[str, ...]) -> "Block":
-        """Merge and sort the patterns, so that seeded draws do not depend on arrival order."""
-        table = table.group_by(features).aggregate([(NEGATIVES, "sum"), (POSITIVES, "sum")])
-        table = table.sort_by([(name, "ascending") for name in features])
-        values = np.stack([table[name].to_numpy() for name in features])
-        counts = np.stack([table[f"{name}_sum"].to_numpy() for name in (NEGATIVES, POSITIVES)])
-        return cls(number, values, counts, np.zeros(len(table)))
-
-    def pack(self) -> pa.RecordBatch:
-        arrays = {name: [getattr(self, name).tobytes()] for name in ("values", "counts", "margin")}
-        return pa.record_batch({"number": pa.array([self.number], pa.int32()), **arrays})
-
-    @classmethod
-    def unpack(cls, batches: Iterator[pa.RecordBatch], scorers: list[Scorer]) -> Iterator["Block"]:
-        """The packed blocks, with their margins brought up to date."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            margin = np.frombuffer(row["margin"])
-            values = np.frombuffer(row["values"]).reshape(-1, len(margin))
-            counts = np.frombuffer(row["counts"], np.int64).reshape(2, -1)
-            yield cls(row["number"], values, counts, sum((s(values) for s in scorers), margin))
+_SMALLEST_BLOCK_SHARE = 1 / 8
+_SCORERS_PER_CHECKPOINT = 32
+_RESULTS_PER_MERGE = 16
+_RESULT = StructType().add("result", BinaryType())
 
 
 class Passes(Protocol):
     """What a training algorithm may do with the data."""
 
-    n_features: int
     bins: FeatureBins
+    n_features: int
+    n_patterns: int
+    n_buckets: int
 
-    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
-        """The sum over all blocks of a measure that gives ``size`` numbers."""
+    def total(self, measure: Measure, merge: Merge = sum) -> Any:
+        """The merged results of a measure on all blocks."""
 
     def add_to_margin(self, scorer: Scorer) -> None:
         """Add one more term to every pattern's margin."""
 
+    def holding(self, statistics: Measure) -> AbstractContextManager["Passes"]:
+        """Passes over blocks whose ``statistics`` are computed once, by the given function."""
+
 
 class Trainer(Protocol):
     """A training algorithm. A model is a small table, made of parts that train independently."""
@@ -97,23 +75,24 @@ def run_training(trainer: Trainer, counts: PatternCounts) -> DataFrame:
     """The rows of the trained model; there are none if there is nothing to train on."""
     if counts.fits_in_task:
         return _train_in_tasks(trainer, counts)
-    parts = [trainer.model_schema.empty_table()]
+    spark, parts = counts.table.sparkSession, [trainer.model_schema.empty_table()]
     if not counts.table.isEmpty():
         with ClusterPasses(counts) as passes:
-            parts += [trainer.train(passes, part) for part in range(trainer.n_parts)]
-    return counts.table.sparkSession.createDataFrame(pa.concat_tables(parts).combine_chunks())
+            steps = [partial(trainer.train, passes, part) for part in range(trainer.n_parts)]
+            parts += side_by_side(spark, steps)
+    return spark.createDataFrame(pa.concat_tables(parts).combine_chunks())
 
 
 def label_totals(passes: Passes) -> np.ndarray:
     """The number of negative and of positive rows."""
-    return passes.total(lambda block: block.counts.sum(axis=1), 2)
+    return passes.total(lambda block: block.counts.sum(axis=1))
 
 
 def _train_in_tasks(trainer: Trainer, counts: PatternCounts) -> DataFrame:
-    features, bins = counts.features, counts.bins
+    features, n_buckets = counts.features, BUCKETS_PER_PASS.of(counts.table.sparkSession)
 
     def train_part(key: tuple, patterns: pa.Table) -> pa.Table:
-        return trainer.train(TaskPasses(Block.of(0, patterns, features), bins), key[0].as_py())
+        return trainer.train(TaskPasses(patterns, features, n_buckets), key[0].as_py())
 
     part = F.explode(F.sequence(F.lit(0), F.lit(trainer.n_parts - 1)))
     parts = counts.table.withColumn("_part", part).repartitionById(trainer.n_parts, "_part")
@@ -121,76 +100,148 @@ def _train_in_tasks(trainer: Trainer, counts: PatternCounts) -> DataFrame:
 
 
 class TaskPasses:
-    """Passes over the one block that a task holds. Unless told otherwise, each value is a bin."""
+    """Passes over the one block that a task holds."""
 
-    def __init__(self, block: Block, bins: FeatureBins | None):
-        distinct = [np.unique(row) for row in block.values]
-        self.n_features = len(distinct)
-        self.bins = bins or FeatureBins.of(distinct, distinct)
-        self._block = block
+    def __init__(self, patterns: pa.Table, features: tuple[str, ...], n_buckets: int):
+        self.bins = FeatureBins.of(least_values([value_array(patterns, features)]))
+        self._block = Block.of(patterns, features, self.bins)
+        self.n_features, self.n_patterns = self._block.values.shape
+        self.n_buckets = n_buckets
 
-    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
+    def total(self, measure: Measure, merge: Merge = sum) -> Any:
         return measure(self._block)
 
     def add_to_margin(self, scorer: Scorer) -> None:
         self._block.margin += scorer(self._block.values)
 
+    @contextmanager
+    def holding(self, statistics: Measure) -> Iterator["TaskPasses"]:
+        self._block.statistics = statistics(self._block)
+        yield self
+
 
 class ClusterPasses:
     """Passes over blocks that are cached across the cluster and backed by a checkpoint.
 
-    New margin terms are applied on the fly and now and then folded into a new checkpoint, so a
-    pass costs the same late in training as early, and a lost executor only rereads its blocks.
+    What never changes is checkpointed once. New margin terms are applied on the fly, and now and
+    then the margins alone are checkpointed, partitioned like the blocks. So a pass costs the same
+    late in training as early, and a lost executor only rereads its blocks.
     """
 
     def __init__(self, counts: PatternCounts):
         spark, features = counts.table.sparkSession, counts.features
-        n_blocks = math.ceil(counts.n_patterns / PATTERNS_PER_TASK.of(spark))
-        self.n_features = len(features)
-        self.bins = counts.bins
+        n_full_blocks = counts.n_patterns / PATTERNS_PER_TASK.of(spark)
+        n_small_blocks = math.ceil(n_full_blocks / _SMALLEST_BLOCK_SHARE)
         self._n_partitions = max(
-            min(n_blocks, spark.sparkContext.defaultParallelism),
-            math.ceil(n_blocks / _BLOCKS_PER_PARTITION),
+            min(n_small_blocks, spark.sparkContext.defaultParallelism),
+            math.ceil(n_full_blocks / _BLOCKS_PER_PARTITION),
         )
+        n_blocks = math.ceil(n_full_blocks / self._n_partitions) * self._n_partitions
+        self.n_features, self.n_patterns = len(features), counts.n_patterns
+        self.n_buckets = BUCKETS_PER_PASS.of(spark)
 
-        def pack(key: tuple, patterns: pa.Table) -> pa.Table:
-            return pa.table(Block.of(key[0].as_py(), patterns, features).pack())
+        def values_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+            return (least_values([value_array(batch, features)]) for batch in batches)
+
+        table = counts.table.coalesce(self._n_partitions)
+        self.bins = bins = FeatureBins.of(self._merged(table, values_of, least_values))
 
-        number = F.pmod(F.xxhash64(*features), F.lit(n_blocks)).cast("int")
-        spread = counts.table.withColumn("_block", number)
-        spread = spread.repartitionById(self._n_partitions, "_block").groupBy("_block")
-        self._blocks = checkpointed(spread.applyInArrow(pack, _PACKED_SCHEMA)).persist()
+        def pack(key: tuple, patterns: pa.Table) -> pa.Table:
+            constants = pickle.dumps(Block.of(patterns, features, bins).constants)
+            return pa.table({"_block": pa.array([key[0]]), "constants": [constants]})
+
+        number = F.pmod(F.xxhash64(*map(feature_value, features)), F.lit(n_blocks)).cast("int")
+        spread = self._by_block(counts.table.withColumn("_block", number)).groupBy("_block")
+        packed = checkpointed(spread.applyInArrow(pack, "_block int, constants binary"))
+        self._blocks = self._constants = self._by_block(packed).persist()
+        self._margins: DataFrame | None = None
         self._scorers: list[Scorer] = []
 
     def __enter__(self) -> "ClusterPasses":
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self._replace_margins(None)
+        self._constants.unpersist()
 
-    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
+    def total(self, measure: Measure, merge: Merge = sum) -> Any:
         scorers = self._scorers
 
-        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum(map(measure, Block.unpack(batches, scorers)), np.zeros(size))
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"slot": slots, "sum": sums[slots]})
+        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator:
+            return (measure(_unpacked(row, scorers)) for row in _rows(batches))
 
-        sums = self._blocks.mapInArrow(measure_partition, "slot bigint, sum double")
-        if self._n_partitions * size > _MAX_COLLECTED_SUMS:
-            sums = sums.groupBy("slot").agg(F.sum("sum").alias("sum"))
-        found = sums.toArrow()
-        return np.bincount(found["slot"].to_numpy(), found["sum"].to_numpy(), size)
+        return self._merged(self._blocks, measure_blocks, merge)
 
     def add_to_margin(self, scorer: Scorer) -> None:
-        self._scorers.append(scorer)
-        if len(self._scorers) < _SCORERS_PER_CHECKPOINT:
-            return
-        outdated, scorers = self._blocks, self._scorers
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(Block.pack, Block.unpack(batches, scorers))
-
-        self._blocks = checkpointed(outdated.mapInArrow(update, _PACKED_SCHEMA)).persist()
-        self._scorers = []
-        outdated.unpersist()
+        self._scorers = [*self._scorers, scorer]
+        if len(self._scorers) == _SCORERS_PER_CHECKPOINT:
+            margins = checkpointed(self._derived("_block", "margin", lambda block: block.margin))
+            self._replace_margins(self._by_block(margins).persist())
+            self._blocks = self._constants.join(self._margins.hint("shuffle_hash"), "_block")
+            self._scorers = []
+
+    @contextmanager
+    def holding(self, statistics: Measure) -> Iterator["ClusterPasses"]:
+        view = copy.copy(self)
+        with cached(self._derived("constants", "statistics", statistics)) as view._blocks:
+            view._scorers = []
+            yield view
+
+    def _by_block(self, frame: DataFrame) -> DataFrame:
+        return frame.repartitionById(self._n_partitions, "_block")
+
+    def _replace_margins(self, margins: DataFrame | None) -> None:
+        if self._margins is not None:
+            self._margins.unpersist()
+        self._margins = margins
+
+    def _derived(self, kept: str, name: str, compute: Measure) -> DataFrame:
+        """One of the blocks' columns, and beside it something computed from each block."""
+        scorers, schema = self._scorers, StructType([self._blocks.schema[kept]])
+
+        def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                result = pickle.dumps(compute(_unpacked(row, scorers)))
+                yield pa.record_batch({kept: row[kept], name: [result]})
+
+        return self._blocks.mapInArrow(derive, schema.add(name, BinaryType()))
+
+    def _merged(self, frame: DataFrame, results_of: Callable[..., Iterable], merge: Merge) -> Any:
+        """Merge each partition's results, and then those of the partitions, a few at a time."""
+        partials = frame.mapInArrow(partial(_merge_partition, results_of, merge), _RESULT)
+        n_partials = self._n_partitions
+        while n_partials > _RESULTS_PER_MERGE:
+            n_partials = math.ceil(n_partials / _RESULTS_PER_MERGE)
+            partials = (
+                partials.withColumn("source", F.spark_partition_id())
+                .repartitionById(n_partials, "source")
+                .sortWithinPartitions("source")
+                .mapInArrow(partial(_merge_partition, _earlier_results, merge), _RESULT)
+            )
+        return merge([pickle.loads(row.result) for row in partials.collect()])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
+
+
+def _unpacked(row: pa.RecordBatch, scorers: list[Scorer]) -> Block:
+    """A block with its margin brought up to date."""
+    fields = {it: pickle.loads(row[it][0].as_buffer()) for it in row.column_names if it != "_block"}
+    block = Block(*fields.pop("constants"), **fields)
+    block.margin = sum((scorer(block.values) for scorer in scorers), block.margin)
+    return block
+
+
+def _earlier_results(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    return (pickle.loads(row["result"][0].as_buffer()) for row in _rows(batches))
+
+
+def _merge_partition(
+    results_of: Callable[..., Iterable], merge: Merge, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    merged = None
+    for result in results_of(batches):
+        merged = result if merged is None else merge([merged, result])
+    if merged is not None:
+        yield pa.record_batch({"result": [pickle.dumps(merged)]})

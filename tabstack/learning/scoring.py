@@ -22,8 +22,8 @@ def with_scores(
 ) -> DataFrame:
     """Add an array column with every scorer's score for the row.
 
-    With ``by_pattern`` only the distinct feature patterns go through the models, and the rows get
-    their scores from a broadcast join without leaving the JVM. If the patterns turn out to be too
+    With ``by_pattern`` only the distinct feature patterns go through the models, once, and the rows
+    get their scores from a broadcast join within the JVM. If the patterns turn out to be too
     many to broadcast, or the rows are a stream, each row is scored where it lies, in Arrow batches.
     """
 
@@ -41,12 +41,14 @@ def with_scores(
                 n_patterns // _PATTERNS_PER_SCORING_TASK + 1,
                 rows.sparkSession.sparkContext.defaultParallelism,
             )
-            scored = patterns.repartition(n_tasks, *keys).withColumn(name, scores)
+            scored = checkpointed(patterns.repartition(n_tasks, *keys).withColumn(name, scores))
             return keyed.join(F.broadcast(scored), list(keys), "left").drop(*keys)
     return keyed.withColumn(name, scores).drop(*keys)
 
 
-def array_per_row(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
+def array_per_row(
+    function: Callable[[np.ndarray], np.ndarray], columns: Sequence[Column | str]
+) -> Column:
     """Apply a function from [column, row] to [output, row] arrays; each row gets its outputs."""
 
     @F.arrow_udf("array<double>")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.util import (
@@ -15,15 +16,19 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from tabstack.concurrency import side_by_side
-from tabstack.learning.out_of_fold import FoldModels, fit_fold_models
-from tabstack.operators.folds import with_folds
+from tabstack.learning.base import PatternLearner
+from tabstack.learning.counts import PatternCounts
+from tabstack.learning.out_of_fold import Committee, FoldModels, fit_fold_models, seeded
+from tabstack.operators.folds import with_folds, with_stratified_folds
+from tabstack.params import described
 
 
 class Stack(Estimator):
     """Fits the base learners fold by fold, and the final learner on their out-of-fold votes.
 
     The final learner finds each base learner's vote in a column of that learner's name. The folds
-    are contiguous in ``order``; ``seed`` and ``store`` are as for :func:`fit_fold_models`.
+    are contiguous in ``order``, within each label if ``stratify_by`` names the label column. Every
+    learner gets the ``seed``, and ``store`` is as for :func:`fit_fold_models`.
     """
 
     def __init__(
@@ -34,28 +39,66 @@ class Stack(Estimator):
         n_folds: int = 5,
         seed: int = 0,
         store: str | None = None,
+        stratify_by: str | None = None,
     ):
         super().__init__()
-        self.base = base
-        self.final = final
+        self.base = {name: seeded(learner, seed) for name, learner in base.items()}
+        self.final = seeded(final, seed)
         self.order = order
         self.n_folds = n_folds
         self.seed = seed
         self.store = store
+        self.stratify_by = stratify_by
 
-    def _fit(self, dataset: DataFrame) -> "StackModel":
-        folded = with_folds(dataset, self.order, self.n_folds)
+    def with_folds(self, dataset: DataFrame) -> DataFrame:
+        if self.stratify_by:
+            return with_stratified_folds(dataset, self.stratify_by, self.order, self.n_folds)
+        return with_folds(dataset, self.order, self.n_folds)
+
+    def fit_folded(self, folded: DataFrame) -> "StackModel":
+        """Fit on the result of :meth:`with_folds`."""
         base = fit_fold_models(self.base, folded, self.n_folds, self.seed, self.store)
-        return StackModel(base, self.final.fit(base.vote(folded)))
+        return StackModel(base, self._fit_final(base, folded), self._design())
+
+    def _fit(self, dataset: DataFrame) -> "StackModel":
+        return self.fit_folded(self.with_folds(dataset))
+
+    def _fit_final(self, base: FoldModels, folded: DataFrame) -> Transformer:
+        """Where possible, the votes are counted from the first level's counts, not the rows."""
+        final, first = self.final, next(iter(self.base.values()))
+        if base.counts and isinstance(final, PatternLearner):
+            votes = final.get("inputCols")
+            if set(votes) <= set(self.base) and final.get("labelCol") == first.get("labelCol"):
+                voted = base.vote(base.counts.table)
+                return final.fit_counts(PatternCounts.of_counted(voted, votes))
+        return final.fit(base.vote(folded))
+
+    def _design(self) -> dict[str, Any]:
+        return {
+            "base": {name: described(learner) for name, learner in self.base.items()},
+            "final": described(self.final),
+            "order": list(self.order),
+            "n_folds": self.n_folds,
+            "seed": self.seed,
+            "stratify_by": self.stratify_by,
+        }
 
 
 class StackModel(Model, MLReadable, MLWritable):
-    """Gives new rows the mean vote of each learner's fold models, and then the final prediction."""
+    """Gives new rows the mean vote of each learner's fold models, and then the final prediction.
+
+    ``design`` records the arguments of the stack that was fitted, and is saved with it.
+    """
 
-    def __init__(self, base: FoldModels, final: Transformer):
+    def __init__(self, base: FoldModels, final: Transformer, design: Mapping[str, Any]):
         super().__init__()
         self.base = base
         self.final = final
+        self.design = design
+
+    def out_of_fold(self, folded: DataFrame) -> DataFrame:
+        """Like ``transform``, but a row with a fold gets the votes of the models that lack it."""
+        return self.final.transform(self.base.vote(folded))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.final.transform(self.base.vote(dataset, fold=None))
@@ -74,26 +117,33 @@ class _StackWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        base = self.model.base.by_learner
-        saves = [partial(self.model.final.save, f"{path}/final")] + [
-            partial(model.save, f"{path}/base/{name}/{fold}")
-            for name, models in base.items()
-            for fold, model in enumerate(models)
-        ]
+        parts, committees = {"final": self.model.final}, []
+        for name, models in self.model.base.by_learner.items():
+            if isinstance(models, Committee):
+                committees.append(name)
+                parts[f"base/{name}"] = models
+            else:
+                parts |= {f"base/{name}/{fold}": model for fold, model in enumerate(models)}
+        saves = [partial(model.save, f"{path}/{part}") for part, model in parts.items()]
         side_by_side(self.sparkSession, saves)
-        layout = {"foldsByLearner": {name: len(models) for name, models in base.items()}}
+        layout = {"design": self.model.design, "committees": committees}
         DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, layout)
 
 
 class _StackReader(MLReader):
     def load(self, path: str) -> StackModel:
         spark = self.sparkSession
+        layout = DefaultParamsReader.loadMetadata(path, spark)
+        design = layout["design"]
 
         def load_part(part: str) -> Transformer:
             return DefaultParamsReader.loadParamsInstance(f"{path}/{part}", spark)
 
-        base = {
-            name: side_by_side(spark, [partial(load_part, f"base/{name}/{k}") for k in range(n)])
-            for name, n in DefaultParamsReader.loadMetadata(path, spark)["foldsByLearner"].items()
-        }
-        return StackModel(FoldModels(base), load_part("final"))
+        def load_learner(name: str) -> Committee | list[Transformer]:
+            if name in layout["committees"]:
+                return load_part(f"base/{name}")
+            folds = range(design["n_folds"])
+            return side_by_side(spark, [partial(load_part, f"base/{name}/{k}") for k in folds])
+
+        base = side_by_side(spark, [partial(load_learner, name) for name in design["base"]])
+        return StackModel(FoldModels(dict(zip(design["base"], base))), load_part("final"), design)

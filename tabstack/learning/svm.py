@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabstack.learning.base import PatternLearner, PatternModel
-from tabstack.learning.counts import NEGATIVES, POSITIVES, PatternCounts, feature_value
-from tabstack.learning.passes import Block, Passes, Scorer, label_totals
+from tabstack.learning.blocks import Block
+from tabstack.learning.counts import MISSING, NEGATIVES, POSITIVES, PatternCounts, known_value
+from tabstack.learning.passes import Passes, Scorer, label_totals
 from tabstack.params import Stage, param
 
 _SMOOTHING_LEVELS = [4.0**-level for level in range(20)]
 _STEP_LENGTHS = [2.0**-halving for halving in range(40)]
 _MAX_STEPS_PER_LEVEL = 100
+_REFUSAL = "a linear SVM cannot weigh a missing feature: fill it, or set missingValue"
 
 
 class _Point(NamedTuple):
@@ -34,9 +36,19 @@ class _Point(NamedTuple):
     hessian: np.ndarray
 
 
-def _smoothed_hinge(coefficients: np.ndarray, smoothing: float, block: Block) -> np.ndarray:
+def _filled(values: np.ndarray, missing_value: float | None) -> np.ndarray:
+    if not (is_missing := values == MISSING).any():
+        return values
+    if missing_value is None:
+        raise ValueError(_REFUSAL)
+    return np.where(is_missing, missing_value, values)
+
+
+def _smoothed_hinge(
+    coefficients: np.ndarray, smoothing: float, missing_value: float | None, block: Block
+) -> np.ndarray:
     """A block's loss, duality gap, gradient and flattened hessian, in one array."""
-    inputs = np.vstack([block.values, np.ones(block.values.shape[1])])
+    inputs = np.vstack([_filled(block.values, missing_value), np.ones(block.values.shape[1])])
     signs = np.array([[-1.0], [1.0]])
     shortfall = 1 - signs * (coefficients @ inputs)
     root = np.hypot(shortfall, smoothing)
@@ -55,6 +67,7 @@ class _SvmTrainer:
 
     cost: float
     tolerance: float
+    missing_value: float | None
 
     def train(self, passes: Passes, part: int) -> pa.Table:
         negatives, positives = label_totals(passes)
@@ -92,8 +105,8 @@ class _SvmTrainer:
 
     def _evaluate(self, passes: Passes, smoothing: float, coefficients: np.ndarray) -> _Point:
         n = len(coefficients)
-        measure = partial(_smoothed_hinge, coefficients, smoothing)
-        sums = self.cost * passes.total(measure, 2 + n + n * n)
+        measure = partial(_smoothed_hinge, coefficients, smoothing, self.missing_value)
+        sums = self.cost * passes.total(measure)
         (loss, gap), gradient, hessian = np.split(sums, [2, 2 + n])
         is_weight = np.arange(n) < n - 1
         weights = coefficients * is_weight
@@ -106,12 +119,13 @@ class _SvmTrainer:
         )
 
 
-class _HasCost(Stage):
+class _SvmParams(Stage):
     cost = param("cost", "C, the weight of the summed hinge loss", TypeConverters.toFloat)
-    defaults = {"cost": 1.0}
+    missingValue = param("missingValue", "what a missing feature counts as; None refuses it")
+    defaults = {"cost": 1.0, "missingValue": None}
 
 
-class LinearSvmModel(_HasCost, PatternModel):
+class LinearSvmModel(_SvmParams, PatternModel):
     """The score is the intercept plus the weighted features, computed as a plain column."""
 
     def coefficients(self) -> tuple[list[float], float]:
@@ -121,7 +135,8 @@ class LinearSvmModel(_HasCost, PatternModel):
         return [0.0] * len(self.get("inputCols")), 0.0
 
     def scorer(self) -> Scorer:
-        return partial(_linear_score, *self.coefficients())
+        coefficients, missing_value = self.coefficients(), self.get("missingValue")
+        return lambda values: _linear_score(*coefficients, _filled(values, missing_value))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns(self.outputs(self._score()))
@@ -147,7 +162,10 @@ class LinearSvmModel(_HasCost, PatternModel):
         return summary.where("has_both_labels").drop("has_both_labels")
 
     def _score(self) -> Column:
-        return _linear_score(*self.coefficients(), map(feature_value, self.get("inputCols")))
+        missing_value = self.get("missingValue")
+        stand_in = F.raise_error(_REFUSAL) if missing_value is None else F.lit(missing_value)
+        values = [F.coalesce(known_value(name), stand_in) for name in self.get("inputCols")]
+        return _linear_score(*self.coefficients(), values)
 
 
 def _linear_score(weights: list[float], intercept: float, features):
@@ -155,7 +173,7 @@ def _linear_score(weights: list[float], intercept: float, features):
     return sum((weight * feature for weight, feature in zip(weights, features)), intercept)
 
 
-class LinearSvm(_HasCost, PatternLearner):
+class LinearSvm(_SvmParams, PatternLearner):
     """Minimizes half the squared weights plus ``cost`` times the hinge loss of every row."""
 
     model_type = LinearSvmModel
@@ -164,4 +182,4 @@ class LinearSvm(_HasCost, PatternLearner):
     defaults = {"tolerance": 1e-5}
 
     def trainer(self) -> _SvmTrainer:
-        return _SvmTrainer(self.get("cost"), self.get("tolerance"))
+        return _SvmTrainer(self.get("cost"), self.get("tolerance"), self.get("missingValue"))

@@ -1,22 +1,26 @@
-"""Growing decision trees level by level from histograms, for all tree learners alike.
+"""Growing decision trees level by level, for all tree learners alike.
 
-One pass sums each pattern's statistics by node, feature and bin; the splits of a whole level are
-then read off the running totals. The learners differ only in their :class:`TreeRule`.
+One pass sums each pattern's statistics by node and feature value, and
+:mod:`tabstack.learning.splits` finds the splits of the whole level in those sums. The learners
+differ only in their :class:`tabstack.learning.rules.TreeRule`.
+
+A missing value counts as less than every other, so it goes left, and a threshold of minus infinity
+separates just the missing values.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tabstack.learning.counts import FeatureBins
-from tabstack.learning.passes import Block, Passes
-
-MAX_DEPTH = 12
+from tabstack.learning.blocks import Block
+from tabstack.learning.buckets import Buckets, Ranges
+from tabstack.learning.counts import MISSING
+from tabstack.learning.passes import Passes
+from tabstack.learning.rules import TreeRule
+from tabstack.learning.splits import BucketSearch, HistogramSearch, below, first_ranges
 
 # One row per tree. Inner nodes are listed level by level; one that does not split has an infinite
 # threshold, which sends every row left. A row goes right if its value exceeds the threshold.
@@ -30,53 +34,12 @@ TREE_SCHEMA = pa.schema(
     }
 )
 
-# Splits this close in relative merit tie, so the order of a floating-point sum decides nothing.
-_TIE_TOLERANCE = 1e-12
 _TREES_PER_STEP = 50
 
 # One random generator per tree, so that a tree does not depend on those grown beside it.
 _Generators = list[np.random.Generator]
 
 
-@dataclass(frozen=True, kw_only=True)
-class TreeRule:
-    """What a learner sums, and how it judges the sums. Their first axis is the statistic."""
-
-    n_statistics: ClassVar[int]
-
-    n_trees: int
-    max_depth: int
-    seed: int = 0
-    min_leaf_weight: float = 0
-    features_per_tree: int | None = None
-    features_per_node: int | None = None
-    random_thresholds: bool = False
-
-    def __post_init__(self):
-        if self.n_trees < 1:
-            raise ValueError(f"at least one tree is needed, not {self.n_trees}")
-        if not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"the depth must be between 1 and {MAX_DEPTH}, not {self.max_depth}")
-
-    def statistics(self, block: Block, tree_no: int) -> Sequence[np.ndarray]:
-        """What each pattern adds to the sums. The first is its weight, 0 if it is not sampled."""
-        raise NotImplementedError
-
-    def merit(self, sums: np.ndarray) -> np.ndarray:
-        """How good a leaf these rows would make; a split gains the merit that its sides add."""
-        raise NotImplementedError
-
-    def should_split(self, sums: np.ndarray, gain: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
-
-    def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
-
-    def row_rng(self, block: Block, tree_no: int) -> np.random.Generator:
-        """Seeded by tree and block, so every pass and every retry samples the same rows."""
-        return np.random.default_rng([self.seed, tree_no, block.number + 1])
-
-
 class Trees(NamedTuple):
     """Equally deep trees as [tree, node] arrays, laid out as in ``TREE_SCHEMA``."""
 
@@ -125,8 +88,8 @@ class _Level(NamedTuple):
 
 
 def grow(passes: Passes, rule: TreeRule, numbers: range) -> Grown:
-    """Grow the numbered trees side by side, with one pass over the data per level."""
-    bins, n_trees = passes.bins, len(numbers)
+    """Grow the numbered trees side by side, sharing each pass over the data."""
+    n_trees = len(numbers)
     rngs = [np.random.default_rng([rule.seed, tree_no]) for tree_no in numbers]
     usable = np.ones((passes.n_features, n_trees), bool)
     if rule.features_per_tree:
@@ -134,20 +97,19 @@ def grow(passes: Passes, rule: TreeRule, numbers: range) -> Grown:
 
     levels: list[_Level] = []
     # Empty nodes divide 0 by 0; their results are masked out.
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with passes.holding(partial(rule.statistics, numbers)) as held, np.errstate(all="ignore"):
         while len(levels) < rule.max_depth and usable.any():
-            shape = (rule.n_statistics, *bins.low.shape, n_trees << len(levels))
-            sums = passes.total(partial(_histogram, rule, bins, numbers, levels), math.prod(shape))
-            level, leaf_sums = _choose_splits(sums.reshape(shape), usable, rule, bins, rngs)
+            search = _start_search(held, rule, levels, usable)
+            level, leaf_sums = _choose_splits(search, usable, rule, rngs)
             levels.append(level)
             usable = (usable & (level.threshold < np.inf)).repeat(2, axis=1)
-        leaf = np.where(leaf_sums[0] > 0, rule.leaf_value(leaf_sums), 0).reshape(n_trees, -1)
+        leaf = np.where(rule.weight(leaf_sums) > 0, rule.leaf_value(leaf_sums), 0)
 
     feature, threshold, gain = (
         np.concatenate([nodes.reshape(n_trees, -1) for nodes in by_level], axis=1)
         for by_level in zip(*levels)
     )
-    return Grown(numbers, Trees(feature, threshold, leaf), gain, leaf_sums)
+    return Grown(numbers, Trees(feature, threshold, leaf.reshape(n_trees, -1)), gain, leaf_sums)
 
 
 def tree_table(batches: Sequence[Grown], depth: int) -> pa.Table:
@@ -173,74 +135,93 @@ def _descend(
     return 2 * node + (tested > threshold.take(node))
 
 
-def _histogram(
-    rule: TreeRule, bins: FeatureBins, numbers: range, levels: list[_Level], block: Block
-) -> np.ndarray:
-    """A block's sums by [statistic, bin, feature, node], below the levels chosen so far."""
-    memo, (n_features, n_patterns) = block.memo, block.values.shape
-    if "cell" not in memo:
-        memo["cell"] = bins.index(block.values) * n_features + np.arange(n_features)[:, None]
-    if memo.get("numbers") != numbers:
-        weights = np.hstack([rule.statistics(block, tree_no) for tree_no in numbers], dtype=float)
-        roots = np.arange(len(numbers))[:, None].repeat(n_patterns, axis=1)
-        memo.update(numbers=numbers, weights=np.tile(weights, n_features), node=roots, depth=0)
+def _start_search(
+    passes: Passes, rule: TreeRule, levels: list[_Level], usable: np.ndarray
+) -> HistogramSearch:
+    """Make the first pass of the level below those chosen so far."""
+    bins, n_bins = passes.bins, len(passes.bins.values)
+    wide = usable & bins.is_wide[:, None]
+    if not wide.any():
+        return HistogramSearch(rule, bins, passes.total(partial(_histogram, n_bins, levels)))
+
+    def merge_tallies(tallies: list[tuple]) -> tuple:
+        return tuple(Buckets.merged(tallies))
+
+    def measure_both(block: Block) -> tuple:
+        return _histogram(n_bins, levels, block), _tally(rule, levels, lanes, block)
+
+    def merge_both(results: list[tuple]) -> tuple:
+        histograms, tallies = zip(*results)
+        return sum(histograms), merge_tallies(tallies)
+
+    def tally(ranges: Ranges) -> Buckets:
+        return Buckets(*passes.total(partial(_tally, rule, levels, ranges), merge_tallies))
+
+    n_terms = passes.n_patterns * wide.any(axis=1).sum() * (wide.shape[1] >> len(levels))
+    lanes = first_ranges(wide, rule, n_terms, passes.n_buckets)
+    sums, buckets = passes.total(measure_both, merge_both)
+    return BucketSearch(rule, bins, sums, lanes, Buckets(*buckets), tally, passes.n_buckets)
+
+
+def _nodes(levels: list[_Level], block: Block) -> np.ndarray:
+    """By [tree, pattern], the node below the levels chosen so far."""
+    memo = block.memo
+    if memo.get("statistics") is not block.statistics:
+        _, n_trees, n_patterns = block.statistics.shape
+        roots = np.arange(n_trees)[:, None].repeat(n_patterns, axis=1)
+        memo.update(statistics=block.statistics, terms=None, node=roots, depth=0)
     for level in levels[memo["depth"] :]:
         memo["node"] = _descend(memo["node"], level.feature, level.threshold, block.values)
     memo["depth"] = len(levels)
+    return memo["node"]
+
 
-    n_nodes = len(numbers) << len(levels)
-    slots = ((memo["cell"] * n_nodes)[:, None] + memo["node"]).ravel()
-    return np.concatenate([np.bincount(slots, w, bins.low.size * n_nodes) for w in memo["weights"]])
+def _histogram(n_bins: int, levels: list[_Level], block: Block) -> np.ndarray:
+    """A block's sums by [statistic, bin, feature, node]."""
+    memo, node, n_features = block.memo, _nodes(levels, block), len(block.values)
+    if "cell" not in memo:
+        memo["cell"] = block.bins.astype(np.intp) * n_features + np.arange(n_features)[:, None]
+    if memo["terms"] is None:
+        memo["terms"] = np.tile(block.statistics.reshape(-1, node.size), n_features)
+
+    n_nodes = len(node) << len(levels)
+    slots = ((memo["cell"] * n_nodes)[:, None] + node).ravel()
+    sums = [np.bincount(slots, terms, n_bins * n_features * n_nodes) for terms in memo["terms"]]
+    return np.concatenate(sums).reshape(-1, n_bins, n_features, n_nodes)
+
+
+def _tally(rule: TreeRule, levels: list[_Level], ranges: Ranges, block: Block) -> tuple:
+    return tuple(Buckets.tally(rule, ranges, block, _nodes(levels, block)))
 
 
 def _choose_splits(
-    sums: np.ndarray, usable: np.ndarray, rule: TreeRule, bins: FeatureBins, rngs: _Generators
+    search: HistogramSearch, usable: np.ndarray, rule: TreeRule, rngs: _Generators
 ) -> tuple[_Level, np.ndarray]:
-    """Each node's best split, and the sums in its two children. Cut b sends bins 0 to b left."""
-    occupied = sums[0] > 0
-    left = sums.cumsum(axis=1)
-    total, left = left[:, -1, 0], left[:, :-1]
-    right = sums[:, :0:-1].cumsum(axis=1)[:, ::-1]
+    """Each node's best split, and the sums in its two children.
 
-    # The candidates: cuts of the node's sampled features that leave enough weight on both sides.
+    Of splits that tie, that of the earliest feature wins, and then the lowest. Its threshold is the
+    drawn one, or else midway between the neighbouring values that occur in the node.
+    """
     if rule.features_per_node:
-        usable = _sample(usable & (occupied.sum(axis=0) > 1), rule.features_per_node, rngs)
-    if rule.random_thresholds:
-        drawn = _draw_thresholds(occupied, bins, rngs)
-        cuts = (bins.low[:-1, :, None] <= drawn) & (drawn < bins.low[1:, :, None])
-    else:
-        cuts = occupied[:-1]
-    smaller_side = np.minimum(left[0], right[0])
-    allowed = usable & cuts & (smaller_side > 0) & (smaller_side >= rule.min_leaf_weight)
-
-    # The winner: the first candidate that ties with the best.
-    nodes = np.arange(total.shape[1])
-    merit = np.where(allowed, rule.merit(left) + rule.merit(right), -np.inf).reshape(-1, len(nodes))
-    best = merit.max(axis=0)
-    cut, feature = np.divmod((merit >= best - _TIE_TOLERANCE * abs(best)).argmax(0), len(usable))
+        usable = _sample(usable & search.varying(), rule.features_per_node, rngs)
+    drawn = _draw_thresholds(*search.ends(), rngs) if rule.random_thresholds else None
+    merits, total = search.best_merits(usable, drawn), search.total
+    best = merits.max(axis=0)
+    floor = best - rule.tie_margin(total, best)
+    feature = (merits >= floor).argmax(axis=0)
+    threshold, left, right = search.first_cuts(feature, floor)
+    if drawn is not None:
+        threshold = drawn[feature, np.arange(len(feature))]
     gain = best - rule.merit(total)
     splits = np.isfinite(best) & rule.should_split(total, gain)
 
-    # Its threshold: the drawn one, or else midway to the next value that occurs in the node.
-    if rule.random_thresholds:
-        threshold = np.maximum(drawn[feature, nodes], bins.high[cut, feature])
-    else:
-        beyond = occupied[:, feature, nodes] & (np.arange(len(occupied))[:, None] > cut)
-        next_value = bins.low[beyond.argmax(axis=0), feature]
-        threshold = _below((bins.high[cut, feature] + next_value) / 2, next_value)
-
-    children = np.empty((len(sums), 2 * len(nodes)))
-    children[:, 0::2] = np.where(splits, left[:, cut, feature, nodes], total)
-    children[:, 1::2] = np.where(splits, right[:, cut, feature, nodes], 0)
+    children = np.empty((len(total), 2 * len(feature)))
+    children[:, 0::2] = np.where(splits, left, total)
+    children[:, 1::2] = np.where(splits, right, 0)
     gain = np.where(splits, np.maximum(gain, 0), 0)
     return _Level(feature, np.where(splits, threshold, np.inf), gain), children
 
 
-def _below(threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """The threshold, lowered where need be so that the value goes right."""
-    return np.fmin(threshold, np.nextafter(value, -np.inf))
-
-
 def _uniform(rngs: _Generators, shape: tuple[int, int]) -> np.ndarray:
     """Uniform numbers by [feature, node], each from the generator of the node's tree."""
     return np.concatenate([rng.random((shape[0], shape[1] // len(rngs))) for rng in rngs], axis=1)
@@ -252,9 +233,14 @@ def _sample(usable: np.ndarray, n: int, rngs: _Generators) -> np.ndarray:
     return usable & (priority <= np.sort(priority, axis=0)[min(n, len(usable)) - 1])
 
 
-def _draw_thresholds(occupied: np.ndarray, bins: FeatureBins, rngs: _Generators) -> np.ndarray:
-    """By [feature, node], a uniform value between the least and the greatest in the node."""
-    least = np.where(occupied, bins.low[:, :, None], np.inf).min(axis=0)
-    greatest = np.where(occupied, bins.high[:, :, None], -np.inf).max(axis=0)
-    last_bin = np.where(occupied, bins.low[:, :, None], -np.inf).max(axis=0)
-    return _below(least + _uniform(rngs, least.shape) * (greatest - least), last_bin)
+def _draw_thresholds(
+    least: np.ndarray, least_known: np.ndarray, greatest: np.ndarray, rngs: _Generators
+) -> np.ndarray:
+    """By [feature, node], a uniform value between the least and the greatest known in the node.
+
+    Where values are missing, half of the draws separate just those instead.
+    """
+    share = _uniform(rngs, least.shape)
+    share = np.where(least == MISSING, 2 * share - 1, share)
+    drawn = below(least_known * (1 - share) + greatest * share, greatest)
+    return np.where((share >= 0) & (least_known < greatest), np.fmax(drawn, least_known), MISSING)

@@ -1,7 +1,7 @@
 """Limits on how much one task, broadcast or batch may hold.
 
-No limit drops rows: beyond it, an operator spreads its work further. Each is a Spark setting, so it
-can be tuned per cluster or per session.
+No limit drops rows or changes a result, apart from the rounding of sums: beyond it, an operator
+spreads its work further. Each is a Spark setting, so it can be tuned per cluster or per session.
 """
 
 from dataclasses import dataclass
@@ -27,5 +27,8 @@ BUCKETS_PER_SCAN = Limit("spark.tabstack.bucketsPerScan", 4096)
 # The most counted feature patterns that one task trains on.
 PATTERNS_PER_TASK = Limit("spark.tabstack.patternsPerTask", 32_768)
 
+# About how many buckets of feature values one training pass may return; more may take more passes.
+BUCKETS_PER_PASS = Limit("spark.tabstack.bucketsPerPass", 131_072)
+
 # The most files in one micro-batch; a stream works off a larger backlog in several.
 FILES_PER_BATCH = Limit("spark.tabstack.filesPerBatch", 1000)

@@ -5,14 +5,13 @@ belong to no group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabstack.concurrency import side_by_side
 from tabstack.functions.missing import known
-from tabstack.operators.quantiles import APPROXIMATE_ACCURACY, group_medians, median
+from tabstack.operators.quantiles import APPROXIMATE_ACCURACY, group_medians, medians
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -31,9 +30,11 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
 
 def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: the count, mean, sample deviation, exact median, minimum and maximum."""
-    searches = [partial(median, frame, column) for column in columns]
-    medians = dict(zip(columns, side_by_side(frame.sparkSession, searches)))
+    """Per column: the count, mean, sample deviation, exact median, minimum and maximum.
+
+    All columns share the same few scans.
+    """
+    middles = medians(frame, columns)
 
     def describe(column: str) -> dict[str, Column]:
         value = known(frame, column).cast("double")
@@ -41,7 +42,7 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             "n_present": F.count(value),
             "mean_value": F.avg(value),
             "std_value": F.stddev_samp(value),
-            "median_value": F.lit(medians[column]).cast("double"),
+            "median_value": F.lit(middles[column]).cast("double"),
             "min_value": F.min(value),
             "max_value": F.max(value),
         }
@@ -66,6 +67,31 @@ def approximate_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
+def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per pair of columns, in one scan: ``column_a``, ``column_b``, ``n_rows``, ``correlation``.
+
+    Pearson's coefficient is taken over the rows that have both values. It is null if either column
+    is constant among them. Every pair has its row, even without any data.
+    """
+    pairs = list(combinations(columns, 2))
+    values = frame.select(*[known(frame, name).cast("double").alias(name) for name in columns])
+    blank = frame.sparkSession.range(1).select(*[F.lit(None).alias(name) for name in columns])
+    paired = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
+    rows = values.unionByName(blank).select(F.posexplode(paired).alias("pair", "both"))
+
+    is_complete = F.isnotnull("both.a") & F.isnotnull("both.b")
+    a, b = F.when(is_complete, F.col("both.a")), F.when(is_complete, F.col("both.b"))
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    correlation = F.when(varies, coefficient / F.greatest(F.abs(coefficient), F.lit(1.0)))
+    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    return (
+        rows.groupBy("pair")
+        .agg(F.count(a).alias("n_rows"), correlation.alias("correlation"))
+        .select(firsts.alias("column_a"), seconds.alias("column_b"), "n_rows", "correlation")
+    )
+
+
 def present_counts(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key: ``n_rows``, and ``n_<column>`` for the values that each column has."""
     counts = [F.count(known(frame, column)).alias(f"n_{column}") for column in columns]
@@ -87,8 +113,8 @@ def group_summary(frame: DataFrame, key: str, column: str) -> DataFrame:
         F.avg(column).alias("mean"),
         F.min(column).alias("min"),
     )
-    medians = group_medians(values, column, [key])
-    return moments.join(medians, key).select(key, "n", "median", "max", "mean", "min")
+    middles = group_medians(values, column, [key])
+    return moments.join(middles, key).select(key, "n", "median", "max", "mean", "min")
 
 
 def known_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -48,15 +48,8 @@ def values_at_ranks(
     ``ranks_of(n)`` names the wanted ranks among n values, from 0. The result is n and, for each of
     these ranks that exists, the bucket of the values equal to the one at that rank.
     """
-    values = frame.select(known(frame, column).alias("value")).dropna()
-    buckets = _in_order(_tally(values.groupBy(_magnitude(F.col("value")))).collect(), n_below=0)
-    n = sum(bucket.n_inside for bucket in buckets)
-    found = {rank: _holding(rank, buckets) for rank in ranks_of(n) if 0 <= rank < n}
-    while mixed := {bucket for bucket in found.values() if bucket.least < bucket.greatest}:
-        parts = _cut_buckets(values, sorted(mixed))
-        for rank, bucket in found.items():
-            found[rank] = _holding(rank, parts.get(bucket, [bucket]))
-    return n, found
+    values = frame.select(F.lit(0).alias("column"), known(frame, column).alias("value"))
+    return _select(values, 1, ranks_of)[0]
 
 
 def quantiles(
@@ -73,23 +66,18 @@ def quantiles(
         value = known(frame, column).cast("double")
         sketch = F.percentile_approx(value, list(map(float, probabilities)), APPROXIMATE_ACCURACY)
         return frame.agg(sketch).first()[0]
-
-    def neighbours(n: int) -> list[int]:
-        return [side((n - 1) * q) for q in probabilities for side in (math.floor, math.ceil)]
-
-    def interpolate(position: float) -> float:
-        low, high = found[math.floor(position)].least, found[math.ceil(position)].least
-        fraction = position % 1
-        return float(low if low == high else low * (1 - fraction) + high * fraction)
-
-    n, found = values_at_ranks(frame, column, neighbours)
-    return [interpolate((n - 1) * q) for q in probabilities] if n else None
+    return _exact_quantiles(frame, [column], probabilities)[0]
 
 
 def median(frame: DataFrame, column: str) -> float | None:
     """The middle value of a column, or the mean of the two middle ones."""
-    found = quantiles(frame, column, [0.5])
-    return found[0] if found else None
+    return medians(frame, [column])[column]
+
+
+def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The median of each column, all from the same scans."""
+    found = _exact_quantiles(frame, columns, [0.5])
+    return {column: middle and middle[0] for column, middle in zip(columns, found)}
 
 
 def group_medians(
@@ -121,6 +109,45 @@ def group_medians(
         tallies = _tally(inside.groupBy(*by, "n", "n_below", part))
 
 
+def _exact_quantiles(
+    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> list[list[float] | None]:
+    def neighbours(n: int) -> list[int]:
+        return [side((n - 1) * q) for q in probabilities for side in (math.floor, math.ceil)]
+
+    def interpolate(found: dict[int, Bucket], position: float) -> float:
+        low, high = found[math.floor(position)].least, found[math.ceil(position)].least
+        fraction = position % 1
+        return float(low if low == high else low * (1 - fraction) + high * fraction)
+
+    row = F.array(*[known(frame, column).cast("double") for column in columns])
+    values = frame.select(F.posexplode(row).alias("column", "value"))
+    return [
+        [interpolate(found, (n - 1) * q) for q in probabilities] if n else None
+        for n, found in _select(values, len(columns), neighbours)
+    ]
+
+
+def _select(
+    values: DataFrame, n_columns: int, ranks_of: Callable[[int], Iterable[int]]
+) -> list[tuple[int, dict[int, Bucket]]]:
+    """The result of :func:`values_at_ranks` for each numbered ``column`` of a table of values."""
+    values, sizes, found = values.dropna(), [], {}
+    tallies = _tally(values.groupBy("column", _magnitude(F.col("value")))).collect()
+    for column in range(n_columns):
+        buckets = _in_order([tally for tally in tallies if tally.column == column], n_below=0)
+        sizes.append(n := sum(bucket.n_inside for bucket in buckets))
+        found |= {(column, rank): _holding(rank, buckets) for rank in ranks_of(n) if 0 <= rank < n}
+    while mixed := {(column, it) for (column, _), it in found.items() if it.least < it.greatest}:
+        parts = _cut_buckets(values, sorted(mixed))
+        for (column, rank), bucket in found.items():
+            found[column, rank] = _holding(rank, parts.get((column, bucket), [bucket]))
+    return [
+        (n, {rank: bucket for (own, rank), bucket in found.items() if own == column})
+        for column, n in enumerate(sizes)
+    ]
+
+
 def _magnitude(value: Column) -> Column:
     """A bucket number that rises with the value, on a log scale so that it needs no range."""
     doublings = F.log2(F.abs(value.cast("double"))) - _SMALLEST_EXPONENT
@@ -135,18 +162,21 @@ def _part_of_bucket(
     return F.when(n_inside <= n_buckets, share).otherwise(F.floor(share * n_buckets))
 
 
-def _cut_buckets(values: DataFrame, buckets: list[Bucket]) -> dict[Bucket, list[Bucket]]:
-    """The parts of each bucket, from one scan of just the values in these buckets."""
+def _cut_buckets(
+    values: DataFrame, parents: list[tuple[int, Bucket]]
+) -> dict[tuple[int, Bucket], list[Bucket]]:
+    """The parts of each column's given buckets, from one scan of just the values in them."""
     n_buckets, value = BUCKETS_PER_SCAN.of(values.sparkSession), F.col("value")
-    inside = [value.between(bucket.least, bucket.greatest) for bucket in buckets]
+    inside = [(F.col("column") == at) & value.between(it.least, it.greatest) for at, it in parents]
     parent = F.coalesce(*[F.when(is_inside, i) for i, is_inside in enumerate(inside)])
-    least, greatest, n_inside, _ = (F.get(F.lit(list(field)), "parent") for field in zip(*buckets))
+    fields = zip(*[bucket for _, bucket in parents])
+    least, greatest, n_inside, _ = (F.get(F.lit(list(field)), "parent") for field in fields)
     part = _part_of_bucket(value, least, greatest, n_inside, n_buckets)
     values = values.where(reduce(or_, inside)).withColumn("parent", parent)
     tallies = _tally(values.groupBy("parent", part)).collect()
     return {
-        bucket: _in_order([tally for tally in tallies if tally.parent == i], bucket.n_below)
-        for i, bucket in enumerate(buckets)
+        (column, bucket): _in_order([it for it in tallies if it.parent == i], bucket.n_below)
+        for i, (column, bucket) in enumerate(parents)
     }
 
 

@@ -1,5 +1,6 @@
 """Shorthand for declaring ``pyspark.ml`` stages whose settings are saved with them."""
 
+import json
 from collections.abc import Callable
 from typing import Any, ClassVar
 
@@ -28,3 +29,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def settings(self) -> dict[str, Any]:
         """The value of every param that has one, by name."""
         return {key.name: value for key, value in self.extractParamMap().items()}
+
+
+def described(stage: Params) -> dict[str, Any]:
+    """The class and settings of any ``pyspark.ml`` stage, in a form that JSON can hold."""
+    settings = {key.name: value for key, value in stage.extractParamMap().items()}
+    return json.loads(json.dumps({"class": type(stage).__name__, **settings}, default=str))

@@ -52,6 +52,11 @@ def with_features(passengers: DataFrame) -> DataFrame:
     )
 
 
+def coded_as_recorded(passengers: DataFrame) -> DataFrame:
+    """The accepted passengers with their codes, but with no age or fare filled or truncated."""
+    return with_features(with_titles(accepted(passengers)).fillna({"embarked": codes.DEFAULT_PORT}))
+
+
 def without_unknown_fares(passengers: DataFrame) -> DataFrame:
     """The passengers with null in place of the fares that stand for an unknown price."""
     return passengers.withColumn("fare", without_sentinel(F.col("fare"), codes.UNKNOWN_FARE))

@@ -44,6 +44,10 @@ class PassengerFeatures(_FeatureParams, Estimator):
                 lambda: RandomFill.fit(dataset, "age", KEY),
             ],
         )
+        return self.model_of(fare, age)
+
+    def model_of(self, fare: ConstantFill, age: RandomFill) -> "PassengerFeaturesModel":
+        """The recipe with statistics that are already known."""
         age_range = [age.low, age.high, age.fallback]
         return PassengerFeaturesModel(fareMedian=fare.value, ageRange=age_range, **self.settings())
 
@@ -120,11 +124,18 @@ class FeatureTables:
 
 
 def build_feature_tables(
-    train: DataFrame, test: DataFrame, output_dir: str, keys: Sequence[str] = (KEY,)
+    train: DataFrame,
+    test: DataFrame,
+    output_dir: str,
+    keys: Sequence[str] = (KEY,),
+    recipe: PassengerFeaturesModel | None = None,
 ) -> FeatureTables:
-    """Run the standard recipe. Writes features_train, features_test and rejected_passengers."""
+    """Run the standard recipe. Writes features_train, features_test and rejected_passengers.
+
+    The ``keys`` columns are kept as they are. A given ``recipe`` must be one fitted on ``train``.
+    """
     _require_inputs(train, test)
-    model = PassengerFeatures().fit(train)
+    model = recipe or PassengerFeatures().fit(train)
     outputs = (*codes.FEATURES, "age_filled")
     return _write_tables(
         lambda: model.with_fitted_age_range().transform(train).select(*keys, LABEL, *outputs),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tabstack.concurrency import side_by_side
 from tabstack.functions.missing import known
 from tabstack.functions.numeric import truncate
+from tabstack.operators.binning import Bins, fit_quantile_bins
 from tabstack.operators.impute import (
     ConstantFill,
     Fill,
@@ -16,6 +17,34 @@ from tabstack.operators.impute import (
     replace_sentinel,
 )
 from tabstack.passengers import codes, derive
+from tabstack.passengers.tables import KEY
+
+N_FARE_BINS = 4
+
+
+@dataclass(frozen=True)
+class TrainStatistics:
+    """What both the reports and the feature recipe need to know of the training table."""
+
+    fare_quartiles: Bins
+    age_fill: RandomFill
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> "TrainStatistics":
+        fits = [lambda: fare_quartiles(train), lambda: age_fill(train)]
+        return cls(*side_by_side(train.sparkSession, fits))
+
+
+def fare_quartiles(train: DataFrame) -> Bins:
+    return fit_quantile_bins(train, "fare", N_FARE_BINS)
+
+
+def median_fare(quartiles: Bins) -> ConstantFill:
+    return ConstantFill(quartiles.edges[N_FARE_BINS // 2] if quartiles.edges else None)
+
+
+def age_fill(passengers: DataFrame) -> RandomFill:
+    return RandomFill.fit(passengers, "age", KEY, codes.SEED)
 
 
 def with_whole_ages(passengers: DataFrame, fill: RandomFill) -> DataFrame:

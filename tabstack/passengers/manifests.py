@@ -1,19 +1,36 @@
-"""CSV manifests: raw lines in, typed passenger tables and a quarantine out.
+"""CSV manifests: raw lines or files in, typed passenger tables and a quarantine out.
 
-The functions take a table of ``line_id``, ``dataset``, ``file_name``, ``line_no`` and
-``line_text``. Lines of the 'train' dataset carry the label; all others lack it.
+Raw lines are a table of ``line_id``, ``dataset``, ``file_name``, ``line_no`` and ``line_text``.
+Lines of the 'train' dataset carry the label; all others lack it.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstack.concurrency import side_by_side
-from tabstack.passengers.tables import DATASET, TEST_SCHEMA, TRAIN, TRAIN_SCHEMA, stack
+from tabstack.passengers.tables import DATASET, LABEL, TEST, TEST_SCHEMA, TRAIN, TRAIN_SCHEMA, stack
+from tabstack.sources.csv_headers import (
+    Columns,
+    HeaderError,
+    fields_in_order,
+    header_names,
+    read_by_header,
+)
 from tabstack.sources.csv_lines import CsvLayout, read_lines
 from tabstack.sources.sinks import write_table
+from tabstack.workspace import staged
+
+log = logging.getLogger(__name__)
+
+# The names of the training table's columns in a CSV header, in the usual order.
+TRAIN_HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+TRAIN_COLUMNS = dict(zip(TRAIN_HEADER.split(","), TRAIN_SCHEMA))
+TEST_COLUMNS = {name: field for name, field in TRAIN_COLUMNS.items() if field.name != LABEL}
 
 HEADER_PREFIX = "PassengerId,"
 TRAIN_LAYOUT = CsvLayout(TRAIN_SCHEMA, HEADER_PREFIX)
@@ -31,13 +48,13 @@ class ManifestTables:
     malformed: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "ManifestTables":
-        train, test = _by_layout(lines)
-        malformed = TRAIN_LAYOUT.reject(train).unionByName(TEST_LAYOUT.reject(test))
+    def of(cls, judged: DataFrame) -> "ManifestTables":
+        """Split the result of :func:`judge_lines` or :func:`judge_files`."""
+        is_loaded, is_labelled = F.isnull("reason"), F.col(DATASET) == TRAIN
         return cls(
-            TRAIN_LAYOUT.load(train).select("line_id", *FILE, *TRAIN_SCHEMA.names),
-            TEST_LAYOUT.load(test).select("line_id", *FILE, *TEST_SCHEMA.names),
-            malformed.select("line_id", "file_name", "line_no", "reason", "line_text"),
+            judged.where(is_loaded & is_labelled).select("line_id", *FILE, *TRAIN_SCHEMA.names),
+            judged.where(is_loaded & ~is_labelled).select("line_id", *FILE, *TEST_SCHEMA.names),
+            _as_quarantine(judged.where(~is_loaded)),
         )
 
     def by_name(self) -> dict[str, DataFrame]:
@@ -49,13 +66,48 @@ class ManifestTables:
         }
 
 
-def read_manifest_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """The lines of two CSV files, folders or globs. Training lines get the even ids."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed fields or its ``reason``, reading the fields by position."""
+    train, test = _by_layout(lines)
+    return _united([TRAIN_LAYOUT.judge(train), TEST_LAYOUT.judge(test)])
+
+
+def judge_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Like :func:`judge_lines` for two CSV files, folders or globs, matching columns by name.
+
+    Unknown columns are ignored, and a header that lacks or repeats a needed name is an error.
+    Training lines get the even ids.
+    """
+
+    def judged(dataset: str, path: str, columns: Columns, usual: CsvLayout) -> list[DataFrame]:
+        line_id = 2 * F.col("line_id") + int(dataset == TEST)
+        lines = read_lines(spark, path).withColumns({DATASET: F.lit(dataset), "line_id": line_id})
+        headers = lines.where(F.col("line_no") == 1).groupBy("first_line").agg(F.min("file_name"))
+        parts = [usual.judge(lines.limit(0))]
+        for header, example in headers.collect():
+            try:
+                schema = fields_in_order(header_names(header), columns)
+            except HeaderError as error:
+                raise HeaderError(f"{example}: {error}") from None
+            layout = usual if schema == usual.schema else CsvLayout(schema, header.rstrip("\r"))
+            is_own = (F.col("first_line") == header) & (F.col("line_no") > 1)
+            parts.append(layout.judge(lines.where(is_own)))
+        return parts
+
     train, test = side_by_side(
-        spark, [lambda: read_lines(spark, train_path), lambda: read_lines(spark, test_path)]
+        spark,
+        [
+            lambda: judged(TRAIN, train_path, TRAIN_COLUMNS, TRAIN_LAYOUT),
+            lambda: judged(TEST, test_path, TEST_COLUMNS, TEST_LAYOUT),
+        ],
     )
-    even_id = 2 * F.col("line_id")
-    return stack(train.withColumn("line_id", even_id), test.withColumn("line_id", even_id + 1))
+    return _united([*train, *test])
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Just the lines that cannot be loaded, which spares splitting the others."""
+    train, test = _by_layout(lines)
+    return _as_quarantine(TRAIN_LAYOUT.reject(train).unionByName(TEST_LAYOUT.reject(test)))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -64,26 +116,61 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return TRAIN_LAYOUT.infer_types(train, FILE).unionByName(TEST_LAYOUT.infer_types(test, FILE))
 
 
-def load_report(lines: DataFrame) -> DataFrame:
+def load_report(lines: DataFrame, judged: DataFrame) -> DataFrame:
     """Per file: how many lines it has, and how many were skipped, malformed and loaded."""
-    is_loaded = F.when(F.col(DATASET) == TRAIN, TRAIN_LAYOUT.is_well_formed())
-    n_loaded = F.count_if(is_loaded.otherwise(TEST_LAYOUT.is_well_formed()))
-    n_lines, n_skipped = F.count("*"), F.count_if(TRAIN_LAYOUT.is_skipped())
-    return lines.groupBy(*FILE).agg(
+    outcomes = judged.select(*FILE, F.isnull("reason").alias("is_loaded"))
+    both = outcomes.unionByName(lines.select(*FILE), allowMissingColumns=True)
+    n_lines = F.count_if(F.isnull("is_loaded"))
+    return both.groupBy(*FILE).agg(
         n_lines.alias("n_lines"),
-        n_skipped.alias("n_skipped"),
-        (n_lines - n_skipped - n_loaded).alias("n_malformed"),
-        n_loaded.alias("n_loaded"),
+        (n_lines - F.count("is_loaded")).alias("n_skipped"),
+        F.count_if(~F.col("is_loaded")).alias("n_malformed"),
+        F.count_if("is_loaded").alias("n_loaded"),
     )
 
 
-def ingest(lines: DataFrame, output_dir: str) -> ManifestTables:
+def ingest(judged: DataFrame, output_dir: str) -> ManifestTables:
     """Write manifest_train, manifest_test and malformed_lines, and return them as written."""
-    tables = ManifestTables.of(lines).by_name()
+    tables = ManifestTables.of(staged(judged)).by_name()
+    steps = [partial(write_table, table, f"{output_dir}/{name}") for name, table in tables.items()]
+    return ManifestTables(*side_by_side(judged.sparkSession, steps))
+
+
+def ingest_by_header(
+    spark: SparkSession, train_path: str, test_path: str, output_dir: str
+) -> DataFrame:
+    """Turn two CSV inputs, whose values may span lines, into a data folder for all other jobs.
+
+    Writes passengers_train.parquet and passengers_test.parquet, which it returns stacked and with
+    each row's ``file_header``. A file whose header lacks or repeats a needed name is reported in
+    refused_files, and a record that does not fit in malformed_records.
+    """
+    reads = [(train_path, TRAIN_COLUMNS), (test_path, TEST_COLUMNS)]
+    train, test = side_by_side(spark, [partial(read_by_header, spark, *read) for read in reads])
+    records = staged(stack(train.records, test.records))
+    loaded = records.where(F.isnull("malformed")).drop("file_name", "malformed")
+    tables = {
+        "passengers_train.parquet": loaded.where(F.col(DATASET) == TRAIN).drop(DATASET),
+        "passengers_test.parquet": loaded.where(F.col(DATASET) == TEST).drop(DATASET, LABEL),
+        "refused_files": stack(train.refused, test.refused),
+        "malformed_records": records.dropna(subset="malformed").select(*FILE, "malformed"),
+    }
     steps = [partial(write_table, table, f"{output_dir}/{name}") for name, table in tables.items()]
-    return ManifestTables(*side_by_side(lines.sparkSession, steps))
+    *written, refused, _ = side_by_side(spark, steps)
+    if n_refused := refused.count():
+        log.warning("%d files have a bad header: see %s/refused_files", n_refused, output_dir)
+    return stack(*written)
 
 
 def _by_layout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_labelled = F.col(DATASET) == TRAIN
     return lines.where(is_labelled), lines.where(~is_labelled)
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    judged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return judged.select("line_id", *FILE, "line_no", "reason", "line_text", *TRAIN_SCHEMA.names)
+
+
+def _as_quarantine(malformed: DataFrame) -> DataFrame:
+    return malformed.select("line_id", "file_name", "line_no", "reason", "line_text")

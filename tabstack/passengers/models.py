@@ -1,13 +1,18 @@
 """The learners that predict survival, with their settings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator
 
 from tabstack.learning.base import PatternLearner
 from tabstack.learning.boosting import AdaBoost, GradientBoosting, NewtonBoosting
 from tabstack.learning.forests import ExtraTrees, RandomForest
+from tabstack.learning.majority import GroupMajority
+from tabstack.learning.stacking import Stack
 from tabstack.learning.svm import LinearSvm
-from tabstack.passengers.codes import FEATURES, SEED
-from tabstack.passengers.tables import LABEL
+from tabstack.passengers.codes import FEATURES, N_FOLDS, SEED
+from tabstack.passengers.tables import KEY, LABEL
 
 # The level-two columns, in order.
 BASE_LEARNERS = ("et", "rf", "ada", "gb", "svc")
@@ -22,7 +27,8 @@ def base_learners() -> dict[str, PatternLearner]:
         "rf": RandomForest(**trees, maxDepth=6, minRowsPerLeaf=2),
         "ada": AdaBoost(**trees, learningRate=0.75),
         "gb": GradientBoosting(**trees, maxDepth=5, minRowsPerLeaf=2, learningRate=0.1),
-        "svc": LinearSvm(**columns, cost=0.025),
+        # A band is null if no age or fare is known at all. It then counts as one below the lowest.
+        "svc": LinearSvm(**columns, cost=0.025, missingValue=-1.0),
     }
 
 
@@ -42,3 +48,46 @@ def boosted_trees(inputs: Sequence[str] = FEATURES, n_trees: int = 2000) -> Newt
         positiveWeight=1.0,
         seed=SEED,
     )
+
+
+@dataclass(frozen=True)
+class Design:
+    """The choices in a stacking job.
+
+    Unless given, the ``learners`` are :func:`base_learners`, and the ``final`` learner is
+    :func:`boosted_trees` on their votes. All of them get the ``seed``; the random age fill keeps
+    its own. The folds are contiguous in key order, within each label if ``stratified``.
+    """
+
+    seed: int = SEED
+    n_folds: int = N_FOLDS
+    stratified: bool = False
+    learners: Mapping[str, Estimator] | None = None
+    final: PatternLearner | None = None
+
+    def stack(self, order: Sequence[str] = (KEY,), store: str | None = None) -> Stack:
+        learners = self.learners or base_learners()
+        final = self.final or boosted_trees(list(learners))
+        stratify_by = LABEL if self.stratified else None
+        return Stack(learners, final, order, self.n_folds, self.seed, store, stratify_by)
+
+
+def ticket_aware_design() -> Design:
+    """A small stack that adds the outcome of each ticket's other holders to two tree learners."""
+    trees = base_learners()
+    learners = {
+        "et": trees["et"].copy({trees["et"].featuresPerSplit: 3}),
+        "gb": trees["gb"].copy({trees["gb"].featuresPerSplit: 1}),
+        "own": GroupMajority(groupCol="ticket", labelCol=LABEL),
+    }
+    return Design(seed=7, n_folds=3, stratified=True, learners=learners)
+
+
+def boosted_candidates() -> list[NewtonBoosting]:
+    """The final learner at two learning rates and two least split gains."""
+    usual = boosted_trees()
+    return [
+        usual.copy({usual.learningRate: rate, usual.minSplitGain: gain})
+        for rate in (0.1, 0.02)
+        for gain in (0.9, 1.0)
+    ]

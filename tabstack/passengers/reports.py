@@ -10,15 +10,13 @@ from tabstack.concurrency import side_by_side
 from tabstack.functions.numeric import truncate
 from tabstack.operators import binning, profile, rates
 from tabstack.operators.impute import ConstantFill, RandomFill, fill_missing
-from tabstack.passengers import codes, derive
-from tabstack.passengers.fills import with_whole_ages
+from tabstack.passengers import derive, fills
 from tabstack.passengers.tables import KEY, LABEL, TRAIN_SCHEMA
 from tabstack.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
 FACTORS = ("pclass", "sex", "sibsp", "parch", "family_size", "is_alone", "title")
-N_FARE_BINS = 4
 N_AGE_BINS = 5
 
 # What the operators' neutral column names are called in passenger reports.
@@ -38,12 +36,11 @@ def survival_by_bin(train: DataFrame, column: str, bins: binning.Bins) -> DataFr
     return report.withColumnsRenamed(PASSENGER_TERMS)
 
 
-def survival_by_fare_quartile(train: DataFrame) -> DataFrame:
+def survival_by_fare_quartile(train: DataFrame, raw_bins: binning.Bins | None = None) -> DataFrame:
     """Survival rate per exact fare quartile, for the 'raw' fares and once gaps are 'filled'."""
-    raw_bins = binning.fit_quantile_bins(train, "fare", N_FARE_BINS)
-    median_fare = raw_bins.edges[N_FARE_BINS // 2] if raw_bins.edges else None
-    filled = fill_missing(train, "fare", ConstantFill(median_fare))
-    filled_bins = binning.fit_quantile_bins(filled, "fare", N_FARE_BINS)
+    raw_bins = fills.fare_quartiles(train) if raw_bins is None else raw_bins
+    filled = fill_missing(train, "fare", fills.median_fare(raw_bins))
+    filled_bins = fills.fare_quartiles(filled)
 
     def stage(name: str, passengers: DataFrame, bins: binning.Bins) -> DataFrame:
         report = survival_by_bin(passengers, "fare", unless_refused(bins, f"{name} fare quartiles"))
@@ -68,15 +65,15 @@ def age_intervals(train: DataFrame) -> binning.Bins:
     return binning.fit_equal_width_bins(whole_years, "age", N_AGE_BINS)
 
 
-def survival_by_age_interval(train: DataFrame) -> DataFrame:
+def survival_by_age_interval(train: DataFrame, age_fill: RandomFill | None = None) -> DataFrame:
     """Survival rate per age interval, for the recorded ages and after the random fill."""
     bins, fill = side_by_side(
         train.sparkSession,
-        [lambda: age_intervals(train), lambda: RandomFill.fit(train, "age", KEY, codes.SEED)],
+        [lambda: age_intervals(train), lambda: age_fill or fills.age_fill(train)],
     )
     is_known = ~F.col("age_filled")
     return binning.bin_report(
-        with_whole_ages(train, fill),
+        fills.with_whole_ages(train, fill),
         "age",
         bins,
         n_known=F.count_if(is_known),
@@ -93,9 +90,10 @@ def port_column_counts(train: DataFrame) -> DataFrame:
     return counts.withColumnsRenamed(PASSENGER_TERMS).orderBy("embarked")
 
 
-def port_means(train: DataFrame) -> DataFrame:
+def port_means(train: DataFrame, median_fare: ConstantFill | None = None) -> DataFrame:
     """Per port: the mean class, median-filled fare and family size."""
-    filled = fill_missing(derive.with_family(train), "fare", ConstantFill.median_of(train, "fare"))
+    median_fare = median_fare or ConstantFill.median_of(train, "fare")
+    filled = fill_missing(derive.with_family(train), "fare", median_fare)
     means = profile.group_means(filled, "embarked", ["pclass", "fare", "family_size"])
     return means.withColumnsRenamed(PASSENGER_TERMS).orderBy("embarked")
 
@@ -111,19 +109,19 @@ def without_port(train: DataFrame) -> DataFrame:
     return train.where(F.col("embarked").isNull()).orderBy(KEY)
 
 
-def write_reports(train: DataFrame, folder: str) -> None:
-    """Write every report to a table of its own name."""
+def write_reports(train: DataFrame, statistics: fills.TrainStatistics, folder: str) -> None:
+    """Write every report to a table of its own name, without fitting the statistics again."""
 
-    def write(report) -> None:
-        write_table(report(train), f"{folder}/{report.__name__}")
+    def write(report, *fitted) -> None:
+        write_table(report(train, *fitted), f"{folder}/{report.__name__}")
 
     reports = [
-        survival_by_fare_quartile,
-        survival_by_age_interval,
-        survival_by_factor,
-        port_column_counts,
-        port_means,
-        title_crosstab,
-        without_port,
+        (survival_by_fare_quartile, statistics.fare_quartiles),
+        (survival_by_age_interval, statistics.age_fill),
+        (survival_by_factor,),
+        (port_column_counts,),
+        (port_means, fills.median_fare(statistics.fare_quartiles)),
+        (title_crosstab,),
+        (without_port,),
     ]
-    side_by_side(train.sparkSession, [partial(write, report) for report in reports])
+    side_by_side(train.sparkSession, [partial(write, *report) for report in reports])

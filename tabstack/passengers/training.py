@@ -3,20 +3,31 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstack.concurrency import side_by_side
-from tabstack.learning.out_of_fold import fit_fold_models
+from tabstack.learning.base import PatternLearner, PatternModel
+from tabstack.learning.counts import PatternCounts
+from tabstack.learning.out_of_fold import fit_fold_models, seeded
 from tabstack.operators.folds import FOLD, with_folds
-from tabstack.operators.metrics import MisalignedError, accuracy
-from tabstack.passengers import manifests, reports
+from tabstack.operators.metrics import MisalignedError
+from tabstack.passengers import fills, manifests, reports
 from tabstack.passengers.codes import N_FOLDS, SEED
-from tabstack.passengers.features import FeatureTables, build_feature_tables
-from tabstack.passengers.models import base_learners, boosted_trees
+from tabstack.passengers.features import (
+    FeatureTables,
+    PassengerFeatures,
+    PassengerFeaturesModel,
+    build_feature_tables,
+)
+from tabstack.passengers.models import Design, boosted_trees
+from tabstack.passengers.submission import write_submission
 from tabstack.passengers.tables import DATASET, KEY, LABEL, TEST, TRAIN, stack
-from tabstack.sources.sinks import write_table
+from tabstack.sources.sinks import write_model, write_table
+
+# A passenger can be listed twice in the manifests, so there the line is part of the key.
+LINE_KEYS = (KEY, "line_id")
 
 
 @dataclass(frozen=True)
@@ -31,34 +42,57 @@ def out_of_fold_votes(
     learners: Mapping[str, Estimator],
     train: DataFrame,
     test: DataFrame,
-    keys: Sequence[str] = (KEY,),
-    store: str | None = None,
     seed: int = SEED,
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Both tables stacked, with each learner's votes. The folds are contiguous in key order."""
-    folded = with_folds(train, keys, N_FOLDS)
-    return fit_fold_models(learners, folded, N_FOLDS, seed, store).vote(stack(folded, test))
-
+    folded = with_folds(train, [KEY], n_folds)
+    return fit_fold_models(learners, folded, n_folds, seed).vote(stack(folded, test))
 
-def build_level_two(
-    features: FeatureTables, output_dir: str, keys: Sequence[str] = (KEY,)
-) -> LevelTwoTables:
-    """Fit the base learners fold by fold, and write level_two_train and level_two_test.
 
-    Each finished fit is kept under fold_fits, so a stopped job resumes when it is run again.
-    """
-    learners = base_learners()
-    store = f"{output_dir}/fold_fits"
-    votes = out_of_fold_votes(learners, features.train, features.test, keys, store)
-    train = votes.where(F.col(DATASET) == TRAIN).select(*keys, FOLD, LABEL, *learners)
-    test = votes.where(F.col(DATASET) == TEST).select(*keys, *learners)
-    writes = [
-        lambda: write_table(train, f"{output_dir}/level_two_train"),
-        lambda: write_table(test, f"{output_dir}/level_two_test"),
-    ]
-    tables = LevelTwoTables(*side_by_side(votes.sparkSession, writes))
-    check_one_vote_each(tables.train, features.train, keys, list(learners))
-    return tables
+@dataclass(frozen=True)
+class FirstLevel:
+    """The base learners' votes on both feature tables and, where there are any, the fold counts."""
+
+    features: FeatureTables
+    keys: Sequence[str]
+    learners: Sequence[str]
+    votes: DataFrame
+    has_counts: bool
+
+    @classmethod
+    def fit(
+        cls, features: FeatureTables, design: Design, output_dir: str, keys: Sequence[str] = (KEY,)
+    ) -> "FirstLevel":
+        """Each finished fit is kept under fold_fits, so a stopped job resumes when run again."""
+        plan = design.stack(keys, store=f"{output_dir}/fold_fits")
+        folded = plan.with_folds(features.train)
+        models = fit_fold_models(plan.base, folded, plan.n_folds, plan.seed, plan.store)
+        rows = stack(folded, features.test)
+        if models.counts:
+            rows = rows.unionByName(models.counts.table, allowMissingColumns=True)
+        return cls(features, keys, list(plan.base), models.vote(rows), bool(models.counts))
+
+    def write(self, output_dir: str) -> LevelTwoTables:
+        """Write level_two_train and level_two_test."""
+        train = self._of(TRAIN).select(*self.keys, FOLD, LABEL, *self.learners)
+        test = self._of(TEST).select(*self.keys, *self.learners)
+        writes = [
+            lambda: write_table(train, f"{output_dir}/level_two_train"),
+            lambda: write_table(test, f"{output_dir}/level_two_test"),
+        ]
+        tables = LevelTwoTables(*side_by_side(self.votes.sparkSession, writes))
+        check_one_vote_each(tables.train, self.features.train, self.keys, self.learners)
+        return tables
+
+    def count_votes(self, learners: Sequence[str]) -> PatternCounts:
+        """The training data of the second level, from the fold counts if there are any."""
+        if self.has_counts:
+            return PatternCounts.of_counted(self.votes.where(F.isnull(DATASET)), learners)
+        return PatternCounts.of(self._of(TRAIN), learners, LABEL)
+
+    def _of(self, dataset: str) -> DataFrame:
+        return self.votes.where(F.col(DATASET) == dataset)
 
 
 def check_one_vote_each(
@@ -79,41 +113,111 @@ def check_one_vote_each(
 
 
 def train_from_csv(
-    spark: SparkSession, train_path: str, test_path: str, output_dir: str
+    spark: SparkSession, train_path: str, test_path: str, output_dir: str, design: Design = Design()
 ) -> DataFrame:
     """The whole job on two CSV files, folders or globs; see :func:`train_from_lines`."""
-    return train_from_lines(manifests.read_manifest_files(spark, train_path, test_path), output_dir)
+    return train_from_lines(manifests.judge_files(spark, train_path, test_path), output_dir, design)
 
 
-def train_from_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """The whole job on the raw lines of train and test manifests.
+def train_from_lines(judged: DataFrame, output_dir: str, design: Design = Design()) -> DataFrame:
+    """The whole job on the judged lines of train and test manifests.
 
-    It writes the typed tables, both quarantines, the reports, the feature tables, the level-two
-    tables and training_summary, which it returns. The summary's accuracy is that of the boosted
-    model on the very rows that it was fitted to, so it flatters the model.
+    It writes all that :func:`predict_from_lines` does, the reports, the level-two tables and
+    training_summary, which it returns. The summary's accuracy is that of the boosted model on the
+    very rows that it was fitted to, so it flatters the model.
     """
-    loaded = manifests.ingest(lines, output_dir)
-    train, test = loaded.train.drop(DATASET), loaded.test.drop(DATASET)
-    # A passenger can be listed twice, so the line is part of the key.
-    keys = (KEY, "line_id")
-    features = build_feature_tables(train, test, output_dir, keys)
-    summary, *_ = side_by_side(
-        lines.sparkSession,
-        [
-            lambda: _fit_and_summarize(features),
-            lambda: build_level_two(features, output_dir, keys),
-            lambda: reports.write_reports(train, f"{output_dir}/reports"),
-        ],
-    )
-    return write_table(summary, f"{output_dir}/training_summary")
-
-
-def _fit_and_summarize(features: FeatureTables) -> DataFrame:
-    model = boosted_trees().fit(features.train)
-    return accuracy(model.transform(features.train), "prediction", LABEL).select(
-        F.col("n_rows").alias("n_train"),
-        F.lit(features.test.count()).cast("bigint").alias("n_test"),
-        F.lit(features.rejected.count()).cast("bigint").alias("n_rejected"),
-        "n_correct",
-        F.col("accuracy").alias("training_accuracy"),
-    )
+    job = _ManifestJob.start(judged, output_dir)
+
+    def summarize(features: FeatureTables) -> DataFrame:
+        learner = seeded(boosted_trees(), design.seed)
+        counts = learner.count(features.train)
+        model, n_test, n_rejected = side_by_side(
+            judged.sparkSession,
+            [lambda: learner.fit_counts(counts), features.test.count, features.rejected.count],
+        )
+        summary = model.accuracy_on(counts).select(
+            F.col("n_rows").alias("n_train"),
+            F.lit(n_test).cast("bigint").alias("n_test"),
+            F.lit(n_rejected).cast("bigint").alias("n_rejected"),
+            "n_correct",
+            F.col("accuracy").alias("training_accuracy"),
+        )
+        steps = [
+            lambda: write_table(summary, f"{output_dir}/training_summary"),
+            lambda: job.deliver(model, features, counts),
+        ]
+        return side_by_side(judged.sparkSession, steps)[0]
+
+    def train() -> DataFrame:
+        features = job.features()
+        steps = [
+            lambda: summarize(features),
+            lambda: FirstLevel.fit(features, design, output_dir, LINE_KEYS).write(output_dir),
+        ]
+        return side_by_side(judged.sparkSession, steps)[0]
+
+    def report() -> None:
+        reports.write_reports(job.train, job.statistics, f"{output_dir}/reports")
+
+    return side_by_side(judged.sparkSession, [train, report])[0]
+
+
+def predict_from_lines(judged: DataFrame, output_dir: str, learner: PatternLearner) -> DataFrame:
+    """From the judged lines of train and test manifests to a saved model and a prediction file.
+
+    It writes the typed tables, both quarantines, the feature tables, the folder model, the CSV
+    folder submission and predictions, which it returns. Every repeated line counts in training. A
+    test passenger who is listed more than once is judged by the last well-formed line alone, and is
+    not scored if that record is rejected or nothing could be learned.
+    """
+    job = _ManifestJob.start(judged, output_dir)
+    features = job.features()
+    counts = learner.count(features.train)
+    return job.deliver(learner.fit_counts(counts), features, counts)
+
+
+@dataclass(frozen=True)
+class _ManifestJob:
+    """The steps that the jobs on manifests share."""
+
+    train: DataFrame
+    test: DataFrame
+    statistics: fills.TrainStatistics
+    folder: str
+
+    @classmethod
+    def start(cls, judged: DataFrame, folder: str) -> "_ManifestJob":
+        loaded = manifests.ingest(judged, folder)
+        train, test = loaded.train.drop(DATASET), loaded.test.drop(DATASET)
+        return cls(train, test, fills.TrainStatistics.fit(train), folder)
+
+    @property
+    def recipe(self) -> PassengerFeaturesModel:
+        median_fare = fills.median_fare(self.statistics.fare_quartiles)
+        return PassengerFeatures().model_of(median_fare, self.statistics.age_fill)
+
+    def features(self) -> FeatureTables:
+        return build_feature_tables(self.train, self.test, self.folder, LINE_KEYS, self.recipe)
+
+    def deliver(
+        self, model: PatternModel, features: FeatureTables, counts: PatternCounts
+    ) -> DataFrame:
+        """Save the model, and write predictions and submission."""
+        spark, is_scored = self.train.sparkSession, F.isnotnull("probability").alias("is_scored")
+
+        def predict() -> DataFrame:
+            scored = model.transform(features.test.where(F.lit(counts.n_rows > 0)))
+            scored = scored.select(*LINE_KEYS, "probability", F.col("prediction").alias(LABEL))
+            records = scored.unionByName(self.test.select(*LINE_KEYS), allowMissingColumns=True)
+            # Of the two rows of a scored line, the one with a probability is the greater.
+            last = F.max(F.struct("line_id", "probability", LABEL)).alias("last")
+            current = records.groupBy(KEY).agg(last).select(KEY, "last.*")
+            current = current.select(*LINE_KEYS, is_scored, "probability", LABEL)
+            predictions = write_table(current, f"{self.folder}/predictions")
+            write_submission(predictions.where("is_scored"), self.folder)
+            return predictions
+
+        def save() -> None:
+            write_model(spark, PipelineModel([self.recipe, model]), f"{self.folder}/model")
+
+        return side_by_side(spark, [predict, save])[0]

@@ -10,15 +10,17 @@ from tabstack.concurrency import side_by_side
 from tabstack.functions.numeric import flag
 from tabstack.learning.counts import PatternCounts
 from tabstack.learning.ensembles import TreeEnsemble, feature_importances, training_curve
+from tabstack.learning.forests import DecisionTree
 from tabstack.learning.majority import GroupMajority
 from tabstack.learning.out_of_fold import fit_fold_models
 from tabstack.learning.stacking import Stack
 from tabstack.operators.folds import FOLD, with_folds
-from tabstack.operators.metrics import accuracy, accuracy_by_model, majority_label
+from tabstack.operators.metrics import accuracy_by_model, majority_label
 from tabstack.passengers import derive
 from tabstack.passengers.codes import FEATURES, N_FOLDS, SEED
 from tabstack.passengers.features import PassengerFeatures
 from tabstack.passengers.models import BASE_LEARNERS, base_learners, boosted_trees
+from tabstack.passengers.reports import PASSENGER_TERMS
 from tabstack.passengers.tables import DATASET, KEY, LABEL, read_test, read_train
 from tabstack.passengers.training import out_of_fold_votes
 from tabstack.workspace import staged
@@ -63,7 +65,11 @@ def oof_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oof_custom_learner(
-    spark: SparkSession, data_dir: str, learner: Estimator | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    learner: Estimator | None = None,
+    seed: int = SEED,
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Run any estimator through the out-of-fold flow, on the raw passenger columns.
 
@@ -71,7 +77,7 @@ def oof_custom_learner(
     """
     learner = learner or GroupMajority(groupCol="ticket", labelCol=LABEL)
     train, test = read_train(spark, data_dir).dropna(subset=LABEL), read_test(spark, data_dir)
-    votes = out_of_fold_votes({"vote": learner}, train, test, seed=seed)
+    votes = out_of_fold_votes({"vote": learner}, train, test, seed, n_folds)
     return votes.select(DATASET, KEY, FOLD, F.col("vote").alias("prediction"))
 
 
@@ -120,6 +126,18 @@ def boosted_unbanded_holdout(
     return model.transform(held_out).select(KEY, LABEL, "probability", "prediction")
 
 
+def survival_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 6) -> DataFrame:
+    """One readable decision tree on the recorded ages and fares, to check the band edges.
+
+    See :meth:`tabstack.learning.forests.DecisionTree.nodes` for how to read it.
+    """
+    tree = DecisionTree(
+        inputCols=list(UNBANDED_FEATURES), labelCol=LABEL, maxDepth=max_depth, minRowsPerLeaf=2
+    )
+    nodes = tree.nodes(tree.count(derive.coded_as_recorded(read_train(spark, data_dir))))
+    return nodes.withColumnsRenamed(PASSENGER_TERMS)
+
+
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the four tree learners relies on each feature."""
     counts = _training_counts(spark, data_dir)
@@ -145,8 +163,8 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's accuracy on the rows that it was fitted to, which flatters it."""
-    train = staged(_training_features(spark, data_dir).select(LABEL, *FEATURES))
-    scored = accuracy(boosted_trees().fit(train).transform(train), "prediction", LABEL)
+    counts = _training_counts(spark, data_dir)
+    scored = boosted_trees().fit_counts(counts).accuracy_on(counts)
     return scored.withColumnsRenamed(_TRAINING_TERMS)
 
 

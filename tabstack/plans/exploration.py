@@ -9,13 +9,15 @@ from tabstack.operators import binning, profile, rates
 from tabstack.operators.impute import ConstantFill, fill_missing
 from tabstack.passengers import codes, derive, reports
 from tabstack.passengers.features import PassengerFeatures
-from tabstack.passengers.reports import N_FARE_BINS, PASSENGER_TERMS
+from tabstack.passengers.fills import N_FARE_BINS
+from tabstack.passengers.reports import PASSENGER_TERMS
 from tabstack.passengers.tables import LABEL, read_test, read_train
 from tabstack.sources.sinks import write_table
 from tabstack.sources.tables import read_table
 from tabstack.workspace import output_folder
 
 UNKNOWN_AGE_BAND = -1
+CORRELATED = "survived pclass sex_code age sibsp parch fare port_code is_alone title_code".split()
 
 
 def survival_rate_report(
@@ -114,6 +116,11 @@ def mean_class_by_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.group_means(filled, "fare", ["pclass"]).withColumnsRenamed(PASSENGER_TERMS)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the outcome and the numeric features correlate, pair by pair, with nothing filled."""
+    return profile.correlations(derive.coded_as_recorded(read_train(spark, data_dir)), CORRELATED)
+
+
 def lineitem_price_bin_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile report on order lines: the share of returned items per price quartile."""
     items = read_table(spark, data_dir, "lineitem")

@@ -1,5 +1,7 @@
 """What the queries of :mod:`.exploration` return, as DuckDB SQL."""
 
+from itertools import combinations
+
 from tabstack.plans.shared_sql import (
     AGE_INTERVAL_EDGES,
     FILLED_FARE,
@@ -99,3 +101,13 @@ WITH items AS (
 )
 SELECT {_BIN_COLUMNS}, count(price) AS n_rows, avg(is_returned) AS return_rate
 FROM (SELECT *, unnest(range(4)) AS i FROM fitted) LEFT JOIN binned USING (i) GROUP BY ALL"""
+
+FEATURE_CORRELATIONS = WITH_PASSENGERS + "\nUNION ALL".join(
+    f"""
+SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_rows,
+    if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS correlation
+FROM train WHERE is_accepted AND {a} IS NOT NULL AND {b} IS NOT NULL"""
+    for a, b in combinations(
+        "survived pclass sex_code age sibsp parch fare port_code is_alone title_code".split(), 2
+    )
+)

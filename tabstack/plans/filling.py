@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstack.concurrency import side_by_side
+from tabstack.functions.missing import known
 from tabstack.operators.impute import (
     OWN,
     ConstantFill,
@@ -13,6 +14,7 @@ from tabstack.operators.impute import (
     fill_in_turn,
     replace_sentinel,
 )
+from tabstack.operators.lookup import lookup
 from tabstack.passengers import codes, derive
 from tabstack.passengers.fills import FareRepair, class_fare_fill, median_age_fills, with_whole_ages
 from tabstack.passengers.tables import DATASET, KEY, per_table, read_both, read_train
@@ -77,11 +79,14 @@ def check_fare_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_fare_ticket_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair zero and missing fares from the same ticket, or failing that from the same class."""
     train = derive.without_unknown_fares(read_train(spark, data_dir))
-    by_ticket, by_class = side_by_side(
-        spark,
-        [lambda: GroupMedianFill.fit(train, "fare", ["ticket"]), lambda: class_fare_fill(train)],
-    )
     passengers = derive.without_unknown_fares(read_both(spark, data_dir))
+
+    def fit_needed_tickets() -> GroupMedianFill:
+        needed = passengers.where(known(passengers, "fare").isNull()).select("ticket").distinct()
+        holders = lookup(train.select(KEY, "ticket", "fare"), needed, ["ticket"], "semi")
+        return GroupMedianFill.fit(holders, "fare", ["ticket"])
+
+    by_ticket, by_class = side_by_side(spark, [fit_needed_tickets, lambda: class_fare_fill(train)])
     fills = {"ticket": by_ticket, "class": by_class}
     filled = fill_in_turn(passengers, "fare", fills, "fare_source")
     return filled.select(DATASET, KEY, "fare", "fare_source")

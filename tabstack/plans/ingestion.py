@@ -16,13 +16,14 @@ def ingest_manifests(
     Writes manifest_train, manifest_test, and malformed_lines with file, line number and reason.
     """
     folder = output_folder(spark, output_dir, "ingest_manifests")
-    tables = manifests.ingest(read_table(spark, data_dir, MANIFEST_TABLE), folder)
+    lines = read_table(spark, data_dir, MANIFEST_TABLE)
+    tables = manifests.ingest(manifests.judge_lines(lines), folder)
     return tables.train.unionByName(tables.test, allowMissingColumns=True)
 
 
 def manifest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest lines that cannot be loaded, each with its reason."""
-    return manifests.ManifestTables.of(read_table(spark, data_dir, MANIFEST_TABLE)).malformed
+    return manifests.malformed_lines(read_table(spark, data_dir, MANIFEST_TABLE))
 
 
 def infer_manifest_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,32 @@
 """The end-to-end jobs: training on the passenger tables and writing predictions."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstack.passengers import derive, training
-from tabstack.passengers.codes import FEATURES
+from tabstack.concurrency import side_by_side
+from tabstack.learning.ensembles import TreeEnsemble
+from tabstack.learning.out_of_fold import seeded
+from tabstack.learning.tuning import tune
+from tabstack.operators.folds import FOLD, with_folds
+from tabstack.passengers import derive, manifests, training
+from tabstack.passengers.codes import FEATURES, N_FOLDS, SEED
 from tabstack.passengers.features import FeatureTables, PassengerFeatures, build_feature_tables
-from tabstack.passengers.models import BASE_LEARNERS, boosted_trees
+from tabstack.passengers.models import (
+    Design,
+    boosted_candidates,
+    boosted_trees,
+    ticket_aware_design,
+)
 from tabstack.passengers.submission import check_submission, write_submission
 from tabstack.passengers.tables import (
     DATASET,
     KEY,
     LABEL,
     MANIFEST_TABLE,
+    TEST,
     per_table,
     read_test,
     read_train,
@@ -21,23 +34,39 @@ from tabstack.passengers.tables import (
 )
 from tabstack.sources.sinks import write_model, write_table
 from tabstack.sources.tables import read_table
-from tabstack.workspace import output_folder
+from tabstack.workspace import output_folder, staged
 
 
 def train_from_manifests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: Design = Design()
 ) -> DataFrame:
-    """The whole job: load the manifests, report, build features, train, and give the accuracy.
+    """The whole job: load the manifests, report, train, predict, and give the training accuracy.
 
     See :func:`tabstack.passengers.training.train_from_lines` for what it writes. Beside it,
     ``train_from_csv`` runs the same job on a train and a test path of CSV files.
     """
     folder = output_folder(spark, output_dir, "train_from_manifests")
-    return training.train_from_lines(read_table(spark, data_dir, MANIFEST_TABLE), folder)
+    return training.train_from_lines(_judged_manifests(spark, data_dir), folder, design)
+
+
+def submission_from_manifests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: TreeEnsemble | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """From raw CSV manifests to a saved model and a prediction file, one line per test passenger.
+
+    See :func:`tabstack.passengers.training.predict_from_lines`. The usual learner is boosted trees.
+    """
+    folder = output_folder(spark, output_dir, "submission_from_manifests")
+    learner = seeded(learner or boosted_trees(), seed)
+    return training.predict_from_lines(_judged_manifests(spark, data_dir), folder, learner)
 
 
 def build_level_two_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: Design = Design()
 ) -> DataFrame:
     """The first stacking level: five learners in five folds give five columns of votes.
 
@@ -45,25 +74,65 @@ def build_level_two_tables(
     ``output_dir`` to resume: finished fits are not repeated.
     """
     folder = output_folder(spark, output_dir, "build_level_two_tables")
-    level_two = training.build_level_two(_feature_tables(spark, data_dir, folder), folder)
+    features = _feature_tables(spark, data_dir, folder)
+    level_two = training.FirstLevel.fit(features, design, folder).write(folder)
     return stack(level_two.train, level_two.test)
 
 
 def stacked_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: Design = Design()
 ) -> DataFrame:
     """The complete stack: boosted trees on the out-of-fold votes of the five base learners.
 
     Writes the feature and level-two tables, predictions, and the CSV folder submission.
     """
-    folder = output_folder(spark, output_dir, "stacked_submission")
-    level_two = training.build_level_two(_feature_tables(spark, data_dir, folder), folder)
-    model = boosted_trees(BASE_LEARNERS).fit(level_two.train)
-    return _submit(model.transform(level_two.test), folder, *BASE_LEARNERS)
+    folder, final = output_folder(spark, output_dir, "stacked_submission"), design.stack().final
+    first = training.FirstLevel.fit(_feature_tables(spark, data_dir, folder), design, folder)
+    level_two, model = side_by_side(
+        spark,
+        [
+            lambda: first.write(folder),
+            lambda: final.fit_counts(first.count_votes(final.get("inputCols"))),
+        ],
+    )
+    return _submit(model.transform(level_two.test), folder, *first.learners)
+
+
+def configured_stack(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: Design = ticket_aware_design(),
+    raw_columns: Sequence[str] = ("ticket",),
+) -> DataFrame:
+    """Train, save and apply a stack of one's own design: seed, folds, learners and settings.
+
+    The learners see the seven features and the ``raw_columns``. Writes the feature tables, the
+    folder model, scores, and the CSV folder submission. All scores come from the loaded model: a
+    training row's votes are out of fold, and a test row's are means over the folds.
+    """
+    folder = output_folder(spark, output_dir, "configured_stack")
+    train, test = read_train(spark, data_dir), read_test(spark, data_dir)
+    recipe, plan = PassengerFeatures().fit(train), design.stack(store=f"{folder}/fold_fits")
+    features = build_feature_tables(train, test, folder, (KEY, *raw_columns), recipe)
+    folded = plan.with_folds(features.train)
+    write_model(spark, PipelineModel([recipe, plan.fit_folded(folded)]), f"{folder}/model")
+
+    loaded = PipelineModel.load(f"{folder}/model").stages[-1]
+    scores = loaded.out_of_fold(stack(folded, features.test))
+    scores = scores.select(DATASET, KEY, FOLD, LABEL, *plan.base, "probability", "prediction")
+    scores = write_table(scores, f"{folder}/scores")
+    predictions = scores.where(F.col(DATASET) == TEST).withColumn(LABEL, F.col("prediction"))
+    write_submission(predictions, folder)
+    return scores
 
 
 def boosted_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: TreeEnsemble | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """Boosted trees on the seven features, and their predictions for the test passengers.
 
@@ -71,7 +140,31 @@ def boosted_submission(
     """
     folder = output_folder(spark, output_dir, "boosted_submission")
     features = _feature_tables(spark, data_dir, folder)
-    return _submit(boosted_trees().fit(features.train).transform(features.test), folder)
+    model = seeded(learner or boosted_trees(), seed).fit(features.train)
+    return _submit(model.transform(features.test), folder)
+
+
+def tune_boosted_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[TreeEnsemble] | None = None,
+    seed: int = SEED,
+    n_folds: int = N_FOLDS,
+) -> DataFrame:
+    """Choose the boosted model's settings by cross-validation, then refit and save the winner.
+
+    Writes held_out_predictions, tuning_report and the folder model. The result is every candidate's
+    held-out probability for every training row, beside its accuracy and whether it won.
+    """
+    folder = output_folder(spark, output_dir, "tune_boosted_model")
+    train = read_train(spark, data_dir)
+    recipe = PassengerFeatures().fit(train)
+    features = staged(recipe.with_fitted_age_range().transform(train).select(KEY, LABEL, *FEATURES))
+    folded = with_folds(features, [KEY], n_folds)
+    tuning = tune(candidates or boosted_candidates(), folded, n_folds, [KEY], folder, seed)
+    write_model(spark, PipelineModel([recipe, tuning.best_model]), f"{folder}/model")
+    return tuning.held_out.join(F.broadcast(tuning.report.drop("settings")), "candidate")
 
 
 def sex_rule_submission(
@@ -102,18 +195,23 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Save the fitted features and boosted trees, load them again and score both raw tables.
 
-    Writes the folder model and the table scores. ``fitted_probability``, from the model before it
-    was saved, shows that nothing was lost on the way.
+    Writes the folder model and the table scores. ``fitted_probability``, from the whole pipeline as
+    it was before saving, shows that nothing was lost on the way.
     """
     folder = output_folder(spark, output_dir, "score_with_saved_model")
     train, model_dir = read_train(spark, data_dir), f"{folder}/model"
     fitted = Pipeline(stages=[PassengerFeatures(), boosted_trees()]).fit(train)
     write_model(spark, fitted, model_dir)
+    unsaved, scores = side_by_side(
+        spark,
+        [
+            lambda: per_table(spark, data_dir, fitted.transform),
+            lambda: score_tables(spark, data_dir, model_dir),
+        ],
+    )
+    unsaved = unsaved.select(DATASET, KEY, F.col("probability").alias("fitted_probability"))
     outputs = [DATASET, KEY, LABEL, "fitted_probability", "probability", "prediction"]
-    unsaved = fitted.stages[-1]
-    renamed = {unsaved.probabilityCol: "fitted_probability", unsaved.predictionCol: "fitted_label"}
-    scores = unsaved.transform(score_tables(spark, data_dir, model_dir), renamed)
-    return write_table(scores.select(*outputs), f"{folder}/scores")
+    return write_table(scores.join(unsaved, [DATASET, KEY]).select(*outputs), f"{folder}/scores")
 
 
 def score_tables(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -122,6 +220,10 @@ def score_tables(spark: SparkSession, data_dir: str, model_dir: str) -> DataFram
     return scored.select(DATASET, KEY, LABEL, *FEATURES, "probability", "prediction")
 
 
+def _judged_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifests.judge_lines(read_table(spark, data_dir, MANIFEST_TABLE))
+
+
 def _feature_tables(spark: SparkSession, data_dir: str, folder: str) -> FeatureTables:
     return build_feature_tables(read_train(spark, data_dir), read_test(spark, data_dir), folder)
 

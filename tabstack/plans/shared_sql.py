@@ -79,42 +79,9 @@ AGE_INTERVAL_EDGES = """(
     )
 )"""
 
-# The five primes of the XXH64 hash.
-_PRIMES = (
-    11400714785074694791,
-    14029467366897019727,
-    1609587929392839161,
-    9650029242287828579,
-    2870177450012600261,
-)
-
-
-def _hash_step(source: str, number: str, seed: str) -> str:
-    """Select ``source`` with ``hash`` replaced by the XXH64 of one 64-bit number."""
-    p1, p2, p3, p4, p5 = (f"{prime}::UHUGEINT" for prime in _PRIMES)
-    word = f"{2**64}::UHUGEINT"
-    steps = [
-        f"({number}::HUGEINT + {2**64})::UHUGEINT % {word} * {p2}",
-        f"((hash << 31) | (hash >> 33)) % {word} * {p1}",
-        f"xor(hash, ({seed} + {p5} + 8) % {word})",
-        f"((hash << 27) | (hash >> 37)) % {word} * {p1} + {p4}",
-        f"xor(hash, hash >> 33) * {p2}",
-        f"xor(hash, hash >> 29) * {p3}",
-        "xor(hash, hash >> 32)",
-    ]
-    query = f"SELECT *, 0 AS hash FROM {source}"
-    for step in steps:
-        query = f"SELECT * REPLACE (({step}) % {word} AS hash) FROM ({query})"
-    return query
-
-
 # Extends ``WITH_PASSENGERS`` by ``aged``, which has the bounds and the randomly ``filled_age``.
-# Spark's xxhash64 starts from 42 and takes in the seed, 0, and then the passenger id.
-WITH_FILLED_AGES = f"""{WITH_PASSENGERS}, seeded AS (
-    {_hash_step("(SELECT 0 AS seed)", "seed", "42::UHUGEINT")}
-), hashed AS (
-    {_hash_step("passengers", "passenger_id", "(SELECT seeded.hash FROM seeded)")}
-), bounds AS (
+# SQL cannot state a draw, so it needs a table ``drawn_ages`` (dataset, passenger_id, drawn_age).
+WITH_FILLED_AGES = f"""{WITH_PASSENGERS}, bounds AS (
     SELECT dataset,
         trunc(avg(age)) AS mean_age,
         trunc(avg(age) - stddev_samp(age))::INT AS low_bound,
@@ -122,11 +89,9 @@ WITH_FILLED_AGES = f"""{WITH_PASSENGERS}, seeded AS (
     FROM passengers GROUP BY dataset
 ), aged AS (
     SELECT *,
-        nullif(high_bound - low_bound, 0) AS width,
-        hash::HUGEINT - if(hash < {2**63}::UHUGEINT, 0, {2**64}) AS signed_hash,
-        coalesce(trunc(age), low_bound + (signed_hash % width + width) % width, mean_age)::INT
-            AS filled_age
-    FROM hashed JOIN bounds USING (dataset)
+        if(low_bound <= drawn_age AND drawn_age < high_bound, drawn_age, NULL) AS valid_draw,
+        coalesce(trunc(age), if(low_bound < high_bound, valid_draw, mean_age))::INT AS filled_age
+    FROM passengers JOIN bounds USING (dataset) LEFT JOIN drawn_ages USING (dataset, passenger_id)
 )"""
 
 # Extends ``WITH_PASSENGERS`` by ``with_medians``, which has each passenger's group medians.

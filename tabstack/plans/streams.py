@@ -42,12 +42,13 @@ def stream_ingest_manifests(
     report = live_tables.load_report(folder)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        appends = [
-            partial(AppendTable(f"{folder}/{name}", rows.schema).append, rows, batch_id)
-            for name, rows in manifests.ManifestTables.of(lines).by_name().items()
-        ]
-        update_report = partial(report.upsert, manifests.load_report(lines), batch_id)
-        side_by_side(lines.sparkSession, [*appends, update_report])
+        with cached(manifests.judge_lines(lines)) as judged:
+            report.upsert(manifests.load_report(lines, judged), batch_id)
+            appends = [
+                partial(AppendTable(f"{folder}/{name}", rows.schema).append, rows, batch_id)
+                for name, rows in manifests.ManifestTables.of(judged).by_name().items()
+            ]
+            side_by_side(lines.sparkSession, appends)
 
     source = table_path(data_dir, tables.MANIFEST_TABLE)
     run_stream(read_stream(spark, source, tables.MANIFEST_SCHEMA), load, folder, every)
@@ -66,23 +67,22 @@ def stream_prepare_features(
     train = tables.read_train(spark, data_dir)
     recipe = fit_once([PassengerFeatures(ownAgeRange=False)], train, folder)
 
-    def features_of(messages: DataFrame) -> DataFrame:
-        prepared = recipe.transform(messages.dropna(subset=KEY))
-        return prepared.select("message_id", KEY, *codes.FEATURES, "age_filled")
-
-    def rejects_of(messages: DataFrame) -> DataFrame:
-        return derive.rejected(messages, passenger_id=F.col(KEY).isNull())
-
-    feed = first_deliveries(_read_feed(spark, data_dir), "message_id")
-    features = AppendTable(f"{folder}/features", features_of(feed).schema)
-    rejects = AppendTable(f"{folder}/rejected_messages", rejects_of(feed).schema)
+    # Messages are encoded first, so that only the rejected ones take their texts into the shuffle.
+    feed = _read_feed(spark, data_dir)
+    encoded = recipe.transform(feed.dropna(subset=KEY))
+    encoded = encoded.select("message_id", KEY, *codes.FEATURES, "age_filled")
+    refused = derive.rejected(feed, passenger_id=F.col(KEY).isNull())
+    packed = refused.select("message_id", F.struct("*").alias("refused"))
+    outcomes = first_deliveries(encoded.unionByName(packed, allowMissingColumns=True), "message_id")
+    features = AppendTable(f"{folder}/features", encoded.schema)
+    rejects = AppendTable(f"{folder}/rejected_messages", refused.schema)
 
     def prepare(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as messages:
-            features.append(features_of(messages), batch_id)
-            rejects.append(rejects_of(messages), batch_id)
+            features.append(messages.where(F.isnull("refused")).drop("refused"), batch_id)
+            rejects.append(messages.dropna(subset="refused").select("refused.*"), batch_id)
 
-    run_stream(feed, prepare, folder, every)
+    run_stream(outcomes, prepare, folder, every)
     return features.read(spark)
 
 

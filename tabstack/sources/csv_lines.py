@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tabstack.functions.evaluation import once
 from tabstack.operators.lookup import lookup
 from tabstack.operators.ordering import with_total_before
 from tabstack.workspace import staged
@@ -76,29 +77,26 @@ class CsvLayout:
 
     def load(self, lines: DataFrame) -> DataFrame:
         """The well-formed lines with their typed fields. An empty field, quoted or not, is null."""
-
-        def value(position: int, field: StructField) -> Column:
-            text = F.nullif(F.get("_fields", position), F.lit(""))
-            if isinstance(field.dataType, StringType):
-                return F.replace(text, F.lit('""'), F.lit('"'))
-            return text.try_cast(field.dataType)
-
-        split = lines.where(self.is_well_formed()).withColumn("_fields", _fields())
-        values = {field.name: value(position, field) for position, field in enumerate(self.schema)}
-        return split.withColumns(values).drop("_fields")
+        return self._typed(lines.where(self.is_well_formed()).withColumn("_fields", _fields()))
 
     def reject(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, with the first ``reason`` that applies.
 
         The reasons are 'quoting', 'field_count', 'bad_number' and 'missing_id'.
         """
-        reason = (
-            F.when(~_line_matches(f"{_FIELD}(?:,{_FIELD})*+"), "quoting")
-            .when(~self._has_all_fields(), "field_count")
-            .when(~_line_matches(",".join(map(_form, self.schema))), "bad_number")
-            .otherwise("missing_id")
-        )
-        return lines.where(~self.is_skipped() & ~self.is_well_formed()).withColumn("reason", reason)
+        malformed = lines.where(~self.is_skipped() & ~self.is_well_formed())
+        return malformed.withColumn("reason", self._fault())
+
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """The rows of :meth:`load` and :meth:`reject` from one match per line.
+
+        Only a line that has a ``reason`` keeps its text.
+        """
+        reason, is_loaded = once(F.when(~self.is_well_formed(), self._fault())), F.isnull("reason")
+        parts = {"_fields": F.when(is_loaded, _fields())}
+        parts["line_text"] = F.when(~is_loaded, F.col("line_text"))
+        judged = lines.where(~self.is_skipped()).withColumn("reason", reason)
+        return self._typed(judged.withColumns(parts))
 
     def infer_types(self, lines: DataFrame, by: list[str]) -> DataFrame:
         """Per group and field, the narrowest of bigint, double and string that fits all values.
@@ -125,12 +123,30 @@ class CsvLayout:
             .drop("position")
         )
 
+    def _typed(self, split: DataFrame) -> DataFrame:
+        def value(position: int, field: StructField) -> Column:
+            text = F.nullif(F.get("_fields", position), F.lit(""))
+            if isinstance(field.dataType, StringType):
+                return F.replace(text, F.lit('""'), F.lit('"'))
+            return text.try_cast(field.dataType)
+
+        values = {field.name: value(position, field) for position, field in enumerate(self.schema)}
+        return split.withColumns(values).drop("_fields")
+
+    def _fault(self) -> Column:
+        return (
+            F.when(~_line_matches(f"{_FIELD}(?:,{_FIELD})*+"), "quoting")
+            .when(~self._has_all_fields(), "field_count")
+            .when(~_line_matches(",".join(map(_form, self.schema))), "bad_number")
+            .otherwise("missing_id")
+        )
+
     def _has_all_fields(self) -> Column:
         return _line_matches(",".join([_FIELD] * len(self.schema)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """``line_id``, ``file_name``, ``line_no`` and ``line_text``, and its file's ``first_line``.
 
     ``line_no`` counts from 1 in each file and ``line_id`` from 1 through the files in name order.
     A large file is still read by many tasks: a line's number is its place in its split plus the
@@ -145,15 +161,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("_n"), F.min("_serial").alias("_first"))
+    splits = lines.groupBy(*split).agg(
+        F.count("*").alias("_n"),
+        F.min("_serial").alias("_first"),
+        F.min_by("line_text", "_serial").alias("first_line"),
+    )
+    file = Window.partitionBy("file_name").orderBy("_split_start")
+    of_file = {"_before_file": F.first("_before"), "first_line": F.first("first_line")}
     splits = with_total_before(splits, split, "_n", "_before")
-    splits = splits.withColumn("_before_file", F.min("_before").over(Window.partitionBy(split[0])))
+    splits = splits.withColumns({name: first.over(file) for name, first in of_file.items()})
     line_id = F.col("_before") + F.col("_serial") - F.col("_first") + 1
     return lookup(lines, splits, split).select(
         line_id.alias("line_id"),
         "file_name",
         (line_id - F.col("_before_file")).alias("line_no"),
         "line_text",
+        "first_line",
     )
 
 

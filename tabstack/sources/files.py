@@ -31,6 +31,16 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(markers))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, entries = _locate(spark, f"{folder}/*")
+    return sorted(status.getPath().getName() for status in system.globStatus(entries))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
