@@ -40,8 +40,10 @@ class UpsertTable:
     """A table with one current row per key, as decided by ``merge``.
 
     A batch writes only its own changes, which readers merge with the last full snapshot. Once the
-    changes outweigh that snapshot, or fill a hundred folders, a batch writes a new one. Nothing
-    reads the folders before the last snapshot but one, so they may be cleared.
+    changes outweigh that snapshot, or fill a hundred folders, a batch writes a new one. The changes
+    since a snapshot lie in a folder of their own, and the one entry of ``_current`` names the last
+    snapshot, so a batch never lists the table's history. Nothing reads the folders before the last
+    snapshot but one, so they may be cleared.
     """
 
     path: str
@@ -50,27 +52,44 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch that has at most one row per key."""
-        spark, prefix = changes.sparkSession, f"{batch_id:012d}"
-        earlier = self._current_folders(spark, before=prefix)
-        if not earlier:
-            write_table(changes, f"{self.path}/{prefix}-snapshot")
-        elif self._is_due_for_snapshot(spark, earlier):
-            rows = _read(spark, self.path, earlier, self.schema).unionByName(changes)
-            write_table(self.merge(rows), f"{self.path}/{prefix}-snapshot")
-        else:
-            write_table(changes, f"{self.path}/{prefix}-changes")
+        spark, batch = changes.sparkSession, f"{batch_id:012d}"
+        snapshot = self._last_snapshot(spark)
+        if snapshot == batch:
+            return
+        own_changes = f"{snapshot}-changes/{batch}"
+        earlier = [name for name in self._folders_since(spark, snapshot) if name != own_changes]
+        if earlier and not self._is_due_for_snapshot(spark, earlier):
+            write_table(changes, f"{self.path}/{own_changes}")
+            return
+        if earlier:
+            changes = self.merge(_read(spark, self.path, earlier, self.schema).unionByName(changes))
+        write_table(changes, f"{self.path}/{batch}-snapshot")
+        self._mark_as_current(spark, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        folders = self._current_folders(spark)
+        folders = self._folders_since(spark, self._last_snapshot(spark))
         rows = _read(spark, self.path, folders, self.schema)
         return self.merge(rows) if len(folders) > 1 else rows
 
-    def _current_folders(self, spark: SparkSession, before: str | None = None) -> list[str]:
-        """The last snapshot and the changes since."""
-        names = files.complete_subfolders(spark, self.path)
-        names = [name for name in names if before is None or name < before]
-        last_snapshot = max((name for name in names if name.endswith("-snapshot")), default="")
-        return [name for name in names if name >= last_snapshot]
+    def _last_snapshot(self, spark: SparkSession) -> str | None:
+        """The history is searched only if the mark is absent: at the start, or while it moves."""
+        names = files.names_in(spark, f"{self.path}/_current")
+        names = names or files.complete_subfolders(spark, self.path)
+        return names[-1].removesuffix("-snapshot") if names else None
+
+    def _mark_as_current(self, spark: SparkSession, snapshot: str) -> None:
+        marks = f"{self.path}/_current"
+        if names := files.names_in(spark, marks):
+            files.move(spark, f"{marks}/{names[-1]}", f"{marks}/{snapshot}")
+        else:
+            files.make_folder(spark, f"{marks}/{snapshot}")
+
+    def _folders_since(self, spark: SparkSession, snapshot: str | None) -> list[str]:
+        """A snapshot and the changes that follow it."""
+        if snapshot is None:
+            return []
+        batches = files.complete_subfolders(spark, f"{self.path}/{snapshot}-changes")
+        return [f"{snapshot}-snapshot", *[f"{snapshot}-changes/{batch}" for batch in batches]]
 
     def _is_due_for_snapshot(self, spark: SparkSession, folders: list[str]) -> bool:
         snapshot, *changes = [files.size_in_bytes(spark, f"{self.path}/{f}") for f in folders]

@@ -182,3 +182,22 @@ def test_an_upsert_table_is_right_after_every_batch_and_replay(spark, tmp_path):
         expected = {-1: batch_id + 1} | dict.fromkeys(range(batch_id + 1), 1)
         assert dict(table.read(spark).collect()) == expected
     assert 1 < len(list(tmp_path.glob("*-snapshot"))) < 5
+
+
+def test_a_batch_never_lists_the_history_of_an_upsert_table(spark, tmp_path, monkeypatch):
+    table, n_listed = UpsertTable(str(tmp_path), "id bigint, n bigint", add_up(["id"])), []
+
+    def counting(listing):
+        def counted(*arguments):
+            n_listed[-1] += len(names := listing(*arguments))
+            return names
+
+        return counted
+
+    for name in ("complete_subfolders", "names_in"):
+        monkeypatch.setattr(tables.files, name, counting(getattr(tables.files, name)))
+    for batch_id in range(20):
+        n_listed.append(0)
+        table.upsert(spark.range(1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+    assert max(n_listed[10:]) <= max(n_listed[:5]) <= 4
+    assert table.read(spark).collect() == [(0, 20)]
