@@ -29,6 +29,23 @@ def tree_outputs(x, depth, merit, leaf, is_allowed, min_gain):
     return outputs
 
 
+def gini_nodes(x, y, features, depth, min_rows, node=1):
+    """The id, rows, positives, feature and threshold of each node. NaN is less than any value."""
+    x, splits = np.where(np.isnan(x), -np.inf, x), []
+    for feature, threshold, is_left in cuts(x) if depth and 0 < y.mean() < 1 else ():
+        if min(is_left.sum(), (~is_left).sum()) >= min_rows:
+            impurity = sum(side.mean() * y[side].var() for side in (is_left, ~is_left))
+            splits.append((impurity, features[feature], threshold, is_left))
+    if not splits:
+        return [(node, len(y), y.sum(), None, None)]
+    least = min(split[0] for split in splits)
+    _, feature, threshold, is_left = next(it for it in splits if it[0] <= least + 1e-12)
+    nodes = [(node, len(y), y.sum(), feature, threshold if threshold > -np.inf else None)]
+    for child, side in enumerate((is_left, ~is_left), 2 * node):
+        nodes += gini_nodes(x[side], y[side], features, depth - 1, min_rows, child)
+    return nodes
+
+
 def gradient_boosting(x, y, n_trees, depth, rate, min_rows):
     def next_tree(p):
         return tree_outputs(

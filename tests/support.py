@@ -1,10 +1,13 @@
 """Helpers for comparing Spark results with plain SQL and plain Python."""
 
 import math
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 
+from tabstack.plans.filling import fill_age_random
+
 
 def connect(data_dir):
     """An in-process DuckDB with one view per Parquet table of the folder."""
@@ -15,8 +18,16 @@ def connect(data_dir):
     return connection
 
 
+def add_drawn_ages(connection, spark, data_dir):
+    """Give SQL the random ages as a table; ``test_hand_worked`` checks the draws themselves."""
+    ages = fill_age_random(spark, data_dir).select("dataset", "passenger_id", "age")
+    connection.register("drawn_ages", ages.withColumnRenamed("age", "drawn_age").toArrow())
+
+
 def assert_matches_sql(frame, sql, data_dir):
     with connect(data_dir) as connection:
+        if "drawn_ages" in sql:
+            add_drawn_ages(connection, frame.sparkSession, data_dir)
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
         assert_same_rows(frame.collect(), expected.fetchall(), data_dir)
@@ -40,6 +51,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def count_scans(spark, action, source):
+    """How many of the queries that an action runs have the text ``source`` in their plan."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = store.executionsList()
+        return map(known.apply, reversed(range(known.size())))
+
+    spark.range(1).collect()
+    last_before = next(executions()).executionId()
+    action()
+    new = takewhile(lambda it: it.executionId() > last_before, executions())
+    return sum(source in it.physicalPlanDescription() for it in new)
+
+
 def _sort_key(row):
     rounded = [round(value, 6) if isinstance(value, float) else value for value in row]
     return [(value is None, value) for value in rounded]

@@ -4,22 +4,27 @@ import pandas as pd
 import pytest
 
 from tabstack import cli
+from tabstack.operators import profile
 from tabstack.operators.columns import MissingColumnsError
+from tabstack.passengers import manifests
 from tabstack.passengers.features import build_feature_tables
 from tabstack.passengers.submission import check_submission
 from tabstack.passengers.tables import read_test, read_train
 from tabstack.plans import (
     encoding,
     encoding_sql,
+    evaluating,
     exploration,
     exploration_sql,
+    ingestion,
     predicting,
     profiling,
 )
 from tabstack.plans.ingestion_sql import MANIFEST_REJECTS
+from tabstack.sources.csv_headers import HeaderError
 from tests import sample_tables
 from tests.sample_tables import passenger
-from tests.support import assert_matches_sql, column, connect, plan_of
+from tests.support import assert_matches_sql, column, connect, count_scans, plan_of
 
 
 def test_the_report_is_written_with_numbers_in_numeric_order(spark, odd_dir, tmp_path):
@@ -128,8 +133,73 @@ def test_the_command_line_trains_from_csv_files(spark, data_dir, tmp_path):
     cli.main(["train", *inputs, "--output", f"{tmp_path}/out"])
 
     assert pd.read_parquet(tmp_path / "out/training_summary").training_accuracy[0] > 0.75
+    assert list(tmp_path.glob("out/submission/*.csv")) and (tmp_path / "out/model").exists()
     found = pd.read_parquet(tmp_path / "out/malformed_lines")
     with connect(data_dir) as connection:
         expected = [row[1:] for row in connection.sql(MANIFEST_REJECTS).fetchall()]
     names = found.file_name.str.rpartition("/")[2]
     assert sorted(zip(names, found.line_no, found.reason, found.line_text)) == sorted(expected)
+
+
+def write_csv_inputs(folder, **texts):
+    """File names start with 'train' or 'test'. The passengers are made up for the tests."""
+    for name, text in texts.items():
+        (folder / f"{name} [1].csv").write_bytes(text.encode())
+    return f"{folder}/train*.csv", f"{folder}/test*.csv"
+
+
+USUAL = f'{manifests.TRAIN_HEADER}\n1,0,3,"Vorn, Mr. Abe",male,22,4,5,T,7.25,,S\n'
+SWAPPED = USUAL.replace("SibSp,Parch", "Parch,SibSp").replace("4,5", "5,4").replace("\n", "\r\n")
+REVERSED = '\ufeff"Embarked",Cabin,Fare,Ticket,Parch,SibSp,Age,Sex,Name,Pclass,PassengerId,Note\n'
+
+
+def test_training_files_are_matched_by_header_name_or_refused(spark, tmp_path):
+    test = f"{REVERSED}Q,,9,T,5,4,,female,Ash,2,7,x\nQ,,9,T,5,4,,female,Ash,2,8\n"
+    paths = write_csv_inputs(tmp_path, train_usual=USUAL, train_swapped=SWAPPED, test=test)
+    tables = manifests.ManifestTables.of(manifests.judge_files(spark, *paths))
+    for table, key, n_rows in ((tables.train, 1, 2), (tables.test, 7, 1)):
+        assert table.select("passenger_id", "sibsp", "parch").collect() == [(key, 4, 5)] * n_rows
+    assert tables.malformed.select("line_no", "reason").collect() == [(3, "field_count")]
+
+    write_csv_inputs(tmp_path, train_bad=USUAL.replace("Parch", "SibSp"))
+    with pytest.raises(HeaderError, match="train_bad.*lacks Parch, repeats SibSp"):
+        cli.main(["train", "--train-csv", paths[0], "--test-csv", paths[1], "--output", "unused"])
+
+
+def test_the_command_line_ingests_any_column_order_and_reports_bad_files(spark, tmp_path):
+    name = ' É "x",\\\n y\r\n '
+    quoted = name.replace('"', '""')
+    test = f'{REVERSED},"",9,T,5,4,,female,"{quoted}",2,7,x\nQ,,9,T,5,4,3O,male,Al,2,8,x\nQ,,9\n'
+    texts = {"train_usual": USUAL, "train_swapped": SWAPPED, "train_bad": "Name,Name\na,b\n"}
+    train_csv, test_csv = write_csv_inputs(tmp_path, **texts, test=test)
+    out = f"{tmp_path}/out"
+    cli.main(["ingest", "--train-csv", train_csv, "--test-csv", test_csv, "--output", out])
+
+    train, test = read_train(spark, out), read_test(spark, out)
+    assert train.select("sibsp", "parch", "embarked").collect() == [(4, 5, "S")] * 2
+    assert test.select("full_name", "sibsp", "cabin").collect() == [(name, 4, None)]
+    [reason] = pd.read_parquet(f"{out}/refused_files").reason
+    assert "lacks Age" in reason and "repeats Name" in reason
+    assert len(pd.read_parquet(f"{out}/malformed_records")) == 2
+
+
+def test_a_summary_takes_no_more_scans_for_more_columns(spark, data_dir):
+    def n_scans(*columns):
+        table = read_train(spark, data_dir)
+        return count_scans(spark, lambda: profile.numeric_summary(table, columns).collect(), "Scan")
+
+    for_one_column = max(n_scans("fare"), n_scans("age"))
+    assert 2 <= n_scans("fare", "age", "pclass", "sibsp", "parch") <= for_one_column
+
+
+@pytest.mark.parametrize(
+    ("job", "work", "expected"),
+    [
+        (ingestion.ingest_manifests, "manifest_lines.parquet", 1),
+        (evaluating.oof_custom_learner, "hashpartitioning(ticket", 1),
+        (predicting.train_from_manifests, "stddev_samp", 2),
+    ],
+    ids=["lines are judged once", "one aggregation for all folds", "age moments once per table"],
+)
+def test_jobs_do_not_repeat_their_work(spark, odd_dir, job, work, expected):
+    assert count_scans(spark, lambda: job(spark, odd_dir).collect(), work) == expected

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tabstack import limits
 from tabstack.learning.boosting import AdaBoost, GradientBoosting, NewtonBoosting
-from tabstack.learning.counts import MAX_BINS, PatternCounts
 from tabstack.learning.ensembles import training_curve
 from tabstack.learning.forests import ExtraTrees, RandomForest
 from tabstack.learning.passes import ClusterPasses
 from tabstack.learning.svm import LinearSvm
 from tests import brute_force
 from tests.support import column, plan_of
+from tests.test_exact_splits import continuous_rows
 
 FEATURES = ["a", "b", "c", "constant"]
 INPUTS = {"inputCols": FEATURES}
@@ -165,7 +165,7 @@ def test_partitioning_and_row_order_do_not_change_a_model(frame, learner):
     assert (scores(learner.fit(frame), frame) == scores(learner.fit(shuffled), frame)).all()
 
 
-@for_learners(EXTRA_TREES, STUMPS, GRADIENT, NEWTON, SVM)
+@for_learners(EXTRA_TREES, STUMPS, GRADIENT, SVM)
 def test_training_across_the_cluster_gives_the_same_model(frame, set_limit, learner):
     in_one_task = scores(learner.fit(frame), frame)
     set_limit(limits.PATTERNS_PER_TASK, 10)
@@ -173,11 +173,38 @@ def test_training_across_the_cluster_gives_the_same_model(frame, set_limit, lear
     np.testing.assert_allclose(scores(learner.fit(frame), frame), in_one_task, atol=1e-6)
 
 
+@for_learners(
+    RandomForest(**INPUTS, numTrees=130, maxDepth=2, minRowsPerLeaf=2),
+    NewtonBoosting(**INPUTS, numTrees=6, learningRate=0.5, rowSampling=0.8, featureSampling=0.8),
+)
+def test_one_seed_gives_one_model_whatever_a_task_holds(frame, set_limit, learner):
+    in_one_task = scores(learner.fit(frame), frame)
+    for patterns_per_task in (30, 3):
+        set_limit(limits.PATTERNS_PER_TASK, patterns_per_task)
+        np.testing.assert_allclose(scores(learner.fit(frame), frame), in_one_task, atol=1e-12)
+
+
+def test_only_margins_are_checkpointed_again_and_gradients_are_made_once_per_tree(
+    frame, set_limit, monkeypatch
+):
+    in_one_task, stored, derived = scores(NEWTON.fit(frame), frame), [], ClusterPasses._derived
+    set_limit(limits.PATTERNS_PER_TASK, 30)
+    monkeypatch.setattr("tabstack.learning.passes._SCORERS_PER_CHECKPOINT", 2)
+
+    def watched(passes, kept, name, compute):
+        stored.append((kept, name))
+        return derived(passes, kept, name, compute)
+
+    monkeypatch.setattr(ClusterPasses, "_derived", watched)
+    np.testing.assert_allclose(scores(NEWTON.fit(frame), frame), in_one_task)
+    assert stored == ([("constants", "statistics")] * 2 + [("_block", "margin")]) * 3
+
+
 def test_sums_of_many_partitions_are_reduced_by_a_shuffle(frame, set_limit, monkeypatch):
     learner = NewtonBoosting(**INPUTS, numTrees=2)
     in_one_task = scores(learner.fit(frame), frame)
     set_limit(limits.PATTERNS_PER_TASK, 1)
-    monkeypatch.setattr("tabstack.learning.passes._MAX_COLLECTED_SUMS", 0)
+    monkeypatch.setattr("tabstack.learning.passes._RESULTS_PER_MERGE", 3)
     np.testing.assert_allclose(scores(learner.fit(frame), frame), in_one_task)
 
 
@@ -202,17 +229,21 @@ def test_sampled_training_across_the_cluster_is_repeatable(frame, set_limit):
     assert not np.allclose(scores(learner.fit(frame, {learner.seed: 1}), frame), first)
 
 
-@pytest.mark.parametrize("patterns_per_task", [300, 30_000])
-def test_a_continuous_feature_is_binned_and_generalizes(spark, set_limit, patterns_per_task):
+@pytest.mark.parametrize(("patterns_per_task", "n_buckets"), [(30_000, 30_000), (2000, 1500)])
+def test_thousands_of_values_are_split_exactly(spark, set_limit, patterns_per_task, n_buckets):
     set_limit(limits.PATTERNS_PER_TASK, patterns_per_task)
-    rng = np.random.default_rng(2)
-    x = np.column_stack([rng.lognormal(size=4000), rng.integers(0, 3, 4000), np.zeros((4000, 2))])
-    y = (x[:, 0] > 0.5 + x[:, 1]).astype(int)
-    fitted, held_out = table(spark, x[:3000], y[:3000]), table(spark, x[3000:], y[3000:])
-    binned = PatternCounts.of(fitted, FEATURES, "label").binned()
-    assert binned.table.select("a").distinct().count() == MAX_BINS and binned.n_rows == 3000
-    model = NewtonBoosting(**INPUTS, numTrees=4, maxDepth=4, learningRate=0.5).fit(fitted)
-    assert (scores(model, held_out, "prediction") == y[3000:]).mean() > 0.98
+    set_limit(limits.BUCKETS_PER_PASS, n_buckets)
+    x, y = continuous_rows(3000)
+    rows = table(spark, np.column_stack([x, np.zeros(len(y))]), y)
+    model = NewtonBoosting(**INPUTS, numTrees=2, learningRate=0.5).fit(rows)
+    expected = brute_force.newton_boosting(x, y, 2, 3, 0.5, 1.0, 0.0, 1.0)
+    np.testing.assert_allclose(scores(model, rows), expected, atol=1e-9)
+
+
+def test_the_few_largest_of_many_values_are_told_apart_across_the_cluster(spark):
+    rows = spark.range(100_000).withColumn("label", (F.col("id") >= 99_850).cast("int"))
+    scored = NewtonBoosting(inputCols=["id"], numTrees=1).fit(rows).transform(rows)
+    assert sorted(column(scored.where("prediction = 1"), "id")) == list(range(99_850, 100_000))
 
 
 @each_learner
@@ -229,11 +260,27 @@ def test_one_label_or_no_rows_give_a_constant_model(frame, learner):
     assert set(scores(learner.fit(frame.where("id < 0")), frame, "prediction")) == {0}
 
 
-def test_missing_features_are_a_value_of_their_own(spark):
-    rows = [(i, [None, float("nan"), 0.0, 1.0][i % 4], int(i % 4 < 2)) for i in range(80)]
-    frame = spark.createDataFrame(rows, "id int, a double, label int")
-    model = NewtonBoosting(inputCols=["a"], numTrees=5).fit(frame)
-    assert scores(model, frame, "prediction").tolist() == [label for *_, label in rows]
+@pytest.fixture(scope="module")
+def with_gaps(spark):
+    values = [None, float("nan"), -1.0, float("-inf")]
+    rows = [(i, values[i % 4], int(i % 4 < 2)) for i in range(80)]
+    return spark.createDataFrame(rows, "id int, a double, label int")
+
+
+@pytest.mark.parametrize("kind", [NewtonBoosting, AdaBoost, RandomForest, ExtraTrees])
+def test_missing_features_differ_from_every_value(with_gaps, kind):
+    model = kind(inputCols=["a"], numTrees=9).fit(with_gaps)
+    assert scores(model, with_gaps, "prediction").tolist() == column(with_gaps, "label")
+
+
+def test_the_svm_refuses_missing_features_unless_told_their_value(with_gaps):
+    finite, svm = with_gaps.where("id % 4 < 3"), LinearSvm(inputCols=["a"])
+    with pytest.raises(Exception, match="cannot weigh a missing feature"):
+        svm.fit(finite)
+    with pytest.raises(Exception, match="cannot weigh a missing feature"):
+        svm.fit(finite.fillna(5)).transform(finite).collect()
+    model = svm.fit(finite, {svm.missingValue: 5.0})
+    assert scores(model, finite, "prediction").tolist() == column(finite, "label")
 
 
 @pytest.mark.parametrize("label", [None, 2])

@@ -136,7 +136,18 @@ def assert_near_quantile(found, values, q):
     assert (values <= found).sum() >= (q - 0.001) * n - 1
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def many_values_dir(tmp_path_factory):
+    """Far more distinct values than a sketch keeps."""
+    folder, rng, n = tmp_path_factory.mktemp("many_values"), np.random.default_rng(7), 250_000
+    rows = pd.DataFrame({"passenger_id": range(n), "pclass": 1 + (rng.random(n) < 0.1)})
+    rows = rows.assign(age=rng.gamma(4, 7, n), fare=rng.lognormal(3, 1, n) * (rng.random(n) > 0.01))
+    rows.assign(survived=rng.integers(0, 2, n)).to_parquet(folder / "passengers_train.parquet")
+    rows.to_parquet(folder / "passengers_test.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["many_values_dir", "data_dir", "odd_dir"])
 def test_approximate_quantiles_keep_their_rank_error(spark, request, tables):
     folder = request.getfixturevalue(tables)
     raw = {it: pd.read_parquet(f"{folder}/passengers_{it}.parquet") for it in ("train", "test")}

@@ -134,14 +134,19 @@ def test_a_stopped_run_resumes_without_repeating_finished_fits(folded, tmp_path,
     assert len(trained) == 3 * N_FOLDS
 
 
-def test_a_stack_predicts_unseen_rows_and_survives_saving(folded, unseen, tmp_path):
-    final = NewtonBoosting(inputCols=list(learners()), numTrees=20)
-    model = Pipeline(stages=[Stack(learners(), final, ["id"], N_FOLDS)]).fit(folded.drop("fold"))
+@pytest.mark.parametrize("more", [{}, {"own": GroupMajority(groupCol="a")}], ids=["counts", "rows"])
+def test_a_stack_predicts_unseen_rows_and_survives_saving(folded, unseen, tmp_path, more):
+    base = learners() | more
+    stack = Stack(base, NewtonBoosting(inputCols=list(base), numTrees=20), ["id"], N_FOLDS, seed=4)
+    model = Pipeline(stages=[stack]).fit(folded.drop("fold"))
+    on_rows = stack.final.fit(model.stages[0].base.vote(folded))
+    assert on_rows.rows.equals(model.stages[0].final.rows)
     scored = model.transform(unseen)
     assert scored.where("prediction = label").count() > 0.8 * 300
     model.save(str(tmp_path / "stack"))
     loaded = PipelineModel.load(str(tmp_path / "stack"))
     assert sorted(loaded.transform(unseen).collect()) == sorted(scored.collect())
+    assert loaded.stages[0].design["base"]["rf"]["seed"] == loaded.stages[0].design["seed"] == 4
 
 
 @pytest.mark.parametrize(

@@ -10,16 +10,18 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from tabstack import cli
+from tabstack.learning.boosting import AdaBoost
 from tabstack.passengers.codes import FEATURES
-from tabstack.passengers.models import BASE_LEARNERS
+from tabstack.passengers.models import BASE_LEARNERS, Design, boosted_trees
 from tabstack.plans import evaluating, outside_votes, predicting
 from tabstack.plans.encoding_sql import PREPARE_FEATURES
 from tabstack.plans.ingestion_sql import INGEST_MANIFESTS
 from tabstack.plans.outside_votes_sql import VOTES_TO_LEVEL_TWO
 from tests import brute_force, sample_tables
-from tests.support import connect
+from tests.support import add_drawn_ages, connect
 
 GROUP = ["pclass", "sex_code", "port_code"]
 ADDITIVE_LEARNERS = ("ada", "svc")
@@ -32,8 +34,10 @@ def sql_table(data_dir, sql):
 
 
 @pytest.fixture(scope="module")
-def features(data_dir):
-    return sql_table(data_dir, f"{PREPARE_FEATURES} ORDER BY passenger_id")
+def features(spark, data_dir):
+    with connect(data_dir) as connection:
+        add_drawn_ages(connection, spark, data_dir)
+        return connection.sql(f"{PREPARE_FEATURES} ORDER BY passenger_id").df()
 
 
 @pytest.fixture(scope="module")
@@ -185,6 +189,19 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, data_dir, tmp_path, tr
     assert later.probability.sort_index().equals(scored.probability.sort_index())
 
 
+def test_a_spoiled_fare_median_shows_in_the_loaded_scores(spark, data_dir, monkeypatch):
+    load = PipelineModel.load
+
+    def load_spoiled(path):
+        recipe, trees = load(path).stages
+        return PipelineModel([recipe.copy({recipe.fareMedian: 9999.0}), trees])
+
+    monkeypatch.setattr(PipelineModel, "load", load_spoiled)
+    monkeypatch.setattr(predicting, "boosted_trees", lambda: boosted_trees(n_trees=50))
+    scores = predicting.score_with_saved_model(spark, data_dir)
+    assert 0 < scores.where("probability != fitted_probability").count() < scores.count() / 20
+
+
 def test_stacked_and_flat_models_hold_up_on_a_held_out_fold(spark, data_dir, train):
     found = evaluating.stack_versus_flat_holdout(spark, data_dir).toPandas().set_index("model_name")
     fitted, held_out = train[train.fold < 4], train[train.fold == 4]
@@ -296,12 +313,91 @@ def test_the_whole_job_accounts_for_every_manifest_row(spark, request, tmp_path,
     assert set(pd.read_parquet(tmp_path / "reports/without_port").line_id) == set(portless.line_id)
     assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 7
 
+    last_lines = rows[rows.dataset == "test"].groupby("passenger_id").line_id.max()
+    scorable = last_lines[last_lines.isin(coded.line_id)]
+    assert read_submission(tmp_path).index.tolist() == scorable.index.tolist()
+
+
+def test_the_last_line_of_a_test_passenger_decides_the_submission(spark, tmp_path):
+    # These passengers are made up for the test.
+    def line(key, sex, label=""):
+        return f'{key},{label}3,"Vorn, Dr. Al",{sex},30,0,0,T,8,,S'
+
+    train = [line(key, "female", "1,") for key in range(30)] + [line(99, "male", "0,")] * 30
+    test = [line(1, "male"), line(1, "female"), line(2, "female"), line(2, "?")]
+    test += [line(3, "male"), "3,cut short"]
+    tables = {"manifest_lines": sample_tables.manifest(train=train, test=test)}
+    folder, learner = sample_tables.write(tmp_path, tables), boosted_trees(n_trees=10)
+    found = predicting.submission_from_manifests(spark, folder, folder, learner, seed=3)
+    expected = [(1, 62, True, 1), (2, 64, False, None), (3, 65, True, 0)]
+    assert sorted(found.drop("probability").collect()) == expected
+    assert read_submission(folder).to_dict() == {1: 1, 3: 0}
+    recipe, model = PipelineModel.load(f"{folder}/model").stages
+    assert (recipe.get("fareMedian"), len(model.rows)) == (8.0, 10)
+
+    tables = {"manifest_lines": sample_tables.manifest(test=test)}
+    folder = sample_tables.write(tmp_path / "unlabelled", tables)
+    untrained = predicting.submission_from_manifests(spark, folder).collect()
+    assert [row[2:] for row in untrained] == [(False, None, None)] * 3
+
+
+def test_a_configured_stack_is_saved_with_its_own_learner(spark, data_dir, tmp_path, train):
+    fitted, scored = by_dataset(predicting.configured_stack(spark, data_dir, str(tmp_path)))
+    for _, rows in fitted.groupby("survived"):
+        assert rows.fold.is_monotonic_increasing
+        assert np.ptp(rows.fold.value_counts()[[0, 1, 2]]) <= 1
+    for name in ("et", "gb", "prediction"):
+        assert (fitted[name] == train.survived).mean() >= group_rule_bar(train, train)
+    assert_depends_only_on(scored.probability, scored[["et", "gb", "own"]])
+    assert (read_submission(tmp_path) == scored.prediction).all()
+
+    raw = pd.read_parquet(f"{data_dir}/passengers_train.parquet").set_index("passenger_id")
+    others, held_out = (rows.join(raw.ticket) for _, rows in fitted.groupby(fitted.fold == 0))
+    rate = held_out.ticket.map(others.groupby("ticket").survived.mean()).replace(0.5, np.nan)
+    assert (held_out.own == (rate.fillna(others.survived.mean()) > 0.5)).all()
+    design = PipelineModel.load(f"{tmp_path}/model").stages[-1].design
+    assert (design["seed"], design["base"]["gb"]["featuresPerSplit"]) == (7, 1)
+
+
+def test_the_stacking_jobs_take_a_seed_folds_and_learners(spark, data_dir):
+    learners = {"stumps": AdaBoost(inputCols=list(FEATURES), labelCol="survived", numTrees=5)}
+    design = Design(seed=5, n_folds=2, learners=learners, final=boosted_trees(["stumps"], 5))
+    found = predicting.stacked_submission(spark, data_dir, design=design).toPandas()
+    assert list(found.columns) == ["passenger_id", "stumps", "probability", "survived"]
+    assert {0, 1} <= set(found.stumps) <= {0, 0.5, 1}
+
+
+def test_tuning_picks_the_first_most_accurate_candidate(spark, data_dir, tmp_path, train):
+    good = boosted_trees(n_trees=40)
+    candidates = [good.copy({good.minSplitGain: 1e9}), good, good]
+    found = predicting.tune_boosted_model(spark, data_dir, str(tmp_path), candidates).toPandas()
+    for number, rows in found.groupby("candidate"):
+        rows = rows.set_index("passenger_id").sort_index()
+        assert (rows.fold == train.fold).all() and (rows.is_best == (number == 2)).all()
+        assert np.allclose(rows.oof_accuracy, ((rows.probability > 0.5) == train.survived).mean())
+    report = pd.read_parquet(tmp_path / "tuning_report")
+    assert report.oof_accuracy[1] == report.oof_accuracy[2] >= group_rule_bar(train, train)
+    saved = PipelineModel.load(f"{tmp_path}/model").stages[-1]
+    refitted = good.fit(spark.createDataFrame(train[[*FEATURES, "survived"]]))
+    assert saved.rows.sort_by("tree_no").to_pylist() == refitted.rows.to_pylist()
+
+
+def test_the_tree_of_rules_is_that_of_brute_force(spark, data_dir, train):
+    raw = pd.read_parquet(f"{data_dir}/passengers_train.parquet").set_index("passenger_id")
+    names = evaluating.UNBANDED_FEATURES
+    x = train.join(raw[["age", "fare"]])[list(names)].to_numpy(float)
+    expected = brute_force.gini_nodes(x, train.survived.to_numpy(), names, depth=6, min_rows=2)
+    assert sorted(evaluating.survival_tree_rules(spark, data_dir).collect()) == sorted(expected)
+
 
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
         (predicting.train_from_manifests, [(0, 0, 0, 0, None)]),
         (predicting.stacked_submission, []),
+        (predicting.configured_stack, []),
+        (predicting.tune_boosted_model, []),
+        (evaluating.survival_tree_rules, []),
         (predicting.score_with_saved_model, []),
         (evaluating.adaboost_rounds, []),
         (evaluating.boosting_loss_curve, []),
