@@ -143,14 +143,6 @@ def piecewise(
     return by_piece.asNondeterministic()(values)
 
 
-def scrambled(numbers: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit numbers in which every bit affects every other."""
-    # The shifts and multipliers of the SplitMix64 finalizer.
-    numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ (numbers >> 27)) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ (numbers >> 31)
-
-
 def _sizes(array: pa.Array) -> np.ndarray:
     length = pc.list_value_length if pa.types.is_list(array.type) else pc.binary_length
     return length(array).fill_null(0).to_numpy()

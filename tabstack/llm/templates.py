@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from tabstack.llm.batches import Ragged, scrambled
+from tabstack.hashing import scrambled
+from tabstack.llm.batches import Ragged
 from tabstack.llm.words import WordTranslator
 
 WORD, NAME, NUMBER, UNIT = range(4)
@@ -40,7 +41,7 @@ _KIND_OF = dict.fromkeys(_NUMBER_WORDS, NUMBER) | dict.fromkeys(
 )
 
 # Kana and Han are written without spaces, so each of their characters is a token.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(
     rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,:/]\d+)*|[{_UNSPACED}{re.escape(''.join(_UNIT_SIGNS))}]"
 )

@@ -50,8 +50,8 @@ AWKWARD_TEXTS = [
     "one",
     "Two  WORDS",
     "It's 3.5 o'clock, they'LL say:  'tis   so!\n\n\n  Indented\ttab \n end \n",
-    "ÉCOLE école Straße İstanbul naïve é Привет 你好，世界 🙂🙂 👩‍👩‍👧",
-    "no  break  space  em　  \nline\u0085 next \x1c\x1d file\x00 nul",
+    "ÉCOLE école Straße İstanbul naïve e\u0301 Привет 你好，世界 🙂🙂 👩\u200d👩\u200d👧",
+    "no\u00a0 break \u00a0space\u2003 em\u3000 \u2028\nline\u0085 next \x1c\x1d file\x00 nul",
     "a <|endoftext|> b",
     "x" * 20_000,
     prose("long", 60_000),

@@ -30,6 +30,6 @@ def test_awkward_rows_lose_nothing_but_their_footer(awkward_docs):
 
 
 def test_hosts_are_read_from_urls(spark):
-    urls = ["HTTPS://www.Example.org:8080/a?b#c", "//user@example.org./", "http://[::1]/", "x", None]
+    urls = ["HTTPS://www.Example.org:80/a?b#c", "//user@example.org./", "http://[::1]/", "x", None]
     hosts = corpus.frame_of(spark, enumerate(urls)).select(host_of("text").alias("host"))
     assert column(hosts, "host") == ["example.org", "example.org", "[::1]", None, None]

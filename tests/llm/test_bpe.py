@@ -18,7 +18,7 @@ from tabstack.llm.words import WordTranslator
 from tests.llm import corpus
 from tests.support import plan_of
 
-TRICKY = st.text(" \n\t\r  　\x85\x1c'stlLreab1.,!éà€你🙂", max_size=40)
+TRICKY = st.text(" \n\t\r\u00a0\u2003\u3000\x85\x1c'stlLreab1.,!éà€你🙂", max_size=40)
 
 
 def library_encoding(name):
@@ -90,18 +90,18 @@ def test_invalid_utf8_survives_the_round_trip(spark, codec):
 def test_unknown_and_null_ids_decode_to_the_replacement_character(spark, codec):
     ids = spark.createDataFrame([([64, -1, None, 10**6],), (None,), ([],)], "ids array<int>")
     decoded = [row[0].decode() for row in ids.select(codec.decode("ids")).collect()]
-    assert decoded == ["a���", "", ""]
+    assert decoded == ["a\ufffd\ufffd\ufffd", "", ""]
 
 
 def test_forgetting_words_changes_no_result():
-    translator = WordTranslator(lambda words: [word.upper() for word in words], np.uint8, capacity=5)
+    translator = WordTranslator(lambda words: [it.upper() for it in words], np.uint8, capacity=5)
     for seed in range(3):
-        text = corpus.prose(seed, 200)
-        assert translator(Ragged.of_binary(pa.array([text]))).values.tobytes() == text.upper().encode()
+        text = corpus.prose(seed, 200).encode()
+        assert translator(Ragged.of_binary(pa.array([text]))).values.tobytes() == text.upper()
 
 
 def test_pieces_keep_all_rows_whole_and_in_order():
     texts = ["ab", None, "c" * 50, "", "defg", "hi", "jklmnop"]
-    batches = [pa.record_batch({"text": pa.array(it, pa.string())}) for it in (texts[:4], texts[4:])]
+    batches = [pa.record_batch({"text": some}) for some in (texts[:4], texts[4:])]
     cut = [piece["text"].to_pylist() for piece in pieces(batches, "text", 8)]
     assert cut == [texts[:3], texts[3:6], texts[6:]]

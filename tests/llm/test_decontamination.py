@@ -52,7 +52,8 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark_items, set_limit, broad
         for number, (name, (passage, _)) in enumerate(CASES.items())
     ]
     docs = corpus.frame_of(spark, rows)
-    marked = {row.lang: row for row in mark_leaks(docs, find_leaks(docs, benchmark_items)).collect()}
+    leaks = find_leaks(docs, benchmark_items)
+    marked = {row.lang: row for row in mark_leaks(docs, leaks).collect()}
     assert {name: row.item_id for name, row in marked.items()} == {
         name: item for name, (_, item) in CASES.items()
     }
@@ -85,7 +86,8 @@ def test_a_window_never_spans_two_documents(spark, benchmark_items):
 def test_only_the_leaking_rows_go_whatever_their_ids(spark, awkward_docs, benchmark_items):
     leaking = [(7, question()), (None, f"{corpus.prose(5, 50_000)} {question()}")] * 2
     docs = awkward_docs.union(corpus.with_clashes(corpus.frame_of(spark, leaking)))
-    assert corpus.bag(drop_leaks(docs, find_leaks(docs, benchmark_items))) == corpus.bag(awkward_docs)
+    kept = drop_leaks(docs, find_leaks(docs, benchmark_items))
+    assert corpus.bag(kept) == corpus.bag(awkward_docs)
     assert find_leaks(docs, benchmark_items.limit(0)).isEmpty()
 
 

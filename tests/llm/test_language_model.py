@@ -14,11 +14,15 @@ from tests.llm import corpus
 from tests.support import assert_same_rows
 
 
+def tokens_of(text):
+    return [*(text or "").encode().lower().split(), "end"]
+
+
 def plain_scores(rows, order):
     """The interpolated model straight from its definition, without states or failure arcs."""
 
     def ngrams(text):
-        tokens = ["start", *(text or "").encode().lower().split(), "end"]
+        tokens = ["start", *tokens_of(text)]
         return [tuple(tokens[max(0, at - order) : at]) for at in range(2, len(tokens) + 1)]
 
     counts, contexts = Counter(), Counter()
@@ -81,10 +85,9 @@ def test_without_training_texts_every_token_is_the_one_unknown_word(awkward_docs
 
 def test_the_query_counts_the_words_of_all_training_texts(spark, any_dir):
     rows = [
-        (key, key is None or zlib.crc32(str(key).encode()) % 7 == 2, text or "")
+        (key, key is None or zlib.crc32(str(key).encode()) % 7 == 2, tokens_of(text))
         for key, text in corpus.read_rows(any_dir, "documents", "doc_id", "text")
     ]
-    rows = [(key, held_out, [*text.encode().lower().split(), "end"]) for key, held_out, text in rows]
     counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)
     n_tokens = counts.total()
 

@@ -31,7 +31,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_each_stage_takes_awkward_rows_and_clashing_columns(spark, awkward_docs, data_dir, name, stage):
+def test_each_stage_takes_awkward_rows_and_columns(spark, awkward_docs, data_dir, name, stage):
     result = stage(spark, awkward_docs, data_dir)
     added = ["token_ids", "n_tokens", "round_trips"] if name == "bpe_encoding" else []
     assert result.columns == awkward_docs.columns + added

@@ -74,8 +74,8 @@ def test_the_network_permutes_ranges_and_digit_strings(spark):
 
 def test_values_become_other_valid_values_of_their_format_one_to_one(spark):
     cases = [case for seed in range(40) for case in examples(seed)] * 2
-    pairs = set()
-    for (kind, value, is_valid), row in zip(cases, rewritten(spark, [f"é {it[1]}, b" for it in cases])):
+    rows, pairs = rewritten(spark, [f"é {value}, b" for _, value, _ in cases]), set()
+    for (kind, value, is_valid), row in zip(cases, rows, strict=True):
         (found,) = row.pseudonyms
         assert (found.kind, row.text) == (kind, f"é {found.value}, b")
         assert found.value != value and is_valid(found.value)
@@ -95,8 +95,9 @@ def test_spellings_of_one_value_stay_linked_under_one_secret_only(spark):
 
 
 def test_what_fails_validation_is_left_alone(spark):
-    invalid = """4111111111111112; 2023-02-30; 13/13/2020; 1850-01-01; 256.1.1.1; 1.02.3.4; 1.2.3.4.5;
-        000-12-3456; 666-12-3456; DE00123456789012345678; version 4.0; x4111111111111111; a@b"""
+    invalid = """4111111111111112; 2023-02-30; 13/13/2020; 1850-01-01; 256.1.1.1; 1.02.3.4;
+        1.2.3.4.5; 000-12-3456; 666-12-3456; DE00123456789012345678; version 4.0;
+        x4111111111111111; a@b"""
     plain, mixed = rewritten(spark, [invalid, f"{invalid} 10.0.0.1 {invalid}"])
     assert (plain.text, plain.pseudonyms) == (invalid, [])
     assert mixed.text == f"{invalid} {mixed.pseudonyms[0].value} {invalid}"

@@ -27,7 +27,8 @@ def assert_slots_are_gapless(rows):
 @pytest.mark.parametrize("n_shards", [1, 2, 40, 100_000])
 def test_the_vectorised_jumps_are_those_of_the_plain_loop(n_shards):
     keys = np.random.default_rng(0).integers(0, 2**64, 2000, np.uint64)
-    assert jump_hash(keys, n_shards).tolist() == [plain_jump_hash(it, n_shards) for it in keys.tolist()]
+    expected = [plain_jump_hash(key, n_shards) for key in keys.tolist()]
+    assert jump_hash(keys, n_shards).tolist() == expected
 
 
 def test_appending_shards_moves_only_the_rows_that_fill_them(spark):

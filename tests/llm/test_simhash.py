@@ -82,7 +82,7 @@ def test_the_query_matches_brute_force(spark, any_dir):
     groups = plain_groups(value for _, value in marks)
 
     def least_id(value):
-        return min((key for key, it in marks if it in groups[value] and key is not None), default=None)
+        return min({key for key, it in marks if it in groups[value]} - {None}, default=None)
 
     expected = Counter((key, f"{value:016x}", least_id(value)) for key, value in marks)
     assert corpus.bag(queries.simhash_groups(spark, any_dir)) == expected
@@ -95,5 +95,6 @@ def test_exactly_one_row_of_each_group_stays(spark, awkward_docs, set_limit, bro
     copies = [(1000 + n, corpus.prose(2, 60).upper()) for n in range(300)]
     copies += [(2000, f"{long_text} and more"), (None, long_text)]
     docs = awkward_docs.union(corpus.with_clashes(corpus.frame_of(spark, copies)))
-    wanted = {tuple(row) for row in awkward_docs.collect() if (row.text or "").strip() or row[0] == -20}
+    # Of the texts without words, that with the id -20 stays.
+    wanted = {row for row in corpus.bag(awkward_docs) if (row[1] or "").strip() or row[0] == -20}
     assert corpus.bag(simhash.drop_near_duplicates(docs)) == Counter(wanted)

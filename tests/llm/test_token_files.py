@@ -95,7 +95,8 @@ def test_a_stretch_of_the_stream_can_be_read_from_many_segments(spark, awkward_d
 
     whole = read_token_files(spark, path)
     decoded = whole.select("doc_id", codec.decode("token_ids").cast("string"))
-    assert corpus.bag(decoded) == Counter((it[0], f"{it[1] or ''}\n") for it in corpus.awkward_rows())
+    expected = Counter((key, f"{text or ''}\n") for key, text, *_ in corpus.awkward_rows())
+    assert corpus.bag(decoded) == expected
     rows = whole.orderBy("start").collect()
     stretch = read_token_files(spark, path, rows[3].start + 1, rows[9].start + 1)
     assert stretch.orderBy("start").collect() == rows[4:10]

@@ -39,7 +39,8 @@ def model(tables):
 
 def test_the_gradient_is_that_of_the_plain_noisy_or():
     sentences = [[[0], [], [0, 1]], [[1], []], [[], [], []]]
-    bags = Bags(*map(np.array, ([True, False, True], [1, 1, 3], [0, 0, 1], [0, 1, 1, 2], [0, 0, 1, 1])))
+    sparse = [True, False, True], [1, 1, 3], [0, 0, 1], [0, 1, 1, 2], [0, 0, 1, 1]
+    bags = Bags(*map(np.array, sparse))
 
     def loss(point):
         total = 0
