@@ -53,10 +53,9 @@ class Buckets(NamedTuple):
     totals: np.ndarray
 
     @classmethod
-    def tally(cls, rule: TreeRule, ranges: Ranges, block: Block, node: np.ndarray) -> "Buckets":
+    def tally(cls, ranges: Ranges, block: Block, node: np.ndarray) -> "Buckets":
         """Of one block, whose patterns lie in the given nodes, by [tree, pattern]."""
-        tallies = [_tally(rule, ranges, block, node, at) for at in np.unique(ranges.feature)]
-        return cls.joined(tallies)
+        return cls.joined([_tally(ranges, block, node, at) for at in np.unique(ranges.feature)])
 
     @classmethod
     def joined(cls, parts: Sequence[Sequence[np.ndarray]]) -> "Buckets":
@@ -127,11 +126,11 @@ class Buckets(NamedTuple):
         return np.where(np.isfinite(steepest - flattest), np.minimum(in_box, in_slopes), in_box)
 
 
-def _tally(rule: TreeRule, ranges: Ranges, block: Block, node: np.ndarray, feature: int) -> Buckets:
+def _tally(ranges: Ranges, block: Block, node: np.ndarray, feature: int) -> Buckets:
     # Sorted by node and then by place in the feature's order, each range is one stretch.
     own, order = np.flatnonzero(ranges.feature == feature), block.order[feature]
     n, values = len(order), block.values[feature, order]
-    is_sampled = rule.weight(block.statistics)[:, order] > 0
+    is_sampled = block.statistics.any(axis=0)[:, order]
     entries = np.sort((node[:, order] * n + np.arange(n))[is_sampled])
     start, stop = (
         np.searchsorted(entries, ranges.node[own] * n + np.searchsorted(values, end[own], side))

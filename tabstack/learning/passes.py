@@ -14,7 +14,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
+from functools import lru_cache, partial
 from typing import Any, Protocol
 
 import numpy as np
@@ -28,6 +28,7 @@ from tabstack.concurrency import side_by_side
 from tabstack.learning.blocks import Block, FeatureBins, least_values, value_array
 from tabstack.learning.counts import PatternCounts, feature_value
 from tabstack.limits import BUCKETS_PER_PASS, PATTERNS_PER_TASK
+from tabstack.shipping import prepacked
 from tabstack.workspace import cached, checkpointed
 
 # Scores a [feature, pattern] array, giving one number per pattern.
@@ -89,16 +90,22 @@ def label_totals(passes: Passes) -> np.ndarray:
 
 
 def _train_in_tasks(trainer: Trainer, counts: PatternCounts) -> DataFrame:
-    features, n_buckets = counts.features, BUCKETS_PER_PASS.of(counts.table.sparkSession)
+    train = _task_code(trainer, counts.features, BUCKETS_PER_PASS.of(counts.table.sparkSession))
 
     def train_part(key: tuple, patterns: pa.Table) -> pa.Table:
-        return trainer.train(TaskPasses(patterns, features, n_buckets), key[0].as_py())
+        return train(patterns, key[0].as_py())
 
     part = F.explode(F.sequence(F.lit(0), F.lit(trainer.n_parts - 1)))
     parts = counts.table.withColumn("_part", part).repartitionById(trainer.n_parts, "_part")
     return parts.groupBy("_part").applyInArrow(train_part, from_arrow_schema(trainer.model_schema))
 
 
+@lru_cache(maxsize=16)
+def _task_code(trainer: Trainer, features: tuple[str, ...], n_buckets: int) -> Callable:
+    """Shared by the fits of all folds."""
+    return prepacked(lambda rows, part: trainer.train(TaskPasses(rows, features, n_buckets), part))
+
+
 class TaskPasses:
     """Passes over the one block that a task holds."""
 
@@ -153,31 +160,30 @@ class ClusterPasses:
         number = F.pmod(F.xxhash64(*map(feature_value, features)), F.lit(n_blocks)).cast("int")
         spread = self._by_block(counts.table.withColumn("_block", number)).groupBy("_block")
         packed = checkpointed(spread.applyInArrow(pack, "_block int, constants binary"))
-        self._blocks = self._constants = self._by_block(packed).persist()
-        self._margins: DataFrame | None = None
+        self._blocks = packed.persist()
+        self._constants, self._replaceable = self._by_block(packed), packed
         self._scorers: list[Scorer] = []
 
     def __enter__(self) -> "ClusterPasses":
         return self
 
     def __exit__(self, *_) -> None:
-        self._replace_margins(None)
+        self._replaceable.unpersist()
         self._constants.unpersist()
 
     def total(self, measure: Measure, merge: Merge = sum) -> Any:
-        scorers = self._scorers
-
-        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator:
-            return (measure(_unpacked(row, scorers)) for row in _rows(batches))
-
+        measure_blocks = partial(_measure_blocks, prepacked(measure), self._scorers)
         return self._merged(self._blocks, measure_blocks, merge)
 
     def add_to_margin(self, scorer: Scorer) -> None:
         self._scorers = [*self._scorers, scorer]
         if len(self._scorers) == _SCORERS_PER_CHECKPOINT:
             margins = checkpointed(self._derived("_block", "margin", lambda block: block.margin))
-            self._replace_margins(self._by_block(margins).persist())
-            self._blocks = self._constants.join(self._margins.hint("shuffle_hash"), "_block")
+            self._replaceable.unpersist()
+            self._replaceable = margins = self._by_block(margins).persist()
+            if not self._constants.is_cached:
+                self._constants.persist()
+            self._blocks = self._constants.join(margins.hint("shuffle_hash"), "_block")
             self._scorers = []
 
     @contextmanager
@@ -190,25 +196,16 @@ class ClusterPasses:
     def _by_block(self, frame: DataFrame) -> DataFrame:
         return frame.repartitionById(self._n_partitions, "_block")
 
-    def _replace_margins(self, margins: DataFrame | None) -> None:
-        if self._margins is not None:
-            self._margins.unpersist()
-        self._margins = margins
-
     def _derived(self, kept: str, name: str, compute: Measure) -> DataFrame:
         """One of the blocks' columns, and beside it something computed from each block."""
-        scorers, schema = self._scorers, StructType([self._blocks.schema[kept]])
-
-        def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                result = pickle.dumps(compute(_unpacked(row, scorers)))
-                yield pa.record_batch({kept: row[kept], name: [result]})
-
-        return self._blocks.mapInArrow(derive, schema.add(name, BinaryType()))
+        derive = partial(_derive, kept, name, prepacked(compute), self._scorers)
+        schema = StructType([self._blocks.schema[kept]]).add(name, BinaryType())
+        return self._blocks.mapInArrow(prepacked(derive), schema)
 
     def _merged(self, frame: DataFrame, results_of: Callable[..., Iterable], merge: Merge) -> Any:
         """Merge each partition's results, and then those of the partitions, a few at a time."""
-        partials = frame.mapInArrow(partial(_merge_partition, results_of, merge), _RESULT)
+        merging = partial(prepacked(_merge_partition), prepacked(merge))
+        partials = frame.mapInArrow(partial(merging, prepacked(results_of)), _RESULT)
         n_partials = self._n_partitions
         while n_partials > _RESULTS_PER_MERGE:
             n_partials = math.ceil(n_partials / _RESULTS_PER_MERGE)
@@ -216,7 +213,7 @@ class ClusterPasses:
                 partials.withColumn("source", F.spark_partition_id())
                 .repartitionById(n_partials, "source")
                 .sortWithinPartitions("source")
-                .mapInArrow(partial(_merge_partition, _earlier_results, merge), _RESULT)
+                .mapInArrow(partial(merging, _earlier_results), _RESULT)
             )
         return merge([pickle.loads(row.result) for row in partials.collect()])
 
@@ -233,12 +230,26 @@ def _unpacked(row: pa.RecordBatch, scorers: list[Scorer]) -> Block:
     return block
 
 
+def _measure_blocks(
+    measure: Measure, scorers: list[Scorer], batches: Iterator[pa.RecordBatch]
+) -> Iterator:
+    return (measure(_unpacked(row, scorers)) for row in _rows(batches))
+
+
+def _derive(
+    kept: str, name: str, compute: Measure, scorers: list[Scorer], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        result = pickle.dumps(compute(_unpacked(row, scorers)))
+        yield pa.record_batch({kept: row[kept], name: [result]})
+
+
 def _earlier_results(batches: Iterator[pa.RecordBatch]) -> Iterator:
     return (pickle.loads(row["result"][0].as_buffer()) for row in _rows(batches))
 
 
 def _merge_partition(
-    results_of: Callable[..., Iterable], merge: Merge, batches: Iterator[pa.RecordBatch]
+    merge: Merge, results_of: Callable[..., Iterable], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     merged = None
     for result in results_of(batches):

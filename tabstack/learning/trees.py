@@ -38,6 +38,8 @@ _TREES_PER_STEP = 50
 
 # One random generator per tree, so that a tree does not depend on those grown beside it.
 _Generators = list[np.random.Generator]
+# The features and thresholds of the levels so far. Passes take and give only plain tuples.
+_Splits = list[tuple[np.ndarray, np.ndarray]]
 
 
 class Trees(NamedTuple):
@@ -139,59 +141,62 @@ def _start_search(
     passes: Passes, rule: TreeRule, levels: list[_Level], usable: np.ndarray
 ) -> HistogramSearch:
     """Make the first pass of the level below those chosen so far."""
-    bins, n_bins = passes.bins, len(passes.bins.values)
+    bins, n_bins, splits = passes.bins, len(passes.bins.values), [level[:2] for level in levels]
     wide = usable & bins.is_wide[:, None]
     if not wide.any():
-        return HistogramSearch(rule, bins, passes.total(partial(_histogram, n_bins, levels)))
-
-    def merge_tallies(tallies: list[tuple]) -> tuple:
-        return tuple(Buckets.merged(tallies))
-
-    def measure_both(block: Block) -> tuple:
-        return _histogram(n_bins, levels, block), _tally(rule, levels, lanes, block)
-
-    def merge_both(results: list[tuple]) -> tuple:
-        histograms, tallies = zip(*results)
-        return sum(histograms), merge_tallies(tallies)
+        return HistogramSearch(rule, bins, passes.total(partial(_histogram, n_bins, splits)))
 
     def tally(ranges: Ranges) -> Buckets:
-        return Buckets(*passes.total(partial(_tally, rule, levels, ranges), merge_tallies))
+        return Buckets(*passes.total(partial(_tally, tuple(ranges), splits), _merge_tallies))
 
     n_terms = passes.n_patterns * wide.any(axis=1).sum() * (wide.shape[1] >> len(levels))
     lanes = first_ranges(wide, rule, n_terms, passes.n_buckets)
-    sums, buckets = passes.total(measure_both, merge_both)
+    sums, buckets = passes.total(partial(_both, n_bins, tuple(lanes), splits), _merge_both)
     return BucketSearch(rule, bins, sums, lanes, Buckets(*buckets), tally, passes.n_buckets)
 
 
-def _nodes(levels: list[_Level], block: Block) -> np.ndarray:
+def _nodes(splits: _Splits, block: Block) -> np.ndarray:
     """By [tree, pattern], the node below the levels chosen so far."""
     memo = block.memo
     if memo.get("statistics") is not block.statistics:
         _, n_trees, n_patterns = block.statistics.shape
         roots = np.arange(n_trees)[:, None].repeat(n_patterns, axis=1)
         memo.update(statistics=block.statistics, terms=None, node=roots, depth=0)
-    for level in levels[memo["depth"] :]:
-        memo["node"] = _descend(memo["node"], level.feature, level.threshold, block.values)
-    memo["depth"] = len(levels)
+    for feature, threshold in splits[memo["depth"] :]:
+        memo["node"] = _descend(memo["node"], feature, threshold, block.values)
+    memo["depth"] = len(splits)
     return memo["node"]
 
 
-def _histogram(n_bins: int, levels: list[_Level], block: Block) -> np.ndarray:
+def _histogram(n_bins: int, splits: _Splits, block: Block) -> np.ndarray:
     """A block's sums by [statistic, bin, feature, node]."""
-    memo, node, n_features = block.memo, _nodes(levels, block), len(block.values)
+    memo, node, n_features = block.memo, _nodes(splits, block), len(block.values)
     if "cell" not in memo:
         memo["cell"] = block.bins.astype(np.intp) * n_features + np.arange(n_features)[:, None]
     if memo["terms"] is None:
         memo["terms"] = np.tile(block.statistics.reshape(-1, node.size), n_features)
 
-    n_nodes = len(node) << len(levels)
+    n_nodes = len(node) << len(splits)
     slots = ((memo["cell"] * n_nodes)[:, None] + node).ravel()
     sums = [np.bincount(slots, terms, n_bins * n_features * n_nodes) for terms in memo["terms"]]
     return np.concatenate(sums).reshape(-1, n_bins, n_features, n_nodes)
 
 
-def _tally(rule: TreeRule, levels: list[_Level], ranges: Ranges, block: Block) -> tuple:
-    return tuple(Buckets.tally(rule, ranges, block, _nodes(levels, block)))
+def _tally(ranges: tuple, splits: _Splits, block: Block) -> tuple:
+    return tuple(Buckets.tally(Ranges(*ranges), block, _nodes(splits, block)))
+
+
+def _merge_tallies(tallies: Sequence[tuple]) -> tuple:
+    return tuple(Buckets.merged(tallies))
+
+
+def _both(n_bins: int, ranges: tuple, splits: _Splits, block: Block) -> tuple:
+    return _histogram(n_bins, splits, block), _tally(ranges, splits, block)
+
+
+def _merge_both(results: Sequence[tuple]) -> tuple:
+    histograms, tallies = zip(*results)
+    return sum(histograms), _merge_tallies(tallies)
 
 
 def _choose_splits(
