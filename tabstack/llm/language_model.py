@@ -29,8 +29,8 @@ BLOCK_BYTES = 6 * 1024 * 1024
 KEYS_PER_SHARD = 2 * 1024 * 1024
 
 _ANSWER_ROWS = PACKED_ROWS | {"compression": "zstd"}
-_QUESTIONS = "block long, shard int, keys binary, counts binary"
-_ANSWERS = "block long, shard int, counts binary, n_seen long"
+_QUESTIONS = "block int, shard int, keys binary, counts binary"
+_ANSWERS = "block int, shard int, counts binary, n_seen long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -63,8 +63,9 @@ def score_texts(
         utf8(text).alias("text"),
     )
     blocks = staged(_blocks(texts, block_bytes), PACKED_ROWS)
-    sums = blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first()
-    n_tokens, n_training = (total or 0 for total in sums)
+    sizes = blocks.agg(F.sum("n_tokens"), F.sum("n_training"), F.count("*"), F.max("turn")).first()
+    n_tokens, n_training, n_blocks, last_turn = (size or 0 for size in sizes)
+    blocks = blocks.withColumn("block", F.col("source") * (last_turn + 1) + F.col("turn"))
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / KEYS_PER_SHARD))
     with short_lived_shuffles(spark):
         answers = [
@@ -95,18 +96,23 @@ def score_texts(
 
     answered = reduce(DataFrame.unionByName, answers).drop("n_seen")
     schema = f"doc_id {texts.schema[0].dataType.simpleString()}, is_training boolean, {_SCORES}"
-    by_block = blocks.groupBy("block").cogroup(answered.groupBy("block"))
-    scores = by_block.applyInArrow(score_block, schema)
+    packed, answered = (
+        it.repartitionById(max(1, n_blocks), "block").groupBy("block") for it in (blocks, answered)
+    )
+    scores = packed.cogroup(answered).applyInArrow(score_block, schema)
     return scores.withColumn("train_tokens", F.lit(totals.n_tokens).cast("long"))
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """A row per block, known by the partition that was its ``source`` and its ``turn`` there."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", block_bytes):
+        for turn, piece in enumerate(pieces(batches, "text", block_bytes)):
             block, whole = TextBlock.of(piece["text"]), [0, len(piece)]
             words, keys = block.pack()
             yield pa.record_batch(
                 {
+                    "turn": pa.array([turn], pa.int32()),
                     "doc_ids": pa.ListArray.from_arrays(whole, piece["doc_id"]),
                     "is_training": pa.ListArray.from_arrays(whole, piece["is_training"]),
                     "n_tokens": [len(block.words.values)],
@@ -117,10 +123,10 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
             )
 
     schema = (
-        f"doc_ids array<{texts.schema[0].dataType.simpleString()}>, is_training array<boolean>, "
-        "n_tokens long, n_training long, words binary, keys binary"
+        f"turn int, doc_ids array<{texts.schema[0].dataType.simpleString()}>, "
+        "is_training array<boolean>, n_tokens long, n_training long, words binary, keys binary"
     )
-    return texts.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
+    return texts.mapInArrow(pack, schema).withColumn("source", F.spark_partition_id())
 
 
 def _unpacked(row: pa.StructScalar, order: int) -> tuple[TextBlock, list[Level]]:
@@ -141,7 +147,7 @@ def _corpus_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
             used, sizes = np.unique(shard, return_counts=True)
             yield pa.record_batch(
                 {
-                    "block": np.full(len(used), row["block"].as_py()),
+                    "block": np.full(len(used), row["block"].as_py(), np.int32),
                     "shard": used.astype(np.int32),
                     "keys": Ragged.of_lengths(level.key[by_shard], sizes).to_binary(),
                     "counts": Ragged.of_lengths(level.count[by_shard], sizes).to_binary(),
