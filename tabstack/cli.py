@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +23,23 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of :mod:`tabstack.plans` that need only a session and a data folder."""
+    """The jobs of all modules of :mod:`tabstack.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            is_public = job.__module__ == found.name and not name.startswith("_")
-            if is_public and _required_arguments(job) == ["spark", "data_dir"]:
-                jobs[name] = job
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that need only a session and a data folder."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+        if _required_arguments(job) == ["spark", "data_dir"]
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
