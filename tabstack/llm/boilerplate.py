@@ -62,8 +62,9 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Remove every occurrence of the lines of :func:`find_boilerplate`, and add their ``count``.
 
-    All rows stay. The other lines keep their order and bytes; a text that is all boilerplate
-    becomes empty, and a null text stays null.
+    All rows stay, repeated ones too, and an empty table stays empty. The other lines keep their
+    order and bytes however long the text; one that is all boilerplate becomes empty, and a null or
+    empty text stays as it is. Other columns pass through, unless named like the count.
     """
     found = find_boilerplate(pages, host, text, max_share, min_pages)
     by_host = found.groupBy("host").agg(F.collect_list("line_hash").alias("of_host"))

@@ -36,7 +36,11 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class BytePairCodec:
-    """Encodes and decodes columns. A token's id is its rank, and there are no special tokens."""
+    """Encodes and decodes columns. A token's id is its rank, and there are no special tokens.
+
+    Each method is a column expression on one row at a time, so repeated rows get equal results, an
+    empty table stays empty, and no other column is touched. Texts may be of any length.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):

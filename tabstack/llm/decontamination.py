@@ -64,7 +64,8 @@ def find_leaks(
     The columns are ``doc_id``, the document's key, ``item_id``, ``coverage`` (the matched share of
     the item), ``consistency`` and ``n_changed`` (how many slot values were replaced). Items that
     differ only in their slot values are one template, reported under its least item id. A null or
-    empty document holds no leak.
+    empty document holds no leak, and a long one is searched to its end. Repeated rows count once,
+    ids may be null, other columns are ignored, and if either table is empty so is the result.
     """
     windows = LookupTable.of(_item_windows(benchmark, item_id, item_text, rule), ["hash"])
     hits = _document_windows(docs, id_column, text, windows)

@@ -46,7 +46,9 @@ def score_texts(
     """Score every row with the model of the rows for which ``is_training`` is true, not null.
 
     A text's tokens are its words, lower-cased in A to Z, and one end token; a null or empty text
-    has only that. A repeated row counts, and is scored, each time. The columns are:
+    has only that, and a very long one is scored whole. A repeated row counts, and is scored, each
+    time. Without training rows every score is 0, and an empty table gives an empty result. Other
+    columns are ignored; those of the result are:
 
     * ``doc_id``, which is only carried along and so may be null, and ``is_training``;
     * ``n_tokens``, and ``n_known``: how many of them occur in the training texts;

@@ -40,7 +40,9 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
 
     The kinds are email, iban, card, ssn, date, ipv4 and phone. Lengths, separators and everything
     around a value stay as they are, and so does a candidate that fails its validation. A null text
-    stays null and has no pseudonyms. Every row is rewritten on its own.
+    stays null and has no pseudonyms, nor has an empty one. Every row is rewritten on its own and
+    whole, so repeated rows come out alike and an empty table stays empty. Other columns pass
+    through, except an earlier ``pseudonyms``.
     """
     cipher, original = Feistel(secret), F.col(text).cast("string")
     candidates = F.regexp_extract_all(original, F.lit(_CANDIDATE), 0)

@@ -1,20 +1,24 @@
 """Each corpus operator applied to a whole table of a data folder, with its production settings.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). Vocabularies are read from a local folder,
-by default the one that the environment variable ``TOKENIZER_DIR`` names.
+(item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 import logging
-import os
-from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstack.llm.boilerplate import remove_boilerplate
-from tabstack.llm.bpe import BytePairCodec, read_ranks
 from tabstack.llm.decontamination import find_leaks, mark_leaks
+from tabstack.llm.inputs import (
+    TOKENIZER_FILE,
+    document_fold,
+    load_codec,
+    read_documents,
+    train_toxicity,
+    vocabulary_path,
+)
 from tabstack.llm.language_model import score_texts
 from tabstack.llm.library_tokenizer import library_encoder
 from tabstack.llm.pseudonyms import pseudonymise
@@ -22,13 +26,9 @@ from tabstack.llm.sharding import assign_shards, shard_of
 from tabstack.llm.simhash import near_duplicate_groups
 from tabstack.llm.token_files import read_token_files, write_token_files
 from tabstack.llm.top_k import quantised, top_k
-from tabstack.llm.toxicity import ToxicityModel
-from tabstack.sources import files
-from tabstack.sources.tables import read_table, table_path
+from tabstack.sources.tables import read_table
 from tabstack.workspace import output_folder
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
-TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -36,7 +36,6 @@ SECRET_SETTING = "spark.tabstack.pseudonymSecret"
 
 _BYTES_PER_ID = 4
 _EXAMPLE_SECRET = "an example, not a secret"
-_SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +56,7 @@ def bpe_round_trip(
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text for toxicity and locate its offending sentences; a fifth is held out."""
-    held_out = (_fold(5) == 0).alias("held_out")
+    held_out = (document_fold(5) == 0).alias("held_out")
     docs = read_documents(spark, data_dir).select("doc_id", held_out, "text")
     scored = train_toxicity(spark, data_dir).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -92,7 +91,7 @@ def token_file_index(
 ) -> DataFrame:
     """Write the corpus to ``tokens`` as compressed ids, and list each document as it reads back."""
     path = f"{output_folder(spark, output_dir, 'token_file_index')}/tokens"
-    encoder = library_encoder(spark, _vocabulary_path(tokenizer_dir, TOKENIZER_FILE))
+    encoder = library_encoder(spark, vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
     write_token_files(read_table(spark, data_dir, "documents"), path, encoder, END_OF_DOCUMENT)
     stored = read_token_files(spark, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
@@ -119,7 +118,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every text under a trigram model; a seventh is held out."""
-    scores = score_texts(read_documents(spark, data_dir), is_training=_fold(7) != 2, order=3)
+    is_training = document_fold(7) != 2
+    scores = score_texts(read_documents(spark, data_dir), is_training, order=3)
     figures = "n_tokens", "n_known", "train_tokens", "base_score", "score"
     return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *figures)
 
@@ -135,29 +135,3 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = N_SHARD
     )
     assigned = assign_shards(records, "doc_id", n_shards)
     return assigned.withColumn("grown_shard", shard_of("doc_id", n_shards + 1))
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. One small file would be read by a single task, so its rows are spread."""
-    docs, path = read_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
-    if files.is_file(spark, path) and files.size_in_bytes(spark, path) < _SMALL_TABLE_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return docs
-
-
-def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The toxicity model of the labelled documents outside the held-out fifth."""
-    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
-    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
-
-
-def load_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairCodec:
-    return BytePairCodec(spark, read_ranks(_vocabulary_path(tokenizer_dir, RANK_FILE)))
-
-
-def _vocabulary_path(tokenizer_dir: str | None, name: str) -> Path:
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def _fold(n_folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -52,7 +52,8 @@ def assign_shards(
 
     Slots follow a hash of the key and the ``tie_breakers``, a repeatable shuffle. Name tie breakers
     if keys repeat: they order and spread the rows of one key. Rows equal in all of these, repeated
-    rows among them, take neighbouring slots.
+    rows among them, take neighbouring slots. Null is a key like any other, and an empty table stays
+    empty. Other columns pass through whatever they hold, unless named like the new ones.
 
     No task numbers a whole shard. Each shard is cut into stretches of that hash, and a row's slot
     is its place in its stretch plus the size of the stretches before it.

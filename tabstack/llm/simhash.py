@@ -70,7 +70,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
     component id is the least id that links lead to. Null and blank texts have the fingerprint 0
-    and link like any other. A row with a null id links too, but never names a component.
+    and link like any other. A row with a null id links too, but never names a component. Every
+    shingle of a long text counts. Other columns are ignored, and no rows give an empty result.
     """
     marks = _marks(docs, id_column, text, shingle_words)
     grouped = _leaders(marks, max_distance).attach(marks)
@@ -89,7 +90,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, unchanged.
 
     It is the one with the least id. A null id comes last, a hash of the text decides between equal
-    ids, and of rows equal in both any one stays.
+    ids, and of rows equal in both any one stays. All columns pass through, whatever their names.
     """
     marks = _marks(docs, id_column, text, shingle_words)
     grouped = _leaders(marks, max_distance).attach(marks, "inner")

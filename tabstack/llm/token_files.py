@@ -43,7 +43,8 @@ def write_token_files(
     """Write the ids of every text, each followed by ``end_id``, in ascending order of document id.
 
     A null or empty text is just the end id. Null ids come first, rows that share an id are ordered
-    by a hash of their text, and a repeated row is written again.
+    by a hash of their text, and a repeated row is written again. A very long text makes its segment
+    longer than ``segment_ids``. Other columns are ignored, and no rows give files without segments.
     """
     spark, id_type = docs.sparkSession, docs.select(id_column).schema[0].dataType.simpleString()
     order = "doc_id", F.xxhash64("text")

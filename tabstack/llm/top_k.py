@@ -54,7 +54,8 @@ def top_k(
     Ids and components are integers (see :func:`quantised`), so scores are exact; one beyond 64 bits
     is clipped. Ties go to the lesser id, and a query never finds its own id. Rows with a null id,
     vector or component take no part. An id that repeats counts once, with its least vector. Vectors
-    of differing sizes, empty ones too, are filled up with zeros.
+    of differing sizes, empty ones too, are filled up with zeros. Other columns are ignored. A query
+    with fewer than k candidates gets them all, so an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

@@ -80,7 +80,8 @@ class ToxicityModel:
         These are the sentences that reach the threshold or, if only their combination does, the
         worst of them. Each has its ``score`` and its ``start`` and ``end``, in characters from 0.
         A null or empty text has none, and scores only the small chance of an unexplained label.
-        Rows are scored one by one, without a shuffle.
+        Rows are scored one by one, whole and without a shuffle, so repeated rows score alike and an
+        empty table stays empty. Other columns pass through, unless named like the new ones.
         """
         reader, features, model = _feature_reader(docs.sparkSession), self.features, self.noisy_or
 

@@ -1,6 +1,5 @@
 """Small corpora with every kind of awkward row. All texts are made up for the tests."""
 
-import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -93,7 +92,3 @@ def read_rows(folder, table, *columns):
 def bag(frame):
     """The rows of a frame as a multiset."""
     return Counter(map(tuple, frame.collect()))
-
-
-def vocabulary_file(name):
-    return Path(os.environ["TOKENIZER_DIR"], name)

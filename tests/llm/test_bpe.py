@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabstack.llm import queries
+from tabstack.llm import inputs, queries
 from tabstack.llm.batches import Ragged, pieces
 from tabstack.llm.bpe import SPLIT_PATTERN, BytePairCodec, merge_bytes, read_ranks
 from tabstack.llm.perfect_hash import PerfectHash
@@ -22,18 +22,18 @@ TRICKY = st.text(" \n\t\r\u00a0\u2003\u3000\x85\x1c'stlLreab1.,!éà€你🙂",
 
 
 def library_encoding(name):
-    ranks = read_ranks(corpus.vocabulary_file(name))
+    ranks = read_ranks(inputs.vocabulary_path(name))
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
 def codec(spark):
-    return queries.load_codec(spark)
+    return inputs.load_codec(spark)
 
 
 @pytest.fixture(scope="module")
 def library():
-    return library_encoding(queries.RANK_FILE)
+    return library_encoding(inputs.RANK_FILE)
 
 
 @given(st.sets(st.binary(max_size=6), min_size=1, max_size=300))
@@ -69,7 +69,7 @@ def test_digests_match_the_library_and_the_original_bytes(spark, any_dir, librar
 
 def test_another_vocabulary_works_without_a_shuffle(spark, awkward_docs):
     name = "byte_bpe_multi_50k.tiktoken"
-    codec = BytePairCodec(spark, read_ranks(corpus.vocabulary_file(name)))
+    codec = BytePairCodec(spark, read_ranks(inputs.vocabulary_path(name)))
     encoded, library = awkward_docs.withColumn("ids", codec.encode("text")), library_encoding(name)
     assert all(row.ids == library.encode_ordinary(row.text or "") for row in encoded.collect())
     assert "Exchange" not in plan_of(encoded)

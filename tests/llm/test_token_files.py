@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabstack.llm import queries
+from tabstack.llm import inputs, queries
+from tabstack.llm.__main__ import main
 from tabstack.llm.batches import Ragged
 from tabstack.llm.library_tokenizer import build_encoder
 from tabstack.llm.rans import CorruptSegment, Segment, encode_segment
@@ -20,7 +21,7 @@ from tests.llm.test_bpe import TRICKY
 
 
 def library_ids(name):
-    tokenizer = Tokenizer.from_file(str(corpus.vocabulary_file(name)))
+    tokenizer = Tokenizer.from_file(str(inputs.vocabulary_path(name)))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -61,9 +62,9 @@ def test_damage_is_detected_and_spares_the_other_blocks():
             Segment.parse(damaged)
 
 
-@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [inputs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_by_word_or_by_text_gives_the_ids_of_the_library(name):
-    encode, expected = build_encoder(corpus.vocabulary_file(name).read_text()), library_ids(name)
+    encode, expected = build_encoder(inputs.vocabulary_path(name).read_text()), library_ids(name)
 
     @given(st.lists(TRICKY | st.text(), min_size=1))
     @settings(deadline=None, max_examples=300)
@@ -75,7 +76,7 @@ def test_encoding_by_word_or_by_text_gives_the_ids_of_the_library(name):
 
 
 def test_the_files_hold_every_document_in_id_order(spark, any_dir):
-    encode, expected = library_ids(queries.TOKENIZER_FILE), Counter()
+    encode, expected = library_ids(inputs.TOKENIZER_FILE), Counter()
     for doc_id, text in corpus.read_rows(any_dir, "documents", "doc_id", "text"):
         ids = [*encode(text), 2]
         expected[doc_id, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))] += 1
@@ -88,7 +89,7 @@ def test_the_files_hold_every_document_in_id_order(spark, any_dir):
 
 
 def test_a_stretch_of_the_stream_can_be_read_from_many_segments(spark, awkward_docs, tmp_path):
-    codec, path = queries.load_codec(spark), str(tmp_path / "tokens")
+    codec, path = inputs.load_codec(spark), str(tmp_path / "tokens")
     write_token_files(awkward_docs.limit(1), path, codec.encoder, end_id=0)
     write_token_files(awkward_docs, path, codec.encoder, end_id=198, segment_ids=100)
     assert spark.read.parquet(f"{path}/segments").count() > 3
@@ -100,3 +101,10 @@ def test_a_stretch_of_the_stream_can_be_read_from_many_segments(spark, awkward_d
     rows = whole.orderBy("start").collect()
     stretch = read_token_files(spark, path, rows[3].start + 1, rows[9].start + 1)
     assert stretch.orderBy("start").collect() == rows[4:10]
+
+
+def test_the_command_line_writes_the_files_and_their_index(spark, awkward_dir, tmp_path):
+    main(["token_file_index", "--data", awkward_dir, "--output", str(tmp_path)])
+    index = spark.read.parquet(f"{tmp_path}/token_file_index").drop("ids_crc32")
+    stored = read_token_files(spark, f"{tmp_path}/tokens").drop("token_ids")
+    assert corpus.bag(stored) == corpus.bag(index) and index.count() == len(corpus.awkward_rows())
