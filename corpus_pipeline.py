@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabstack.llm.batches import utf8
 from tabstack.llm.boilerplate import remove_boilerplate
 from tabstack.llm.decontamination import drop_leaks, find_leaks
-from tabstack.llm.queries import load_codec, read_documents, train_toxicity
+from tabstack.llm.inputs import load_codec, read_documents, train_toxicity
 from tabstack.llm.simhash import drop_near_duplicates
 from tabstack.sources.sinks import write_table
 from tabstack.sources.tables import read_table
