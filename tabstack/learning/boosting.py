@@ -28,7 +28,7 @@ from tabstack.params import Stage, param
 _SHARE_MARGIN = 1e-15
 _MAX_EXPONENT = 300
 _ROUNDING_ERROR = 1e-12
-_DRAWS_AT_ONCE = 16_384
+_DRAWS_AT_ONCE = 65_536
 
 
 def _log_odds(share: np.ndarray) -> np.ndarray:
@@ -147,10 +147,11 @@ class _NewtonBooster(_Booster):
         return np.array([[hessian], [residual]])
 
     def _sampled(self, block: Block, tree_no: int) -> np.ndarray:
-        """The weighted rows by [label, pattern]. A small block draws for several trees at once."""
-        if tree_no not in block.memo.get("samples", ()):
-            trees = range(tree_no, tree_no + max(1, _DRAWS_AT_ONCE // block.counts.shape[1]))
-            keys = draw_keys(block.values, self.seed, trees[: self.n_trees - tree_no])
+        """The weighted rows by [label, pattern]. A block that stays in its task draws ahead."""
+        if tree_no not in (drawn := block.memo.get("samples", ())):
+            n_ahead = min(2 * len(drawn), _DRAWS_AT_ONCE // block.counts.shape[1])
+            trees = range(tree_no, tree_no + 1 + n_ahead)
+            keys = draw_keys(block.values, self.seed, trees)
             counts = np.broadcast_to(block.counts[:, None], keys.shape)
             samples = binomial(counts, self.row_sampling, keys).swapaxes(0, 1)
             block.memo["samples"] = dict(zip(trees, samples * [[1], [self.positive_weight]]))

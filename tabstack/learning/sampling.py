@@ -8,11 +8,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from tabstack.hashing import scrambled
 
 _KEY_STEP = 0x9E3779B97F4A7C15
-_LEAST_MEAN_FOR_REJECTION = 10
+_LEAST_MEAN_FOR_REJECTION = 64
+_TABLE_BITS = 40
 _LOG_FACTORIALS = np.array([math.lgamma(n + 1) for n in range(64)])
 
 # The chance that a Poisson variable of mean 1 is at least 0, 1, 2 and so on.
@@ -36,7 +38,8 @@ def binomial(n: np.ndarray, chance: float, keys: np.ndarray) -> np.ndarray:
     mean = trials * chance
     few = np.flatnonzero((mean > 0) & (mean < _LEAST_MEAN_FOR_REJECTION))
     many = np.flatnonzero(mean >= _LEAST_MEAN_FOR_REJECTION)
-    kept[few] = _by_inversion(trials[few], chance, keys[few])
+    if len(few):
+        kept[few] = _by_inversion(trials[few], chance, keys[few])
     kept[many] = _by_rejection(trials[many], chance, keys[many])
     return kept.reshape(n.shape)
 
@@ -63,15 +66,17 @@ def _uniform(keys: np.ndarray, number: int) -> np.ndarray:
     return ((_derived(keys, number) >> 12).view(np.int64) + 0.5) / 2**52
 
 
-def _by_inversion(n: np.ndarray, chance: float, keys: np.ndarray) -> np.ndarray:
-    """Walk up the distribution until it has passed a uniform draw."""
-    kept, at, mass = np.zeros(len(n), np.int64), np.arange(len(n)), np.exp(n * math.log1p(-chance))
-    rest, count = _uniform(keys, 0) - mass, 0
-    while len(going := np.flatnonzero((rest > 0) & (n > count) & (mass > 0))):
-        at, n, count = at[going], n[going], count + 1
-        mass = mass[going] * (n - count + 1) * (chance / (1 - chance) / count)
-        kept[at], rest = count, rest[going] - mass
-    return kept
+def _by_inversion(trials: np.ndarray, chance: float, keys: np.ndarray) -> np.ndarray:
+    """Look a uniform draw up in a table of the cumulative distribution per number of trials."""
+    numbered = pa.array(trials).dictionary_encode()
+    n, row = numbered.dictionary.to_numpy()[:, None], numbered.indices.to_numpy().astype(np.int64)
+    k = np.arange(min(n.max(), 3 * _LEAST_MEAN_FOR_REJECTION))
+    ratios = np.maximum(n - k, 0) * (chance / (1 - chance) / (k + 1))
+    mass = np.hstack([np.exp(n * math.log1p(-chance)), ratios[:, :-1]]).cumprod(axis=1)
+    limits = np.where(k < n, np.minimum(mass.cumsum(axis=1), 1), 1) * 2**_TABLE_BITS
+    table = limits.astype(np.int64) + (np.arange(len(n))[:, None] << _TABLE_BITS + 1)
+    draws = (_derived(keys, 0) >> 64 - _TABLE_BITS).view(np.int64) + (row << _TABLE_BITS + 1)
+    return np.searchsorted(table.ravel(), draws, "right") - row * len(k)
 
 
 def _by_rejection(trials: np.ndarray, chance: float, keys: np.ndarray) -> np.ndarray:
