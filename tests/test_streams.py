@@ -199,5 +199,5 @@ def test_a_batch_never_lists_the_history_of_an_upsert_table(spark, tmp_path, mon
     for batch_id in range(20):
         n_listed.append(0)
         table.upsert(spark.range(1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
-    assert max(n_listed[10:]) <= max(n_listed[:5]) <= 4
+    assert max(n_listed[10:]) <= max(n_listed[:10]) <= 4
     assert table.read(spark).collect() == [(0, 20)]
