@@ -28,8 +28,10 @@ from tabstack.operators.lookup import LookupTable, lookup
 from tabstack.workspace import staged
 
 SEED = 42
-MAX_TRIE_SIZE = 262_144
+# Beyond about this size, dealing a trie again is cheaper than joining it.
+MAX_TRIE_SIZE = 16_384
 _SHINGLES_PER_STEP = 32_768
+_SINGLE_BITS = [1 << place for place in range(63)] + [-(1 << 63)]
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
@@ -158,7 +160,8 @@ def deal_into_tries(fingerprints: DataFrame, n_masks: int, max_size: int) -> Dat
     subtrie = F.xxhash64("trie", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
 
-    everything = {"trie": F.lit(0), "masks": _masks(F.lit(-1).cast("long"), n_masks)}
+    all_bits = F.lit([sum(_SINGLE_BITS[turn::n_masks]) for turn in range(n_masks)])
+    everything = {"trie": F.lit(0), "masks": all_bits.cast("array<long>")}
     undealt, dealt = fingerprints.select("fingerprint", *named(everything)), []
     while True:
         members = undealt.select("trie", "fingerprint", mask)
@@ -175,8 +178,7 @@ def deal_into_tries(fingerprints: DataFrame, n_masks: int, max_size: int) -> Dat
 
 def _masks(bits: Column, n_masks: int) -> Column:
     """Deal the set bits out in turn, as cards are dealt."""
-    singles = F.lit([1 << place for place in range(63)] + [-(1 << 63)]).cast("array<long>")
-    singles = F.filter(singles, lambda single: single.bitwiseAND(bits) != 0)
+    singles = F.filter(F.lit(_SINGLE_BITS), lambda single: single.bitwiseAND(bits) != 0)
 
     def hand(number: int) -> Column:
         own = F.filter(singles, lambda _, turn: turn % n_masks == number)
