@@ -6,6 +6,7 @@ hides an offending sentence; and a sentence without any weighted word adds nothi
 length alone never makes a text toxic.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ _WORD = re.compile(r"[^\W_]+")
 _STEM_LETTERS = 5
 # The G statistic that an unrelated feature exceeds once in a hundred times.
 _LEAST_ASSOCIATION = 6.63
+# In a large sample even everyday words differ significantly, but they are not twice as common.
+_LEAST_LOG_RATIO = math.log(2)
 _VERDICT_TYPE = "struct<score double, offending array<struct<start int, end int, score double>>>"
 
 
@@ -253,7 +256,8 @@ def _telling_features(
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
     log_ratio = F.log(toxic / n_toxic) - F.log((clean + 0.5) / (n_clean + 0.5))
-    telling = counts.where((toxic > 1) & (log_ratio > 0) & (association > _LEAST_ASSOCIATION))
+    is_clear = (log_ratio > _LEAST_LOG_RATIO) & (association > _LEAST_ASSOCIATION)
+    telling = counts.where((toxic > 1) & is_clear)
     best = telling.orderBy(association.desc(), "feature").limit(max_features)
     return best.select("feature", log_ratio.alias("log_ratio"), association.alias("g")).toArrow()
 
