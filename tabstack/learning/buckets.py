@@ -70,6 +70,15 @@ class Buckets(NamedTuple):
         place.imag = buckets.part
         return buckets.take(place.argsort(kind="stable")).condensed()
 
+    @classmethod
+    def completed(cls, fields: Sequence[np.ndarray]) -> "Buckets":
+        """A tally of single values travels without its extremes, which follow from the parts."""
+        buckets = cls(*fields)
+        if len(buckets.lows):
+            return buckets
+        ends = np.stack([buckets.part, np.zeros(len(buckets.part))])
+        return buckets._replace(lows=ends, highs=ends)
+
     @property
     def least(self) -> np.ndarray:
         return self.lows[0]
@@ -142,12 +151,14 @@ def _tally(ranges: Ranges, block: Block, node: np.ndarray, feature: int) -> Buck
 
     tree = np.searchsorted(node.min(axis=1), in_node, "right") - 1
     value, terms = values[place], block.statistics[:, tree, order[place]]
+    totals = np.vstack([np.ones(len(value)), np.maximum(terms[1], 0), terms])
+    if not ranges.shift.any():
+        return Buckets(range_no, value, totals[:0], totals[:0], totals).condensed()
     shift = ranges.shift[range_no]
     part = (_ordinal(value) - _ordinal(ranges.least)[range_no]) >> shift
     part = np.where((shift == 0) | (value == MISSING), value, part)
     with np.errstate(divide="ignore", over="ignore"):
         ends = np.stack([value, terms[1] / terms[0]])
-    totals = np.vstack([np.ones(len(value)), np.maximum(terms[1], 0), terms])
     return Buckets(range_no, part, ends, ends, totals).condensed()
 
 

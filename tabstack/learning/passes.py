@@ -163,6 +163,8 @@ class ClusterPasses:
         self._blocks = packed.persist()
         self._constants, self._replaceable = self._by_block(packed), packed
         self._scorers: list[Scorer] = []
+        self._has_small_tasks = n_full_blocks < self._n_partitions
+        self._statistics: Measure | None = None
 
     def __enter__(self) -> "ClusterPasses":
         return self
@@ -172,8 +174,8 @@ class ClusterPasses:
         self._constants.unpersist()
 
     def total(self, measure: Measure, merge: Merge = sum) -> Any:
-        measure_blocks = partial(_measure_blocks, prepacked(measure), self._scorers)
-        return self._merged(self._blocks, measure_blocks, merge)
+        measure_blocks = partial(_measure_blocks, prepacked(measure), self._statistics)
+        return self._merged(self._blocks, partial(measure_blocks, self._scorers), merge)
 
     def add_to_margin(self, scorer: Scorer) -> None:
         self._scorers = [*self._scorers, scorer]
@@ -188,7 +190,12 @@ class ClusterPasses:
 
     @contextmanager
     def holding(self, statistics: Measure) -> Iterator["ClusterPasses"]:
+        """With under a block's worth per task, caching costs more than computing them again."""
         view = copy.copy(self)
+        if self._has_small_tasks:
+            view._statistics = prepacked(statistics)
+            yield view
+            return
         with cached(self._derived("constants", "statistics", statistics)) as view._blocks:
             view._scorers = []
             yield view
@@ -231,9 +238,16 @@ def _unpacked(row: pa.RecordBatch, scorers: list[Scorer]) -> Block:
 
 
 def _measure_blocks(
-    measure: Measure, scorers: list[Scorer], batches: Iterator[pa.RecordBatch]
+    measure: Measure,
+    statistics: Measure | None,
+    scorers: list[Scorer],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator:
-    return (measure(_unpacked(row, scorers)) for row in _rows(batches))
+    for row in _rows(batches):
+        block = _unpacked(row, scorers)
+        if statistics:
+            block.statistics = statistics(block)
+        yield measure(block)
 
 
 def _derive(

@@ -147,12 +147,14 @@ def _start_search(
         return HistogramSearch(rule, bins, passes.total(partial(_histogram, n_bins, splits)))
 
     def tally(ranges: Ranges) -> Buckets:
-        return Buckets(*passes.total(partial(_tally, tuple(ranges), splits), _merge_tallies))
+        measure = partial(_tally, tuple(ranges), splits)
+        return Buckets.completed(passes.total(measure, _merge_tallies))
 
     n_terms = passes.n_patterns * wide.any(axis=1).sum() * (wide.shape[1] >> len(levels))
     lanes = first_ranges(wide, rule, n_terms, passes.n_buckets)
     sums, buckets = passes.total(partial(_both, n_bins, tuple(lanes), splits), _merge_both)
-    return BucketSearch(rule, bins, sums, lanes, Buckets(*buckets), tally, passes.n_buckets)
+    buckets = Buckets.completed(buckets)
+    return BucketSearch(rule, bins, sums, lanes, buckets, tally, passes.n_buckets)
 
 
 def _nodes(splits: _Splits, block: Block) -> np.ndarray:

@@ -188,7 +188,7 @@ def test_only_margins_are_checkpointed_again_and_gradients_are_made_once_per_tre
     frame, set_limit, monkeypatch
 ):
     in_one_task, stored, derived = scores(NEWTON.fit(frame), frame), [], ClusterPasses._derived
-    set_limit(limits.PATTERNS_PER_TASK, 30)
+    set_limit(limits.PATTERNS_PER_TASK, 3)
     monkeypatch.setattr("tabstack.learning.passes._SCORERS_PER_CHECKPOINT", 2)
 
     def watched(passes, kept, name, compute):
