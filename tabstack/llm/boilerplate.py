@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabstack.llm.rows import beside, unpacked
 from tabstack.operators.lookup import LookupTable, lookup
+from tabstack.workspace import checkpointed
 
 _PADDING = " \t\r"
 _HOST_IN_URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[.*?\]|[^/?#:\s]*)"
@@ -28,6 +29,7 @@ def find_boilerplate(
     text: str = "text",
     max_share: float = 0.02,
     min_pages: int = 5,
+    copies_once: bool = False,
 ) -> DataFrame:
     """``host``, ``line_hash``, ``n_pages`` and ``share`` of each boilerplate line.
 
@@ -35,19 +37,25 @@ def find_boilerplate(
     least ``min_pages`` do, so that a small site keeps its content. Lines are compared without the
     spaces, tabs and carriage returns around them, and a blank line is never boilerplate.
 
-    Every row is a page, also a repeated one or one without text. A null host is no site.
+    Every row is a page, also a repeated one or one without text. A null host is no site. With
+    ``copies_once``, the pages of a host that have the same lines count as one, so that the content
+    of a page does not become boilerplate by being copied.
     """
-    pages = pages.select(_as_host(host).alias("host"), _lines(text).alias("lines"))
-    pages = pages.where(F.col("host").isNotNull())
-    hashes = F.array_remove(F.array_distinct(F.transform("lines", _hash)), _hash(F.lit("")))
-    repeated = (
-        pages.select("host", F.explode(hashes).alias("line_hash"))
+    # Every page is given a blank line, so that the count of that line is its host's page total.
+    blank = _hash(F.lit(""))
+    hashes = F.coalesce(F.transform(_lines(text), _hash), F.array())
+    hashes = F.array_union(F.array(blank), hashes)
+    pages = pages.select(_as_host(host).alias("host"), hashes.alias("hashes")).dropna(subset="host")
+    counts = checkpointed(
+        (pages.distinct() if copies_once else pages)
+        .select("host", F.explode_outer("hashes").alias("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
-    shares = lookup(repeated, totals.where(F.col("total") >= min_pages), ["host"], "inner")
+    is_total = F.col("line_hash") == blank
+    totals = counts.where(is_total).select("host", F.col("n_pages").alias("total"))
+    shares = lookup(counts.where(~is_total), totals, ["host"], "inner")
     shares = shares.withColumn("share", F.col("n_pages") / F.col("total")).drop("total")
     return shares.where(F.col("share") > max_share)
 
@@ -59,6 +67,7 @@ def remove_boilerplate(
     max_share: float = 0.02,
     min_pages: int = 5,
     count: str | None = "n_lines_removed",
+    copies_once: bool = False,
 ) -> DataFrame:
     """Remove every occurrence of the lines of :func:`find_boilerplate`, and add their ``count``.
 
@@ -66,7 +75,7 @@ def remove_boilerplate(
     order and bytes however long the text; one that is all boilerplate becomes empty, and a null or
     empty text stays as it is. Other columns pass through, unless named like the count.
     """
-    found = find_boilerplate(pages, host, text, max_share, min_pages)
+    found = find_boilerplate(pages, host, text, max_share, min_pages, copies_once)
     by_host = found.groupBy("host").agg(F.collect_list("line_hash").alias("of_host"))
     own = {"host": _as_host(host), "lines": _lines(text)}
     rows = beside(pages, LookupTable.of(by_host, ["host"]), own)

@@ -23,6 +23,15 @@ def test_a_line_goes_only_where_its_share_of_the_site_is_high(spark, set_limit,
     assert all((row.body, row.n_lines_removed) == (row.wanted, row.n_wanted) for row in rows)
 
 
+@pytest.mark.parametrize(("copies_once", "left"), [(True, "story\nits end"), (False, "")])
+def test_a_much_copied_page_keeps_its_content_if_copies_count_once(spark, copies_once, left):
+    pages = [("news", f"Menu\nown {n}", f"own {n}") for n in range(6)] + [("news", None, None)]
+    pages += [("news", "Menu\nstory\nits end", left)] * 20
+    frame = spark.createDataFrame(pages, "site string, text string, wanted string")
+    rows = remove_boilerplate(frame, "site", max_share=0.5, copies_once=copies_once).collect()
+    assert len(rows) == len(pages) and all(row.text == row.wanted for row in rows)
+
+
 def test_awkward_rows_lose_nothing_but_their_footer(awkward_docs):
     of_site = awkward_docs.where(F.col("source").isNotNull())
     with_footer = of_site.withColumn("text", F.concat("text", F.lit("\nfooter")))
