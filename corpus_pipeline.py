@@ -26,9 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines and bring ``n_chars`` up to date.
 
-    All rows stay. A null text, or one of a null source, is left as it is.
+    All rows stay. A null text, or one of a null source, is left as it is. Copies of a text count
+    as one page; otherwise a much copied text would be emptied before the next stage could keep it.
     """
-    cleaned = remove_boilerplate(docs, host="source", count=None)
+    cleaned = remove_boilerplate(docs, host="source", count=None, copies_once=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
