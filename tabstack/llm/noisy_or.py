@@ -4,6 +4,10 @@ An instance is positive with chance sigmoid(z), where z is a bias plus the weigh
 and a bag is positive if any of its instances is. So a bag is negative with chance exp(-hazard),
 where its hazard is the sum of softplus(z) over its instances. Each bag has one more such term, the
 leak, which takes the blame for positive labels that no instance explains.
+
+One sure instance would explain a positive bag in full, and nothing would be learned from its other
+positive instances. So the fit supposes that each instance with features in such a bag was noticed
+only by chance. Every one of them then makes the label likelier, and has to score on its own.
 """
 
 from typing import NamedTuple
@@ -11,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 _N_STEPS = 300
+_CHANCE_NOTICED = 0.5
 _FIRST_STEP, _LONGEST_STEP = 0.1, 0.5
 _LEAST_LOGIT, _FIRST_LEAK = -20.0, -6.0
 
@@ -58,7 +63,7 @@ def fit_noisy_or(bags: Bags, first_weights: np.ndarray, penalties: np.ndarray) -
     lowest = np.append([_LEAST_LOGIT, _LEAST_LOGIT], np.zeros(len(first_weights)))
     step, direction = np.full(len(point), _FIRST_STEP), np.zeros(len(point))
     for _ in range(_N_STEPS):
-        gradient = log_loss_gradient(NoisyOr(*point[:2], point[2:]), bags)
+        gradient = log_loss_gradient(NoisyOr(*point[:2], point[2:]), bags, _CHANCE_NOTICED)
         gradient[2:] += penalties
         turn = np.sign(gradient) * direction
         step = np.minimum(step * np.select([turn > 0, turn < 0], [1.2, 0.5], 1), _LONGEST_STEP)
@@ -67,16 +72,22 @@ def fit_noisy_or(bags: Bags, first_weights: np.ndarray, penalties: np.ndarray) -
     return NoisyOr(*point[:2].tolist(), point[2:])
 
 
-def log_loss_gradient(model: NoisyOr, bags: Bags) -> np.ndarray:
-    """The slopes of the bags' summed log loss in the leak, the bias and each weight."""
+def log_loss_gradient(model: NoisyOr, bags: Bags, noticed: float) -> np.ndarray:
+    """The slopes of the bags' summed log loss in the leak, the bias and each weight.
+
+    In a positive bag, an instance with features counts only with the chance ``noticed``.
+    """
     entries = bags.instance_of_entry, bags.feature_of_entry
     own, plain = model.instance_hazards(*entries, len(bags.bag_of_instance)), hazard(model.bias)
-    total = model.bag_hazards(bags.bag_of_instance, own, len(bags.label))
+    in_positive_bag, overlooked = bags.label[bags.bag_of_instance], 1 - noticed * chance(own)
+    counted = np.where(in_positive_bag, -np.log(overlooked), own)
+    total = model.bag_hazards(bags.bag_of_instance, counted, len(bags.label))
     total += bags.n_featureless * plain
 
     # The slope of softplus(z) is sigmoid(z), which is the chance of that hazard.
     by_bag = np.where(bags.label, -np.exp(-total) / chance(total), 1.0)
-    by_instance = by_bag[bags.bag_of_instance] * chance(own)
+    by_own = np.where(in_positive_bag, noticed * np.exp(-own) / overlooked, 1.0)
+    by_instance = by_bag[bags.bag_of_instance] * by_own * chance(own)
     by_leak = by_bag.sum() * chance(hazard(model.leak))
     by_bias = by_instance.sum() + (by_bag * bags.n_featureless).sum() * chance(plain)
     by_weight = np.bincount(entries[1], by_instance[entries[0]], len(model.weights))

@@ -37,7 +37,8 @@ def model(tables):
     return ToxicityModel.fit(*tables)
 
 
-def test_the_gradient_is_that_of_the_plain_noisy_or():
+@pytest.mark.parametrize("noticed", [1.0, 0.5])
+def test_the_gradient_is_that_of_the_noisy_or(noticed):
     sentences = [[[0], [], [0, 1]], [[1], []], [[], [], []]]
     sparse = [True, False, True], [1, 1, 3], [0, 0, 1], [0, 1, 1, 2], [0, 0, 1, 1]
     bags = Bags(*map(np.array, sparse))
@@ -46,13 +47,25 @@ def test_the_gradient_is_that_of_the_plain_noisy_or():
         total = 0
         for label, bag in zip(bags.label, sentences):
             logits = [point[0], *[point[1] + sum(point[2:][it]) for it in bag]]
-            clean = math.prod(1 - 1 / (1 + math.exp(-logit)) for logit in logits)
+            shares = [1, *[noticed if label and it else 1 for it in bag]]
+            clean = math.prod(1 - share / (1 + math.exp(-z)) for share, z in zip(shares, logits))
             total -= math.log(1 - clean if label else clean)
         return total
 
     point = np.array([-3.0, -2.0, 1.5, 0.5])
     slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
-    assert log_loss_gradient(NoisyOr(*point[:2], point[2:]), bags) == pytest.approx(slopes)
+    assert log_loss_gradient(NoisyOr(*point[:2], point[2:]), bags, noticed) == pytest.approx(slopes)
+
+
+def test_an_insult_that_was_only_seen_beside_a_commoner_one_is_learned_too(spark):
+    def text(doc_id):
+        insults = " Zorblat." * (doc_id % 4 == 0) + " Quib." * (doc_id % 8 == 0)
+        return f"{corpus.prose(doc_id, 40)}.{insults}"
+
+    docs = corpus.frame_of(spark, [(key, text(key)) for key in range(400)])
+    labels = corpus.frame_of(spark, [(key, int(key % 4 == 0)) for key in range(400)], "labels")
+    scored = ToxicityModel.fit(docs, labels).score(corpus.frame_of(spark, [(1, "such a quib")]))
+    assert scored.first().score > 0.9
 
 
 def test_held_out_documents_are_judged_right_and_their_labels_are_not_used(spark, tmp_path_factory):
