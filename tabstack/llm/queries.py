@@ -27,7 +27,7 @@ from tabstack.llm.simhash import near_duplicate_groups
 from tabstack.llm.token_files import read_token_files, write_token_files
 from tabstack.llm.top_k import quantised, top_k
 from tabstack.sources.tables import read_table
-from tabstack.workspace import output_folder
+from tabstack.workspace import output_folder, staged
 
 END_OF_DOCUMENT = 2
 N_SHARDS = 40
@@ -125,7 +125,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
-    """Every document's shard and slot, and the shard it would have if one more were appended."""
+    """Every document's shard and slot, and the shard it would have if one more were appended.
+
+    Documents that share an id, or lack one, are ordered and spread over tasks by their texts.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -133,5 +136,5 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = N_SHARD
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    assigned = assign_shards(records, "doc_id", n_shards)
+    assigned = assign_shards(staged(records), "doc_id", n_shards, ["size", "text_crc32"])
     return assigned.withColumn("grown_shard", shard_of("doc_id", n_shards + 1))
