@@ -5,12 +5,10 @@ import pytest
 from tabstack.session import build_session
 from tests import sample_tables
 
-# The tests run thousands of tiny jobs, which gain most from few tasks and reused generated code.
+# The tests run thousands of tiny jobs, which gain most from few tasks.
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "4g",
 }
 
