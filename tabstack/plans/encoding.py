@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tabstack.concurrency import side_by_side
 from tabstack.functions.numeric import truncate
 from tabstack.functions.text import ABBREVIATION_PATTERN, apply_text_function, first_abbreviation
-from tabstack.operators.binning import fit_quantile_bins
 from tabstack.operators.codebook import Codebook
 from tabstack.operators.columns import with_feature_vector
-from tabstack.passengers import codes, derive, features, reports
+from tabstack.passengers import codes, derive, features, fills, reports
 from tabstack.passengers.tables import DATASET, KEY, LABEL, read_both, read_test, read_train, stack
 from tabstack.sources.tables import read_table
 from tabstack.workspace import output_folder
@@ -81,11 +80,7 @@ def apply_fitted_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train = read_train(spark, data_dir)
     fare_bins, age_bins = side_by_side(
-        spark,
-        [
-            lambda: fit_quantile_bins(train, "fare", reports.N_FARE_BINS),
-            lambda: reports.age_intervals(train),
-        ],
+        spark, [lambda: fills.fare_quartiles(train), lambda: reports.age_intervals(train)]
     )
     return read_both(spark, data_dir).select(
         DATASET,
