@@ -1,6 +1,6 @@
 """Runs of a wide feature's values in a tree node, and how good a split inside one could be."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +43,8 @@ class Buckets(NamedTuple):
 
     ``lows`` and ``highs`` are the extremes of the values, and of the slope of the second statistic
     over the first. ``totals`` are the number of patterns, the sum of the positive terms of the
-    second statistic, and then the sums of all statistics.
+    second statistic, and then the sums of all statistics. A settled bucket, which is known not to
+    hold the best split, counts no patterns.
     """
 
     range_no: np.ndarray
@@ -100,6 +101,17 @@ class Buckets(NamedTuple):
             return Buckets(*[field[..., which] for field in self])
         return Buckets(*[field.take(which, axis=-1) for field in self])
 
+    def by_range(self) -> Iterator[tuple[int, "Buckets"]]:
+        starts = np.flatnonzero(np.diff(self.range_no, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], None]):
+            yield self.range_no[start], self.take(slice(start, stop))
+
+    def settled(self, is_open: np.ndarray, is_cut: np.ndarray) -> "Buckets":
+        """Settle all but the open buckets, and make neighbours one unless a cut lies between."""
+        part = np.append(0.0, is_cut | is_open[:-1] | is_open[1:]).cumsum()
+        totals = np.vstack([self.n_patterns * is_open, self.totals[1:]])
+        return self._replace(part=part, totals=totals).condensed()
+
     def condensed(self) -> "Buckets":
         """With neighbours of the same range and part made one."""
         is_first = np.ones(len(self.part), bool)

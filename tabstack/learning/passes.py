@@ -6,7 +6,8 @@ of two ways, by the measured size of the counts, and both give the same model:
 * Up to ``spark.tabstack.patternsPerTask`` patterns, as coded features give for any number of rows,
   each independent part of a model is trained by one task, and a pass costs no Spark job.
 * Beyond that the patterns are hashed into blocks of at most that size, which stay spread over the
-  cluster. Every pass is then a Spark job, and only its totals, of bounded size, come back.
+  cluster. Every pass is then a Spark job, and only its totals, of bounded size, come back. Large
+  totals are merged by a shuffle and sifted on the executors, which return just what matters.
 """
 
 import copy
@@ -15,21 +16,21 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache, partial
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from tabstack.concurrency import side_by_side
 from tabstack.learning.blocks import Block, FeatureBins, least_values, value_array
 from tabstack.learning.counts import PatternCounts, feature_value
 from tabstack.limits import BUCKETS_PER_PASS, PATTERNS_PER_TASK
 from tabstack.shipping import prepacked
-from tabstack.workspace import cached, checkpointed
+from tabstack.workspace import cached, checkpointed, short_lived_shuffles
 
 # Scores a [feature, pattern] array, giving one number per pattern.
 Scorer = Callable[[np.ndarray], np.ndarray]
@@ -43,6 +44,19 @@ _SMALLEST_BLOCK_SHARE = 1 / 8
 _SCORERS_PER_CHECKPOINT = 16
 _RESULTS_PER_MERGE = 16
 _RESULT = StructType().add("result", BinaryType())
+_SHARE = StructType().add("share", IntegerType()).add("result", BinaryType())
+
+
+class Sieve(NamedTuple):
+    """How to shrink a total to a smaller one that leads to the same decision.
+
+    ``deal(n, result)`` cuts a result into n shares, at most ``n_shares``, which merge
+    independently, and ``sift`` shrinks a share once it is merged over all blocks.
+    """
+
+    n_shares: int
+    deal: Callable[[int, Any], list]
+    sift: Callable[[Any], Any]
 
 
 class Passes(Protocol):
@@ -53,8 +67,8 @@ class Passes(Protocol):
     n_patterns: int
     n_buckets: int
 
-    def total(self, measure: Measure, merge: Merge = sum) -> Any:
-        """The merged results of a measure on all blocks."""
+    def total(self, measure: Measure, merge: Merge = sum, sieve: Sieve | None = None) -> Any:
+        """The merged results of a measure on all blocks, sifted if they have to travel."""
 
     def add_to_margin(self, scorer: Scorer) -> None:
         """Add one more term to every pattern's margin."""
@@ -115,7 +129,7 @@ class TaskPasses:
         self.n_features, self.n_patterns = self._block.values.shape
         self.n_buckets = n_buckets
 
-    def total(self, measure: Measure, merge: Merge = sum) -> Any:
+    def total(self, measure: Measure, merge: Merge = sum, sieve: Sieve | None = None) -> Any:
         return measure(self._block)
 
     def add_to_margin(self, scorer: Scorer) -> None:
@@ -173,9 +187,11 @@ class ClusterPasses:
         self._replaceable.unpersist()
         self._constants.unpersist()
 
-    def total(self, measure: Measure, merge: Merge = sum) -> Any:
-        measure_blocks = partial(_measure_blocks, prepacked(measure), self._statistics)
-        return self._merged(self._blocks, partial(measure_blocks, self._scorers), merge)
+    def total(self, measure: Measure, merge: Merge = sum, sieve: Sieve | None = None) -> Any:
+        results_of = partial(_measure_blocks, prepacked(measure), self._statistics, self._scorers)
+        if sieve:
+            return self._sifted(results_of, merge, sieve)
+        return self._merged(self._blocks, results_of, merge)
 
     def add_to_margin(self, scorer: Scorer) -> None:
         self._scorers = [*self._scorers, scorer]
@@ -224,6 +240,22 @@ class ClusterPasses:
             )
         return merge([pickle.loads(row.result) for row in partials.collect()])
 
+    def _sifted(self, results_of: Callable[..., Iterable], merge: Merge, sieve: Sieve) -> Any:
+        """Deal each partition's result into shares, and let one task merge and sift each share."""
+        n_shares = min(sieve.n_shares, self._n_partitions)
+        deal = partial(prepacked(sieve.deal), n_shares)
+        dealing = partial(prepacked(_deal_partition), deal, prepacked(merge), prepacked(results_of))
+        sifting = partial(prepacked(_sift_share), prepacked(sieve.sift), prepacked(merge))
+        with short_lived_shuffles(self._blocks.sparkSession):
+            shares = (
+                self._blocks.mapInArrow(dealing, _SHARE)
+                .withColumn("source", F.spark_partition_id())
+                .repartitionById(n_shares, "share")
+                .sortWithinPartitions("source")
+                .mapInArrow(sifting, _RESULT)
+            )
+            return merge([pickle.loads(row.result) for row in shares.collect()])
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
@@ -265,8 +297,31 @@ def _earlier_results(batches: Iterator[pa.RecordBatch]) -> Iterator:
 def _merge_partition(
     merge: Merge, results_of: Callable[..., Iterable], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    if (merged := _folded(merge, results_of(batches))) is not None:
+        yield pa.record_batch({"result": [pickle.dumps(merged)]})
+
+
+def _deal_partition(
+    deal: Callable[[Any], list],
+    merge: Merge,
+    results_of: Callable[..., Iterable],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    if (merged := _folded(merge, results_of(batches))) is not None:
+        shares = list(map(pickle.dumps, deal(merged)))
+        yield pa.record_batch({"share": np.arange(len(shares), dtype=np.int32), "result": shares})
+
+
+def _sift_share(
+    sift: Callable[[Any], Any], merge: Merge, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if (merged := _folded(merge, _earlier_results(batches))) is not None:
+        yield pa.record_batch({"result": [pickle.dumps(sift(merged))]})
+
+
+def _folded(merge: Merge, results: Iterable) -> Any:
+    """Merge results as they arrive, so that only two are held at a time; ``None`` if none do."""
     merged = None
-    for result in results_of(batches):
+    for result in results:
         merged = result if merged is None else merge([merged, result])
-    if merged is not None:
-        yield pa.record_batch({"result": [pickle.dumps(merged)]})
+    return merged

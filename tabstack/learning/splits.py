@@ -4,10 +4,14 @@ A feature with few values is summed by value, and its splits are read off the ru
 feature is summed by buckets of neighbouring values. The splits between buckets are exact, and a
 bucket that could still hold a better one is cut into finer buckets by another pass, until none is
 left. So buckets only narrow the search, and ``spark.tabstack.bucketsPerPass`` bounds what a pass
-returns without changing any split.
+tallies without changing any split.
+
+Fine buckets are judged on the executors that merge them. Those that cannot win come back as one sum
+per stretch, so little is collected besides the few splits and buckets still in contention.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +22,8 @@ from tabstack.learning.counts import MISSING
 from tabstack.learning.rules import TreeRule
 
 _FEWEST_PARTS = 16
+# A tally that fills at most this share of a pass is not worth a shuffle.
+_SMALL_TALLY_SHARE = 1 / 32
 
 
 class Cuts(NamedTuple):
@@ -28,6 +34,30 @@ class Cuts(NamedTuple):
     right: np.ndarray
 
 
+class Surroundings(NamedTuple):
+    """What it takes to judge each range alone: the sums on either side, and the merit to beat."""
+
+    before: np.ndarray
+    after: np.ndarray
+    best: np.ndarray
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """Cuts a pass's tally down to the contenders of each range; its histogram stays as it is."""
+
+    rule: TreeRule
+
+    def __call__(self, surroundings: tuple, result: tuple) -> tuple:
+        (before, after, best), (histogram, tally) = surroundings, result
+        buckets, kept = Buckets.completed(tally), []
+        with np.errstate(all="ignore"):
+            for at, own in buckets.by_range():
+                stretch = _Lane.of(self.rule, own, before[:, [at]], after[:, [at]])
+                kept.append(stretch.contenders(self.rule, best[at]))
+        return histogram, tuple(Buckets.joined(kept or [buckets]))
+
+
 class HistogramSearch:
     """The splits in sums by [statistic, bin, feature, node]. Cut b sends bins 0 to b left."""
 
@@ -74,6 +104,14 @@ def first_ranges(wanted: np.ndarray, rule: TreeRule, n_terms: int, n_buckets: in
     return Ranges.of(feature, node, -np.inf, np.inf, 1 if rule.random_thresholds else n_parts)
 
 
+def first_surroundings(lanes: Ranges) -> Surroundings | None:
+    """Of :func:`first_ranges`, if they list every value. Nothing lies around a whole lane."""
+    if lanes.shift.any():
+        return None
+    nothing = np.zeros((1, len(lanes.node)))
+    return Surroundings(nothing, nothing, np.full(len(lanes.node), -np.inf))
+
+
 class BucketSearch(HistogramSearch):
     """Adds the wide features, starting from the tally of their :func:`first_ranges`.
 
@@ -87,7 +125,7 @@ class BucketSearch(HistogramSearch):
         sums: np.ndarray,
         lanes: Ranges,
         buckets: Buckets,
-        tally: Callable[[Ranges], Buckets],
+        tally: Callable[[Ranges, Surroundings | None], Buckets],
         n_buckets: int,
     ):
         super().__init__(rule, bins, sums)
@@ -128,10 +166,8 @@ class BucketSearch(HistogramSearch):
         return cuts
 
     def _each_lane(self) -> Iterator[tuple[tuple[int, int], Buckets]]:
-        edges = np.searchsorted(self._buckets.range_no, np.arange(len(self._lanes.node) + 1))
-        for feature, node, start, stop in zip(*self._lanes[:2], edges, edges[1:]):
-            if start < stop:
-                yield (feature, node), self._buckets.take(slice(start, stop))
+        for lane, buckets in self._buckets.by_range():
+            yield (self._lanes.feature[lane], self._lanes.node[lane]), buckets
 
     def _ranges(self, lanes: np.ndarray, *ends_and_parts) -> Ranges:
         return Ranges.of(self._lanes.feature[lanes], self._lanes.node[lanes], *ends_and_parts)
@@ -141,7 +177,7 @@ class BucketSearch(HistogramSearch):
         infinite = np.full(len(lanes), np.inf)
         least = np.column_stack([-infinite, np.nextafter(threshold, np.inf)]).ravel()
         greatest = np.column_stack([threshold, infinite]).ravel()
-        sides = self._tally(self._ranges(lanes.repeat(2), least, greatest, 1))
+        sides = self._tally(self._ranges(lanes.repeat(2), least, greatest, 1), None)
         sides = sides._replace(part=np.zeros(len(sides.part))).condensed()
         self._buckets = sides._replace(range_no=lanes[sides.range_no // 2])
 
@@ -157,13 +193,22 @@ class BucketSearch(HistogramSearch):
         coarse, n_parts = self._buckets.take(open_ones), self._n_buckets // len(open_ones)
         is_small = (coarse.n_patterns <= n_parts) | (coarse.n_patterns.sum() <= self._n_buckets)
         n_parts = np.where(is_small, np.inf, max(2, n_parts))
-        fine = self._tally(self._ranges(coarse.range_no, coarse.least, coarse.greatest, n_parts))
+        ranges = self._ranges(coarse.range_no, coarse.least, coarse.greatest, n_parts)
+        fine = self._tally(ranges, self._surroundings(open_ones, best[ranges.node]))
 
         others = self._buckets.take(np.delete(np.arange(len(promise)), open_ones))
         buckets = Buckets.joined([others, fine._replace(range_no=coarse.range_no[fine.range_no])])
         self._buckets = buckets.take(np.lexsort((buckets.least, buckets.range_no)))
         return True
 
+    def _surroundings(self, which: np.ndarray, best: np.ndarray) -> Surroundings | None:
+        """Of the buckets to be cut, unless they hold so few patterns that all may come back."""
+        if self._buckets.n_patterns[which].sum() <= _SMALL_TALLY_SHARE * self._n_buckets:
+            return None
+        before = np.hstack([lane.before for lane in self._judged.values()])
+        after = np.hstack([lane.after for lane in self._judged.values()])
+        return Surroundings(before[:, which], after[:, which], best)
+
 
 class _Lane(NamedTuple):
     """One feature's buckets in one node, the sums around each, and the splits between them."""
@@ -174,21 +219,41 @@ class _Lane(NamedTuple):
     merit: np.ndarray
 
     @classmethod
-    def of(cls, rule: TreeRule, buckets: Buckets) -> "_Lane":
+    def of(
+        cls,
+        rule: TreeRule,
+        buckets: Buckets,
+        earlier: np.ndarray | float = 0.0,
+        later: np.ndarray | float = 0.0,
+    ) -> "_Lane":
+        """For just a stretch of a lane, ``earlier`` and ``later`` are the sums of the rest."""
         before, after = np.zeros((2, *buckets.sums.shape))
         before[:, 1:] = buckets.sums[:, :-1].cumsum(axis=1)
         after[:, :-1] = buckets.sums[:, :0:-1].cumsum(axis=1)[:, ::-1]
+        before, after = before + earlier, after + later
         return cls(buckets, before, after, _merits(rule, before[:, 1:], after[:, :-1], True))
 
+    @property
+    def total(self) -> np.ndarray:
+        return self.before[:, :1] + self.buckets.sums[:, :1] + self.after[:, :1]
+
+    def contenders(self, rule: TreeRule, best: float) -> Buckets:
+        """Keep apart only what may still win; a split must beat all lower ones, which win ties."""
+        so_far = np.maximum.accumulate(np.append(-np.inf, self.merit))
+        best = max(best, so_far[-1])
+        is_close = self.merit >= best - 2 * rule.tie_margin(self.total, best)
+        is_open = self.promise(rule, best) >= 0
+        return self.buckets.settled(is_open, is_close & (self.merit > so_far[:-1]))
+
     def promise(self, rule: TreeRule, best: float) -> np.ndarray:
         """By how much a split inside each bucket might beat the best; negative if none can tie."""
         promise = np.full(len(self.buckets.part), -np.inf)
-        if len(mixed := np.flatnonzero(self.buckets.least < self.buckets.greatest)):
+        is_mixed = self.buckets.least < self.buckets.greatest
+        if len(mixed := np.flatnonzero(is_mixed & (self.buckets.n_patterns > 0))):
             around = self.before[:, mixed], self.after[:, mixed]
             bound = self.buckets.take(mixed).best_possible(rule, *around)
-            total = self.after[:, :1] + self.buckets.sums[:, :1]
-            lead = bound - best + 2 * rule.tie_margin(total, bound)
-            is_worth_it = rule.should_split(total, bound - rule.merit(total))
+            lead = bound - best + 2 * rule.tie_margin(self.total, bound)
+            is_worth_it = rule.should_split(self.total, bound - rule.merit(self.total))
             promise[mixed] = np.where(is_worth_it, lead, -np.inf)
         return promise
 

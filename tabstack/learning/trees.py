@@ -18,9 +18,17 @@ import pyarrow as pa
 from tabstack.learning.blocks import Block
 from tabstack.learning.buckets import Buckets, Ranges
 from tabstack.learning.counts import MISSING
-from tabstack.learning.passes import Passes
+from tabstack.learning.passes import Passes, Sieve
 from tabstack.learning.rules import TreeRule
-from tabstack.learning.splits import BucketSearch, HistogramSearch, below, first_ranges
+from tabstack.learning.splits import (
+    BucketSearch,
+    HistogramSearch,
+    Shortlist,
+    Surroundings,
+    below,
+    first_ranges,
+    first_surroundings,
+)
 
 # One row per tree. Inner nodes are listed level by level; one that does not split has an infinite
 # threshold, which sends every row left. A row goes right if its value exceeds the threshold.
@@ -146,14 +154,18 @@ def _start_search(
     if not wide.any():
         return HistogramSearch(rule, bins, passes.total(partial(_histogram, n_bins, splits)))
 
-    def tally(ranges: Ranges) -> Buckets:
-        measure = partial(_tally, tuple(ranges), splits)
-        return Buckets.completed(passes.total(measure, _merge_tallies))
+    def measured(n_bins: int, ranges: Ranges, around: Surroundings | None) -> tuple:
+        sieve = around and Sieve(len(ranges.node), _deal, partial(Shortlist(rule), tuple(around)))
+        measure = partial(_both, n_bins, tuple(ranges), splits)
+        sums, buckets = passes.total(measure, _merge_both, sieve)
+        return sums, Buckets.completed(buckets)
+
+    def tally(ranges: Ranges, around: Surroundings | None) -> Buckets:
+        return measured(0, ranges, around)[1]
 
     n_terms = passes.n_patterns * wide.any(axis=1).sum() * (wide.shape[1] >> len(levels))
     lanes = first_ranges(wide, rule, n_terms, passes.n_buckets)
-    sums, buckets = passes.total(partial(_both, n_bins, tuple(lanes), splits), _merge_both)
-    buckets = Buckets.completed(buckets)
+    sums, buckets = measured(n_bins, lanes, first_surroundings(lanes))
     return BucketSearch(rule, bins, sums, lanes, buckets, tally, passes.n_buckets)
 
 
@@ -184,21 +196,23 @@ def _histogram(n_bins: int, splits: _Splits, block: Block) -> np.ndarray:
     return np.concatenate(sums).reshape(-1, n_bins, n_features, n_nodes)
 
 
-def _tally(ranges: tuple, splits: _Splits, block: Block) -> tuple:
-    return tuple(Buckets.tally(Ranges(*ranges), block, _nodes(splits, block)))
-
-
-def _merge_tallies(tallies: Sequence[tuple]) -> tuple:
-    return tuple(Buckets.merged(tallies))
-
-
 def _both(n_bins: int, ranges: tuple, splits: _Splits, block: Block) -> tuple:
-    return _histogram(n_bins, splits, block), _tally(ranges, splits, block)
+    """A block's histogram, which is 0 if no bins are asked for, and its tally of the ranges."""
+    histogram = _histogram(n_bins, splits, block) if n_bins else 0
+    return histogram, tuple(Buckets.tally(Ranges(*ranges), block, _nodes(splits, block)))
 
 
 def _merge_both(results: Sequence[tuple]) -> tuple:
     histograms, tallies = zip(*results)
-    return sum(histograms), _merge_tallies(tallies)
+    return sum(histograms), tuple(Buckets.merged(tallies))
+
+
+def _deal(n_shares: int, result: tuple) -> list[tuple]:
+    """Each range goes to one share, and the histogram to the first."""
+    histogram, buckets = result[0], Buckets(*result[1])
+    share = buckets.range_no % n_shares
+    tallies = [tuple(buckets.take(np.flatnonzero(share == at))) for at in range(n_shares)]
+    return [(0 if at else histogram, tally) for at, tally in enumerate(tallies)]
 
 
 def _choose_splits(

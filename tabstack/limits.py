@@ -27,7 +27,7 @@ BUCKETS_PER_SCAN = Limit("spark.tabstack.bucketsPerScan", 4096)
 # The most counted feature patterns that one task trains on.
 PATTERNS_PER_TASK = Limit("spark.tabstack.patternsPerTask", 32_768)
 
-# About how many buckets of feature values one training pass may return; more may take more passes.
+# About how many buckets of feature values one training pass may tally; more may take more passes.
 BUCKETS_PER_PASS = Limit("spark.tabstack.bucketsPerPass", 131_072)
 
 # The most files in one micro-batch; a stream works off a larger backlog in several.

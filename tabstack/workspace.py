@@ -16,6 +16,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 log = logging.getLogger(__name__)
 _choosing_folder = threading.Lock()
+_switching_cleanup = threading.Lock()
+# Per session, what the cleanup setting was as each of its current users turned it on.
+_earlier_cleanup: dict[SparkSession, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,10 +78,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Let Spark free each action's shuffle files when it ends, not at some later collection.
+
+    Threads may overlap in this; the last to leave restores the session's own setting.
+    """
+    with _switching_cleanup:
+        earlier = _earlier_cleanup.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _switching_cleanup:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier.pop())
+            if not earlier:
+                del _earlier_cleanup[spark]

@@ -80,6 +80,35 @@ def test_buckets_and_histograms_grow_the_same_trees(learner, monkeypatch):
         np.testing.assert_allclose(by_buckets.leaf, by_histogram.leaf, atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "learner",
+    [
+        DecisionTree(**INPUTS, minRowsPerLeaf=2),
+        RandomForest(**INPUTS, numTrees=5, maxDepth=4, minRowsPerLeaf=30, featuresPerSplit=1),
+        ExtraTrees(**INPUTS, numTrees=5, maxDepth=5, featuresPerSplit=2),
+        AdaBoost(**INPUTS, numTrees=10),
+        GradientBoosting(**INPUTS, numTrees=5, featuresPerSplit=2),
+        NewtonBoosting(**INPUTS, numTrees=5, rowSampling=0.8, minSplitGain=0.9),
+    ],
+    ids=lambda it: type(it).__name__,
+)
+def test_sifting_the_tallies_changes_no_tree(learner, monkeypatch):
+    x, y = continuous_rows()
+    x[::7, 0], x[1, 2], x[2, 2], y[x[:, 2] > 1] = np.nan, np.inf, -np.inf, 1
+    unsifted = trained(learner, x, y, 100_000)
+    total = TaskPasses.total
+
+    def sifting(passes, measure, merge=sum, sieve=None):
+        result = total(passes, measure, merge)
+        return merge(list(map(sieve.sift, sieve.deal(3, result)))) if sieve else result
+
+    monkeypatch.setattr(TaskPasses, "total", sifting)
+    for n_buckets in (8, 300, 100_000):
+        sifted = trained(learner, x, y, n_buckets)
+        np.testing.assert_array_equal(sifted.threshold, unsifted.threshold)
+        np.testing.assert_allclose(sifted.score(x.T), unsifted.score(x.T), atol=1e-9)
+
+
 @pytest.mark.parametrize("kind", [NewtonBoosting, GradientBoosting, RandomForest])
 def test_a_thin_tail_is_cut_off_exactly_in_few_bounded_passes(kind, monkeypatch):
     x = np.column_stack([np.arange(100_000.0), np.zeros((100_000, 2))])

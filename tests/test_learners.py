@@ -1,5 +1,7 @@
 """The five learners against row-by-row versions, on small made-up tables."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -240,6 +242,28 @@ def test_thousands_of_values_are_split_exactly(spark, set_limit, patterns_per_ta
     np.testing.assert_allclose(scores(model, rows), expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("n_buckets", [100_000, 8192], ids=["every_value", "refined_buckets"])
+def test_only_contending_splits_leave_the_executors(spark, set_limit, monkeypatch, n_buckets):
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.uniform(16, 32, 40_000), np.zeros((40_000, 3))])
+    rows = table(spark, x, (rng.random(len(x)) < x[:, 0] / 48).astype(int))
+    learner = NewtonBoosting(**INPUTS, numTrees=1, maxDepth=2)
+    set_limit(limits.PATTERNS_PER_TASK, len(x))
+    in_one_task, sizes, collect = learner.fit(rows), [], type(rows).collect
+
+    def watched(frame):
+        sizes.append(len(pickle.dumps(collected := collect(frame))))
+        return collected
+
+    set_limit(limits.PATTERNS_PER_TASK, 10_000)
+    set_limit(limits.BUCKETS_PER_PASS, n_buckets)
+    monkeypatch.setattr(type(rows), "collect", watched)
+    model = learner.fit(rows)
+    assert sum(sizes) < 60_000
+    assert model.rows["threshold"].to_pylist() == in_one_task.rows["threshold"].to_pylist()
+    np.testing.assert_allclose(model.scorer()(x.T), in_one_task.scorer()(x.T), atol=1e-12)
+
+
 def test_the_few_largest_of_many_values_are_told_apart_across_the_cluster(spark):
     rows = spark.range(100_000).withColumn("label", (F.col("id") >= 99_850).cast("int"))
     scored = NewtonBoosting(inputCols=["id"], numTrees=1).fit(rows).transform(rows)
